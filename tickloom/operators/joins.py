@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from tickloom.workspace import cut_lineage
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 * 2**20
+_WORD = 8
 
 
 def join_null_safe(
@@ -19,12 +21,32 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def as_lookup(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute the narrow side of a join first, and broadcast it if it has at most `max_rows`.
+def as_lookup(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Compute the smaller side of a join first, and broadcast it if it fits `max_bytes`.
 
     Adaptive execution learns a side's size only after it has begun to shuffle the other one.
-    Counting first spares the large side that shuffle. Beyond the bound, the join is an ordinary
+    Measuring first spares the large side that shuffle. Beyond the bound, the join is an ordinary
     shuffle join whose skewed partitions adaptive execution splits.
     """
     computed = cut_lineage(rows)
-    return F.broadcast(computed) if computed.count() <= max_rows else computed
+    return with_join_hint(computed, measure_bytes(computed), max_bytes)
+
+
+def with_join_hint(rows: DataFrame, size: int, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
+
+
+def measure_bytes(rows: DataFrame) -> int:
+    """About how much memory `rows` take, text included; 0 only if there are none."""
+    row_bytes = sum(map(_value_bytes, rows.schema), F.lit(_WORD))
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def _value_bytes(field: StructField) -> Column:
+    if isinstance(field.dataType, StringType | BinaryType):
+        content = F.col(field.name)
+    elif isinstance(field.dataType, AtomicType):
+        return F.lit(_WORD)
+    else:
+        content = F.col(field.name).cast("string")
+    return _WORD + F.coalesce(F.octet_length(content), F.lit(0))

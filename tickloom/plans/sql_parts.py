@@ -63,3 +63,17 @@ live_rows AS (
         FROM file_actions GROUP BY file_path HAVING arg_max(is_add, version_no)
     ) USING (file_path)
 )"""
+
+
+def returns_sql(slot_us: int) -> str:
+    """Defines `moves`: each symbol's log return between the closes of neighbouring slots."""
+    return f"""{PRICED_TICKS},
+closes AS (
+    SELECT symbol, {floor_sql("ts_us", slot_us)} AS slot_us, last(price ORDER BY ts_us, tick_id) AS price
+    FROM priced GROUP BY 1, 2
+),
+moves AS (
+    SELECT now.symbol, now.slot_us, ln(now.price / past.price) AS change
+    FROM closes now JOIN closes past
+        ON now.symbol = past.symbol AND now.slot_us = past.slot_us + {slot_us}
+)"""

@@ -3,6 +3,7 @@
 import time
 from collections.abc import Callable, Collection, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tickloom.operators.joins import join_null_safe
 from tickloom.settings import HOUR
 from tickloom.sources.tables import empty_table
 from tickloom.sources.versions import Batch, Versions
-from tickloom.workspace import cached
+from tickloom.workspace import cached, side_by_side
 
 MAX_PARTS = 4096
 
@@ -114,7 +115,8 @@ class StoredTable:
         before = base.get("parts", {})
         kept = {} if replaced is None else {p: before[p] for p in before if p not in replaced}
         applied = base.get("applied", {}) | ({batch.stream: batch.number} if batch else {})
-        self._versions.advance(base, parts=kept | self._write(rows, folder), applied=applied)
+        parts = kept | self._write(rows, folder)
+        self._versions.advance(base, parts=parts, applied=applied, schema=self.schema.jsonValue())
         self._discard_unused({path.partition("/")[0] for path in before.values()})
         self._last_used[folder] = time.monotonic()
 
@@ -138,3 +140,24 @@ class StoredTable:
             elif now - last_used >= self._retention.total_seconds():
                 folder.discard()
                 del self._last_used[folder]
+
+
+def save_table(rows: DataFrame, root: Location) -> DataFrame:
+    """Make `rows` the content of the table at `root`, and return them as read from there."""
+    table = StoredTable(root, rows.schema.toNullable())
+    table.replace(rows)
+    return table.read()
+
+
+def save_tables(folder: Location, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Save independent tables side by side, each under its name in `folder`."""
+    saves = [partial(save_table, rows, folder / name) for name, rows in tables.items()]
+    return dict(zip(tables, side_by_side(folder.spark, *saves), strict=True))
+
+
+def read_table(root: Location) -> DataFrame:
+    """The current version of the table at `root`, with the schema that it was written in."""
+    latest = Versions(root).latest()
+    if "schema" not in latest:
+        raise FileNotFoundError(f"no table has been written to {root.path}")
+    return StoredTable(root, StructType.fromJson(latest["schema"])).read()

@@ -1,9 +1,11 @@
 """Intermediate results in the cluster's shared folder, where losing an executor can't hurt them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.folders import Location, OwnFolder
@@ -50,3 +52,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable) -> list:
+    """Run independent Spark actions at the same time, so that none waits for another's last task.
+
+    They keep the caller's job group, and are cancelled with it.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
