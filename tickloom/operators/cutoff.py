@@ -20,16 +20,20 @@ def assign_commits(ticks: DataFrame, rule: WindowRule = DEFAULT_RULE) -> DataFra
     return windowed.withColumn("commit_at", slot_start("arrived_at", rule.commit))
 
 
+def last_closed_window(rule: WindowRule = DEFAULT_RULE) -> Column:
+    """The start of the latest window that a tick at `ts` closes."""
+    return slot_start(shifted("ts", -rule.cutoff - rule.length), rule.length)
+
+
 def closing_points(rows: DataFrame, position: str, rule: WindowRule = DEFAULT_RULE) -> DataFrame:
     """Per `window_start`, as `closed_at`, the first `position` with a `ts` that closes the window.
 
     It is null for a window that stays open. A row closes one window and all before it, so this is
     a running minimum from the latest window backwards.
     """
-    own = slot_start("ts", rule.length)
-    last_closed = slot_start(shifted("ts", -rule.cutoff - rule.length), rule.length)
+    own_and_closed = F.array(slot_start("ts", rule.length), last_closed_window(rule))
     marks = (
-        rows.select(position, F.posexplode(F.array(own, last_closed)).alias("role", "window_start"))
+        rows.select(position, F.posexplode(own_and_closed).alias("role", "window_start"))
         .groupBy("window_start")
         .agg(F.min(F.when(F.col("role") == 1, F.col(position))).alias("closed_at"))
     )

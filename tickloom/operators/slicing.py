@@ -44,11 +44,15 @@ class Slicing:
 
 
 def plan_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slices: int | None = None,
+    row_count: int | None = None,
 ) -> Slicing:
     """Find where to cut the groups that hold more than about one in `slices` of all rows."""
     slices = min(slices or SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SLICES)
-    share = min(1.0, slices * SAMPLES_PER_SLICE / max(rows.count(), 1))
+    share = min(1.0, slices * SAMPLES_PER_SLICE / (row_count or rows.count() or 1))
     sample = (
         rows.select(*keys, *order)
         .sample(share, seed=0)

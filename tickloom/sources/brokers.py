@@ -1,5 +1,6 @@
 """Choose a broker by name. A shared folder can stand in for either, in replays and dry runs."""
 
+from abc import abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -39,51 +40,63 @@ class Broker:
         return redis.RedisChannel(self.spark, redis.client_factory(self.address), topic)
 
 
-class _KafkaFolder:
-    """Files with the Kafka connector's records."""
+class _FolderTopic(Topic):
+    """Files with a broker's own records, which are read exactly as that broker's would be."""
 
-    def __init__(self, root: Location, topic: str) -> None:
-        self._log = SegmentLog(root, kafka.RECORD_SCHEMA)
-        self._topic = topic
+    record_schema: str
+
+    def __init__(self, root: Location, name: str) -> None:
+        self._log = SegmentLog(root, self.record_schema)
+        self._name = name
 
     def stream(self) -> DataFrame:
-        return kafka.to_messages(self._log.stream())
+        return self._to_messages(self._log.stream())
 
     def history(self) -> DataFrame:
-        return kafka.to_messages(self._log.read())
+        return self._to_messages(self._log.read())
 
     def publish(self, messages: DataFrame, name: str) -> None:
-        records = messages.select(
-            *kafka.outgoing_record(self._topic),
+        self._log.append(self._to_records(messages), name)
+
+    def holds(self, name: str) -> bool:
+        return self._log.holds(name)
+
+    @abstractmethod
+    def _to_messages(self, records: DataFrame) -> DataFrame: ...
+
+    @abstractmethod
+    def _to_records(self, messages: DataFrame) -> DataFrame: ...
+
+
+class _KafkaFolder(_FolderTopic):
+    record_schema = kafka.RECORD_SCHEMA
+
+    def _to_messages(self, records: DataFrame) -> DataFrame:
+        return kafka.to_messages(records)
+
+    def _to_records(self, messages: DataFrame) -> DataFrame:
+        return messages.select(
+            *kafka.outgoing_record(self._name),
             F.lit(0).alias("partition"),
             _position(messages).alias("offset"),
             F.current_timestamp().alias("timestamp"),
         )
-        self._log.append(records, name)
-
-
-class _RedisFolder:
-    """Files with the frames that a subscriber receives."""
 
-    def __init__(self, root: Location, channel: str) -> None:
-        self._log = SegmentLog(root, redis.FRAME_SCHEMA)
-        self._channel = channel
 
-    def stream(self) -> DataFrame:
-        return redis.to_messages(self._log.stream(), self._channel)
+class _RedisFolder(_FolderTopic):
+    record_schema = redis.FRAME_SCHEMA
 
-    def history(self) -> DataFrame:
-        return redis.to_messages(self._log.read(), self._channel)
+    def _to_messages(self, records: DataFrame) -> DataFrame:
+        return redis.to_messages(records, self._name)
 
-    def publish(self, messages: DataFrame, name: str) -> None:
-        frames = messages.select(
+    def _to_records(self, messages: DataFrame) -> DataFrame:
+        return messages.select(
             _position(messages).alias("frame_id"),
             F.lit(redis.MESSAGE_FRAME).alias("frame_type"),
-            F.lit(self._channel).alias("channel_name"),
+            F.lit(self._name).alias("channel_name"),
             F.current_timestamp().alias("arrived_at"),
             "payload",
         )
-        self._log.append(frames, name)
 
 
 def _position(messages: DataFrame) -> Column:

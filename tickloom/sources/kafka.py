@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.sources.topic import Topic
+
 RECORD_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 )
@@ -32,7 +34,7 @@ def outgoing_record(topic: str) -> list[Column]:
     ]
 
 
-class KafkaTopic:
+class KafkaTopic(Topic):
     """A topic on `servers`. `options` go to the connector, for instance `maxOffsetsPerTrigger`.
 
     There is no consumer group: a job's position is in its Spark checkpoint.

@@ -22,6 +22,8 @@ from pyspark.sql.datasource import (
     InputPartition,
 )
 
+from tickloom.sources.topic import Topic
+
 FRAME_SCHEMA = (
     "frame_id bigint, frame_type string, channel_name string, arrived_at timestamp, payload binary"
 )
@@ -63,7 +65,7 @@ def capture(connect: Callable, channel: str) -> None:
             client.xadd(channel, {_FIELD: frame["data"]})
 
 
-class RedisChannel:
+class RedisChannel(Topic):
     """A channel on the server that `connect()` returns a client for."""
 
     def __init__(self, spark: SparkSession, connect: Callable, name: str) -> None:

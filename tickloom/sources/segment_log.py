@@ -28,9 +28,9 @@ class SegmentLog:
         self._format = file_format
 
     def append(self, rows: DataFrame, name: str) -> None:
-        segment = f"segment={name}"
-        if (self.root / segment).exists():
+        if self.holds(name):
             return
+        segment = f"segment={name}"
         draft = OwnFolder(self.root, "_draft")
         writer = rows.select(*self.schema.names).write.format(self._format)
         if self._divided_by is None:
@@ -44,6 +44,10 @@ class SegmentLog:
                 (draft / division).move_to(target)
         draft.discard()
 
+    def holds(self, name: str) -> bool:
+        """Whether the segment is complete. A divided log can't tell, and checks each division."""
+        return (self.root / f"segment={name}").exists()
+
     def read(self) -> DataFrame:
         """Everything appended so far."""
         if not self.root.exists():

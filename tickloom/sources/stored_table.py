@@ -52,21 +52,32 @@ class StoredTable:
             return empty_table(self.root.spark, self.schema)
         return self.root.spark.read.schema(self.schema).parquet(*paths)
 
+    def exists(self) -> bool:
+        return "parts" in self._versions.latest()
+
     def has_applied(self, batch: Batch | None) -> bool:
         applied = self._versions.latest().get("applied", {})
         return batch is not None and applied.get(batch.stream, -1) >= batch.number
 
+    def position(self) -> int | None:
+        """How far into its input the writer said it was when it last replaced the rows."""
+        return self._versions.latest().get("position")
+
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts that `rows` belong to; at most `MAX_PARTS`."""
         return {str(row[0]) for row in rows.select(self._part()).distinct().collect()}
 
     def replace(
-        self, rows: DataFrame, batch: Batch | None = None, parts: Collection[str] | None = None
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        parts: Collection[str] | None = None,
+        position: int | None = None,
     ) -> None:
         """Make `rows` the content of the table, or of just the given `parts`."""
         base = self._versions.latest()
         if not self.has_applied(batch):
-            self._commit(base, rows, batch, parts)
+            self._commit(base | {"position": position}, rows, batch, parts)
 
     def merge(
         self,

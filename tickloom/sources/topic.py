@@ -1,25 +1,32 @@
 """The interface through which jobs read and publish messages, whatever the broker."""
 
-from typing import Protocol
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 
 
-class Topic(Protocol):
+class Topic(ABC):
     """A named feed of messages.
 
     Messages are read as `message_id`, `partition_id`, `offset_no`, `arrived_at` and `payload`.
     """
 
+    @abstractmethod
     def stream(self) -> DataFrame:
         """All messages from the earliest one on, as a stream."""
 
+    @abstractmethod
     def history(self) -> DataFrame:
         """All messages that the broker holds now."""
 
+    @abstractmethod
     def publish(self, messages: DataFrame, name: str) -> None:
         """Send each row's `payload` from the executors.
 
         `name` identifies this delivery. A folder takes it exactly once; a broker takes it again
         if a task or a micro-batch is retried.
         """
+
+    def holds(self, name: str) -> bool:
+        """Whether the delivery `name` is known to have arrived. A broker can't tell."""
+        return False
