@@ -50,7 +50,8 @@ class SegmentLog:
 
     def read(self) -> DataFrame:
         """Everything appended so far."""
-        if not self.root.exists():
+        has_rows = self.root.names(f"{self._divided_by}=") if self._divided_by else self.root.exists()
+        if not has_rows:
             return empty_table(self.root.spark, self.schema)
         return self._load(self.root.spark.read)
 
