@@ -38,7 +38,7 @@ def open_payload(payload: bytes | None) -> pa.Table | None:
     try:
         table = pa.ipc.open_stream(payload or b"").read_all()
         table.validate(full=True)
-    except (pa.ArrowException, OSError):
+    except (pa.ArrowException, OSError, UnicodeDecodeError):
         return None
     return table
 

@@ -20,6 +20,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def absolute_path(self) -> str:
+        """The path from the file system's root, without scheme or host."""
+        return self._system.makeQualified(self._handle).toUri().getPath()
+
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 

@@ -1,21 +1,25 @@
 """Read and write a column of small Arrow IPC streams inside a task.
 
-Opening a stream costs several times more than reading its ten rows. So these helpers work on all
-the payloads of a batch that share a layout, and pay that cost once.
+Opening a stream costs far more than reading its ten rows. But streams with the same framing keep
+their values at the same places. So Arrow handles one of them, the model, and the values of all the
+others are moved as columns of a byte matrix with one row per stream.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import pairwise
+from contextlib import suppress
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Framing of the Arrow stream format: each part starts with a marker and a 32-bit length.
-PART_MARKER = b"\xff\xff\xff\xff"
-END_OF_STREAM = PART_MARKER + bytes(4)
+# In the stream format, each part starts with a four-byte marker and the length of its description.
+END_OF_STREAM = b"\xff\xff\xff\xff\x00\x00\x00\x00"
+MIN_ALIKE = 6
+
+_UNREADABLE = (pa.ArrowException, OSError, ValueError)
+_OFFSET_TYPES = {pa.string(): np.dtype("int32"), pa.large_string(): np.dtype("int64")}
 
 
 class Readable(NamedTuple):
@@ -26,16 +30,17 @@ class Readable(NamedTuple):
     row_counts: list[int]
 
 
-def read_streams(payloads: pa.Array) -> Iterator[Readable]:
+def read_streams(column: pa.Array) -> Iterator[Readable]:
     """Read the payloads that are valid streams to their end, and pass over all others."""
-    by_schema = defaultdict(list)
-    for position, payload in enumerate(payloads.to_numpy(zero_copy_only=False)):
+    payloads = column.to_numpy(zero_copy_only=False)
+    by_schema = defaultdict(lambda: defaultdict(list))
+    for position, payload in enumerate(payloads):
         if payload:
-            by_schema[_schema_part(payload)].append((position, payload))
-    for header, members in by_schema.items():
-        finished = [member for member in members if member[1].endswith(END_OF_STREAM, len(header))]
-        others = [[member] for member in members if not member[1].endswith(END_OF_STREAM, len(header))]
-        found = [part for group in (finished, *others) for part in _read_or_halve(header, group)]
+            schema_end = _description_end(payload, 0)
+            batch = payload[schema_end : _description_end(payload, schema_end)]
+            by_schema[payload[:schema_end]][batch, len(payload), payload[-8:]].append(position)
+    for framings in by_schema.values():
+        found = [part for alike in framings.values() for part in _read_alike(payloads, alike)]
         if found:
             yield Readable(
                 pa.concat_tables(part.table for part in found),
@@ -44,73 +49,101 @@ def read_streams(payloads: pa.Array) -> Iterator[Readable]:
             )
 
 
-def write_streams(rows: pa.RecordBatch, offsets: list[int]) -> pa.Array:
-    """One stream for each range of `rows` between two neighbouring `offsets`."""
+def write_streams(rows: pa.RecordBatch, size: int) -> pa.Array:
+    """One stream for every `size` consecutive rows."""
     header = rows.schema.serialize().to_pybytes()
-    bodies = (rows.slice(start, end - start).serialize() for start, end in pairwise(offsets))
+    bodies = (rows.slice(start, size).serialize() for start in range(0, len(rows), size))
     return pa.array([b"".join((header, body, END_OF_STREAM)) for body in bodies], pa.binary())
 
 
 def write_one_row_streams(rows: pa.RecordBatch) -> pa.Array:
-    """One stream for each of `rows`, whose columns are plain text, numbers or timestamps.
-
-    Streams of rows whose values have the same widths differ only in the bytes of those values. So
-    Arrow writes one of them, and the others are copies with their own values filled in.
-    """
+    """One stream for each of `rows`, whose columns are plain text, numbers or timestamps."""
     if not len(rows):
         return pa.array([], pa.binary())
     widths = np.column_stack([_value_widths(column) for column in rows.columns])
     order = np.lexsort(widths.T)
     changes = np.flatnonzero(np.diff(widths[order], axis=0).any(axis=1)) + 1
-    streams = [_fill_copies(rows.take(same), widths[same[0]]) for same in np.split(order, changes)]
+    streams = [_write_alike(rows.take(same), widths[same[0]]) for same in np.split(order, changes)]
     return pa.concat_arrays(streams).take(np.argsort(order))
 
 
-def _schema_part(payload: bytes) -> bytes:
-    if not payload.startswith(PART_MARKER):
-        return payload
-    return payload[: 8 + int.from_bytes(payload[4:8], "little")]
-
-
-def _read_or_halve(header: bytes, members: list[tuple[int, bytes]]) -> Iterator[Readable]:
-    """Read payloads together. If that fails, narrow down until each bad one stands alone."""
-    if not members:
-        return
-    positions, payloads = zip(*members, strict=True)
-    try:
-        if len(payloads) == 1:
-            table = pa.ipc.open_stream(payloads[0]).read_all()
-            row_counts = [table.num_rows]
-        else:
-            table, row_counts = _read_joined(header, payloads)
-        table.validate(full=True)
-    except (pa.ArrowException, OSError, ValueError, StopIteration):
-        if len(members) > 1:
-            yield from _read_or_halve(header, members[: len(members) // 2])
-            yield from _read_or_halve(header, members[len(members) // 2 :])
-    else:
-        yield Readable(table, list(positions), row_counts)
+def _description_end(payload: bytes, start: int) -> int:
+    if not payload.startswith(END_OF_STREAM[:4], start):
+        return len(payload)
+    return start + 8 + int.from_bytes(payload[start + 4 : start + 8], "little")
+
+
+def _read_alike(payloads: np.ndarray, positions: list[int]) -> list[Readable]:
+    """Read payloads with one framing: together if that is safe and pays, else one by one."""
+    if len(positions) >= MIN_ALIKE:
+        with suppress(*_UNREADABLE):
+            table = _checked(_read_together(payloads[positions]))
+            return [Readable(table, positions, [len(table) // len(positions)] * len(positions))]
+    found = []
+    for position in positions:
+        with suppress(*_UNREADABLE):
+            table = _checked(pa.ipc.open_stream(payloads[position]).read_all())
+            found.append(Readable(table, [position], [len(table)]))
+    return found
+
 
+def _checked(table: pa.Table) -> pa.Table:
+    """Arrow trusts what it reads. Wild offsets, or text that isn't UTF-8, must fail right here."""
+    table.validate(full=True)
+    return table
 
-def _read_joined(header: bytes, payloads: tuple[bytes, ...]) -> tuple[pa.Table, list[int]]:
-    """Read payloads as one long stream, and insist that none depends on a neighbour's bytes."""
-    bodies = [payload[len(header) : -len(END_OF_STREAM)] for payload in payloads]
-    source = pa.BufferReader(b"".join([header, *bodies]))
+
+def _read_together(payloads: np.ndarray) -> pa.Table:
+    matrix = np.frombuffer(b"".join(payloads), np.uint8).reshape(len(payloads), -1)
+    source = pa.BufferReader(matrix[0])
     reader = pa.ipc.open_stream(source)
-    batches, row_counts, boundary = [], [], len(header)
-    position = source.tell()
-    for body in bodies:
-        boundary += len(body)
-        row_counts.append(0)
-        while position < boundary:
-            batches.append(reader.read_next_batch())
-            row_counts[-1] += batches[-1].num_rows
-            position = source.tell()
-            if len(batches) == 1 and reader.stats.num_dictionary_batches:
-                raise ValueError("a payload could borrow the dictionary of the one before")
-        if position != boundary:
-            raise ValueError("a record batch runs past the end of its payload")
-    return pa.Table.from_batches(batches, reader.schema), row_counts
+    (model,) = reader
+    model.validate(full=True)
+    if not all(map(_is_flat, model.schema.types)) or source.tell() != source.size():
+        raise ValueError("the framing doesn't say where all the values are")
+    columns = [_gather(column, matrix) for column in model.columns]
+    return pa.Table.from_arrays(columns, schema=model.schema)
+
+
+def _is_flat(kind: pa.DataType) -> bool:
+    tests = (pa.types.is_integer, pa.types.is_floating, pa.types.is_timestamp)
+    return kind in _OFFSET_TYPES or any(test(kind) for test in tests)
+
+
+def _gather(model: pa.Array, matrix: np.ndarray) -> pa.Array:
+    """One column of all streams, given that column of the first."""
+    rows, validity = len(model), None
+    null_bits, *data = model.buffers()
+    if model.null_count:
+        bits = np.unpackbits(_place(null_bits, matrix), axis=1, count=rows, bitorder="little")
+        if (bits.sum(axis=1) != rows - model.null_count).any():
+            raise ValueError("nulls are miscounted")
+        validity = pa.py_buffer(np.packbits(bits, bitorder="little"))
+    if model.type in _OFFSET_TYPES:
+        data = _gather_text(*(_place(buffer, matrix) for buffer in data), model)
+    else:
+        size = rows * model.type.byte_width
+        data = [_place(buffer, matrix)[:, :size].copy() for buffer in data]
+    return pa.Array.from_buffers(model.type, rows * len(matrix), [validity, *map(pa.py_buffer, data)])
+
+
+def _gather_text(offset_bytes: np.ndarray, text: np.ndarray, model: pa.Array) -> list[np.ndarray]:
+    kind = _OFFSET_TYPES[model.type]
+    offsets = offset_bytes[:, : (len(model) + 1) * kind.itemsize].copy().view(kind)
+    lengths = np.diff(offsets)
+    if offsets.min() < 0 or offsets.max() > text.shape[1] or (lengths < 0).any():
+        raise ValueError("text lies outside its buffer")
+    places = np.arange(text.shape[1])
+    used = (offsets[:, :1] <= places) & (places < offsets[:, -1:])
+    return [np.append(0, lengths.cumsum()).astype(kind), text[used]]
+
+
+def _place(buffer: pa.Buffer, matrix: np.ndarray) -> np.ndarray:
+    """In every stream, the bytes that `buffer` covers in the first; Arrow reads without copying."""
+    start = buffer.address - matrix.ctypes.data if buffer.size else 0
+    if not 0 <= start <= matrix.shape[1] - buffer.size:
+        raise ValueError("the buffer was unpacked from the stream, not read in place")
+    return matrix[:, start : start + buffer.size]
 
 
 def _value_widths(column: pa.Array) -> np.ndarray:
@@ -120,18 +153,15 @@ def _value_widths(column: pa.Array) -> np.ndarray:
     return np.where(column.is_valid().to_numpy(zero_copy_only=False), column.type.byte_width, -1)
 
 
-def _fill_copies(rows: pa.RecordBatch, widths: np.ndarray) -> pa.Array:
+def _write_alike(rows: pa.RecordBatch, widths: np.ndarray) -> pa.Array:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema) as writer:
         writer.write_batch(rows.take([0]))
-    model = sink.getvalue()
-    copies = np.tile(np.frombuffer(model, np.uint8), (len(rows), 1))
-    # Reading doesn't copy, so the columns read from the model point at their places in it.
-    places = pa.ipc.open_stream(model).read_next_batch().columns
-    for column, place, width in zip(rows.columns, places, widths, strict=True):
+    matrix = np.tile(np.frombuffer(sink.getvalue(), np.uint8), (len(rows), 1))
+    models = pa.ipc.open_stream(pa.py_buffer(matrix[0])).read_next_batch().columns
+    for column, model, width in zip(rows.columns, models, widths, strict=True):
         if width > 0:
-            start = place.buffers()[-1].address - model.address
             values = np.frombuffer(column.buffers()[-1], np.uint8, len(rows) * width)
-            copies[:, start : start + width] = values.reshape(len(rows), width)
-    buffers = [None, pa.py_buffer(copies)]
-    return pa.Array.from_buffers(pa.binary(model.size), len(rows), buffers).cast(pa.binary())
+            _place(model.buffers()[-1], matrix)[:, :width] = values.reshape(len(rows), width)
+    same_size = pa.binary(matrix.shape[1])
+    return pa.Array.from_buffers(same_size, len(rows), [None, pa.py_buffer(matrix)]).cast(pa.binary())

@@ -20,18 +20,16 @@ def format_line() -> Column:
     return F.to_json(record, {"ignoreNullFields": "false"})
 
 
-def parse_line(line: Column) -> Column:
-    """A line's fields as a struct, or null unless the whole line is exactly one JSON object.
+def line_values(line: Column) -> Column:
+    """Parse a line as the start of a JSON array whose last element gives the line's length.
 
-    `from_json` stops after the first value and would accept a line with anything behind it, such
-    as a second record. So the line is parsed as the first element of an array, and counts only if
-    the parser goes straight on to a closing element that the line can't have imitated.
+    On its own, `from_json` stops after the first value, and would accept a line with anything
+    behind that, such as a second record.
     """
-    seal = F.hex(F.xxhash64(line))
-    wrapped = F.concat(F.lit("["), line, F.lit(',{"symbol":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(wrapped, f"array<{LINE_SCHEMA}>", {"allowSingleQuotes": "false"})
+    wrapped = F.concat(F.lit("["), line, F.lit(',{"count":'), F.octet_length(line), F.lit("}]"))
+    return F.from_json(wrapped, f"array<{LINE_SCHEMA}>", {"allowSingleQuotes": "false"})
 
-    def first_if_sealed(values: Column) -> Column:
-        return F.when(F.get(values, 1)["symbol"] == seal, F.get(values, 0))
 
-    return F.transform(F.array(parsed), first_if_sealed)[0]
+def sole_object(values: Column, line: Column) -> Column:
+    """The fields in `line_values(line)`, or null unless the whole line is one JSON object."""
+    return F.when(F.get(values, 1)["count"] == F.octet_length(line), F.get(values, 0))

@@ -72,24 +72,19 @@ def encode_row(wire: pa.Schema, *values: Column | str) -> Column:
 
     @F.arrow_udf("binary")
     def encode(rows: pa.Array) -> pa.Array:
-        return write_one_row_streams(_as_wire_batch(rows, wire))
+        return write_one_row_streams(_as_wire_batch(rows.flatten(), wire))
 
     return encode(F.struct(*values))
 
 
-def encode_rows(wire: pa.Schema, rows: Column | str) -> Column:
-    """A payload with all of `rows`, an array of structs whose fields are in the order of `wire`."""
-
-    @F.arrow_udf("binary")
-    def encode(lists: pa.Array) -> pa.Array:
-        return write_streams(_as_wire_batch(lists.values, wire), lists.offsets.to_numpy().tolist())
-
-    return encode(rows)
+def encode_messages(wire: pa.Schema, rows: pa.Table, size: int) -> pa.Array:
+    """Inside a task: one payload for every `size` of `rows`, whose columns are in wire order."""
+    return write_streams(_as_wire_batch([c.combine_chunks() for c in rows.columns], wire), size)
 
 
-def _as_wire_batch(rows: pa.StructArray, wire: pa.Schema) -> pa.RecordBatch:
-    columns = [column.cast(kind) for column, kind in zip(rows.flatten(), wire.types, strict=True)]
-    return pa.RecordBatch.from_arrays(columns, schema=wire)
+def _as_wire_batch(columns: list[pa.Array], wire: pa.Schema) -> pa.RecordBatch:
+    cast = [column.cast(kind) for column, kind in zip(columns, wire.types, strict=True)]
+    return pa.RecordBatch.from_arrays(cast, schema=wire)
 
 
 def _decode_batch(payloads: pa.Array, kinds: Mapping[str, str]) -> pa.StructArray:
@@ -159,7 +154,8 @@ def _label(arrow_type: pa.DataType) -> str:
     if _kind(arrow_type) == "text":
         return "text"
     if pa.types.is_timestamp(arrow_type):
-        return f"{arrow_type.unit}@{arrow_type.tz}" if arrow_type.tz else arrow_type.unit
+        # Taken from the type's text, since `tz` raises for a zone that isn't UTF-8.
+        return str(arrow_type).removeprefix("timestamp[")[:-1].replace(", tz=", "@", 1)
     if pa.types.is_integer(arrow_type):
         return "integer"
     return {"float": "float32", "double": "float64"}.get(str(arrow_type), "other")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickloom.folders import Location
 from tickloom.functions.time import micros, micros_between, slot_start
-from tickloom.jobs.round_trip import Circuit, fullest_records
+from tickloom.jobs.round_trip import LISTENING_INTERVAL, Circuit, fullest_records
 from tickloom.operators.joins import as_lookup
 from tickloom.operators.messages import pack_ticks
 from tickloom.operators.running import running_count, scan_in_blocks, time_block
@@ -25,9 +25,8 @@ from tickloom.sources.brokers import Broker
 from tickloom.workspace import stage
 
 STEP = 50 * MILLISECOND
-POLL_INTERVAL = 10 * MILLISECOND
 SHORTEST_PLAYBACK = 4 * SECOND
-TICKS_PER_CORE_AND_SECOND = 10_000
+TICKS_PER_CORE_AND_SECOND = 25_000
 
 
 @dataclass(frozen=True)
@@ -81,8 +80,10 @@ def plan_playback(ticks: DataFrame, speed: float | None = 1.0) -> Playback:
 
 
 def _measure(playback: Playback, broker: Broker, folder: Location) -> DataFrame:
-    circuit = Circuit(broker, folder, interval=POLL_INTERVAL)
-    with circuit.start_aggregator() as aggregator:
+    circuit = Circuit(broker, folder)
+    offered_rate = playback.tick_count / (playback.steps * STEP).total_seconds()
+    tasks = 1 + int(offered_rate / TICKS_PER_CORE_AND_SECOND)
+    with circuit.start_aggregator(LISTENING_INTERVAL, tasks) as aggregator:
         started = time.time()
         skew = timedelta(microseconds=playback.origin_us) - timedelta(seconds=started)
         with circuit.start_logger(skew) as logger:

@@ -1,71 +1,75 @@
 """Send stored ticks through producer, live aggregator and latency logger, and check the log."""
 
 from datetime import timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.folders import Location
 from tickloom.operators.messages import pack_ticks
-from tickloom.settings import AGGREGATE_TOPIC, DEFAULT_RULE, TICK_TOPIC, WindowRule
+from tickloom.settings import (
+    AGGREGATE_TOPIC,
+    DEFAULT_RULE,
+    MILLISECOND,
+    TICK_TOPIC,
+    TICKS_PER_MESSAGE,
+    WindowRule,
+)
 from tickloom.sources.brokers import Broker
 from tickloom.sources.latency_log import LatencyLog
 from tickloom.sources.quarantine import Quarantine
 from tickloom.streaming.aggregator import start_watermark_aggregator
 from tickloom.streaming.consumers import as_received, start_latency_logger
-from tickloom.streaming.replay import replay
+from tickloom.streaming.replay import read_count
 from tickloom.streaming.runtime import Job, Run
 from tickloom.workspace import stage
 
+LISTENING_INTERVAL = 50 * MILLISECOND
+
 
 class Circuit:
     """The aggregator and the logger on one broker, with their checkpoints and log in `folder`."""
 
-    def __init__(
-        self,
-        broker: Broker,
-        folder: Location,
-        rule: WindowRule = DEFAULT_RULE,
-        interval: timedelta | None = None,
-    ) -> None:
+    def __init__(self, broker: Broker, folder: Location, rule: WindowRule = DEFAULT_RULE) -> None:
         self.ticks = broker.topic(TICK_TOPIC)
         self.aggregates = broker.topic(AGGREGATE_TOPIC)
         self.log = LatencyLog(folder / "log")
         self._broker_name = broker.name
         self._folder = folder
         self._rule = rule
-        self._run = Run(folder / "checkpoints", interval)
-
-    def start_producer(self, messages: DataFrame) -> Job:
-        run = self._run.part("producer")
-        return run.each_batch(messages, lambda rows, batch: self.ticks.publish(rows, batch.name))
 
-    def start_aggregator(self) -> Job:
-        quarantine = Quarantine(self._folder / "bad-ticks")
-        return start_watermark_aggregator(
-            self.ticks.stream(), self.aggregates, quarantine, self._run.part("aggregator"), self._rule
-        )
+    def start_aggregator(self, interval: timedelta | None = None, tasks: int | None = None) -> Job:
+        source, quarantine = self.ticks.stream(), Quarantine(self._folder / "bad-ticks")
+        run = Run(self._folder / "aggregator", interval, tasks)
+        return start_watermark_aggregator(source, self.aggregates, quarantine, run, self._rule)
 
     def start_logger(self, clock_skew: timedelta = timedelta(0)) -> Job:
         received = as_received(self.aggregates.stream(), self._broker_name, clock_skew)
         quarantine = Quarantine(self._folder / "bad-aggregates")
-        return start_latency_logger(received, self.log, quarantine, self._run.part("logger"))
+        run = Run(self._folder / "logger", LISTENING_INTERVAL)
+        return start_latency_logger(received, self.log, quarantine, run)
 
 
 def run_round_trip(
     ticks: DataFrame, broker: Broker, folder: Location, rule: WindowRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Return the fullest logged record of each symbol and window.
+    """Return the fullest logged record of each symbol and window. The topics should start empty.
 
     Ticks are sent in stretches of rising time, and the aggregator takes each stretch before the
     next is sent. So none is late, in whatever order the broker delivers a stretch.
     """
     circuit = Circuit(broker, folder, rule)
-    messages = pack_ticks(ticks.where(F.col("ts").isNotNull()), order=["ts", "tick_id"])
-    for stream in replay(stage(messages, "messages"), F.col("message_no")):
-        circuit.start_producer(stream).wait()
-        circuit.start_aggregator().wait()
-        circuit.start_logger().wait()
+    timed = ticks.where(F.col("ts").isNotNull())
+    messages = stage(pack_ticks(timed, order=["ts", "tick_id"]), "messages")
+    count, trip = messages.count(), uuid4().hex
+    stretch = count // read_count(ticks.sparkSession, count * TICKS_PER_MESSAGE) + 1
+    with circuit.start_logger() as logger:
+        for first in range(0, count, stretch):
+            due = messages.where(F.col("message_no").between(first, first + stretch - 1))
+            circuit.ticks.publish(due, f"{trip}-{first}")
+            circuit.start_aggregator().wait()
+        logger.catch_up()
     return fullest_records(circuit.log.records())
 
 

@@ -1,5 +1,7 @@
 """Running aggregates, expiries and the signed changelog of the window totals."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,12 +25,12 @@ def running_updates(ticks: DataFrame, rule: WindowRule = DEFAULT_RULE) -> DataFr
     return accumulate(per_commit.agg(*tick_totals()))
 
 
-def accumulate(increments: DataFrame, *tie_break: Column) -> DataFrame:
+def accumulate(increments: DataFrame, order: Sequence[Column | str] = ("commit_at",)) -> DataFrame:
     """Turn per-commit totals into running ones, with the previous totals and an `is_last` flag.
 
     A window has one row per commit here, however many ticks a hot symbol sends.
     """
-    by_commit = Window.partitionBy(*WINDOW_KEY).orderBy("commit_at", *tie_break)
+    by_commit = Window.partitionBy("window_start", "symbol").orderBy(*order)
     so_far = by_commit.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = by_commit.rowsBetween(Window.unboundedPreceding, -1)
     return increments.withColumns(
@@ -92,7 +94,7 @@ def updates_per_tick(ticks: DataFrame, rule: WindowRule = DEFAULT_RULE) -> DataF
     accepted = with_closing_point(placed, "place", rule).where(is_in_time("place"))
     return scan_balanced(
         accepted.select(*WINDOW_KEY, *order, "price"),
-        keys=WINDOW_KEY,
+        keys=["window_start", "symbol"],
         order=order,
         shaped_like=placed,
         price_sum=running_sum("price"),

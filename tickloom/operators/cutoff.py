@@ -22,23 +22,30 @@ def assign_commits(ticks: DataFrame, rule: WindowRule = DEFAULT_RULE) -> DataFra
 
 def last_closed_window(rule: WindowRule = DEFAULT_RULE) -> Column:
     """The start of the latest window that a tick at `ts` closes."""
-    return slot_start(shifted("ts", -rule.cutoff - rule.length), rule.length)
+    return slot_start(shifted("ts", -rule.cutoff - rule.length), rule.length).alias("last_closed")
 
 
-def closing_points(rows: DataFrame, position: str, rule: WindowRule = DEFAULT_RULE) -> DataFrame:
-    """Per `window_start`, as `closed_at`, the first `position` with a `ts` that closes the window.
+def closing_marks(rows: DataFrame, position: str, rule: WindowRule, *extra: Column) -> DataFrame:
+    """One row per `window_start` that holds a `ts`, or is the latest window that one closes.
 
-    It is null for a window that stays open. A row closes one window and all before it, so this is
-    a running minimum from the latest window backwards.
+    `closed_at` is the first `position` of the second kind. `extra` are further aggregates.
     """
     own_and_closed = F.array(slot_start("ts", rule.length), last_closed_window(rule))
-    marks = (
+    return (
         rows.select(position, F.posexplode(own_and_closed).alias("role", "window_start"))
         .groupBy("window_start")
-        .agg(F.min(F.when(F.col("role") == 1, F.col(position))).alias("closed_at"))
+        .agg(F.min(F.when(F.col("role") == 1, F.col(position))).alias("closed_at"), *extra)
     )
+
+
+def closing_points(rows: DataFrame, position: str, rule: WindowRule = DEFAULT_RULE) -> DataFrame:
+    """Per `window_start`, as `closed_at`, the first `position` with a `ts` that closes the window.
+
+    It is null for a window that stays open. A row closes one window and all before it, so this is
+    a running minimum from the latest window backwards.
+    """
     return scan_in_blocks(
-        marks,
+        closing_marks(rows, position, rule),
         keys=[],
         order=[F.desc("window_start")],
         block=-time_block("window_start", rule.length),

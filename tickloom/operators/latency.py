@@ -1,18 +1,11 @@
 """Reports on how long after a window's end its updates were received."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.time import shifted
 from tickloom.operators.quantiles import exact_quantiles
-from tickloom.operators.running import (
-    Span,
-    look_back,
-    running_max,
-    running_sum,
-    scan_in_blocks,
-    time_block,
-)
+from tickloom.operators.running import look_back, running_max, scan_in_blocks, time_block
 from tickloom.operators.slicing import SLICE, plan_slices
 from tickloom.settings import DEFAULT_LIMITS, SECOND, DelayLimits
 from tickloom.workspace import cut_lineage
@@ -146,25 +139,18 @@ def delay_drift(records: DataFrame, limits: DelayLimits = DEFAULT_LIMITS) -> Dat
     one. So the two distributions are compared at those delays only.
     """
     updates = live_updates(records, limits)
-    steps = updates.groupBy("broker", "run_id", "delay").agg(F.count("*").alias("copies"))
-    steps = plan_slices(updates, ["broker"], ["delay"]).apply(steps)
-    for name, keys in {"pool": ["broker"], "run": ["broker", "run_id"]}.items():
-        spans = {"through": Span.THROUGH, "ties": Span.TIES, "size": Span.WHOLE}
-        counts = {f"{name}_{label}": running_sum("copies", span) for label, span in spans.items()}
-        steps = scan_in_blocks(steps, keys, ["delay"], F.col(SLICE), **counts)
-
-    def share_through(name: str) -> Column:
-        return F.col(f"{name}_through") / F.col(f"{name}_size")
-
-    def share_below(name: str) -> Column:
-        return (F.col(f"{name}_through") - F.col(f"{name}_ties")) / F.col(f"{name}_size")
-
+    sliced = plan_slices(updates, ["broker"], ["delay"]).apply(updates)
+    copies = F.count("*").alias("copies")
+    slice_sizes = cut_lineage(sliced.groupBy("broker", "run_id", SLICE).agg(copies))
+    steps = sliced.groupBy("broker", "run_id", SLICE, "delay").agg(copies)
+    steps = _with_shares(steps, slice_sizes, "pool", ["broker"])
+    steps = _with_shares(steps, slice_sizes, "run", ["broker", "run_id"])
     return (
         steps.groupBy("run_id", "broker")
         .agg(
             F.sum("copies").alias("update_count"),
-            F.max(share_below("pool") - share_below("run")).alias("slower_by"),
-            F.max(share_through("run") - share_through("pool")).alias("faster_by"),
+            F.max(F.col("pool_below") - F.col("run_below")).alias("slower_by"),
+            F.max(F.col("run_through") - F.col("pool_through")).alias("faster_by"),
         )
         .withColumn("distance", F.greatest("slower_by", "faster_by"))
     )
@@ -200,3 +186,25 @@ def delay_by_load_band(records: DataFrame, limits: DelayLimits = DEFAULT_LIMITS)
         .join(medians.withColumnRenamed("worst_delay", "median_worst"), band)
         .select(*band, "second_count", "slow_seconds", "median_worst", "max_worst")
     )
+
+
+def _with_shares(steps: DataFrame, slice_sizes: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """Add the share of its group's delays that is `<name>_below` a step, and `<name>_through` it."""
+    group = Window.partitionBy(*keys)
+    size = F.sum("copies")
+    offsets = slice_sizes.groupBy(*keys, SLICE).agg(
+        (F.sum(size).over(group.orderBy(SLICE)) - size).alias("earlier"),
+        F.sum(size).over(group).alias("total"),
+    )
+    in_slice = Window.partitionBy(SLICE, *keys).orderBy("delay")
+    ties = in_slice.rangeBetween(Window.currentRow, Window.currentRow)
+    through = F.col("earlier") + F.col("local")
+    return (
+        steps.withColumns({"local": size.over(in_slice), "tied": size.over(ties)})
+        .join(offsets, [SLICE, *keys], "left")
+        .select(
+            *steps.columns,
+            ((through - F.col("tied")) / F.col("total")).alias(f"{name}_below"),
+            (through / F.col("total")).alias(f"{name}_through"),
+        )
+    )

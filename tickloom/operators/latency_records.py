@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.log_lines import LINE_FIELDS, format_line, parse_line
+from tickloom.functions.log_lines import LINE_FIELDS, format_line, line_values, sole_object
 from tickloom.functions.time import delay_ms, iso_utc
 
 RECORD_COLUMNS = tuple(LINE_FIELDS.values())
@@ -35,7 +35,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         for key, column in LINE_FIELDS.items()
     ]
     # Filters don't move below a generator, so a line is parsed once however it is filtered later.
-    parsed = lines.select("*", F.explode(F.array(parse_line(text))).alias("_record"))
+    parsed = lines.select("*", F.explode(F.array(line_values(text))).alias("_values"))
+    parsed = parsed.withColumn("_record", sole_object(F.col("_values"), text))
     return parsed.select(*lines.columns, status.alias("status"), *fields)
 
 

@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.functions.payloads import (
     AGGREGATE_WIRE,
     OK,
     TICK_WIRE,
     decode_payload,
+    encode_messages,
     encode_row,
-    encode_rows,
     payload_layout,
 )
 from tickloom.functions.time import floor_div
@@ -21,6 +24,7 @@ from tickloom.operators.windows import WINDOW_COLUMNS
 from tickloom.settings import TICKS_PER_MESSAGE
 
 TICK_COLUMNS = ("symbol", "ts", "price")
+MESSAGES_PER_BUNDLE = 1024
 
 
 def open_messages(messages: DataFrame, wire: pa.Schema, strict: bool = False) -> DataFrame:
@@ -106,13 +110,20 @@ def pack_ticks(
     With `within`, each group of those columns is cut and numbered on its own.
     """
     needed = ticks.select(*dict.fromkeys([*within, *order, *TICK_COLUMNS]))
-    numbered = scan_balanced(needed, within, order, before=running_count(Span.BEFORE))
-    place = F.coalesce("before", F.lit(0))
-    in_order = F.sort_array(F.collect_list(F.struct(place.alias("place"), *TICK_COLUMNS)))
-    return (
-        numbered.groupBy(*within, floor_div(place, size).alias("message_no"))
-        .agg(F.transform(in_order, lambda tick: tick.dropFields("place")).alias("ticks"))
-        .select(*within, "message_no", encode_rows(TICK_WIRE, "ticks").alias("payload"))
+    numbered = scan_balanced(needed, within, order, place=running_count(Span.BEFORE))
+    numbered = numbered.select(*within, *TICK_COLUMNS, F.coalesce("place", F.lit(0)).alias("place"))
+    schema = StructType([ticks.schema[name] for name in within])
+
+    def pack(bundle: pa.Table) -> pa.Table:
+        bundle = bundle.sort_by("place")
+        firsts = bundle.take(np.arange(0, len(bundle), size))
+        payloads = encode_messages(TICK_WIRE, bundle.select(TICK_COLUMNS), size)
+        numbers = pc.divide(firsts["place"], size)
+        return pa.table({**{n: firsts[n] for n in within}, "message_no": numbers, "payload": payloads})
+
+    bundles = numbered.withColumn("bundle", floor_div(F.col("place"), size * MESSAGES_PER_BUNDLE))
+    return bundles.groupBy(*within, "bundle").applyInArrow(
+        pack, schema.add("message_no", "long").add("payload", "binary")
     )
 
 

@@ -15,9 +15,9 @@ from tickloom.operators.joins import as_lookup
 from tickloom.operators.running import (
     Span,
     look_back,
+    running_count,
     running_max,
     running_min,
-    running_sum,
     scan_balanced,
     scan_in_blocks,
     time_block,
@@ -220,17 +220,15 @@ def _means_with_previous(ticks: DataFrame) -> DataFrame:
 def _window_medians(priced: DataFrame) -> DataFrame:
     """Each window's lower `median` and its `lowest` and `highest` price."""
     ranked = scan_balanced(
-        priced.groupBy(*WINDOW_KEY, "price").agg(F.count("*").alias("copies")),
-        keys=WINDOW_KEY,
-        order=["price"],
-        shaped_like=priced,
-        through=running_sum("copies"),
-        total=running_sum("copies", Span.WHOLE),
+        priced.select(*WINDOW_KEY, "price", "tick_id"),
+        keys=["window_start", "symbol"],
+        order=["price", "tick_id"],
+        place=running_count(),
+        total=running_count(Span.WHOLE),
         lowest=running_min("price", Span.WHOLE),
         highest=running_max("price", Span.WHOLE),
     )
-    first_rank = F.col("through") - F.col("copies") + 1
-    is_median = ceiling_rank(0.5, F.col("total")).between(first_rank, F.col("through"))
+    is_median = F.col("place") == ceiling_rank(0.5, F.col("total"))
     return ranked.where(is_median).select(
         *WINDOW_KEY, F.col("price").alias("median"), "lowest", "highest"
     )

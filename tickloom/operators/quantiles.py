@@ -1,8 +1,10 @@
 """Exact quantiles of large groups, by selection instead of sorting."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import ceiling_rank
@@ -23,37 +25,29 @@ def exact_quantiles(
     wanted ranks. Only the distinct values of those slices are then shuffled and ordered.
     """
     sliced = plan_slices(rows, keys, order).apply(rows.select(*keys, *order))
+    ranks = {name: rank(share, F.col("_total")) for name, share in shares.items()}
+    # A row stands for the `_count` values that follow the first `_below` of its group.
+    holds = {name: (at - F.col("_below")).between(1, F.col("_count")) for name, at in ranks.items()}
+    count = F.count("*").alias("_count")
     group = Window.partitionBy(*keys)
-    targets = [
-        F.struct(F.lit(name).alias("statistic"), rank(share, F.col("_total")).alias("_rank"))
-        for name, share in shares.items()
-    ]
     wanted = (
         sliced.groupBy(*keys, SLICE)
-        .agg(F.count("*").alias("_count"))
-        .withColumn("_total", F.sum("_count").over(group))
-        .withColumn("_below", F.sum("_count").over(group.orderBy(SLICE)) - F.col("_count"))
-        .select(*keys, SLICE, "_below", _targets_within(F.array(*targets)).alias("_targets"))
-        .where(F.size("_targets") > 0)
+        .agg(count)
+        .withColumns({"_total": F.sum("_count").over(group), "_below": _before(group.orderBy(SLICE))})
+        .where(reduce(or_, holds.values()))
+        .drop("_count")
     )
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    lookup = as_lookup(wanted)
-    values = (
-        join_null_safe(sliced, lookup, [*keys, SLICE], "left_semi")
-        .groupBy(*keys, SLICE, *order)
-        .agg(F.count("*").alias("_count"))
-        .withColumn("_before", F.sum("_count").over(in_slice) - F.col("_count"))
-    )
+    held = F.array_compact(F.array(*(F.when(test, name) for name, test in holds.items())))
     return (
-        join_null_safe(values, lookup, [*keys, SLICE])
-        .withColumn("_below", F.col("_below") + F.col("_before"))
-        .select(*keys, F.inline(_targets_within(F.col("_targets"))), *order)
-        .drop("_rank")
+        join_null_safe(sliced, as_lookup(wanted), [*keys, SLICE])
+        .groupBy(*wanted.columns, *order)
+        .agg(count)
+        .withColumn("_below", F.col("_below") + _before(in_slice))
+        .where(reduce(or_, holds.values()))
+        .select(*keys, F.explode(held).alias("statistic"), *order)
     )
 
 
-def _targets_within(targets: Column) -> Column:
-    """The targets whose rank is among the `_count` rows that follow the first `_below`."""
-    return F.filter(
-        targets, lambda target: (target["_rank"] - F.col("_below")).between(1, F.col("_count"))
-    )
+def _before(ordered: WindowSpec) -> Column:
+    return F.sum("_count").over(ordered) - F.col("_count")

@@ -26,18 +26,12 @@ class Span(Enum):
     """The rows of its group that a row's running value covers."""
 
     BEFORE = "the rows before it"
-    THROUGH = "the rows before it, itself and its ties"
-    TIES = "itself and its ties"
+    THROUGH = "the rows before it and itself"
     WHOLE = "all rows"
 
     def frame(self, ordered: WindowSpec) -> WindowSpec:
-        if self is Span.BEFORE:
-            return ordered.rowsBetween(Window.unboundedPreceding, -1)
-        if self is Span.THROUGH:
-            return ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        if self is Span.TIES:
-            return ordered.rangeBetween(Window.currentRow, Window.currentRow)
-        return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        last = {Span.BEFORE: -1, Span.THROUGH: 0, Span.WHOLE: Window.unboundedFollowing}
+        return ordered.rowsBetween(Window.unboundedPreceding, last[self])
 
 
 @dataclass(frozen=True)
@@ -152,13 +146,12 @@ def _carries(
     rows: DataFrame, keys: Sequence[str], part: str, measures: Mapping[str, Measure]
 ) -> DataFrame:
     """One row per part of a group, with the aggregate of the parts before it, or of all parts."""
-    crossing = {name: m for name, m in measures.items() if m.span is not Span.TIES}
     summaries = rows.groupBy(*keys, part).agg(
-        *(m.aggregate(m.value).alias(_carry(name)) for name, m in crossing.items())
+        *(m.aggregate(m.value).alias(_carry(name)) for name, m in measures.items())
     )
     ordered = Window.partitionBy(*keys).orderBy(part)
     carries = {}
-    for name, measure in crossing.items():
+    for name, measure in measures.items():
         span = Span.WHOLE if measure.span is Span.WHOLE else Span.BEFORE
         carries[_carry(name)] = measure.aggregate(_carry(name)).over(span.frame(ordered))
     return summaries.withColumns(carries)
@@ -169,7 +162,7 @@ def _add_carries(rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
     for name, measure in measures.items():
         if measure.span is Span.WHOLE:
             merged[name] = F.coalesce(_carry(name), name)
-        elif measure.span is not Span.TIES:
+        else:
             merged[name] = measure.combine(F.col(_carry(name)), F.col(name))
     return rows.withColumns(merged).drop(*map(_carry, measures))
 

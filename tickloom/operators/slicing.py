@@ -17,6 +17,7 @@ SLICE = "_slice"
 MAX_SLICES = 16384
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 32
+MIN_SAMPLES = 2048
 
 
 @dataclass(frozen=True)
@@ -52,10 +53,11 @@ def plan_slices(
 ) -> Slicing:
     """Find where to cut the groups that hold more than about one in `slices` of all rows."""
     slices = min(slices or SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SLICES)
-    share = min(1.0, slices * SAMPLES_PER_SLICE / (row_count or rows.count() or 1))
+    wanted = max(slices * SAMPLES_PER_SLICE, MIN_SAMPLES)
+    share = min(1.0, wanted / (row_count or rows.count() or 1))
     sample = (
         rows.select(*keys, *order)
-        .sample(share, seed=0)
+        .sample(fraction=share, seed=0)
         .agg(F.sort_array(F.collect_list(_place(rows, keys, order))).alias("places"))
     )
     places = F.col("places")

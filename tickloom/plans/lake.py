@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.time import slot_start
+from tickloom.operators.joins import as_lookup
 from tickloom.operators.profile import describe
 from tickloom.operators.sketches import price_profile
 from tickloom.plans.sql_parts import LIVE_LAKE_ROWS, floor_sql
 from tickloom.settings import DAY
-from tickloom.sources.lake import live_rows, recorded_lake
+from tickloom.sources.lake import live_files, recorded_lake
 from tickloom.sources.tables import load_table
 
 
@@ -51,7 +52,7 @@ GROUP BY symbol
 
 def lake_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics for each column of the table's latest version."""
-    return describe(recorded_lake(spark, data_dir).snapshot().drop("file_path", "added_version"))
+    return describe(recorded_lake(spark, data_dir).read())
 
 
 LAKE_TABLE_PROFILE_SQL = f"""
@@ -93,5 +94,5 @@ FROM live_rows
 
 def approx_tick_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass profile of each symbol's prices in the latest version, within 1% of rank."""
-    actions = load_table(spark, data_dir, "lake_actions")
-    return price_profile(live_rows(actions, load_table(spark, data_dir, "lake_rows")))
+    files = as_lookup(live_files(load_table(spark, data_dir, "lake_actions")))
+    return price_profile(load_table(spark, data_dir, "lake_rows").join(files, "file_path"))

@@ -4,7 +4,9 @@ The log is handled as DataFrames, so it may name any number of files. It is only
 """
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +14,11 @@ from pyspark.sql.types import StructType
 
 from tickloom.operators.joins import as_lookup
 from tickloom.sources.tables import load_table
+from tickloom.workspace import side_by_side
 
 FILE_ACTION_SCHEMA = "add struct<path string>, remove struct<path string>"
 HEADER_SCHEMA = (
-    "protocol struct<minReaderVersion int, readerFeatures array<string>>, "
+    "protocol struct<minReaderVersion bigint, readerFeatures array<string>>, "
     "metaData struct<schemaString string, partitionColumns array<string>>"
 )
 # Reader features that ask nothing more of a plain Parquet scan.
@@ -50,25 +53,24 @@ def live_files(actions: DataFrame, version: int | None = None) -> DataFrame:
     return files.agg(added_version(version).alias("added_version")).dropna()
 
 
-def live_rows(actions: DataFrame, rows: DataFrame, version: int | None = None) -> DataFrame:
-    """Those of `rows` whose `file_path` is live, with the file's `added_version`."""
-    return rows.join(as_lookup(live_files(actions, version)), "file_path")
-
-
 @dataclass(frozen=True)
 class Lake:
-    """A log's `commits` and file `actions`, and the `rows` of all files, live or not."""
+    """A log's `commits` and file `actions`, and a way to read the files.
+
+    `scan(files, schema)` gives the rows of at least those files, each with its `file_path`.
+    """
 
     commits: DataFrame
     actions: DataFrame
-    rows: DataFrame
+    scan: Callable[[DataFrame, StructType], DataFrame]
 
     def snapshot(self, version: int | None = None) -> DataFrame:
         """`file_path`, `added_version` and the table's own columns, at `version` or the latest."""
-        schema = table_schema(self.commits, version)
-        rows = live_rows(self.actions, self.rows, version)
-        provenance = rows.select("file_path", "added_version").schema
-        return rows.to(StructType([*provenance, *schema]).toNullable())
+        return self._rows_of(live_files(self.actions, version), version)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """Just the table's own columns."""
+        return self.snapshot(version).drop("file_path", "added_version")
 
     def version_at(self, instant: Column) -> int:
         """The last version committed at or before `instant`, or -1, at which the table is empty."""
@@ -77,14 +79,12 @@ class Lake:
 
     def compare_with(self, version: int) -> DataFrame:
         """Per symbol, its ticks and price sum at `version` and now, from one scan of the files."""
-        table_schema(self.commits)
         is_old, is_new = F.col("is_old"), F.col("is_new")
-        files = file_actions(self.actions).groupBy("file_path").agg(
-            added_version(version).isNotNull().alias("is_old"),
-            added_version().isNotNull().alias("is_new"),
-        )
+        liveness = {"is_old": added_version(version), "is_new": added_version()}
+        files = file_actions(self.actions).groupBy("file_path")
+        files = files.agg(*(added.isNotNull().alias(name) for name, added in liveness.items()))
         return (
-            self.rows.join(as_lookup(files.where(is_old | is_new)), "file_path")
+            self._rows_of(files.where(is_old | is_new))
             .groupBy("symbol")
             .agg(
                 F.count_if(is_old).alias("old_ticks"),
@@ -94,10 +94,21 @@ class Lake:
             )
         )
 
+    def _rows_of(self, files: DataFrame, version: int | None = None) -> DataFrame:
+        schema, lookup = side_by_side(
+            files.sparkSession, partial(table_schema, self.commits, version), partial(as_lookup, files)
+        )
+        rows = self.scan(lookup, schema).join(lookup, "file_path")
+        return rows.to(StructType([*files.schema, *schema]).toNullable())
+
 
 def recorded_lake(spark: SparkSession, data_dir: str) -> Lake:
     """The table whose log and files have been recorded as three tables of `data_dir`."""
-    return Lake(*(load_table(spark, data_dir, f"lake_{p}") for p in ("commits", "actions", "rows")))
+    return Lake(
+        commits=load_table(spark, data_dir, "lake_commits"),
+        actions=load_table(spark, data_dir, "lake_actions"),
+        scan=lambda files, schema: load_table(spark, data_dir, "lake_rows"),
+    )
 
 
 def table_schema(commits: DataFrame, version: int | None = None) -> StructType:

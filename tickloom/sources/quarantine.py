@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tickloom.folders import Location
 from tickloom.operators.messages import open_messages, rejected
 from tickloom.sources.segment_log import SegmentLog
-from tickloom.workspace import cached
+from tickloom.workspace import cached, in_background
 
 
 class Quarantine:
@@ -25,9 +25,11 @@ class Quarantine:
 
     @contextmanager
     def screen(self, messages: DataFrame, wire: pa.Schema, name: str) -> Iterator[DataFrame]:
-        """Decode a micro-batch once, keep its bad messages, and lend the result to a block."""
-        with cached(open_messages(messages, wire)) as opened:
-            self.keep(opened, name)
+        """Decode a micro-batch for a block to use, and keep its bad messages in the meantime."""
+        with (
+            cached(open_messages(messages, wire)) as opened,
+            in_background(self.root.spark, lambda: self.keep(opened, name)),
+        ):
             yield opened
 
     def read(self) -> DataFrame:

@@ -1,31 +1,32 @@
 """Window totals over a tick stream, with the cutoff applied exactly, commit by commit.
 
 Spark's watermark moves once per micro-batch, so what it drops depends on how the stream happened to
-be read. Here each micro-batch is joined by the totals of the windows still open, and goes through
-the same operators as a recorded table. The result is the same for any size of micro-batch.
+be read. Here each micro-batch is joined by the totals of the windows still open, and is judged by
+the same rule as a recorded table. The result is the same for any size of micro-batch.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.folders import Location
-from tickloom.functions.time import micros
 from tickloom.operators.changelog import accumulate, signed_changes
-from tickloom.operators.cutoff import assign_commits, closing_points, is_in_time, last_closed_window
-from tickloom.operators.windows import WINDOW_KEY, merged_totals, tick_totals
+from tickloom.operators.cutoff import assign_commits, closing_marks, is_in_time, last_closed_window
+from tickloom.operators.windows import WINDOW_KEY, merged_totals
 from tickloom.settings import DEFAULT_RULE, WindowRule
 from tickloom.sources.stored_table import StoredTable
 from tickloom.sources.versions import Batch
 from tickloom.workspace import cached
 
-# An open window with the commit that opened it and its latest tick time. The window with the
-# greatest time is always open, so these rows also carry the feed's clock.
+# An open window, with its latest tick time. The window with the greatest time is always open, so
+# these rows also carry the feed's clock. `commit_at` is the commit that opened the window while
+# that commit may still get ticks, and `_LONG_AGO` after that.
 _STATE_SCHEMA = (
     "symbol string, window_start timestamp, commit_at timestamp, ts timestamp, "
     "price_sum double, tick_count bigint"
 )
+_LONG_AGO = "TIMESTAMP '0001-01-01 00:00:00Z'"
 
 
 class OpenWindows:
@@ -33,6 +34,7 @@ class OpenWindows:
 
     A micro-batch may end in the middle of a commit, so the windows that its last commit closes are
     purged with the next one. `whole_commits` promises that this can't happen, and purges at once.
+    A purged window stays closed, even to a message that a slow partition delivers out of turn.
     """
 
     def __init__(
@@ -46,42 +48,41 @@ class OpenWindows:
         """Pass the signed changes that `ticks` cause to `deliver`, then store the new state."""
         if self.state.has_applied(batch):
             return
-        with cached(self._increments(ticks)) as increments:
-            newest = increments.where("is_new").agg(F.max(F.unix_micros("commit_at"))).first()[0]
-            if newest is None:
-                return
-            unfinished = newest + micros(self._rule.commit) if self._whole_commits else newest
-            with cached(self._accepted(increments, unfinished)) as accepted:
-                is_new = F.col("is_new")
-                deliver(signed_changes(accumulate(accepted, is_new), is_new))
-                self.state.replace(self._still_open(accepted), batch, position=unfinished)
-
-    def _increments(self, ticks: DataFrame) -> DataFrame:
-        # A message that a slow partition delivers out of turn counts as arriving now.
-        commit_at = F.greatest("commit_at", _instant(self.state.position())).alias("commit_at")
-        new = (
-            assign_commits(ticks, self._rule)
-            .groupBy(*WINDOW_KEY, commit_at)
-            .agg(F.max("ts").alias("ts"), *tick_totals(), F.lit(True).alias("is_new"))
+        new = assign_commits(ticks, self._rule).withColumns(
+            {"price_sum": F.col("price"), "tick_count": F.lit(1), "is_new": F.lit(True)}
         )
-        return new.unionByName(self.state.read().withColumn("is_new", F.lit(False)))
+        carried = self.state.read().withColumn("is_new", F.lit(False))
+        with cached(self._accepted(new.select(carried.columns).union(carried))) as accepted:
+            is_new = F.col("is_new")
+            deliver(signed_changes(accumulate(accepted, order=[is_new, "commit_at"]), is_new))
+            self.state.replace(self._still_open(accepted), batch)
 
-    def _accepted(self, increments: DataFrame, unfinished: int) -> DataFrame:
-        closings = closing_points(increments, "commit_at", self._rule)
-        closed_at = F.when(F.col("closed_at") < _instant(unfinished), F.col("closed_at"))
+    def _accepted(self, rows: DataFrame) -> DataFrame:
+        """The totals per window and commit that pass the cutoff."""
         return (
-            increments.join(closings, "window_start", "left")
+            rows.groupBy(*WINDOW_KEY, "commit_at", "is_new")
+            .agg(F.max("ts").alias("ts"), *merged_totals())
+            .join(self._closing_points(rows), "window_start", "left")
             .where(is_in_time("commit_at"))
-            .withColumn("closed_at", closed_at)
+            .withColumn("closed_at", F.nullif("closed_at", "unfinished"))
+        )
+
+    def _closing_points(self, rows: DataFrame) -> DataFrame:
+        """One row for each span of window time in the micro-batch, so one task can scan them."""
+        backwards = Window.orderBy(F.desc("window_start"))
+        whole = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        newest = F.max("commit_at").alias("newest")
+        return closing_marks(rows, "commit_at", self._rule, newest).select(
+            "window_start",
+            F.min("closed_at").over(backwards).alias("closed_at"),
+            F.when(F.lit(not self._whole_commits), F.max("newest").over(whole)).alias("unfinished"),
         )
 
     def _still_open(self, accepted: DataFrame) -> DataFrame:
+        opened = F.min("commit_at")
+        commit_at = F.when(opened == F.max("unfinished"), opened).otherwise(F.expr(_LONG_AGO))
         return (
             accepted.where(F.col("closed_at").isNull())
-            .groupBy(*WINDOW_KEY, last_closed_window(self._rule))
-            .agg(F.min("commit_at").alias("commit_at"), F.max("ts").alias("ts"), *merged_totals())
+            .groupBy(*WINDOW_KEY, "last_closed")
+            .agg(commit_at.alias("commit_at"), F.max("ts").alias("ts"), *merged_totals())
         )
-
-
-def _instant(epoch_micros: int | None) -> Column:
-    return F.timestamp_micros(F.lit(epoch_micros).cast("long"))

@@ -3,27 +3,30 @@
 import math
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tickloom.operators.slicing import SLICE, plan_slices
 from tickloom.workspace import work_folder
 
-MIN_READS = 3
+MIN_READS = 2
 ROWS_PER_CORE_AND_READ = 2_000_000
 
 
+def read_count(spark: SparkSession, row_count: int) -> int:
+    """How many stretches keep each micro-batch in proportion to the cluster."""
+    rows_per_read = ROWS_PER_CORE_AND_READ * spark.sparkContext.defaultParallelism
+    return max(MIN_READS, math.ceil(row_count / rows_per_read))
+
+
 def replay(rows: DataFrame, position: Column, reads: int | None = None) -> Iterator[DataFrame]:
     """Yield one growing file stream several times, each time with the next stretch of `position`.
 
     Rows with equal positions come together. The caller lets its job catch up after each step, and
-    may stop and resume it in between. By default, the number of `reads` grows with the table so
-    that a micro-batch stays in proportion to the cluster.
+    may stop and resume it in between.
     """
     spark = rows.sparkSession
     row_count = rows.count()
-    if reads is None:
-        rows_per_read = ROWS_PER_CORE_AND_READ * spark.sparkContext.defaultParallelism
-        reads = max(MIN_READS, math.ceil(row_count / rows_per_read))
+    reads = reads or read_count(spark, row_count)
     folder = work_folder(spark, "replay")
     waiting, released = folder / "waiting", folder / "released"
     placed = rows.withColumn("_position", position)

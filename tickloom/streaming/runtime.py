@@ -56,11 +56,13 @@ class Run:
     """Where a job keeps its progress and state, and how often it looks for input.
 
     Without an `interval`, the job processes what is there and stops. Starting it again with the
-    same `checkpoint` resumes it; a new checkpoint is a fresh start.
+    same `checkpoint` resumes it; a new checkpoint is a fresh start. `tasks` is the width of the
+    job's shuffles and state, fixed at its first start. A light feed is answered sooner with few.
     """
 
     checkpoint: Location
     interval: timedelta | None = None
+    tasks: int | None = None
 
     def part(self, name: str) -> Run:
         """The run of one of several queries that make up a job."""
@@ -88,11 +90,13 @@ class Run:
         else:
             writer = writer.trigger(processingTime=f"{self.interval // MILLISECOND} milliseconds")
         spark = self.checkpoint.spark
-        if spark.conf.get(_SHUFFLE_WIDTH, None):
-            return Job(writer.start())
-        # A query copies this setting for good, and Spark's default of 200 fits no cluster's size.
-        spark.conf.set(_SHUFFLE_WIDTH, task_count(spark))
+        # A query copies the session's settings as it starts, and has no other way to get its own.
+        chosen = spark.conf.get(_SHUFFLE_WIDTH, None)
+        spark.conf.set(_SHUFFLE_WIDTH, self.tasks or task_count(spark))
         try:
             return Job(writer.start())
         finally:
-            spark.conf.unset(_SHUFFLE_WIDTH)
+            if chosen is None:
+                spark.conf.unset(_SHUFFLE_WIDTH)
+            else:
+                spark.conf.set(_SHUFFLE_WIDTH, chosen)

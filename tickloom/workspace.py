@@ -2,8 +2,8 @@
 
 import tempfile
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -54,11 +54,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def side_by_side(spark: SparkSession, *actions: Callable) -> list:
-    """Run independent Spark actions at the same time, so that none waits for another's last task.
+@contextmanager
+def in_background(spark: SparkSession, action: Callable) -> Iterator[Future]:
+    """Run a Spark action while a block runs. The block ends only once the action has succeeded.
 
-    They keep the caller's job group, and are cancelled with it.
+    The action keeps the caller's job group, and is cancelled with it.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(action))
+        yield running
+        running.result()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable) -> list:
+    """The results of independent Spark actions, none of which waits for another's last task."""
+    with ExitStack() as stack:
+        running = [stack.enter_context(in_background(spark, action)) for action in actions]
+    return [action.result() for action in running]
