@@ -44,8 +44,9 @@ def assert_same_rows(actual, expected) -> None:
         assert all(_same(got[name], wanted[name]) for name in wanted), f"{got} != {wanted}"
 
 
-def assert_matches_sql(frame: DataFrame, connection, sql: str) -> None:
-    actual, expected = frame.toArrow(), connection.sql(sql).to_arrow_table()
+def assert_matches_sql(result: DataFrame | pa.Table, connection, sql: str) -> None:
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = connection.sql(sql).to_arrow_table()
     assert _kinds(actual) == _kinds(expected), f"{_kinds(actual)} != {_kinds(expected)}"
     assert_same_rows(actual, expected)
 

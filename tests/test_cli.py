@@ -27,7 +27,7 @@ def test_benchmark_keeps_the_recorded_pace_and_skips_idle_time(spark, tmp_path):
     places = ["--stand-in", f"{tmp_path}/broker", "--folder", f"{tmp_path}/run"]
     main(["--save", result, "benchmark", "kafka", *places, "--ticks", f"{data_dir}/ticks.parquet"])
     (row,) = rows_of(spark.read.parquet(result))
-    assert (row["broker"], row["speed"], row["fed_ticks"], row["logged_ticks"]) == ("kafka", 1, 150, 150)
+    assert (row["broker"], row["speed"], row["fed_ticks"], row["accepted_ticks"]) == ("kafka", 1, 150, 150)
     assert row["ticks_per_second"] <= 50
     assert -1000 < row["p50_delay"] <= row["p99_delay"] <= row["max_delay"] < 120_000
 

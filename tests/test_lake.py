@@ -1,6 +1,7 @@
 """Reading real Delta folders, built here file by file."""
 
 import json
+import math
 from datetime import UTC, date, datetime
 from urllib.parse import quote
 
@@ -9,11 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import rows_of, tuples_of
-from tests.odd_tables import lake_header
+from tests.odd_tables import TICK_LAKE_HEADER, at, lake_header
 from tickloom.folders import Location
 from tickloom.operators.profile import describe
 from tickloom.sources.lake import UnsupportedTable
-from tickloom.sources.lake_folder import open_lake
+from tickloom.sources.lake_folder import follow_lake, open_lake
+from tickloom.streaming.lake_refresh import LakeWindows
+from tickloom.streaming.runtime import Run
 
 SCHEMA = {"price": "double", "venue": "string"}
 FILES = {"venue=x/a.parquet": 1.0, "venue=x/b c+%[1].parquet": 2.0, "venue=y/d.parquet": 3.0}
@@ -86,6 +89,21 @@ def test_tables_that_would_be_misread_are_refused(spark, root, line, reason):
         open_lake(Location(spark, root)).read()
 
 
+def test_window_totals_follow_a_folder_and_shed_a_removed_nan(spark, root, folder):
+    contents = {"x.parquet": [(0, 0.1), (1, 2.0)], "y z.parquet": [(0, math.nan), (7200, 5.0)]}
+    for name, ticks in contents.items():
+        rows = [{"symbol": "a", "ts": at(second), "price": price} for second, price in ticks]
+        pq.write_table(pa.Table.from_pylist(rows), root / name)
+    commit(root, 0, TICK_LAKE_HEADER, *(action("add", name) for name in contents))
+    table = Location(spark, root)
+    windows = LakeWindows(folder / "windows", open_lake(table).scan)
+    windows.follow(follow_lake(table), Run(folder / "run")).wait()
+    assert tuples_of(windows.read(), "tick_count") == [(1,), (1,), (2,)]
+    commit(root, 1, action("remove", "y z.parquet"))
+    windows.follow(follow_lake(table), Run(folder / "run")).wait()
+    assert tuples_of(windows.read()) == [("a", at(0), 0.1, 1), ("a", at(1), 2.0, 1)]
+
+
 def test_profile_suits_each_type_of_column(spark):
     schema = "`a.b` int, day date, flag boolean, blob binary, nothing double"
     table = spark.createDataFrame([(5, date(1969, 12, 31), True, b"x", None)], schema)

@@ -1,5 +1,7 @@
 """Every query that has SQL beside it gives the same rows as DuckDB does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql, connect
@@ -7,23 +9,44 @@ from tickloom.plans.catalog import all_queries, sql_for
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_for(query)]
+QUERIES_AT_ONCE = 4
+
+
+def run_selected(request, spark, test, data_dir):
+    """Run the queries that `test` was selected for, several at once: each mostly waits to plan."""
+    items = [item for item in request.session.items if item.function is test]
+    names = {item.callspec.params["name"] for item in items}
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        return {name: pool.submit(run, name) for name in sorted(names)}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    return run_selected(request, spark, test_query_matches_its_sql, data_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return run_selected(request, spark, test_query_copes_with_empty_tables, empty_dir)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    query = QUERIES[name]
-    connection = connect(data_dir)
-    assert connection.sql(sql_for(query)).limit(1).fetchall(), "the tables exercise nothing"
-    assert_matches_sql(query(spark, data_dir), connection, sql_for(query))
+def test_query_matches_its_sql(results, data_dir, name):
+    connection, sql = connect(data_dir), sql_for(QUERIES[name])
+    assert connection.sql(sql).limit(1).fetchall(), "the tables exercise nothing"
+    assert_matches_sql(results[name].result(), connection, sql)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    query = QUERIES[name]
-    result = query(spark, empty_dir)
+def test_query_copes_with_empty_tables(empty_results, empty_dir, name):
+    result = empty_results[name].result()
     if name in WITH_SQL:
-        assert_matches_sql(result, connect(empty_dir), sql_for(query))
+        assert_matches_sql(result, connect(empty_dir), sql_for(QUERIES[name]))
     elif name == "live_latency_benchmark":
-        assert [row.update_count for row in result.collect()] == [0, 0]
+        assert result["update_count"].to_pylist() == [0, 0]
     else:
-        assert result.collect() == []
+        assert len(result) == 0

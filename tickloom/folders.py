@@ -24,6 +24,12 @@ class Location:
         """The path from the file system's root, without scheme or host."""
         return self._system.makeQualified(self._handle).toUri().getPath()
 
+    def is_local(self) -> bool:
+        return self._system.getUri().getScheme() == "file"
+
+    def modified_ms(self) -> int:
+        return self._system.getFileStatus(self._handle).getModificationTime()
+
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 

@@ -1,27 +1,31 @@
-"""Measure, on the wall clock, how soon after a window's end its updates reach a consumer.
+"""Measure, on the wall clock, how soon after a window's end its updates reach the aggregate topic.
 
-A recording is published at its own pace while the aggregator and the logger run. Seconds in which
+A recording is published at its own pace while the watermark aggregator runs. Seconds in which
 nothing arrived are skipped. A recording too long to sit through can be sped up, which raises the
 load but keeps its bursts. Tick times move with the playback, so windows stay real seconds.
 """
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.folders import Location
-from tickloom.functions.time import micros, micros_between, slot_start
-from tickloom.jobs.round_trip import LISTENING_INTERVAL, Circuit, fullest_records
+from tickloom.functions.time import delay_ms, micros, micros_between, shifted, slot_start
 from tickloom.operators.joins import as_lookup
-from tickloom.operators.messages import pack_ticks
+from tickloom.operators.messages import decode_aggregates, pack_ticks
 from tickloom.operators.running import running_count, scan_in_blocks, time_block
-from tickloom.settings import DEFAULT_LIMITS, MILLISECOND, SECOND
+from tickloom.operators.windows import fullest_updates
+from tickloom.settings import AGGREGATE_TOPIC, DEFAULT_LIMITS, MILLISECOND, SECOND, TICK_TOPIC
 from tickloom.sources.brokers import Broker
+from tickloom.sources.quarantine import Quarantine
+from tickloom.streaming.aggregator import start_watermark_aggregator
+from tickloom.streaming.runtime import Run
 from tickloom.workspace import stage
 
 STEP = 50 * MILLISECOND
@@ -34,11 +38,15 @@ class Playback:
     """Tick messages by the `step` at whose end they are due, on a clock that starts at `origin`."""
 
     messages: DataFrame
-    origin_us: int
+    origin: timedelta
     steps: int
     speed: float
     tick_count: int
 
+    @property
+    def ticks_per_second(self) -> float:
+        return self.tick_count / (self.steps * STEP).total_seconds()
+
 
 def measure_live_latency(
     ticks: DataFrame, brokers: Sequence[Broker], folder: Location, speed: float | None = 1.0
@@ -46,7 +54,8 @@ def measure_live_latency(
     """Play all `ticks` through each broker in turn, and return one row of results per broker.
 
     `speed` 1 is the recorded pace. None picks the greatest speed-up that keeps the load within
-    `TICKS_PER_CORE_AND_SECOND` and the playback no shorter than `SHORTEST_PLAYBACK`.
+    `TICKS_PER_CORE_AND_SECOND` and the playback no shorter than `SHORTEST_PLAYBACK`. The brokers'
+    topics should start empty.
     """
     playback = plan_playback(ticks, speed)
     results = [_measure(playback, broker, folder / broker.name) for broker in brokers]
@@ -58,8 +67,8 @@ def plan_playback(ticks: DataFrame, speed: float | None = 1.0) -> Playback:
     seconds = arrivals.groupBy("second").agg(F.count("*").alias("ticks"))
     block = time_block("second", SECOND)
     seconds = as_lookup(scan_in_blocks(seconds, [], ["second"], block, second_no=running_count()))
-    extent = seconds.agg(F.count("*"), F.sum("ticks"), F.min(F.unix_micros("second"))).first()
-    length_s, tick_count, origin_us = (figure or 0 for figure in extent)
+    extent = seconds.agg(F.count("*"), F.sum("ticks"), F.min(F.unix_seconds("second"))).first()
+    length_s, tick_count, origin_s = (figure or 0 for figure in extent)
     if speed is None:
         capacity = TICKS_PER_CORE_AND_SECOND * ticks.sparkSession.sparkContext.defaultParallelism
         speed = max(1.0, length_s / max(tick_count / capacity, SHORTEST_PLAYBACK.total_seconds()))
@@ -70,60 +79,61 @@ def plan_playback(ticks: DataFrame, speed: float | None = 1.0) -> Playback:
 
     retimed = arrivals.join(seconds, "second").withColumns(
         {
-            "ts": F.timestamp_micros(played_us("ts") + origin_us),
+            "ts": F.timestamp_micros(played_us("ts") + micros(origin_s * SECOND)),
             "step": F.floor(played_us("arrived_at") / micros(STEP)),
         }
     )
-    messages = stage(pack_ticks(retimed, within=["step"]).sortWithinPartitions("step"), "playback")
+    messages = stage(pack_ticks(retimed, within=["step"]).drop("message_no"), "playback")
     steps = int(length_s * SECOND / speed / STEP) + 1
-    return Playback(messages, origin_us, steps, float(speed), tick_count)
+    return Playback(messages, origin_s * SECOND, steps, float(speed), tick_count)
 
 
 def _measure(playback: Playback, broker: Broker, folder: Location) -> DataFrame:
-    circuit = Circuit(broker, folder)
-    offered_rate = playback.tick_count / (playback.steps * STEP).total_seconds()
-    tasks = 1 + int(offered_rate / TICKS_PER_CORE_AND_SECOND)
-    with circuit.start_aggregator(LISTENING_INTERVAL, tasks) as aggregator:
-        started = time.time()
-        skew = timedelta(microseconds=playback.origin_us) - timedelta(seconds=started)
-        with circuit.start_logger(skew) as logger:
-            _publish_when_due(playback, circuit, started)
-            aggregator.catch_up()
-            logger.catch_up()
-    facts = {
-        "broker": broker.name,
-        "is_stand_in": broker.folder is not None,
-        "speed": playback.speed,
-        "fed_ticks": playback.tick_count,
-        "ticks_per_second": playback.tick_count / (time.time() - started),
-    }
-    known = [F.lit(value).alias(name) for name, value in facts.items()]
-    results = _delay_figures(circuit.log.records()).select(*known, "*")
-    return results.withColumn("fed_ticks", F.col("fed_ticks").cast("long"))
-
-
-def _publish_when_due(playback: Playback, circuit: Circuit, started: float) -> None:
-    """Send each step once it has passed. A producer that falls behind sends several at once."""
-    sent = 0
-    while sent < playback.steps:
-        time.sleep(max(0.0, started + (sent + 1) * STEP.total_seconds() - time.time()))
-        due = max(sent + 1, int((time.time() - started) / STEP.total_seconds()))
-        messages = playback.messages.where(F.col("step").between(sent, due - 1))
-        circuit.ticks.publish(messages.select("payload"), f"playback-{started:.0f}-{sent}")
+    ticks, aggregates = broker.topic(TICK_TOPIC), broker.topic(AGGREGATE_TOPIC)
+    tasks = 1 + int(playback.ticks_per_second / TICKS_PER_CORE_AND_SECOND)
+    run, quarantine = Run(folder / "checkpoint", timedelta(0), tasks), Quarantine(folder / "bad")
+    with start_watermark_aggregator(ticks.stream(), aggregates, quarantine, run) as aggregator:
+        # An empty delivery gets the job's start-up out of the way before the clock runs.
+        ticks.publish(playback.messages.where(F.lit(False)), uuid4().hex)
+        publish = ticks.prepare(playback.messages)
+        aggregator.catch_up()
+        started = _publish_when_due(publish, playback.steps)
+        aggregator.catch_up()
+    facts = [
+        F.lit(broker.name).alias("broker"),
+        F.lit(broker.folder is not None).alias("is_stand_in"),
+        F.lit(playback.speed).alias("speed"),
+        F.lit(playback.ticks_per_second).alias("ticks_per_second"),
+        F.lit(playback.tick_count).cast("long").alias("fed_ticks"),
+    ]
+    updates = decode_aggregates(aggregates.deliveries())
+    return _delay_figures(updates, playback.origin, started).select(*facts, "*")
+
+
+def _publish_when_due(publish: Callable[[range], None], steps: int) -> timedelta:
+    """Send each step once it has passed, several at once if behind; return the time of the start."""
+    started, sent, step_s = time.time(), 0, STEP.total_seconds()
+    while sent < steps:
+        time.sleep(max(0.0, started + (sent + 1) * step_s - time.time()))
+        due = min(steps, max(sent + 1, int((time.time() - started) / step_s)))
+        publish(range(sent, due))
         sent = due
+    return started * SECOND
 
 
-def _delay_figures(records: DataFrame) -> DataFrame:
-    """No expiries are published, so no delay is filtered out and stalls of any length show."""
-    delay = F.col("delay")
-    counted = fullest_records(records).select(F.col("tick_count").cast("long").alias("ticks"))
-    percentiles = F.percentile_approx(delay, [0.5, 0.95, 0.99])
+def _delay_figures(updates: DataFrame, origin: timedelta, started: timedelta) -> DataFrame:
+    """No delay is too long to count, but windows that ended before the playback have none."""
+    is_played = F.unix_micros("window_end") > micros(origin)
+    ended_at = shifted("window_end", started - origin)
+    delays = updates.select(F.when(is_played, delay_ms(ended_at, "received_at")).alias("delay"))
+    delay, percentiles = F.col("delay"), F.percentile_approx("delay", [0.5, 0.95, 0.99])
 
     def share_below(limit: float) -> Column:
         return F.try_divide(F.count_if(delay < limit), F.count(delay))
 
-    return records.select(delay).unionByName(counted, allowMissingColumns=True).agg(
-        F.coalesce(F.sum("ticks"), F.lit(0)).alias("logged_ticks"),
+    counts = fullest_updates(updates).select("tick_count")
+    return delays.unionByName(counts, allowMissingColumns=True).agg(
+        F.coalesce(F.sum("tick_count"), F.lit(0)).alias("accepted_ticks"),
         F.count(delay).alias("update_count"),
         share_below(0).alias("early_share"),
         share_below(DEFAULT_LIMITS.prompt).alias("prompt_share"),

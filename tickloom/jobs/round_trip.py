@@ -1,6 +1,6 @@
 """Send stored ticks through producer, live aggregator and latency logger, and check the log."""
 
-from datetime import timedelta
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -22,60 +22,45 @@ from tickloom.sources.quarantine import Quarantine
 from tickloom.streaming.aggregator import start_watermark_aggregator
 from tickloom.streaming.consumers import as_received, start_latency_logger
 from tickloom.streaming.replay import read_count
-from tickloom.streaming.runtime import Job, Run
+from tickloom.streaming.runtime import Run
 from tickloom.workspace import stage
 
-LISTENING_INTERVAL = 50 * MILLISECOND
-
-
-class Circuit:
-    """The aggregator and the logger on one broker, with their checkpoints and log in `folder`."""
-
-    def __init__(self, broker: Broker, folder: Location, rule: WindowRule = DEFAULT_RULE) -> None:
-        self.ticks = broker.topic(TICK_TOPIC)
-        self.aggregates = broker.topic(AGGREGATE_TOPIC)
-        self.log = LatencyLog(folder / "log")
-        self._broker_name = broker.name
-        self._folder = folder
-        self._rule = rule
-
-    def start_aggregator(self, interval: timedelta | None = None, tasks: int | None = None) -> Job:
-        source, quarantine = self.ticks.stream(), Quarantine(self._folder / "bad-ticks")
-        run = Run(self._folder / "aggregator", interval, tasks)
-        return start_watermark_aggregator(source, self.aggregates, quarantine, run, self._rule)
-
-    def start_logger(self, clock_skew: timedelta = timedelta(0)) -> Job:
-        received = as_received(self.aggregates.stream(), self._broker_name, clock_skew)
-        quarantine = Quarantine(self._folder / "bad-aggregates")
-        run = Run(self._folder / "logger", LISTENING_INTERVAL)
-        return start_latency_logger(received, self.log, quarantine, run)
+LISTENING_INTERVAL = 100 * MILLISECOND
 
 
 def run_round_trip(
     ticks: DataFrame, broker: Broker, folder: Location, rule: WindowRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Return the fullest logged record of each symbol and window. The topics should start empty.
+    """Return each window's fullest record in the log at `folder/log`. Topics should start empty.
 
     Ticks are sent in stretches of rising time, and the aggregator takes each stretch before the
     next is sent. So none is late, in whatever order the broker delivers a stretch.
     """
-    circuit = Circuit(broker, folder, rule)
-    timed = ticks.where(F.col("ts").isNotNull())
-    messages = stage(pack_ticks(timed, order=["ts", "tick_id"]), "messages")
-    count, trip = messages.count(), uuid4().hex
-    stretch = count // read_count(ticks.sparkSession, count * TICKS_PER_MESSAGE) + 1
-    with circuit.start_logger() as logger:
-        for first in range(0, count, stretch):
-            due = messages.where(F.col("message_no").between(first, first + stretch - 1))
-            circuit.ticks.publish(due, f"{trip}-{first}")
-            circuit.start_aggregator().wait()
+    tick_topic, aggregate_topic = broker.topic(TICK_TOPIC), broker.topic(AGGREGATE_TOPIC)
+    log, received = LatencyLog(folder / "log"), as_received(aggregate_topic.stream(), broker.name)
+    listening, aggregating = Run(folder / "logger", LISTENING_INTERVAL), Run(folder / "aggregator")
+    bad_ticks, bad_aggregates = Quarantine(folder / "bad-ticks"), Quarantine(folder / "bad-aggregates")
+    with start_latency_logger(received, log, bad_aggregates, listening) as logger:
+        for messages in _stretches(ticks):
+            tick_topic.publish(messages, uuid4().hex)
+            source = tick_topic.stream()
+            start_watermark_aggregator(source, aggregate_topic, bad_ticks, aggregating, rule).wait()
         logger.catch_up()
-    return fullest_records(circuit.log.records())
+    return (
+        log.records()
+        .groupBy("symbol", "window_end")
+        .agg(
+            F.max_by("price_sum", "tick_count").alias("price_sum"),
+            F.max("tick_count").alias("tick_count"),
+            F.max_by("delay", "tick_count").alias("delay"),
+        )
+    )
 
 
-def fullest_records(records: DataFrame) -> DataFrame:
-    return records.groupBy("symbol", "window_end").agg(
-        F.max_by("price_sum", "tick_count").alias("price_sum"),
-        F.max("tick_count").alias("tick_count"),
-        F.max_by("delay", "tick_count").alias("delay"),
-    )
+def _stretches(ticks: DataFrame) -> Iterator[DataFrame]:
+    timed = ticks.where(F.col("ts").isNotNull())
+    messages = stage(pack_ticks(timed, order=["ts", "tick_id"]), "messages")
+    count = messages.count()
+    length = count // read_count(ticks.sparkSession, count * TICKS_PER_MESSAGE) + 1
+    for first in range(0, count, length):
+        yield messages.where(F.col("message_no").between(first, first + length - 1))

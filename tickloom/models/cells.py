@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.operators.joins import measured_checkpoint, with_join_hint
+from tickloom.operators.joins import broadcast_if_small
+from tickloom.workspace import cut_lineage
 
 # First cells are about 0.2% of their value wide, so there are under a million in the whole range
 # of doubles, and about ten thousand between minus one second and a minute of delay.
@@ -73,14 +74,13 @@ def label_cells(rows: DataFrame, keys: Sequence[str], value: str, method: Method
         return _label_group(group.sort_by("high"), method)
 
     while True:
-        labelled = cells.groupBy(*keys).applyInArrow(apply_method, schema.toNullable())
-        labelled, size = measured_checkpoint(labelled, counted=F.col("split"))
-        if not size:
-            return labelled.drop("origin", "split")
+        labelled = cut_lineage(cells.groupBy(*keys).applyInArrow(apply_method, schema.toNullable()))
         coarse = labelled.where("split").select(
             *keys, "origin", F.col("low").alias("start"), F.col("high").alias("end")
         )
-        inside = values.join(with_join_hint(coarse, size), [*keys, "origin"])
+        if coarse.isEmpty():
+            return labelled.drop("origin", "split")
+        inside = values.join(broadcast_if_small(coarse), [*keys, "origin"])
         inside = inside.where(x.between(F.col("start"), F.col("end")))
         piece = F.floor((x - F.col("start")) / (F.col("end") - F.col("start")) * PIECES_PER_SPLIT)
         finer = _summarise(inside, keys, F.col("start"), piece)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.prices import log_returns
 from tickloom.operators.running import Span, running_count, scan_in_blocks, time_block
 from tickloom.settings import SECOND
+from tickloom.workspace import stage
 
 MIN_TRAINING_EXAMPLES = 10
 
@@ -16,7 +17,7 @@ def fit_next_return(ticks: DataFrame) -> DataFrame:
     The test error follows from the moments of the test examples, so one aggregation does both.
     """
     examples = scan_in_blocks(
-        log_returns(ticks, SECOND, depth=2),
+        stage(log_returns(ticks, SECOND, depth=2), "examples"),
         keys=["symbol"],
         order=["window_start"],
         block=time_block("window_start", SECOND),

@@ -47,8 +47,8 @@ def accumulate(increments: DataFrame, order: Sequence[Column | str] = ("commit_a
 def signed_changes(updates: DataFrame, is_new: Column | None = None) -> DataFrame:
     """Spell updates out as retractions, additions and expiries.
 
-    `step` orders a window's changes within one commit. An update that fails `is_new` was announced
-    earlier, and can only expire.
+    `step` rises over a window's changes. An update that fails `is_new` was announced earlier, and
+    can only expire.
     """
     is_new = F.lit(True) if is_new is None else is_new
     op = F.col("op")
@@ -62,7 +62,7 @@ def signed_changes(updates: DataFrame, is_new: Column | None = None) -> DataFram
         return F.when(op == but_for, F.col(instead)).otherwise(F.col(name)).alias(name)
 
     return (
-        updates.select("*", F.posexplode(F.lit([RETRACT, ADD, EXPIRE])).alias("step", "op"))
+        updates.select("*", F.posexplode(F.lit([RETRACT, ADD, EXPIRE])).alias("place", "op"))
         .where(happens)
         .select(
             *WINDOW_KEY,
@@ -71,7 +71,7 @@ def signed_changes(updates: DataFrame, is_new: Column | None = None) -> DataFram
             (op == ADD).alias("is_addition"),
             usually("price_sum", but_for=RETRACT, instead="previous_sum"),
             usually("tick_count", but_for=RETRACT, instead="previous_count"),
-            "step",
+            (F.col("tick_count") * 3 + F.col("place")).alias("step"),
         )
     )
 

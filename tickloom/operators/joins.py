@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -28,30 +28,15 @@ def as_lookup(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     Measuring first spares the large side that shuffle. Beyond the bound, the join is an ordinary
     shuffle join whose skewed partitions adaptive execution splits.
     """
-    return with_join_hint(*measured_checkpoint(rows), max_bytes)
+    return broadcast_if_small(cut_lineage(rows), max_bytes)
 
 
-def with_join_hint(rows: DataFrame, size: int, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure rows that are cheap to read again, text included, and pick their join by that."""
+    size = rows.agg(F.sum(sum(map(_value_bytes, rows.schema), F.lit(_WORD)))).first()[0] or 0
     return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
 
 
-def measure_bytes(rows: DataFrame) -> int:
-    """About how much memory `rows` take, text included; 0 only if there are none."""
-    return rows.agg(_total_bytes(rows, F.lit(True))).first()[0]
-
-
-def measured_checkpoint(rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
-    """Checkpoint `rows`, and in the same pass measure them, or just those that are `counted`."""
-    size = Observation()
-    total = _total_bytes(rows, F.lit(True) if counted is None else counted)
-    return cut_lineage(rows.observe(size, total)), size.get["bytes"]
-
-
-def _total_bytes(rows: DataFrame, counted: Column) -> Column:
-    row_bytes = sum(map(_value_bytes, rows.schema), F.lit(_WORD))
-    return F.coalesce(F.sum(F.when(counted, row_bytes)), F.lit(0)).alias("bytes")
-
-
 def _value_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, StringType | BinaryType):
         content = F.col(field.name)

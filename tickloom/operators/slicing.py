@@ -11,18 +11,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, TimestampType
+from pyspark.sql.types import TimestampType
 
 SLICE = "_slice"
 MAX_SLICES = 16384
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 32
 MIN_SAMPLES = 2048
+_GROUP = "_group"
 
 
 @dataclass(frozen=True)
 class Slicing:
-    """Rising cut points in the order (hash of `keys`, `order`); fewer than `MAX_SLICES`."""
+    """Rising cut points in the order (hash of `keys`, `order`); fewer than `MAX_SLICES`.
+
+    Order columns are numbers or timestamps. Within a group, each is null in no row or in all.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -30,18 +34,25 @@ class Slicing:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add `SLICE`. Within a group it rises with `order`, and tied rows share a slice."""
-        placed = rows.withColumns({"_place": _place(rows, self.keys, self.order), SLICE: F.lit(0)})
-        cut_type = ArrayType(placed.schema["_place"].dataType)
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), cut_type)
+        place = _place(rows, self.keys, self.order)
+        placed = rows.withColumns({**place, SLICE: F.lit(0)})
+        types = dict(placed.dtypes)
+        bounds = {
+            name: f"from_json('{json.dumps([cut[name] for cut in self.cuts])}', 'array<{types[name]}>')"
+            for name in place
+        }
         # A binary search for the number of cuts at or before the row, one projection per step.
         for power in reversed(range(len(self.cuts).bit_length())):
-            passed = F.get(cuts, F.col(SLICE) + (2**power - 1)) <= F.col("_place")
-            placed = placed.withColumn(SLICE, F.col(SLICE) + F.when(passed, 2**power).otherwise(0))
-        return placed.drop("_place")
+            passed = "true"
+            for name in reversed(place):
+                cut = f"get({bounds[name]}, {SLICE} + {2**power - 1})"
+                passed = f"({cut} < {name} OR ({cut} <=> {name} AND {passed}))"
+            placed = placed.withColumn(SLICE, F.expr(f"{SLICE} + if({passed}, {2**power}, 0)"))
+        return placed.drop(*place)
 
     def is_cut(self) -> Column:
         """Whether a row's group is one of those that are spread over several slices."""
-        return _group_hash(self.keys).isin(sorted({cut["group"] for cut in self.cuts}))
+        return _group_hash(self.keys).isin(sorted({cut[_GROUP] for cut in self.cuts}))
 
 
 def plan_slices(
@@ -55,17 +66,18 @@ def plan_slices(
     slices = min(slices or SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SLICES)
     wanted = max(slices * SAMPLES_PER_SLICE, MIN_SAMPLES)
     share = min(1.0, wanted / (row_count or rows.count() or 1))
+    fields = [value.alias(name) for name, value in _place(rows, keys, order).items()]
     sample = (
         rows.select(*keys, *order)
         .sample(fraction=share, seed=0)
-        .agg(F.sort_array(F.collect_list(_place(rows, keys, order))).alias("places"))
+        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("places"))
     )
     places = F.col("places")
     stride = F.ceil(F.size(places) / slices).cast("int")
     reach = F.ceil(stride / 2).cast("int")
 
     def is_cut_point(place: Column, index: Column) -> Column:
-        in_large_group = place["group"] == F.get(places, index - reach)["group"]
+        in_large_group = place[_GROUP] == F.get(places, index - reach)[_GROUP]
         return (index % stride == 0) & in_large_group
 
     cuts = sample.select(F.array_distinct(F.filter(places, is_cut_point))).first()[0]
@@ -82,10 +94,10 @@ def _group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def _place(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    def comparable(name: str) -> Column:
+def _place(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
+    """A row's place among all rows, as plain numbers from the most significant on."""
+    place = {_GROUP: _group_hash(keys)}
+    for index, name in enumerate(order):
         is_instant = isinstance(rows.schema[name].dataType, TimestampType)
-        return F.unix_micros(name) if is_instant else F.col(name)
-
-    fields = [comparable(name).alias(f"order_{index}") for index, name in enumerate(order)]
-    return F.struct(_group_hash(keys).alias("group"), *fields)
+        place[f"_order_{index}"] = F.unix_micros(name) if is_instant else F.col(name)
+    return place

@@ -17,6 +17,7 @@ from tickloom.operators.cutoff import (
 from tickloom.operators.running import running_sum, scan_in_blocks, time_block
 from tickloom.operators.windows import WINDOW_KEY, assign_windows
 from tickloom.settings import DEFAULT_RULE, MILLISECOND, SECOND, WindowRule
+from tickloom.workspace import cut_lineage
 
 CANDIDATE_CUTOFFS_S = (0, 1, 2, 5, 10, 30, 60)
 CANDIDATE_INTERVALS_MS = (10, 100, 1000, 5000)
@@ -132,7 +133,7 @@ def state_load(ticks: DataFrame, rule: WindowRule = DEFAULT_RULE) -> DataFrame:
         .agg(*(F.coalesce(F.sum(name), none).alias(name) for name in counts))
     )
     return scan_in_blocks(
-        seconds,
+        cut_lineage(seconds),
         keys=[],
         order=["arrival_second"],
         block=time_block("arrival_second", SECOND),

@@ -12,15 +12,11 @@ from tickloom.jobs.live_benchmark import measure_live_latency
 from tickloom.jobs.round_trip import run_round_trip
 from tickloom.operators.messages import decode_aggregates
 from tickloom.operators.windows import fullest_updates
-from tickloom.plans.sql_parts import (
-    LIVE_LAKE_ROWS,
-    PRICED_TICKS,
-    WINDOW_LIVES,
-    floor_sql,
-)
+from tickloom.plans.sql_parts import LIVE_LAKE_ROWS, PRICED_TICKS, WINDOW_LIVES, floor_sql
 from tickloom.settings import AGGREGATE_TOPIC, DEFAULT_RULE, TICK_TOPIC, WindowRule
 from tickloom.sources import redis
 from tickloom.sources.brokers import BROKER_NAMES, Broker
+from tickloom.sources.lake import recorded_lake
 from tickloom.sources.latency_log import LatencyLog
 from tickloom.sources.quarantine import Quarantine
 from tickloom.sources.segment_log import SegmentLog
@@ -266,8 +262,9 @@ def stream_lake_window_refresh(
 ) -> DataFrame:
     """One-second totals of the stored tick table, maintained from its commit log."""
     job = _Setup(spark, "lake-windows")
-    windows = LakeWindows(job.output, load_table(spark, data_dir, "lake_rows"))
-    for stream in replay(load_table(spark, data_dir, "lake_actions"), F.col("version_no"), reads):
+    lake = recorded_lake(spark, data_dir)
+    windows = LakeWindows(job.output, lake.scan)
+    for stream in replay(lake.actions, F.col("version_no"), reads):
         windows.follow(stream, job.run).wait()
     return windows.read()
 

@@ -1,5 +1,9 @@
 """A Spark session with the settings that suit these jobs. Results don't depend on any of them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import RLock
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -15,6 +19,7 @@ SETTINGS = {
     # A live job runs the same few hundred generated classes in every micro-batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+_SETTINGS_LOCK = RLock()
 
 
 def build_session(
@@ -26,3 +31,23 @@ def build_session(
         builder = builder.master(f"local[{local_cores}]")
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=extra or {}).getOrCreate()
+
+
+@contextmanager
+def settings_for_now(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block, and then leave the session as it was."""
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            _apply(spark, settings)
+            yield
+        finally:
+            _apply(spark, before)
+
+
+def _apply(spark: SparkSession, settings: dict[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

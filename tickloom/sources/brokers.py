@@ -1,7 +1,7 @@
 """Choose a broker by name. A shared folder can stand in for either, in replays and dry runs."""
 
 from abc import abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +44,7 @@ class _FolderTopic(Topic):
     """Files with a broker's own records, which are read exactly as that broker's would be."""
 
     record_schema: str
+    payload_column: str
 
     def __init__(self, root: Location, name: str) -> None:
         self._log = SegmentLog(root, self.record_schema)
@@ -56,47 +57,54 @@ class _FolderTopic(Topic):
         return self._to_messages(self._log.read())
 
     def publish(self, messages: DataFrame, name: str) -> None:
-        self._log.append(self._to_records(messages), name)
+        self._log.append(messages.select(*self._record(_position(messages))), name)
 
     def holds(self, name: str) -> bool:
         return self._log.holds(name)
 
+    def prepare(self, messages: DataFrame) -> Callable[[range], None]:
+        return self._log.prepare(messages.select(*self._record(_position(messages)), "step"), "step")
+
+    def deliveries(self) -> DataFrame:
+        records = self._log.read_with_times()
+        return records.select(self.payload_column, "appended_at").toDF("payload", "received_at")
+
     @abstractmethod
     def _to_messages(self, records: DataFrame) -> DataFrame: ...
 
     @abstractmethod
-    def _to_records(self, messages: DataFrame) -> DataFrame: ...
+    def _record(self, position: Column) -> list[Column]: ...
 
 
 class _KafkaFolder(_FolderTopic):
-    record_schema = kafka.RECORD_SCHEMA
+    record_schema, payload_column = kafka.RECORD_SCHEMA, "value"
 
     def _to_messages(self, records: DataFrame) -> DataFrame:
         return kafka.to_messages(records)
 
-    def _to_records(self, messages: DataFrame) -> DataFrame:
-        return messages.select(
+    def _record(self, position: Column) -> list[Column]:
+        return [
             *kafka.outgoing_record(self._name),
             F.lit(0).alias("partition"),
-            _position(messages).alias("offset"),
+            position.alias("offset"),
             F.current_timestamp().alias("timestamp"),
-        )
+        ]
 
 
 class _RedisFolder(_FolderTopic):
-    record_schema = redis.FRAME_SCHEMA
+    record_schema, payload_column = redis.FRAME_SCHEMA, "payload"
 
     def _to_messages(self, records: DataFrame) -> DataFrame:
         return redis.to_messages(records, self._name)
 
-    def _to_records(self, messages: DataFrame) -> DataFrame:
-        return messages.select(
-            _position(messages).alias("frame_id"),
+    def _record(self, position: Column) -> list[Column]:
+        return [
+            position.alias("frame_id"),
             F.lit(redis.MESSAGE_FRAME).alias("frame_type"),
             F.lit(self._name).alias("channel_name"),
             F.current_timestamp().alias("arrived_at"),
-            "payload",
-        )
+            F.col("payload"),
+        ]
 
 
 def _position(messages: DataFrame) -> Column:

@@ -24,6 +24,9 @@ HEADER_SCHEMA = (
 # Reader features that ask nothing more of a plain Parquet scan.
 SUPPORTED_FEATURES = {"timestampNtz", "vacuumProtocolCheck"}
 
+# Given a frame of `file_path`s and a schema: the rows of at least those files, with their path.
+Scan = Callable[[DataFrame, StructType], DataFrame]
+
 
 class UnsupportedTable(Exception):
     """The table can't be read correctly from its log and plain Parquet files."""
@@ -55,14 +58,11 @@ def live_files(actions: DataFrame, version: int | None = None) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lake:
-    """A log's `commits` and file `actions`, and a way to read the files.
-
-    `scan(files, schema)` gives the rows of at least those files, each with its `file_path`.
-    """
+    """A log's `commits` and file `actions`, and a way to `scan` the files."""
 
     commits: DataFrame
     actions: DataFrame
-    scan: Callable[[DataFrame, StructType], DataFrame]
+    scan: Scan
 
     def snapshot(self, version: int | None = None) -> DataFrame:
         """`file_path`, `added_version` and the table's own columns, at `version` or the latest."""

@@ -1,7 +1,7 @@
 """Open a Delta table's folder as a `Lake`, without the Delta connector.
 
-The log's layout is that of Armbrust et al., "Delta Lake" (VLDB 2020): numbered JSON commits in
-`_delta_log`, and Parquet checkpoints that stand for all commits up to their own.
+The log's layout is that of Armbrust et al. (VLDB 2020): numbered JSON commits in `_delta_log`, and
+Parquet checkpoints that stand for all commits up to their own.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,44 +13,72 @@ from tickloom.sources.lake import FILE_ACTION_SCHEMA, HEADER_SCHEMA, Lake, Unsup
 from tickloom.sources.tables import empty_table
 
 MAX_NAMED_FILES = 100_000
+_LOG_FOLDER = "_delta_log"
+_VERSION_DIGITS = 20
+_COMMIT_FILES = "[0-9]" * _VERSION_DIGITS + ".json"
+_CHECKPOINT_FILES = "[0-9]" * _VERSION_DIGITS + ".checkpoint.parquet"
 
 
 def open_lake(root: Location, max_named_files: int = MAX_NAMED_FILES) -> Lake:
     """The table at `root`. Files are found relative to it, and partitions by their folder names."""
-    lines = _log_lines(root / "_delta_log")
-    action = F.from_json("line", FILE_ACTION_SCHEMA)
-    names_file = F.coalesce(action["add"]["path"], action["remove"]["path"]).isNotNull()
+    lines = _log_lines(root / _LOG_FOLDER)
     return Lake(
-        commits=lines.where(~names_file).withColumnRenamed("line", "header_json"),
-        actions=lines.where(names_file).select("version_no", _with_plain_path(action)),
+        commits=lines.where(_named_path().isNull()).withColumnRenamed("line", "header_json"),
+        actions=_file_lines(lines),
         scan=lambda files, schema: _scan(root, files, schema, max_named_files),
     )
 
 
+def follow_lake(root: Location) -> DataFrame:
+    """The file actions of the table's commits as a stream.
+
+    A new stream starts at the oldest commit that the log still holds, so it sees the whole table
+    only if that is version 0.
+    """
+    log = root / _LOG_FOLDER
+    text = root.spark.readStream.text(log.path, pathGlobFilter=_COMMIT_FILES)
+    return _file_lines(_as_lines(text, F.col("value")))
+
+
 def _log_lines(log: Location) -> DataFrame:
-    """The `version_no`, `committed_at` and JSON `line` of every action still on record."""
+    """Every action on record: all commits, or a checkpoint and the commits after it."""
     if not log.exists():
         raise FileNotFoundError(f"no commit log at {log.path}")
-    reader = log.spark.read
-    version = F.substring("_metadata.file_name", 1, 20).cast("long").alias("version_no")
-    origin = [version, F.col("_metadata.file_modification_time").alias("committed_at")]
-    numbered = "[0-9]" * 20
-    commits = reader.text(log.path, pathGlobFilter=f"{numbered}.json")
-    commits = commits.select(*origin, F.col("value").alias("line"))
-    first, last, found = commits.agg(
-        F.min("version_no"), F.max("version_no"), F.count_distinct("version_no")
-    ).first()
+    version = F.col("version_no")
+    commits = _as_lines(log.spark.read.text(log.path, pathGlobFilter=_COMMIT_FILES), F.col("value"))
+    first, last, found = commits.agg(*(f(version) for f in (F.min, F.max, F.count_distinct))).first()
     if not found or found != last - first + 1:
         raise UnsupportedTable("commits are missing from the log")
     if first == 0:
         return commits
-    saved = log.spark.read.schema(f"{FILE_ACTION_SCHEMA}, {HEADER_SCHEMA}")
-    saved = saved.parquet(log.path, pathGlobFilter=f"{numbered}.checkpoint.parquet")
-    saved = saved.where(F.col("remove").isNull()).select(*origin, F.to_json(F.struct("*")).alias("line"))
-    start = saved.where(F.col("version_no") >= first - 1).agg(F.min("version_no")).first()[0]
+    reader = log.spark.read.schema(f"{FILE_ACTION_SCHEMA}, {HEADER_SCHEMA}")
+    saved = reader.parquet(log.path, pathGlobFilter=_CHECKPOINT_FILES).where("remove IS NULL")
+    saved = _as_lines(saved, F.to_json(F.struct("*")))
+    start = saved.where(version >= first - 1).agg(F.min(version)).first()[0]
     if start is None:
         raise UnsupportedTable("the log's first commits are gone, and no checkpoint covers them")
-    return saved.where(F.col("version_no") == start).union(commits.where(F.col("version_no") > start))
+    return saved.where(version == start).union(commits.where(version > start))
+
+
+def _as_lines(log_files: DataFrame, line: Column) -> DataFrame:
+    return log_files.select(
+        F.substring("_metadata.file_name", 1, _VERSION_DIGITS).cast("long").alias("version_no"),
+        F.col("_metadata.file_modification_time").alias("committed_at"),
+        line.alias("line"),
+    )
+
+
+def _named_path() -> Column:
+    action = F.from_json("line", FILE_ACTION_SCHEMA)
+    return F.coalesce(action["add"]["path"], action["remove"]["path"])
+
+
+def _file_lines(lines: DataFrame) -> DataFrame:
+    """The lines that name a file, reduced to the action and the path as the folder spells it."""
+    is_add = F.from_json("line", FILE_ACTION_SCHEMA)["add"].isNotNull()
+    path = F.struct(_unescaped(_named_path()).alias("path"))
+    action = F.to_json(F.create_map(F.when(is_add, "add").otherwise("remove"), path))
+    return lines.where(_named_path().isNotNull()).select("version_no", action.alias("action_json"))
 
 
 def _scan(root: Location, files: DataFrame, schema: StructType, max_named_files: int) -> DataFrame:
@@ -72,12 +100,6 @@ def _scan(root: Location, files: DataFrame, schema: StructType, max_named_files:
     return rows.select("*", relative.alias("file_path"))
 
 
-def _with_plain_path(action: Column) -> Column:
-    kind = F.when(action["add"].isNotNull(), "add").otherwise("remove")
-    path = _unescaped(F.coalesce(action["add"]["path"], action["remove"]["path"]))
-    return F.to_json(F.create_map(kind, F.struct(path.alias("path")))).alias("action_json")
-
-
 def _unescaped(uri: Column) -> Column:
     """Undo percent-encoding. In a path, unlike in a query string, a plus sign is itself."""
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

@@ -1,6 +1,9 @@
 """An append-only folder of files that a job can write to again without repeating rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.folders import Location, OwnFolder
@@ -44,6 +47,25 @@ class SegmentLog:
                 (draft / division).move_to(target)
         draft.discard()
 
+    def prepare(self, rows: DataFrame, step: str) -> Callable[[range], None]:
+        """Write `rows` now, and return a function that appends those of some steps in an instant.
+
+        `step` names a column of whole numbers. This is for paced playback: it isn't repeatable, and
+        the log must not be divided.
+        """
+        waiting = OwnFolder(self.root, "_waiting")
+        writer = rows.select(*self.schema.names, step).write.format(self._format)
+        writer.partitionBy(step).save(waiting.path)
+        segment = self.root / f"segment={waiting.name}"
+
+        def release(steps: range) -> None:
+            for number in steps:
+                files = waiting / f"{step}={number}"
+                for name in files.names("part-"):
+                    (files / name).move_to(segment / f"{number}-{name}")
+
+        return release
+
     def holds(self, name: str) -> bool:
         """Whether the segment is complete. A divided log can't tell, and checks each division."""
         return (self.root / f"segment={name}").exists()
@@ -55,12 +77,21 @@ class SegmentLog:
             return empty_table(self.root.spark, self.schema)
         return self._load(self.root.spark.read)
 
+    def read_with_times(self) -> DataFrame:
+        """An undivided log, with the time at which each row's segment was complete: `appended_at`."""
+        names = self.root.names("segment=")
+        times = [(name.partition("=")[2], (self.root / name).modified_ms()) for name in names]
+        segments = self.root.spark.createDataFrame(times, "segment string, appended_ms bigint")
+        self.root.make()
+        rows = self._load(self.root.spark.read, "segment").join(segments, "segment")
+        return rows.select(*self.schema.names, F.timestamp_millis("appended_ms").alias("appended_at"))
+
     def stream(self) -> DataFrame:
         """Everything appended so far and from now on, as a stream."""
         self.root.make()
         return self._load(self.root.spark.readStream)
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader, *extra: str) -> DataFrame:
         stored = StructType(list(self.schema)).add("segment", "string")
         rows = reader.format(self._format).schema(stored).option("lineSep", "\n")
-        return rows.load(self.root.path).select(*self.schema.names)
+        return rows.load(self.root.path).select(*self.schema.names, *extra)

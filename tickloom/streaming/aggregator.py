@@ -82,17 +82,17 @@ def start_watermark_aggregator(
     if Emit(emit) is Emit.CHANGELOG:
         raise ValueError("only the exact aggregator can emit a changelog")
 
-    def publish(totals: DataFrame, batch: Batch) -> None:
+    def publish(messages: DataFrame, batch: Batch) -> None:
         if sink.holds(batch.name):
             # Spark saves a micro-batch's state only as its rows are read.
-            totals.count()
+            messages.count()
         else:
-            sink.publish(encode_aggregates(totals), batch.name)
+            sink.publish(messages, batch.name)
 
     def set_aside(messages: DataFrame, batch: Batch) -> None:
         quarantine.keep(open_messages(messages, TICK_WIRE), batch.name)
 
-    totals = watermarked_totals(decode_ticks(source), rule)
+    totals = encode_aggregates(watermarked_totals(decode_ticks(source), rule))
     mode = "update" if emit == Emit.UPDATES else "append"
     return run.each_batch(totals, publish, mode) + run.part("quarantine").each_batch(source, set_aside)
 

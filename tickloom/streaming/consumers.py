@@ -40,9 +40,9 @@ class AlertRule:
 DEFAULT_ALERTS = AlertRule()
 
 
-def as_received(messages: DataFrame, broker: str, skew: timedelta = timedelta(0)) -> DataFrame:
-    """Stamp live messages with their `broker` and, as `received_at`, the clock plus `skew`."""
-    return messages.withColumns({"broker": F.lit(broker), "received_at": shifted(wall_clock(), skew)})
+def as_received(messages: DataFrame, broker: str) -> DataFrame:
+    """Stamp live messages with their `broker`, and with the clock as `received_at`."""
+    return messages.withColumns({"broker": F.lit(broker), "received_at": wall_clock()})
 
 
 def start_latency_logger(

@@ -9,27 +9,30 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.folders import Location
-from tickloom.operators.joins import measure_bytes, with_join_hint
+from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.windows import WINDOW_KEY, assign_windows, merged_totals, tick_totals
 from tickloom.settings import SECOND
-from tickloom.sources.lake import added_version, file_actions
+from tickloom.sources.lake import Scan, added_version, file_actions
 from tickloom.sources.stored_table import StoredTable
 from tickloom.sources.versions import Batch
 from tickloom.streaming.runtime import Job, Run
 from tickloom.workspace import cached, side_by_side
 
+_TICKS = "symbol string, ts timestamp, price double"
 _TOTALS = "symbol string, window_start timestamp, price_sum double, tick_count bigint"
 
 
 class LakeWindows:
-    """The window totals over the live files of a versioned table whose file rows are `rows`."""
+    """The window totals over the live files of a versioned tick table, read with `scan`."""
 
-    def __init__(self, root: Location, rows: DataFrame, length: timedelta = SECOND) -> None:
+    def __init__(self, root: Location, scan: Scan, length: timedelta = SECOND) -> None:
         self._totals = StoredTable(root / "totals", _TOTALS, "window_start")
         self._shares = StoredTable(root / "shares", f"file_path string, {_TOTALS}", "window_start")
-        self._rows = assign_windows(rows, length)
+        self._scan = scan
+        self._length = length
 
     def follow(self, actions: DataFrame, run: Run) -> Job:
         """Apply a stream of log lines that brings versions whole and in order."""
@@ -41,9 +44,10 @@ class LakeWindows:
     def _apply(self, actions: DataFrame, batch: Batch) -> None:
         outcomes = actions.groupBy("file_path").agg(added_version().isNotNull().alias("is_live"))
         with cached(outcomes):
-            files = with_join_hint(outcomes, measure_bytes(outcomes))
-            touched = self._rows.join(files, "file_path").groupBy("file_path", "is_live", *WINDOW_KEY)
-            with cached(touched.agg(*tick_totals())) as changed:
+            files = broadcast_if_small(outcomes)
+            ticks = self._scan(files, StructType.fromDDL(_TICKS)).join(files, "file_path")
+            shares = assign_windows(ticks, self._length).groupBy(*files.columns, *WINDOW_KEY)
+            with cached(shares.agg(*tick_totals())) as changed:
                 self._rewrite(files, changed, batch)
 
     def _rewrite(self, files: DataFrame, changed: DataFrame, batch: Batch) -> None:

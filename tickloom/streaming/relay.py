@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.folders import Location
-from tickloom.operators.joins import measure_bytes, with_join_hint
+from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.running import running_count, scan_balanced
 from tickloom.sources.redis import MESSAGE_FRAME
 from tickloom.sources.segment_log import SegmentLog
@@ -42,14 +42,13 @@ class ChannelLogs:
     def _append(self, messages: DataFrame, batch: Batch) -> None:
         if self._lengths.has_applied(batch):
             return
-        lengths = self._lengths.read()
-        lookup = with_join_hint(lengths, measure_bytes(lengths))
+        lengths = broadcast_if_small(self._lengths.read())
         offset = F.coalesce("length", F.lit(0)) + F.col("place") - 1
         with cached(messages):
             order = ["arrived_at", "frame_id"]
             numbered = (
                 scan_balanced(messages, ["channel_name"], order, place=running_count())
-                .join(lookup, "channel_name", "left")
+                .join(lengths, "channel_name", "left")
                 .withColumns({"offset_no": offset, "channel_key": _key(F.col("channel_name"))})
             )
             self._messages.append(numbered, batch.name)

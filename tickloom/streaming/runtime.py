@@ -12,11 +12,20 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.folders import Location
 from tickloom.operators.slicing import task_count
+from tickloom.session import settings_for_now
 from tickloom.settings import MILLISECOND
 from tickloom.sources.versions import Batch
 
-_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 1
+# On a local disk, the default way to write a checkpoint file starts several helper processes and
+# adds a second checksum. Plain renames are just as atomic there, and far quicker.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 class Job:
@@ -90,13 +99,9 @@ class Run:
         else:
             writer = writer.trigger(processingTime=f"{self.interval // MILLISECOND} milliseconds")
         spark = self.checkpoint.spark
+        settings = {"spark.sql.shuffle.partitions": str(self.tasks or task_count(spark))}
+        if self.checkpoint.is_local():
+            settings |= _LOCAL_CHECKPOINTS
         # A query copies the session's settings as it starts, and has no other way to get its own.
-        chosen = spark.conf.get(_SHUFFLE_WIDTH, None)
-        spark.conf.set(_SHUFFLE_WIDTH, self.tasks or task_count(spark))
-        try:
+        with settings_for_now(spark, settings):
             return Job(writer.start())
-        finally:
-            if chosen is None:
-                spark.conf.unset(_SHUFFLE_WIDTH)
-            else:
-                spark.conf.set(_SHUFFLE_WIDTH, chosen)
