@@ -11,7 +11,7 @@ from tests.odd_tables import EPOCH
 from tickloom.settings import DEFAULT_RULE, SECOND
 
 TICK_KINDS = {"symbol": "text", "timestamp": "time", "price": "number"}
-AGGREGATE_KINDS = {"symbol": "text", "start": "time", "end": "time", "sum": "number", "count": "number"}
+AGGREGATE_KINDS = dict(symbol="text", start="time", end="time", sum="number", count="number")
 
 
 def table_rows(data_dir: str, name: str) -> list[dict]:
@@ -103,8 +103,10 @@ def changelog(ticks: list[dict], rule=DEFAULT_RULE) -> list[dict]:
     changes, state, seen = [], {}, None
 
     def emit(key, commit_at, op):
-        names = ("symbol", "window_start", "commit_at", "op", "is_addition", "price_sum", "tick_count")
-        changes.append(dict(zip(names, (*key, commit_at, op, op == "add", *state[key]), strict=True)))
+        total, count = state[key]
+        window = {"symbol": key[0], "window_start": key[1], "commit_at": commit_at}
+        change = {"op": op, "is_addition": op == "add", "price_sum": total, "tick_count": count}
+        changes.append(window | change)
 
     def is_closed(key):
         return seen is not None and key[1] + rule.length + rule.cutoff <= seen
@@ -129,7 +131,7 @@ def changelog(ticks: list[dict], rule=DEFAULT_RULE) -> list[dict]:
 
 def accepted_totals(ticks: list[dict], rule=DEFAULT_RULE) -> list[dict]:
     last = {(c["symbol"], c["window_start"]): c for c in changelog(ticks, rule) if c["op"] == "add"}
-    return [window_row(key, c["price_sum"], c["tick_count"], rule.length) for key, c in last.items()]
+    return [window_row(k, c["price_sum"], c["tick_count"], rule.length) for k, c in last.items()]
 
 
 def _kind(arrow_type: pa.DataType) -> str:

@@ -72,10 +72,11 @@ def aggregate_payload(*aggregates) -> bytes:
 
 def lake_header(schema: dict[str, str], protocol: dict | None = None, **metadata) -> str:
     fields = [{"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in schema.items()]
+    schema_text = json.dumps({"type": "struct", "fields": fields})
     lines = [
         {"commitInfo": {"operation": "CREATE TABLE"}},
         {"protocol": protocol or {"minReaderVersion": 1, "minWriterVersion": 2}},
-        {"metaData": {"schemaString": json.dumps({"type": "struct", "fields": fields}), **metadata}},
+        {"metaData": {"schemaString": schema_text, **metadata}},
     ]
     return "\n".join(map(json.dumps, lines))
 
@@ -120,7 +121,10 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
         ],
         latency_lines=_latency_lines(rng, updates),
         latency_records=updates,
-        events=[(n // 2, ts and ts.replace(tzinfo=None), s, p) for n, (s, ts, p, _) in enumerate(feed)],
+        events=[
+            (n // 2, ts and ts.replace(tzinfo=None), symbol, price)
+            for n, (symbol, ts, price, _) in enumerate(feed)
+        ],
         **_lake(rng),
     )
 

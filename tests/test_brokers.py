@@ -72,7 +72,7 @@ def test_a_redis_channel_is_written_and_read_by_many_tasks(spark, tmp_path):
     channel.publish(messages, "all")
     history = channel.history()
     assert history.rdd.getNumPartitions() > 1
-    assert sorted(int(payload) for (payload,) in tuples_of(history, "payload")) == list(range(count))
+    assert sorted(int(row["payload"]) for row in rows_of(history)) == list(range(count))
     assert len(list(tmp_path.glob("published-tick-*"))) == count
 
 
@@ -82,7 +82,8 @@ def test_the_aggregator_resumes_on_captured_redis_messages(spark, tmp_path, fold
     )
     for price in (1.0, 2.0):
         message = {"type": "message", "data": tick_payload(("a", at(0), price))}
-        redis.capture(partial(FolderRedis, tmp_path, [{"type": "subscribe", "data": 1}, message]), "tick")
+        notice = {"type": "subscribe", "data": 1}
+        redis.capture(partial(FolderRedis, tmp_path, [notice, message]), "tick")
         run, quarantine = Run(folder / "run"), Quarantine(folder / "bad")
         start_exact_aggregator(ticks.stream(), aggregates, quarantine, run).wait()
     sent = brute.aggregates_in(rows_of(aggregates.history().orderBy("offset_no")))

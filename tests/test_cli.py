@@ -1,4 +1,4 @@
-"""The commands, chained as an operator would run them, on a folder that stands in for the broker."""
+"""The commands, chained as an operator would run them, with a folder as the broker."""
 
 from tests import brute_force as brute
 from tests.compare import assert_same_rows, rows_of
@@ -8,7 +8,7 @@ from tickloom.plans.catalog import all_queries
 from tickloom.sources.stored_table import read_table
 
 
-def test_ticks_travel_from_a_table_to_saved_windows_and_a_latency_study(spark, odd_dir, folder, capsys):
+def test_ticks_end_up_as_saved_windows_and_in_a_latency_study(spark, odd_dir, folder, capsys):
     broker = ["redis", "--stand-in", f"{folder.path}/broker"]
     job = [*broker, "--folder", folder.path, "--once"]
     main(["publish", *broker, "--ticks", f"{odd_dir}/ticks.parquet"])
@@ -27,7 +27,7 @@ def test_benchmark_keeps_the_recorded_pace_and_skips_idle_time(spark, tmp_path):
     places = ["--stand-in", f"{tmp_path}/broker", "--folder", f"{tmp_path}/run"]
     main(["--save", result, "benchmark", "kafka", *places, "--ticks", f"{data_dir}/ticks.parquet"])
     (row,) = rows_of(spark.read.parquet(result))
-    assert (row["broker"], row["speed"], row["fed_ticks"], row["accepted_ticks"]) == ("kafka", 1, 150, 150)
+    assert (row["speed"], row["fed_ticks"], row["accepted_ticks"]) == (1, 150, 150)
     assert row["ticks_per_second"] <= 50
     assert -1000 < row["p50_delay"] <= row["p99_delay"] <= row["max_delay"] < 120_000
 

@@ -1,4 +1,4 @@
-"""Sketches stay within their stated error, and models agree with plain versions or beat a baseline."""
+"""Sketches stay within their stated error; models match plain versions or beat a baseline."""
 
 import math
 from collections import Counter
@@ -93,7 +93,7 @@ def test_heavy_symbols_are_found(spark, data_dir):
     counts = Counter(tick["symbol"] for tick in brute.table_rows(data_dir, "ticks"))
     del counts[None]
     total = counts.total()
-    found = {s: (n, all_n) for s, n, all_n in tuples_of(prices.approx_heavy_symbols(spark, data_dir))}
+    found = {row[0]: row[1:] for row in tuples_of(prices.approx_heavy_symbols(spark, data_dir))}
     assert {s for s in counts if counts[s] >= 0.02 * total} <= set(found)
     for symbol, (estimate, reported_total) in found.items():
         assert counts[symbol] >= 0.015 * total and reported_total == total
@@ -121,8 +121,8 @@ def test_regimes_equal_k_means_on_the_raw_delays(spark, delays_dir):
             members = {int(regime): delays[regimes == regime] for regime in set(regimes)}
             centres[list(members)] = [values.mean() for values in members.values()]
         expected += [
-            {"broker": broker, "regime": regime, "record_count": len(values), "centre": values.mean()}
-            | {"min_delay": values.min(), "max_delay": values.max()}
+            {"broker": broker, "regime": regime, "record_count": len(values)}
+            | {"centre": values.mean(), "min_delay": values.min(), "max_delay": values.max()}
             for regime, values in members.items()
         ]
     assert_same_rows(models.delay_regimes(spark, delays_dir), expected)
@@ -145,7 +145,8 @@ def test_long_chains_and_hubs_form_one_component_each(spark):
 def test_classifier_beats_the_base_rate_on_later_windows(spark, data_dir):
     key = ("run_id", "symbol", "window_end", "tick_count")
     records = brute.table_rows(data_dir, "latency_records")
-    fullest = {k: max(r["tick_count"] for r in v) for k, v in brute.grouped(records, *key[:3]).items()}
+    windows = brute.grouped(records, *key[:3])
+    fullest = {window: max(r["tick_count"] for r in rows) for window, rows in windows.items()}
     labels = {
         update: update[3] == fullest[update[:3]]
         for update, rows in brute.grouped(records, *key).items()
@@ -175,7 +176,8 @@ def test_anomaly_model_names_the_causes_planted_in_later_runs(spark, tmp_path):
     planted = [second(4, 40, extra=2000), second(4, 41, extra=500, hit=1)]
     slow_run = [second(5, n, extra=300) for n in range(30)]
     records = [record for rows in usual + planted + slow_run for record in rows]
-    scored = rows_of(models.latency_anomaly_model(spark, write_tables(tmp_path, latency_records=records)))
+    data_dir = write_tables(tmp_path, latency_records=records)
+    scored = rows_of(models.latency_anomaly_model(spark, data_dir))
     assert {row["run_id"] for row in scored if not row["in_training"]} == {4, 5}
     assert Counter((row["likely_cause"], row["is_anomaly"]) for row in scored) == {
         ("none", False): 100,

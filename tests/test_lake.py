@@ -114,4 +114,4 @@ def test_profile_suits_each_type_of_column(spark):
     assert (found["a.b", "50%"], found["a.b", "std"], found["flag", "mean"]) == ({5}, set(), {1})
     assert found["day", "mean"] == found["day", "75%"] == {datetime(1969, 12, 31, tzinfo=UTC)}
     assert (found["nothing", "null_count"], found["nothing", "25%"]) == ({1}, set())
-    assert sorted(statistic for name, statistic in found if name == "blob") == ["count", "null_count"]
+    assert {statistic for name, statistic in found if name == "blob"} == {"count", "null_count"}

@@ -1,4 +1,4 @@
-"""A scripted tick stream, micro-batch by micro-batch, through both aggregators and the subscription."""
+"""A scripted tick stream, step by step, through both aggregators and the subscription."""
 
 import json
 from datetime import timedelta
@@ -36,7 +36,7 @@ SCRIPT = [
 
 
 def commit(number):
-    return [(symbol, at(second), price, at(100 + number)) for symbol, second, price in SCRIPT[number]]
+    return [(symbol, at(time), price, at(100 + number)) for symbol, time, price in SCRIPT[number]]
 
 
 def spelled(row):
@@ -76,7 +76,8 @@ def test_changes_and_state_after_each_commit(spark, folder):
     ]
     for number, (changes, open_windows) in enumerate(expected):
         windows = OpenWindows(folder, whole_commits=True)
-        assert sorted(map(spelled, advance(spark, windows, number, commit(number)))) == changes.split()
+        delivered = advance(spark, windows, number, commit(number))
+        assert sorted(map(spelled, delivered)) == changes.split()
         assert windows.state.read().count() == open_windows
 
 
@@ -137,7 +138,8 @@ def test_exact_aggregator_publishes_each_commit_of_a_micro_batch(spark, folder,
 )
 def test_watermark_aggregator_drops_late_ticks_and_purges_state(spark, folder, emit, expected):
     source, quarantine = SegmentLog(folder / "ticks", MESSAGES), Quarantine(folder / "bad")
-    sink, run = Broker(spark, "redis", folder=folder).topic("aggregate"), Run(folder / "run", tasks=2)
+    sink = Broker(spark, "redis", folder=folder).topic("aggregate")
+    run = Run(folder / "run", tasks=2)
     for numbers in ([0, 1], [2, 3], [4, 5, 6]):
         source.append(script_messages(spark, numbers), str(numbers[0]))
         job = start_watermark_aggregator(source.stream(), sink, quarantine, run, emit=emit)

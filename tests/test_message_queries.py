@@ -136,7 +136,7 @@ def test_republished_aggregates_can_be_read_by_any_arrow_reader(spark, data_dir)
     saved = brute.table_rows(data_dir, "saved_windows")
     published = rows_of(messages.aggregate_republish(spark, data_dir))
     instant = pa.timestamp("us", "UTC")
-    layout = pa.schema({"symbol": "string", "start": instant, "end": instant, "sum": "f8", "count": "f8"})
+    layout = pa.schema(dict(symbol="string", start=instant, end=instant, sum="f8", count="f8"))
     assert all(brute.open_payload(m["payload"]).schema == layout for m in published)
     assert_same_rows(only(published, *WINDOW), saved)
     assert_same_rows(only(brute.aggregates_in(only(published, "payload")), *WINDOW), saved)
@@ -171,8 +171,9 @@ def test_exported_lines_are_json_that_gives_back_the_records(spark, data_dir):
 
 
 def test_history_takes_another_window_length(spark, odd_dir, folder):
-    written = aggregate_history(load_table(spark, odd_dir, "tick_messages"), folder, timedelta(hours=1))
+    hour = timedelta(hours=1)
+    written = aggregate_history(load_table(spark, odd_dir, "tick_messages"), folder, hour)
     ticks = brute.ticks_in(brute.table_rows(odd_dir, "tick_messages"))
-    counts = {key: len(members) for key, members in brute.by_window(ticks, timedelta(hours=1)).items()}
+    counts = {key: len(members) for key, members in brute.by_window(ticks, hour).items()}
     found = brute.aggregates_in(rows_of(written))
     assert {(row["symbol"], row["window_start"]): row["tick_count"] for row in found} == counts

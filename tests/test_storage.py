@@ -40,7 +40,8 @@ def test_upsert_rewrites_only_the_hours_it_touches(folder, rows):
     table.replace(rows(("a", 0, 1), (None, 1, 2), ("b", 1, 3)))
     before = table.read()
     table.upsert(rows((None, 1, 20), ("c", 2, 4)), KEYS)
-    assert tuples_of(read_table(folder), "key", "value") == [(None, 20), ("a", 1), ("b", 3), ("c", 4)]
+    expected = [(None, 20), ("a", 1), ("b", 3), ("c", 4)]
+    assert tuples_of(read_table(folder), "key", "value") == expected
     assert len(set(before.inputFiles()) & set(table.read().inputFiles())) == 1
     assert tuples_of(before, "value") == [(1,), (2,), (3,)]
 
@@ -49,7 +50,7 @@ def test_a_failed_merge_leaves_the_table_as_it_was(folder, rows):
     table = StoredTable(folder, SCHEMA, "time")
     table.replace(rows(("a", 0, 1)))
     with pytest.raises(PySparkException):
-        table.merge(rows(("a", 0, 2)), lambda old, new: new.withColumn("value", F.raise_error("no")))
+        table.merge(rows(("a", 0, 2)), lambda _, new: new.withColumn("value", F.raise_error("no")))
     assert tuples_of(read_table(folder), "value") == [(1,)]
 
 
@@ -97,11 +98,13 @@ def test_logger_keeps_its_log_on_resume_and_empties_it_on_a_fresh_start(spark, f
         source = SegmentLog(folder / f"{name}-source", schema)
         message = ("kafka", at(0.5), aggregate_payload((symbol, at(0), None, 2)))
         source.append(spark.createDataFrame([message], schema), symbol)
-        start_latency_logger(source.stream(), log, Quarantine(folder / "bad"), Run(folder / name)).wait()
+        quarantine = Quarantine(folder / "bad")
+        start_latency_logger(source.stream(), log, quarantine, Run(folder / name)).wait()
         return "".join(symbol for (symbol,) in tuples_of(log.records(), "symbol"))
 
     assert [receive("one", "a"), receive("one", "b"), receive("two", "c")] == ["a", "ab", "c"]
-    line = f'{{"symbol":"c","delay":-500.0,"window_end":"{at(1).isoformat()}","sum":null,"count":2.0}}'
+    end = at(1).isoformat()
+    line = f'{{"symbol":"c","delay":-500.0,"window_end":"{end}","sum":null,"count":2.0}}'
     assert tuples_of(log.lines()) == [("kafka", line)]
 
 
@@ -142,7 +145,8 @@ def test_loading_lines_twice_stores_them_once(spark, odd_dir, folder):
 def test_the_latency_study_writes_all_its_tables(spark, odd_dir, folder):
     study_latency(load_table(spark, odd_dir, "latency_lines"), folder)
     assert_same_rows(read_table(folder / "histogram"), latency.latency_histogram(spark, odd_dir))
-    assert_same_rows(read_table(folder / "slow_updates"), latency.latency_slow_updates(spark, odd_dir))
+    slow = latency.latency_slow_updates(spark, odd_dir)
+    assert_same_rows(read_table(folder / "slow_updates"), slow)
     reasons = {reason for (reason,) in tuples_of(read_table(folder / "set_aside"), "status")}
     assert reasons == {"blank", "malformed", "no_delay"}
 

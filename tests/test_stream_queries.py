@@ -44,6 +44,20 @@ def test_topic_aggregator_ignores_the_size_of_reads(spark, odd_dir, reads):
     assert_same_rows(streams.topic_tick_aggregator(spark, odd_dir, reads), expected)
 
 
+def test_signed_changes_are_published(spark, odd_dir):
+    ticks = brute.ticks_in(brute.table_rows(odd_dir, "tick_messages"))
+    last_commit = brute.floor_time(max(t["arrived_at"] for t in ticks), timedelta(milliseconds=10))
+    expected = [
+        brute.window_row((c["symbol"], c["window_start"]), c["price_sum"], c["tick_count"])
+        | {"op": c["op"]}
+        for c in brute.changelog(ticks)
+        if (c["op"], c["commit_at"]) != ("expire", last_commit)
+    ]
+    published = streams.topic_signed_changelog(spark, odd_dir)
+    counted = published.withColumn("tick_count", published.tick_count.cast("long"))
+    assert_same_rows(counted, expected)
+
+
 def test_channel_aggregator_accepts_every_tick_in_time(spark, data_dir):
     ticks = brute.ticks_in(brute.channel_messages(data_dir))
     result = rows_of(streams.channel_tick_aggregator(spark, data_dir))

@@ -69,7 +69,8 @@ def archive_ticks(spark: SparkSession, args: Namespace) -> None:
 def log_latency(spark: SparkSession, args: Namespace) -> None:
     """Log the delay of every aggregate received to FOLDER/log."""
     received, log = _received(spark, args), LatencyLog(Location(spark, args.folder) / "log")
-    consumers.start_latency_logger(received, log, _quarantine(spark, args), _run(spark, args)).wait()
+    quarantine = _quarantine(spark, args)
+    consumers.start_latency_logger(received, log, quarantine, _run(spark, args)).wait()
 
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
@@ -110,7 +111,8 @@ def analyse(spark: SparkSession, args: Namespace) -> DataFrame:
         lines = text.select(F.lit(args.plain).alias("broker"), text.value.alias("line_text"))
     else:
         lines = LatencyLog(Location(spark, args.log)).lines()
-    return study_latency(lines, Location(spark, args.folder)).orderBy("broker", "field", "statistic")
+    summary = study_latency(lines, Location(spark, args.folder))
+    return summary.orderBy("broker", "field", "statistic")
 
 
 def profile(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -124,7 +124,8 @@ def _gather(model: pa.Array, matrix: np.ndarray) -> pa.Array:
     else:
         size = rows * model.type.byte_width
         data = [_place(buffer, matrix)[:, :size].copy() for buffer in data]
-    return pa.Array.from_buffers(model.type, rows * len(matrix), [validity, *map(pa.py_buffer, data)])
+    buffers = [validity, *map(pa.py_buffer, data)]
+    return pa.Array.from_buffers(model.type, rows * len(matrix), buffers)
 
 
 def _gather_text(offset_bytes: np.ndarray, text: np.ndarray, model: pa.Array) -> list[np.ndarray]:
@@ -164,4 +165,5 @@ def _write_alike(rows: pa.RecordBatch, widths: np.ndarray) -> pa.Array:
             values = np.frombuffer(column.buffers()[-1], np.uint8, len(rows) * width)
             _place(model.buffers()[-1], matrix)[:, :width] = values.reshape(len(rows), width)
     same_size = pa.binary(matrix.shape[1])
-    return pa.Array.from_buffers(same_size, len(rows), [None, pa.py_buffer(matrix)]).cast(pa.binary())
+    streams = pa.Array.from_buffers(same_size, len(rows), [None, pa.py_buffer(matrix)])
+    return streams.cast(pa.binary())

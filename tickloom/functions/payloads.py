@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.arrow_streams import read_streams, write_one_row_streams, write_streams
 
-# The columns of the two kinds of message, as they are written.
+# The columns of each kind of message, as they are written.
 TICK_WIRE = pa.schema(
     {"symbol": pa.string(), "timestamp": pa.timestamp("us"), "price": pa.float64()}
 )
@@ -23,6 +23,7 @@ AGGREGATE_WIRE = pa.schema(
         "count": pa.float64(),
     }
 )
+CHANGE_WIRE = AGGREGATE_WIRE.append(pa.field("op", pa.string()))
 
 OK = "ok"
 EMPTY = "empty"
@@ -31,6 +32,7 @@ MISSING_COLUMN = "missing_column"
 WRONG_TYPE = "wrong_type"
 
 _SPARK_TYPES = {"text": "string", "time": "timestamp", "number": "double"}
+_ARROW_TYPES = {"text": pa.string(), "time": pa.timestamp("us", "UTC"), "number": pa.float64()}
 _MICROS_PER_UNIT = {"s": 1_000_000, "ms": 1_000, "us": 1}
 # Spark's timestamps cover the years 1 to 9999.
 _FIRST_MICRO, _LAST_MICRO = -62_135_596_800_000_000, 253_402_300_799_999_999
@@ -90,8 +92,8 @@ def _as_wire_batch(columns: list[pa.Array], wire: pa.Schema) -> pa.RecordBatch:
 def _decode_batch(payloads: pa.Array, kinds: Mapping[str, str]) -> pa.StructArray:
     has_bytes = pc.binary_length(payloads).fill_null(0).to_numpy() > 0
     statuses = np.array([EMPTY, UNREADABLE], object)[has_bytes.astype(int)]
-    no_rows = pa.table({name: pa.array([], pa.timestamp("us")) for name in kinds})
-    pieces, good_positions, good_counts = [_conform_table(no_rows, kinds)], [], []
+    row_type = pa.struct({name: _ARROW_TYPES[kind] for name, kind in kinds.items()})
+    pieces, good_positions, good_counts = [pa.array([], row_type)], [], []
     for table, positions, row_counts in read_streams(payloads):
         statuses[positions] = status = _check_schema(table.schema, kinds)
         if status == OK:
@@ -119,13 +121,11 @@ def _conform_table(table: pa.Table, kinds: Mapping[str, str]) -> pa.StructArray:
 
 
 def _conform(chunks: pa.ChunkedArray, kind: str) -> pa.Array:
-    target = {"text": pa.string(), "time": pa.timestamp("us", "UTC"), "number": pa.float64()}[kind]
+    target = _ARROW_TYPES[kind]
     if not len(chunks):
         return pa.array([], target)
     if pa.types.is_dictionary(chunks.type):
-        return pa.concat_arrays(
-            [_conform(pa.chunked_array([c.dictionary]), kind).take(c.indices) for c in chunks.chunks]
-        )
+        return pa.concat_arrays([c.dictionary.cast(target).take(c.indices) for c in chunks.chunks])
     values = chunks.combine_chunks()
     if kind != "time":
         return values.cast(target, safe=False)
@@ -146,8 +146,8 @@ def _kind(arrow_type: pa.DataType) -> str:
         return "text"
     if types.is_timestamp(arrow_type):
         return "time"
-    is_number = any(test(arrow_type) for test in (types.is_integer, types.is_floating, types.is_decimal))
-    return "number" if is_number else "other"
+    number_tests = (types.is_integer, types.is_floating, types.is_decimal)
+    return "number" if any(test(arrow_type) for test in number_tests) else "other"
 
 
 def _label(arrow_type: pa.DataType) -> str:

@@ -11,7 +11,7 @@ from tickloom.functions.time import slot_start
 from tickloom.operators.messages import encode_aggregates, open_messages, rejected, tick_verdicts
 from tickloom.operators.windows import WINDOW_KEY, tick_totals, window_end
 from tickloom.settings import SECOND
-from tickloom.sources.stored_table import save_table
+from tickloom.sources.stored_table import save_table, save_tables
 from tickloom.workspace import stage
 
 
@@ -33,9 +33,10 @@ def aggregate_history(
         "history",
     )
     copies = F.array_repeat("bad", F.col("tick_count").cast("int"))
-    save_table(groups.where(F.col("bad").isNotNull()).select(F.inline(copies)), output / "quarantine")
+    bad_messages = groups.where(F.col("bad").isNotNull()).select(F.inline(copies))
     windows = groups.where(F.col("window_start").isNotNull()).select("*", window_end(length))
-    return save_table(encode_aggregates(windows), output / "aggregates")
+    saved = save_tables(output, aggregates=encode_aggregates(windows), quarantine=bad_messages)
+    return saved["aggregates"]
 
 
 def validate_history(messages: DataFrame, output: Location, strict: bool = False) -> DataFrame:

@@ -111,7 +111,7 @@ def _measure(playback: Playback, broker: Broker, folder: Location) -> DataFrame:
 
 
 def _publish_when_due(publish: Callable[[range], None], steps: int) -> timedelta:
-    """Send each step once it has passed, several at once if behind; return the time of the start."""
+    """Send each step once it has passed, several at once if behind. Returns when it began."""
     started, sent, step_s = time.time(), 0, STEP.total_seconds()
     while sent < steps:
         time.sleep(max(0.0, started + (sent + 1) * step_s - time.time()))

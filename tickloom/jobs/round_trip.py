@@ -39,7 +39,8 @@ def run_round_trip(
     tick_topic, aggregate_topic = broker.topic(TICK_TOPIC), broker.topic(AGGREGATE_TOPIC)
     log, received = LatencyLog(folder / "log"), as_received(aggregate_topic.stream(), broker.name)
     listening, aggregating = Run(folder / "logger", LISTENING_INTERVAL), Run(folder / "aggregator")
-    bad_ticks, bad_aggregates = Quarantine(folder / "bad-ticks"), Quarantine(folder / "bad-aggregates")
+    bad_ticks = Quarantine(folder / "bad-ticks")
+    bad_aggregates = Quarantine(folder / "bad-aggregates")
     with start_latency_logger(received, log, bad_aggregates, listening) as logger:
         for messages in _stretches(ticks):
             tick_topic.publish(messages, uuid4().hex)

@@ -61,8 +61,9 @@ def correlated_pairs(ticks: DataFrame, rule: CorrelationRule = DEFAULT_CORRELATI
 
 
 def comoving_groups(ticks: DataFrame, rule: CorrelationRule = DEFAULT_CORRELATION) -> DataFrame:
-    """Each symbol with the first symbol and the size of the group that chains of pairs link it to."""
-    roots = least_connected(_qualifying_pairs(ticks, rule, spanning_only=True).select("one", "other"))
+    """For each symbol, the first symbol and size of the group that chains of pairs link it to."""
+    links = _qualifying_pairs(ticks, rule, spanning_only=True)
+    roots = least_connected(links.select("one", "other"))
     symbols = usable_ticks(ticks).select("symbol").distinct()
     sizes = roots.groupBy(F.col("root").alias("group_symbol")).agg(F.count("*").alias("others"))
     return (

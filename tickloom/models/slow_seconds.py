@@ -44,8 +44,9 @@ def score_seconds(
     """
     normal = F.struct("expected_delay", "spread")
     banded = F.col("load_band").isNotNull()
+    band_entries = F.collect_list(F.when(banded, F.struct("load_band", normal)))
     per_broker = baseline.groupBy("broker").agg(
-        F.map_from_entries(F.collect_list(F.when(banded, F.struct("load_band", normal)))).alias("by"),
+        F.map_from_entries(band_entries).alias("by"),
         F.max(F.when(~banded, normal)).alias("overall"),
     )
     fitting = F.coalesce(F.try_element_at("by", "load_band"), "overall")
@@ -67,7 +68,8 @@ def score_seconds(
         .when(F.col("slow_count") * 4 >= F.col("load"), "stall")
         .otherwise("straggler")
     )
-    return scored.join(runs, ["broker", "run_id"]).select(*scored.columns, cause.alias("likely_cause"))
+    with_runs = scored.join(runs, ["broker", "run_id"])
+    return with_runs.select(*scored.columns, cause.alias("likely_cause"))
 
 
 def unexplained_slowness(records: DataFrame, limits: DelayLimits = DEFAULT_LIMITS) -> DataFrame:

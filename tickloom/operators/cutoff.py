@@ -77,7 +77,7 @@ def commit_clock(committed: DataFrame, rule: WindowRule = DEFAULT_RULE) -> DataF
 
 
 def late_ticks(ticks: DataFrame, rule: WindowRule = DEFAULT_RULE) -> DataFrame:
-    """The ticks that the cutoff drops, with the clock they met and how far past the cutoff it was."""
+    """The ticks that the cutoff drops, with the clock they met and how far past it they were."""
     committed = assign_commits(ticks, rule)
     late = with_closing_point(committed, "commit_at", rule).where(~is_in_time("commit_at"))
     overdue = micros_between("window_start", "seen") - micros(rule.length + rule.cutoff)

@@ -189,7 +189,7 @@ def delay_by_load_band(records: DataFrame, limits: DelayLimits = DEFAULT_LIMITS)
 
 
 def _with_shares(steps: DataFrame, slice_sizes: DataFrame, name: str, keys: list[str]) -> DataFrame:
-    """Add the share of its group's delays that is `<name>_below` a step, and `<name>_through` it."""
+    """Add the share of a group's delays that is `<name>_below` a step, and `<name>_through` it."""
     group = Window.partitionBy(*keys)
     size = F.sum("copies")
     offsets = slice_sizes.groupBy(*keys, SLICE).agg(

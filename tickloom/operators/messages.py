@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.payloads import (
     AGGREGATE_WIRE,
+    CHANGE_WIRE,
     OK,
     TICK_WIRE,
     decode_payload,
@@ -60,8 +61,10 @@ def decode_ticks(messages: DataFrame, strict: bool = False) -> DataFrame:
     return tick_rows(open_messages(messages, TICK_WIRE, strict))
 
 
-def decode_aggregates(messages: DataFrame, strict: bool = False) -> DataFrame:
-    return aggregate_rows(open_messages(messages, AGGREGATE_WIRE, strict))
+def decode_aggregates(messages: DataFrame, strict: bool = False, signed: bool = False) -> DataFrame:
+    """With `signed`, messages are those of a changelog, and rows have an `op`."""
+    wire = CHANGE_WIRE if signed else AGGREGATE_WIRE
+    return aggregate_rows(open_messages(messages, wire, strict))
 
 
 def tick_verdicts(opened: DataFrame) -> DataFrame:
@@ -93,10 +96,10 @@ def layout_census(messages: DataFrame) -> DataFrame:
     )
 
 
-def encode_aggregates(windows: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
-    """One `payload` per window. `labels` are text columns to send after the standard five."""
-    wire = pa.schema([*AGGREGATE_WIRE, *(pa.field(label, pa.string()) for label in labels)])
-    return windows.select(encode_row(wire, *WINDOW_COLUMNS, *labels).alias("payload"))
+def encode_aggregates(windows: DataFrame, signed: bool = False) -> DataFrame:
+    """One `payload` per window. With `signed`, each also carries the row's `op`."""
+    wire, sign = (CHANGE_WIRE, ["op"]) if signed else (AGGREGATE_WIRE, [])
+    return windows.select(encode_row(wire, *WINDOW_COLUMNS, *sign).alias("payload"))
 
 
 def pack_ticks(
@@ -119,7 +122,8 @@ def pack_ticks(
         firsts = bundle.take(np.arange(0, len(bundle), size))
         payloads = encode_messages(TICK_WIRE, bundle.select(TICK_COLUMNS), size)
         numbers = pc.divide(firsts["place"], size)
-        return pa.table({**{n: firsts[n] for n in within}, "message_no": numbers, "payload": payloads})
+        groups = {name: firsts[name] for name in within}
+        return pa.table({**groups, "message_no": numbers, "payload": payloads})
 
     bundles = numbered.withColumn("bundle", floor_div(F.col("place"), size * MESSAGES_PER_BUNDLE))
     return bundles.groupBy(*within, "bundle").applyInArrow(
@@ -129,6 +133,7 @@ def pack_ticks(
 
 def _flatten(opened: DataFrame, position: str, names: dict[str, str]) -> DataFrame:
     carried = [name for name in opened.columns if name not in ("payload", "status", "rows")]
-    fields = [F.col("_row")[wire_name].alias(name) for wire_name, name in names.items()]
+    sent = opened.schema["rows"].dataType.elementType.names
+    fields = [F.col("_row")[name].alias(names.get(name, name)) for name in sent]
     exploded = opened.select(*carried, F.posexplode("rows").alias(position, "_row"))
     return exploded.select(*carried, position, *fields)

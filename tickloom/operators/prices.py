@@ -199,7 +199,8 @@ def busiest_symbols(ticks: DataFrame, places: int = 5) -> DataFrame:
     totals = counts.groupBy("minute_start").agg(F.sum("tick_count").alias("total"))
     ranking = Window.partitionBy("minute_start").orderBy(F.desc("tick_count"), "symbol")
     # With the total kept out of this window, Spark cuts each task's ranking before the shuffle.
-    leaders = counts.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
+    ranked = counts.withColumn("place", F.row_number().over(ranking))
+    leaders = ranked.where(F.col("place") <= places)
     share = (F.col("tick_count") / F.col("total")).alias("share")
     return leaders.join(totals, "minute_start").select(
         "minute_start", "place", "symbol", "tick_count", share

@@ -40,7 +40,8 @@ def describe(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         return summary
     values = rows.select(*by, F.inline(F.array(*ordered)))
     values = values.where(F.col(NUMBER).isNotNull() | F.col(TIME).isNotNull())
-    quartiles = exact_quantiles(values, [*by, "column_name"], [NUMBER, TIME], QUARTILES, nearest_rank)
+    keys = [*by, "column_name"]
+    quartiles = exact_quantiles(values, keys, [NUMBER, TIME], QUARTILES, nearest_rank)
     return (
         summary.unionByName(quartiles, allowMissingColumns=True)
         .groupBy(*by, "column_name", "statistic")

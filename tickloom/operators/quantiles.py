@@ -33,7 +33,8 @@ def exact_quantiles(
     wanted = (
         sliced.groupBy(*keys, SLICE)
         .agg(count)
-        .withColumns({"_total": F.sum("_count").over(group), "_below": _before(group.orderBy(SLICE))})
+        .withColumn("_total", F.sum("_count").over(group))
+        .withColumn("_below", _before(group.orderBy(SLICE)))
         .where(reduce(or_, holds.values()))
         .drop("_count")
     )

@@ -37,10 +37,8 @@ class Slicing:
         place = _place(rows, self.keys, self.order)
         placed = rows.withColumns({**place, SLICE: F.lit(0)})
         types = dict(placed.dtypes)
-        bounds = {
-            name: f"from_json('{json.dumps([cut[name] for cut in self.cuts])}', 'array<{types[name]}>')"
-            for name in place
-        }
+        values = {name: json.dumps([cut[name] for cut in self.cuts]) for name in place}
+        bounds = {name: f"from_json('{values[name]}', 'array<{types[name]}>')" for name in place}
         # A binary search for the number of cuts at or before the row, one projection per step.
         for power in reversed(range(len(self.cuts).bit_length())):
             passed = "true"

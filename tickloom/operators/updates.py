@@ -36,6 +36,28 @@ def settle_delays(records: DataFrame) -> DataFrame:
     )
 
 
+def delivery_report(records: DataFrame, limits: DelayLimits = DEFAULT_LIMITS) -> DataFrame:
+    """Per run, the signs of lost and repeated messages in a log of unsigned changes.
+
+    Every version of a window is sent twice, to add it and to take it back. If each message is lost
+    on its own with some chance, the versions heard just once give that chance as `loss_rate`.
+    """
+    copies = F.count("*")
+    versions = records.groupBy("broker", *LOGGED_WINDOW, "tick_count").agg(
+        (copies == 1).alias("is_single"),
+        F.greatest(copies - 2, F.lit(0)).alias("extra"),
+        (F.min("delay") >= limits.cutoff).alias("is_overdue"),
+    )
+    singles = F.count_if("is_single")
+    return versions.groupBy("run_id", "broker").agg(
+        F.count("*").alias("version_count"),
+        singles.alias("heard_once"),
+        F.sum("extra").alias("extra_copies"),
+        F.count_if("is_overdue").alias("first_heard_after_cutoff"),
+        (singles / (2 * F.count("*") - singles)).alias("loss_rate"),
+    )
+
+
 def acting_errors(records: DataFrame, moments_ms: Sequence[int] = ACTING_MOMENTS_MS) -> DataFrame:
     """Per broker and moment after the window's end: how complete and how wrong the mean price is.
 
@@ -48,7 +70,7 @@ def acting_errors(records: DataFrame, moments_ms: Sequence[int] = ACTING_MOMENTS
         .groupBy("broker", *LOGGED_WINDOW)
         .agg(
             F.max(version).alias("final"),
-            *(F.max(F.when(F.col("delay") <= ms, version)).alias(name) for ms, name in known.items()),
+            *(F.max(F.when(F.col("delay") <= ms, version)).alias(n) for ms, n in known.items()),
         )
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.time import slot_start
+from tickloom.jobs.lake_upkeep import file_report, version_history
 from tickloom.operators.joins import as_lookup
 from tickloom.operators.profile import describe
 from tickloom.operators.sketches import price_profile
@@ -96,3 +97,48 @@ def approx_tick_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass profile of each symbol's prices in the latest version, within 1% of rank."""
     files = as_lookup(live_files(load_table(spark, data_dir, "lake_actions")))
     return price_profile(load_table(spark, data_dir, "lake_rows").join(files, "file_path"))
+
+
+def lake_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each commit added and removed, and how large the table was afterwards."""
+    lake = recorded_lake(spark, data_dir)
+    return version_history(lake.commits, lake.actions, load_table(spark, data_dir, "lake_rows"))
+
+
+LAKE_VERSION_HISTORY_SQL = rf"""
+WITH {LIVE_LAKE_ROWS},
+changes AS (
+    SELECT version_no, is_add,
+           (SELECT count(*) FROM lake_rows WHERE file_path = file_actions.file_path) AS n
+    FROM file_actions
+    QUALIFY is_add <> lag(is_add, 1, false) OVER (PARTITION BY file_path ORDER BY version_no)
+),
+versions AS (
+    SELECT version_no, make_timestamp(epoch_us(committed_at)) AS committed_at,
+           nullif(regexp_extract(header_json, '"operation":\s*"([^"]*)"', 1), '') AS operation,
+           count(*) FILTER (is_add) AS files_added, count(*) FILTER (NOT is_add) AS files_removed,
+           coalesce(sum(n) FILTER (is_add), 0)::BIGINT AS rows_added,
+           coalesce(sum(n) FILTER (NOT is_add), 0)::BIGINT AS rows_removed
+    FROM lake_commits LEFT JOIN changes USING (version_no) GROUP BY 1, 2, 3
+)
+SELECT *, (sum(files_added - files_removed) OVER (ORDER BY version_no))::BIGINT AS live_files,
+       (sum(rows_added - rows_removed) OVER (ORDER BY version_no))::BIGINT AS live_rows
+FROM versions
+"""
+
+
+def lake_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live, removed and never committed files by size, to plan compaction and cleanup."""
+    actions = load_table(spark, data_dir, "lake_actions")
+    return file_report(actions, load_table(spark, data_dir, "lake_rows"))
+
+
+LAKE_FILE_REPORT_SQL = f"""
+WITH {LIVE_LAKE_ROWS}
+SELECT CASE is_live WHEN true THEN 'live' WHEN false THEN 'removed' ELSE 'uncommitted' END AS state,
+       coalesce(10 ** floor(log10(n + 0.5)), 0)::BIGINT AS size_band, count(*) AS file_count,
+       coalesce(sum(n), 0)::BIGINT AS row_count
+FROM (SELECT file_path, arg_max(is_add, version_no) AS is_live FROM file_actions GROUP BY 1)
+FULL JOIN (SELECT file_path, count(*) AS n FROM lake_rows GROUP BY 1) USING (file_path)
+GROUP BY 1, 2
+"""

@@ -164,7 +164,8 @@ SELECT run_id, make_timestamp(min(end_us)) AS first_window_end,
        make_timestamp(max(end_us)) AS last_window_end, count(DISTINCT end_us) AS window_count,
        count(*) AS outlier_count, count(DISTINCT symbol) AS symbol_count, max(delay) AS max_delay
 FROM (
-    SELECT *, count(*) FILTER (gap_us > 1000000) OVER (PARTITION BY run_id ORDER BY end_us) AS episode
+    SELECT *,
+           count(*) FILTER (gap_us > 1000000) OVER (PARTITION BY run_id ORDER BY end_us) AS episode
     FROM outliers
 )
 GROUP BY run_id, episode
@@ -238,8 +239,26 @@ FROM latency_records GROUP BY 1, 2, 3
 """
 
 
+def update_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages each run's broker lost or repeated, judged from the log alone."""
+    return updates.delivery_report(load_table(spark, data_dir, "latency_records"))
+
+
+UPDATE_DELIVERY_REPORT_SQL = """
+SELECT run_id, broker, count(*) AS version_count, count(*) FILTER (n = 1) AS heard_once,
+       sum(greatest(n - 2, 0))::BIGINT AS extra_copies,
+       count(*) FILTER (first_delay >= 10000) AS first_heard_after_cutoff,
+       heard_once / (heard_once + 2 * count(*) FILTER (n > 1)) AS loss_rate
+FROM (
+    SELECT run_id, broker, count(*) AS n, min(delay) AS first_delay
+    FROM latency_records GROUP BY run_id, broker, symbol, window_end, tick_count
+)
+GROUP BY run_id, broker
+"""
+
+
 def early_update_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a consumer would know of a window if it acted at a fixed moment near the window's end."""
+    """What a consumer would know of a window if it acted at a fixed moment near its end."""
     return updates.acting_errors(load_table(spark, data_dir, "latency_records"))
 
 

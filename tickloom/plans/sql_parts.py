@@ -69,7 +69,8 @@ def returns_sql(slot_us: int) -> str:
     """Defines `moves`: each symbol's log return between the closes of neighbouring slots."""
     return f"""{PRICED_TICKS},
 closes AS (
-    SELECT symbol, {floor_sql("ts_us", slot_us)} AS slot_us, last(price ORDER BY ts_us, tick_id) AS price
+    SELECT symbol, {floor_sql("ts_us", slot_us)} AS slot_us,
+           last(price ORDER BY ts_us, tick_id) AS price
     FROM priced GROUP BY 1, 2
 ),
 moves AS (

@@ -11,7 +11,7 @@ from tickloom.functions.time import slot_start
 from tickloom.jobs.live_benchmark import measure_live_latency
 from tickloom.jobs.round_trip import run_round_trip
 from tickloom.operators.messages import decode_aggregates
-from tickloom.operators.windows import fullest_updates
+from tickloom.operators.windows import WINDOW_COLUMNS, fullest_updates
 from tickloom.plans.sql_parts import LIVE_LAKE_ROWS, PRICED_TICKS, WINDOW_LIVES, floor_sql
 from tickloom.settings import AGGREGATE_TOPIC, DEFAULT_RULE, TICK_TOPIC, WindowRule
 from tickloom.sources import redis
@@ -53,6 +53,21 @@ def topic_tick_aggregator(
     return fullest_updates(decode_aggregates(sink.history()))
 
 
+def topic_signed_changelog(
+    spark: SparkSession, data_dir: str, reads: int | None = None
+) -> DataFrame:
+    """Have the exact aggregator publish every change with its sign, and decode what it sent.
+
+    Windows that the very last commit closes haven't expired yet: that commit might still go on.
+    """
+    job = _Setup(spark, "signed-changelog")
+    sink = Broker(spark, "kafka", folder=job.output).topic(AGGREGATE_TOPIC)
+    messages, emit = load_table(spark, data_dir, "tick_messages"), aggregator.Emit.CHANGELOG
+    for stream in replay(messages, slot_start("arrived_at", DEFAULT_RULE.commit), reads):
+        aggregator.start_exact_aggregator(stream, sink, job.quarantine, job.run, emit=emit).wait()
+    return decode_aggregates(sink.history(), signed=True).select(*WINDOW_COLUMNS, "op")
+
+
 def channel_tick_aggregator(
     spark: SparkSession, data_dir: str, reads: int | None = None, rule: WindowRule = DEFAULT_RULE
 ) -> DataFrame:
@@ -65,7 +80,9 @@ def channel_tick_aggregator(
     return fullest_updates(decode_aggregates(sink.history()))
 
 
-def stream_closed_windows(spark: SparkSession, data_dir: str, reads: int | None = None) -> DataFrame:
+def stream_closed_windows(
+    spark: SparkSession, data_dir: str, reads: int | None = None
+) -> DataFrame:
     """The table to which each window is appended once its cutoff has passed."""
     job = _Setup(spark, "closed-windows")
     ticks = load_table(spark, data_dir, "ticks").drop("tick_id")
@@ -107,7 +124,9 @@ def latency_logger(spark: SparkSession, data_dir: str, reads: int | None = None)
     return log.records()
 
 
-def stream_latency_monitor(spark: SparkSession, data_dir: str, reads: int | None = None) -> DataFrame:
+def stream_latency_monitor(
+    spark: SparkSession, data_dir: str, reads: int | None = None
+) -> DataFrame:
     """Each broker's slow updates per ten seconds, with an alert where they exceed one in twenty."""
     job = _Setup(spark, "latency-monitor")
     periods = consumers.period_table(job.output)
@@ -230,7 +249,9 @@ FROM priced GROUP BY 1, 2
 """
 
 
-def stream_symbol_sessions(spark: SparkSession, data_dir: str, reads: int | None = None) -> DataFrame:
+def stream_symbol_sessions(
+    spark: SparkSession, data_dir: str, reads: int | None = None
+) -> DataFrame:
     """Each symbol's stretches of arrivals without a pause of over five seconds."""
     job = _Setup(spark, "sessions")
     table = sessions.session_table(job.output)

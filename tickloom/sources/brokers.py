@@ -63,7 +63,8 @@ class _FolderTopic(Topic):
         return self._log.holds(name)
 
     def prepare(self, messages: DataFrame) -> Callable[[range], None]:
-        return self._log.prepare(messages.select(*self._record(_position(messages)), "step"), "step")
+        records = messages.select(*self._record(_position(messages)), "step")
+        return self._log.prepare(records, "step")
 
     def deliveries(self) -> DataFrame:
         records = self._log.read_with_times()

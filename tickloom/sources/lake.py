@@ -19,7 +19,7 @@ from tickloom.workspace import side_by_side
 FILE_ACTION_SCHEMA = "add struct<path string>, remove struct<path string>"
 HEADER_SCHEMA = (
     "protocol struct<minReaderVersion bigint, readerFeatures array<string>>, "
-    "metaData struct<schemaString string, partitionColumns array<string>>"
+    "metaData struct<schemaString string>, commitInfo struct<operation string>"
 )
 # Reader features that ask nothing more of a plain Parquet scan.
 SUPPORTED_FEATURES = {"timestampNtz", "vacuumProtocolCheck"}
@@ -34,7 +34,7 @@ class UnsupportedTable(Exception):
 
 def file_actions(actions: DataFrame) -> DataFrame:
     """The `version_no`, `file_path` and `is_add` of each log line that names a file."""
-    parsed = actions.select("version_no", F.from_json("action_json", FILE_ACTION_SCHEMA).alias("it"))
+    parsed = actions.withColumn("it", F.from_json("action_json", FILE_ACTION_SCHEMA))
     return parsed.select(
         "version_no",
         F.coalesce("it.add.path", "it.remove.path").alias("file_path"),
@@ -95,9 +95,8 @@ class Lake:
         )
 
     def _rows_of(self, files: DataFrame, version: int | None = None) -> DataFrame:
-        schema, lookup = side_by_side(
-            files.sparkSession, partial(table_schema, self.commits, version), partial(as_lookup, files)
-        )
+        read_schema = partial(table_schema, self.commits, version)
+        schema, lookup = side_by_side(files.sparkSession, read_schema, partial(as_lookup, files))
         rows = self.scan(lookup, schema).join(lookup, "file_path")
         return rows.to(StructType([*files.schema, *schema]).toNullable())
 
@@ -111,18 +110,22 @@ def recorded_lake(spark: SparkSession, data_dir: str) -> Lake:
     )
 
 
+def header_lines(commits: DataFrame) -> DataFrame:
+    """One row per line of a commit's header, with its `protocol`, `metaData` or `commitInfo`."""
+    lines = commits.withColumn("line", F.explode(F.split("header_json", "\n")))
+    parsed = lines.withColumn("it", F.from_json("line", HEADER_SCHEMA))
+    return parsed.select("version_no", "committed_at", "it.*")
+
+
 def table_schema(commits: DataFrame, version: int | None = None) -> StructType:
     """The schema in force at `version`. Raises `UnsupportedTable` if reading it would be wrong."""
     if version is not None:
         commits = commits.where(F.col("version_no") <= max(version, 0))
-    line = F.explode(F.split("header_json", "\n")).alias("line")
-    lines = commits.select("version_no", line).withColumn("it", F.from_json("line", HEADER_SCHEMA))
 
     def newest(kind: str) -> Column:
-        value = F.col("it")[kind]
-        return F.max_by(value, F.when(value.isNotNull(), F.col("version_no")))
+        return F.max_by(kind, F.when(F.col(kind).isNotNull(), F.col("version_no")))
 
-    protocol, metadata = lines.agg(newest("protocol"), newest("metaData")).first()
+    protocol, metadata = header_lines(commits).agg(newest("protocol"), newest("metaData")).first()
     if protocol is None or metadata is None:
         raise UnsupportedTable("the log holds no protocol and schema for this version")
     missing = _reader_features(protocol) - SUPPORTED_FEATURES

@@ -46,7 +46,8 @@ def _log_lines(log: Location) -> DataFrame:
         raise FileNotFoundError(f"no commit log at {log.path}")
     version = F.col("version_no")
     commits = _as_lines(log.spark.read.text(log.path, pathGlobFilter=_COMMIT_FILES), F.col("value"))
-    first, last, found = commits.agg(*(f(version) for f in (F.min, F.max, F.count_distinct))).first()
+    extent = commits.agg(F.min(version), F.max(version), F.count_distinct(version))
+    first, last, found = extent.first()
     if not found or found != last - first + 1:
         raise UnsupportedTable("commits are missing from the log")
     if first == 0:

@@ -72,19 +72,19 @@ class SegmentLog:
 
     def read(self) -> DataFrame:
         """Everything appended so far."""
-        has_rows = self.root.names(f"{self._divided_by}=") if self._divided_by else self.root.exists()
-        if not has_rows:
+        if not self.root.exists() or (self._divided_by and not self.root.names(self._divided_by)):
             return empty_table(self.root.spark, self.schema)
         return self._load(self.root.spark.read)
 
     def read_with_times(self) -> DataFrame:
-        """An undivided log, with the time at which each row's segment was complete: `appended_at`."""
+        """An undivided log with `appended_at`, the time at which a row's segment was complete."""
         names = self.root.names("segment=")
         times = [(name.partition("=")[2], (self.root / name).modified_ms()) for name in names]
         segments = self.root.spark.createDataFrame(times, "segment string, appended_ms bigint")
         self.root.make()
         rows = self._load(self.root.spark.read, "segment").join(segments, "segment")
-        return rows.select(*self.schema.names, F.timestamp_millis("appended_ms").alias("appended_at"))
+        appended_at = F.timestamp_millis("appended_ms").alias("appended_at")
+        return rows.select(*self.schema.names, appended_at)
 
     def stream(self) -> DataFrame:
         """Everything appended so far and from now on, as a stream."""

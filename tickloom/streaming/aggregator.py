@@ -59,7 +59,7 @@ def start_exact_aggregator(
         def publish(changes: DataFrame) -> None:
             wanted = changes.where(F.col("op") == only_op) if only_op else changes
             wanted = wanted.select("*", window_end(rule.length))
-            sink.publish(encode_aggregates(wanted, [] if only_op else ["op"]), batch.name)
+            sink.publish(encode_aggregates(wanted, signed=only_op is None), batch.name)
 
         with quarantine.screen(messages, TICK_WIRE, batch.name) as opened:
             windows.advance(tick_rows(opened), batch, publish)
@@ -94,7 +94,8 @@ def start_watermark_aggregator(
 
     totals = encode_aggregates(watermarked_totals(decode_ticks(source), rule))
     mode = "update" if emit == Emit.UPDATES else "append"
-    return run.each_batch(totals, publish, mode) + run.part("quarantine").each_batch(source, set_aside)
+    aggregating = run.each_batch(totals, publish, mode)
+    return aggregating + run.part("quarantine").each_batch(source, set_aside)
 
 
 def start_closed_windows(

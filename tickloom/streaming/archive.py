@@ -19,7 +19,9 @@ def tick_archive(root: Location) -> SegmentLog:
     return SegmentLog(root, _SCHEMA, divided_by="tick_date")
 
 
-def start_archiver(messages: DataFrame, archive: SegmentLog, quarantine: Quarantine, run: Run) -> Job:
+def start_archiver(
+    messages: DataFrame, archive: SegmentLog, quarantine: Quarantine, run: Run
+) -> Job:
     """Decode a message stream and append its ticks under the UTC date of their time."""
 
     def handle(new_messages: DataFrame, batch: Batch) -> None:

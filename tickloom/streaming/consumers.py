@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.folders import Location
 from tickloom.functions.payloads import AGGREGATE_WIRE
-from tickloom.functions.time import shifted, slot_start, wall_clock
+from tickloom.functions.time import slot_start, wall_clock
 from tickloom.operators.latency import live_updates
 from tickloom.operators.latency_records import to_lines, with_delay
 from tickloom.operators.messages import aggregate_rows, decode_aggregates
@@ -48,7 +48,7 @@ def as_received(messages: DataFrame, broker: str) -> DataFrame:
 def start_latency_logger(
     received: DataFrame, log: LatencyLog, quarantine: Quarantine, run: Run
 ) -> Job:
-    """Append a line to its broker's log for each aggregate received. A fresh run empties the log."""
+    """Append a line to its broker's log for each aggregate. A fresh run empties the logs."""
     log.open_for(run.identity())
 
     def handle(messages: DataFrame, batch: Batch) -> None:
@@ -94,7 +94,8 @@ def start_aggregate_saver(
     def handle(new_messages: DataFrame, batch: Batch) -> None:
         with quarantine.screen(new_messages, AGGREGATE_WIRE, batch.name) as opened:
             incoming = aggregate_rows(opened).select(*WINDOW_COLUMNS)
-            marked = {"tick_count": F.col("tick_count").try_cast("long"), "outcome": F.lit(INSERTED)}
+            count = F.col("tick_count").try_cast("long")
+            marked = {"tick_count": count, "outcome": F.lit(INSERTED)}
             table.fold(incoming.withColumns(marked), _fullest_versions, batch)
 
     return run.each_batch(messages, handle)

@@ -8,7 +8,6 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.folders import Location
@@ -51,7 +50,7 @@ class LakeWindows:
                 self._rewrite(files, changed, batch)
 
     def _rewrite(self, files: DataFrame, changed: DataFrame, batch: Batch) -> None:
-        """Shares are replaced by file, so a retry gives the same totals whichever table it finds."""
+        """Shares are replaced by file, so a retry gives the same totals from either version."""
         parts = self._shares.parts_of(changed)
         others = self._shares.read(parts).join(files, "file_path", "left_anti")
         shares = changed.where("is_live").drop("is_live").unionByName(others)

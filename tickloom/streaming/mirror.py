@@ -36,7 +36,7 @@ _REPORT = pa.schema(
 
 
 class Mirror:
-    """The stored `windows` and `tallies` of the subscriber. Each micro-batch counts exactly once."""
+    """The subscriber's stored `windows` and `tallies`. Each micro-batch counts exactly once."""
 
     def __init__(self, root: Location) -> None:
         counts = ", ".join(f"{name} bigint" for name in _TALLIES)

@@ -52,7 +52,8 @@ class ChannelLogs:
                 .withColumns({"offset_no": offset, "channel_key": _key(F.col("channel_name"))})
             )
             self._messages.append(numbered, batch.name)
-            self._lengths.fold(messages.select("channel_name", F.lit(1).alias("length")), _add, batch)
+            singles = messages.select("channel_name", F.lit(1).alias("length"))
+            self._lengths.fold(singles, _add, batch)
 
 
 def _key(channel: Column) -> Column:

@@ -78,7 +78,7 @@ class Run:
         return replace(self, checkpoint=self.checkpoint / name)
 
     def identity(self) -> str:
-        """A name that lasts as long as the checkpoint, so sinks can tell whose batch 0 they have."""
+        """A name that lasts as long as the checkpoint; it tells a fresh start from a retry."""
         marker = self.checkpoint / "identity"
         if not marker.exists():
             marker.write_text(uuid4().hex)

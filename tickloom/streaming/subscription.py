@@ -81,7 +81,8 @@ def deliver_changes(batches: Iterable[pa.RecordBatch], on_change: OnChange) -> N
     """Make the calls for one task's share of a change feed."""
     for batch in batches:
         *fields, commit_times, signs = map(_python_values, batch.columns)
-        for row, commit_time, sign in zip(map(WindowRow, *fields), commit_times, signs, strict=True):
+        rows = map(WindowRow, *fields)
+        for row, commit_time, sign in zip(rows, commit_times, signs, strict=True):
             on_change(row[:2], row, commit_time, sign)
 
 
