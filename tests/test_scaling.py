@@ -42,7 +42,9 @@ def test_no_slice_holds_much_of_a_hot_group(skewed, slices):
     assert sizes.agg(F.max("count")).first()[0] <= 2 * max(ROWS / slices, 2)
 
 
-def test_sliced_scans_equal_plain_window_functions(skewed):
+@pytest.mark.parametrize("slices_per_task", [4, 1000])
+def test_sliced_scans_equal_plain_window_functions(skewed, monkeypatch, slices_per_task):
+    monkeypatch.setattr("tickloom.operators.slicing.SLICES_PER_TASK", slices_per_task)
     ordered = Window.partitionBy("key").orderBy("time", "id")
     expected = skewed.select(
         "*",

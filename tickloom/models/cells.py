@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.operators.joins import broadcast_if_small
+from tickloom.operators.joins import broadcast_if_small, join_null_safe
 from tickloom.workspace import cut_lineage
 
 # First cells are about 0.2% of their value wide, so there are under a million in the whole range
@@ -80,7 +80,7 @@ def label_cells(rows: DataFrame, keys: Sequence[str], value: str, method: Method
         )
         if coarse.isEmpty():
             return labelled.drop("origin", "split")
-        inside = values.join(broadcast_if_small(coarse), [*keys, "origin"])
+        inside = join_null_safe(values, broadcast_if_small(coarse), [*keys, "origin"])
         inside = inside.where(x.between(F.col("start"), F.col("end")))
         piece = F.floor((x - F.col("start")) / (F.col("end") - F.col("start")) * PIECES_PER_SPLIT)
         finer = _summarise(inside, keys, F.col("start"), piece)

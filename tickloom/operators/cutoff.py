@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.time import micros, micros_between, shifted, slot_start
-from tickloom.operators.joins import as_lookup
+from tickloom.operators.joins import as_lookup, join_null_safe
 from tickloom.operators.running import Span, running_max, running_min, scan_in_blocks, time_block
 from tickloom.operators.windows import WINDOW_KEY, assign_windows, tick_totals, window_end
 from tickloom.settings import DEFAULT_RULE, WindowRule
@@ -57,7 +57,8 @@ def with_closing_point(
     rows: DataFrame, position: str, rule: WindowRule = DEFAULT_RULE
 ) -> DataFrame:
     """Add the `closed_at` of each row's window, without a shuffle if the windows are few enough."""
-    return rows.join(as_lookup(closing_points(rows, position, rule)), "window_start", "left")
+    closings = as_lookup(closing_points(rows, position, rule))
+    return join_null_safe(rows, closings, ["window_start"], "left")
 
 
 def is_in_time(position: str) -> Column:

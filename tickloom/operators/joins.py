@@ -15,7 +15,11 @@ _WORD = 8
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left-sided join on `keys` in which null matches null."""
+    """An inner or left-sided join on `keys` in which null matches null.
+
+    It also suits skewed keys. Adaptive execution won't split a hot partition of a join if the next
+    step relies on that join's partitioning, and no step can rely on this one's.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

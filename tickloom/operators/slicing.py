@@ -36,21 +36,29 @@ class Slicing:
         """Add `SLICE`. Within a group it rises with `order`, and tied rows share a slice."""
         place = _place(rows, self.keys, self.order)
         placed = rows.withColumns({**place, SLICE: F.lit(0)})
-        types = dict(placed.dtypes)
-        values = {name: json.dumps([cut[name] for cut in self.cuts]) for name in place}
-        bounds = {name: f"from_json('{values[name]}', 'array<{types[name]}>')" for name in place}
+        bounds = {
+            f"{name}_cuts": F.from_json(F.lit(json.dumps(self._values(name))), f"array<{kind}>")
+            for name, kind in placed.dtypes
+            if name in place
+        }
+        placed = placed.withColumns(bounds)
         # A binary search for the number of cuts at or before the row, one projection per step.
         for power in reversed(range(len(self.cuts).bit_length())):
             passed = "true"
             for name in reversed(place):
-                cut = f"get({bounds[name]}, {SLICE} + {2**power - 1})"
+                cut = f"get({name}_cuts, {SLICE} + {2**power - 1})"
                 passed = f"({cut} < {name} OR ({cut} <=> {name} AND {passed}))"
             placed = placed.withColumn(SLICE, F.expr(f"{SLICE} + if({passed}, {2**power}, 0)"))
-        return placed.drop(*place)
+        # Behind a generator, the optimizer can't inline the steps into one exponential expression.
+        return placed.withColumn(SLICE, F.explode(F.array(SLICE))).drop(*place, *bounds)
 
     def is_cut(self) -> Column:
         """Whether a row's group is one of those that are spread over several slices."""
-        return _group_hash(self.keys).isin(sorted({cut[_GROUP] for cut in self.cuts}))
+        hashes = ", ".join(f"{value}L" for value in dict.fromkeys(self._values(_GROUP)))
+        return F.expr(f"{_group_hash(self.keys)} IN ({hashes})") if hashes else F.lit(False)
+
+    def _values(self, name: str) -> list:
+        return [cut[name] for cut in self.cuts]
 
 
 def plan_slices(
@@ -78,8 +86,8 @@ def plan_slices(
         in_large_group = place[_GROUP] == F.get(places, index - reach)[_GROUP]
         return (index % stride == 0) & in_large_group
 
-    cuts = sample.select(F.array_distinct(F.filter(places, is_cut_point))).first()[0]
-    return Slicing(keys, order, [cut.asDict() for cut in cuts])
+    cuts = sample.select(F.filter(places, is_cut_point)).first()[0]
+    return Slicing(keys, order, [cut.asDict() for cut in dict.fromkeys(cuts)])
 
 
 def task_count(spark: SparkSession) -> int:
@@ -88,13 +96,13 @@ def task_count(spark: SparkSession) -> int:
     return int(chosen) if chosen else spark.sparkContext.defaultParallelism
 
 
-def _group_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
+def _group_hash(keys: Sequence[str]) -> str:
+    return "xxhash64(0{})".format("".join(f", `{key}`" for key in keys))
 
 
 def _place(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
     """A row's place among all rows, as plain numbers from the most significant on."""
-    place = {_GROUP: _group_hash(keys)}
+    place = {_GROUP: F.expr(_group_hash(keys))}
     for index, name in enumerate(order):
         is_instant = isinstance(rows.schema[name].dataType, TimestampType)
         place[f"_order_{index}"] = F.unix_micros(name) if is_instant else F.col(name)

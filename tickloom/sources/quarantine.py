@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from tickloom.folders import Location
 from tickloom.operators.messages import open_messages, rejected
 from tickloom.sources.segment_log import SegmentLog
+from tickloom.sources.tables import empty_table
 from tickloom.workspace import cached, in_background
 
 
 class Quarantine:
-    """An append-only log of bad messages: their own columns, and a `status` that says why."""
+    """An append-only log of bad messages: their own columns, divided by their `status`."""
 
     def __init__(self, root: Location) -> None:
         self.root = root
@@ -21,7 +22,7 @@ class Quarantine:
     def keep(self, opened: DataFrame, name: str) -> None:
         """Add the bad ones of some opened messages, unless `name` has been added before."""
         bad = rejected(opened)
-        SegmentLog(self.root, bad.schema).append(bad, name)
+        SegmentLog(self.root, bad.schema, divided_by="status").append(bad, name)
 
     @contextmanager
     def screen(self, messages: DataFrame, wire: pa.Schema, name: str) -> Iterator[DataFrame]:
@@ -33,4 +34,6 @@ class Quarantine:
             yield opened
 
     def read(self) -> DataFrame:
+        if not self.root.names("status="):
+            return empty_table(self.root.spark, "payload binary, status string")
         return self.root.spark.read.parquet(self.root.path).drop("segment")

@@ -95,7 +95,7 @@ def start_watermark_aggregator(
     totals = encode_aggregates(watermarked_totals(decode_ticks(source), rule))
     mode = "update" if emit == Emit.UPDATES else "append"
     aggregating = run.each_batch(totals, publish, mode)
-    return aggregating + run.part("quarantine").each_batch(source, set_aside)
+    return aggregating + run.sideline("quarantine").each_batch(source, set_aside)
 
 
 def start_closed_windows(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tickloom.folders import Location
-from tickloom.operators.joins import broadcast_if_small
+from tickloom.operators.joins import broadcast_if_small, join_null_safe
 from tickloom.operators.windows import WINDOW_KEY, assign_windows, merged_totals, tick_totals
 from tickloom.settings import SECOND
 from tickloom.sources.lake import Scan, added_version, file_actions
@@ -44,7 +44,8 @@ class LakeWindows:
         outcomes = actions.groupBy("file_path").agg(added_version().isNotNull().alias("is_live"))
         with cached(outcomes):
             files = broadcast_if_small(outcomes)
-            ticks = self._scan(files, StructType.fromDDL(_TICKS)).join(files, "file_path")
+            scanned = self._scan(files, StructType.fromDDL(_TICKS))
+            ticks = join_null_safe(scanned, files, ["file_path"])
             shares = assign_windows(ticks, self._length).groupBy(*files.columns, *WINDOW_KEY)
             with cached(shares.agg(*tick_totals())) as changed:
                 self._rewrite(files, changed, batch)

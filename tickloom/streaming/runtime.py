@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import timedelta
 from uuid import uuid4
 
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickloom.folders import Location
 from tickloom.operators.slicing import task_count
 from tickloom.session import settings_for_now
-from tickloom.settings import MILLISECOND
+from tickloom.settings import MILLISECOND, SECOND
 from tickloom.sources.versions import Batch
 
 _POLL_SECONDS = 1
@@ -73,9 +73,10 @@ class Run:
     interval: timedelta | None = None
     tasks: int | None = None
 
-    def part(self, name: str) -> Run:
-        """The run of one of several queries that make up a job."""
-        return replace(self, checkpoint=self.checkpoint / name)
+    def sideline(self, name: str) -> Run:
+        """The run of a less urgent query of the same job. It looks at most once a second."""
+        interval = None if self.interval is None else max(self.interval, SECOND)
+        return Run(self.checkpoint / name, interval, self.tasks)
 
     def identity(self) -> str:
         """A name that lasts as long as the checkpoint; it tells a fresh start from a retry."""
