@@ -10,15 +10,19 @@ from pyspark.sql import SparkSession
 class Location:
     """A path on a Hadoop file system. Only names and markers go through it, never table rows."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, like: Location | None = None) -> None:
+        """`like` is a location on the same file system, which saves looking that up again."""
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.name = self.path.rpartition("/")[2]
-        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._parse = like._parse if like else getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._handle = self._parse(self.path)
+        self._system = (
+            like._system if like else self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
+        )
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path}/{name}", like=self)
 
     def absolute_path(self) -> str:
         """The path from the file system's root, without scheme or host."""
@@ -60,7 +64,8 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create this file so that readers find all of the text or no file at all."""
-        draft = Location(self.spark, f"{self.path.removesuffix(self.name)}_draft-{uuid4().hex}")
+        draft_path = f"{self.path.removesuffix(self.name)}_draft-{uuid4().hex}"
+        draft = Location(self.spark, draft_path, like=self)
         stream = self._system.create(draft._handle, False)
         try:
             stream.write(text.encode())
@@ -73,7 +78,7 @@ class OwnFolder(Location):
     """A folder under a new, unique name. These are the only paths the library ever removes."""
 
     def __init__(self, parent: Location, label: str) -> None:
-        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid4().hex}")
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid4().hex}", like=parent)
 
     def discard(self) -> None:
         self._system.delete(self._handle, True)

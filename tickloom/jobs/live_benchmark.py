@@ -9,7 +9,7 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial, reduce
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +26,7 @@ from tickloom.sources.brokers import Broker
 from tickloom.sources.quarantine import Quarantine
 from tickloom.streaming.aggregator import start_watermark_aggregator
 from tickloom.streaming.runtime import Run
-from tickloom.workspace import side_by_side, stage
+from tickloom.workspace import stage
 
 STEP = 50 * MILLISECOND
 SHORTEST_PLAYBACK = 4 * SECOND
@@ -51,19 +51,18 @@ class Playback:
 def measure_live_latency(
     ticks: DataFrame, brokers: Sequence[Broker], folder: Location, speed: float | None = 1.0
 ) -> DataFrame:
-    """Play all `ticks` through each broker, side by side, and return one row per broker.
+    """Play all `ticks` through each broker in turn, and return one row per broker.
 
     `speed` 1 is the recorded pace. None picks the greatest speed-up that keeps the load within
     `TICKS_PER_CORE_AND_SECOND` and the playback no shorter than `SHORTEST_PLAYBACK`. The brokers'
     topics should start empty.
     """
-    spark = ticks.sparkSession
-    playback = _plan_playback(ticks, speed, spark.sparkContext.defaultParallelism / len(brokers))
-    runs = [partial(_measure, playback, broker, folder / broker.name) for broker in brokers]
-    return reduce(DataFrame.unionByName, side_by_side(spark, *runs))
+    playback = _plan_playback(ticks, speed)
+    results = [_measure(playback, broker, folder / broker.name) for broker in brokers]
+    return reduce(DataFrame.unionByName, results)
 
 
-def _plan_playback(ticks: DataFrame, speed: float | None, cores: float) -> Playback:
+def _plan_playback(ticks: DataFrame, speed: float | None) -> Playback:
     arrivals = ticks.withColumn("second", slot_start("arrived_at", SECOND))
     seconds = arrivals.groupBy("second").agg(F.count("*").alias("ticks"))
     block = time_block("second", SECOND)
@@ -71,7 +70,7 @@ def _plan_playback(ticks: DataFrame, speed: float | None, cores: float) -> Playb
     extent = seconds.agg(F.count("*"), F.sum("ticks"), F.min(F.unix_seconds("second"))).first()
     length_s, tick_count, origin_s = (figure or 0 for figure in extent)
     if speed is None:
-        capacity = TICKS_PER_CORE_AND_SECOND * cores
+        capacity = TICKS_PER_CORE_AND_SECOND * ticks.sparkSession.sparkContext.defaultParallelism
         speed = max(1.0, length_s / max(tick_count / capacity, SHORTEST_PLAYBACK.total_seconds()))
 
     def played_us(instant: str) -> Column:

@@ -38,9 +38,10 @@ def score_seconds(
 ) -> DataFrame:
     """Add `expected_delay`, `score` in spreads above it, `is_anomaly` and `likely_cause`.
 
-    A second that isn't slow has the cause `none`. A slow one has `load` if the baseline expects as
-    much. Otherwise it is an anomaly: a `slow_run` if most of its run's seconds are, a `stall` if
-    at least a quarter of its updates were slow, and else a `straggler`.
+    A second that isn't slow has the cause `none`. A slow one within the baseline has `load` if its
+    load is slower than its broker's usual one by over a spread, and else `jitter`. The rest are
+    anomalies: a `slow_run` if most of the run's seconds are, a `stall` if at least a quarter of
+    the second's updates were slow, and else a `straggler`.
     """
     normal = F.struct("expected_delay", "spread")
     banded = F.col("load_band").isNotNull()
@@ -51,25 +52,27 @@ def score_seconds(
     )
     fitting = F.coalesce(F.try_element_at("by", "load_band"), "overall")
     is_slow = F.col("worst_delay") > limits.slow
+    load_effect = fitting["expected_delay"] - F.col("overall.expected_delay")
     scored = (
         seconds.join(as_lookup(per_broker), "broker", "left")
         .withColumn("expected_delay", fitting["expected_delay"])
         .withColumn("score", (F.col("worst_delay") - F.col("expected_delay")) / fitting["spread"])
         .withColumn("is_anomaly", is_slow & F.coalesce(F.col("score") > ANOMALY_SCORE, F.lit(True)))
-        .drop("by", "overall")
+        .withColumn("is_loaded", load_effect > fitting["spread"])
     )
     runs = scored.groupBy("broker", "run_id").agg(
         (F.count_if("is_anomaly") * 2 > F.count("*")).alias("is_slow_run")
     )
     cause = (
         F.when(~is_slow, "none")
-        .when(~F.col("is_anomaly"), "load")
+        .when(~F.col("is_anomaly"), F.when(F.col("is_loaded"), "load").otherwise("jitter"))
         .when(F.col("is_slow_run"), "slow_run")
         .when(F.col("slow_count") * 4 >= F.col("load"), "stall")
         .otherwise("straggler")
     )
-    with_runs = scored.join(runs, ["broker", "run_id"])
-    return with_runs.select(*scored.columns, cause.alias("likely_cause"))
+    return scored.join(runs, ["broker", "run_id"]).select(
+        *seconds.columns, "expected_delay", "score", "is_anomaly", cause.alias("likely_cause")
+    )
 
 
 def unexplained_slowness(records: DataFrame, limits: DelayLimits = DEFAULT_LIMITS) -> DataFrame:
