@@ -10,8 +10,13 @@ from tickloom.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving and a half-hour offset shows any reliance on the session's zone.
-    settings = {"spark.sql.session.timeZone": "America/St_Johns", "spark.driver.memory": "4g"}
+    settings = {
+        # A zone with daylight saving and a half-hour offset shows any reliance on the session's.
+        "spark.sql.session.timeZone": "America/St_Johns",
+        # As on a cluster, a task that fails gets another attempt.
+        "spark.master": "local[4,2]",
+        "spark.driver.memory": "4g",
+    }
     session = build_session("tests", local_cores=4, extra=settings)
     session.sparkContext.setLogLevel("OFF")
     return session

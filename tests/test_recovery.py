@@ -1,12 +1,16 @@
-"""A streaming job that dies at any point of a micro-batch ends with the same result."""
+"""Jobs end with the same result if they die in a micro-batch, or if their tasks fail."""
 
 import threading
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows, rows_of
+from tickloom.operators.changelog import updates_per_tick
 from tickloom.plans import streams
+from tickloom.sources.segment_log import SegmentLog
+from tickloom.sources.tables import load_table
 from tickloom.sources.versions import Versions
 from tickloom.streaming.runtime import Job, Run
 
@@ -68,3 +72,19 @@ def test_crashes_change_nothing(spark, odd_dir, monkeypatch, job):
     crashes = Crashes(monkeypatch)
     assert_same_rows(job(spark, odd_dir), undisturbed)
     assert crashes.points
+
+
+def test_retried_tasks_change_nothing(spark, odd_dir, folder):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("planned crash")
+
+    def flaky(rows):
+        return rows.mapInArrow(fail_first_attempt, rows.schema)
+
+    ticks = load_table(spark, odd_dir, "ticks")
+    expected = updates_per_tick(ticks)
+    log = SegmentLog(folder, expected.schema)
+    log.append(flaky(updates_per_tick(flaky(ticks.repartition(3)))), "all")
+    assert_same_rows(log.read(), expected)

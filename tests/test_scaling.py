@@ -1,5 +1,6 @@
 """The building blocks that keep hot groups apart, and the plans that scans and joins get."""
 
+import math
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -69,6 +70,14 @@ def test_quantiles_are_exact_for_hot_and_small_groups(skewed):
     assert_same_rows(exact_quantiles(values, ["key"], ["value"], {"p90": 0.9}), expected)
 
 
+def test_quantiles_are_exact_when_cuts_fall_on_nan_and_infinity(spark):
+    specials = F.lit([-math.inf, 0.0, math.inf, math.nan])
+    values = spark.range(4000).select(specials[(F.col("id") % 4).cast("int")].alias("value"))
+    shares = {"a": 0.25, "b": 0.2501, "c": 0.75, "d": 0.7501}
+    found = tuples_of(exact_quantiles(values, [], ["value"], shares))
+    assert [str(value) for _, value in found] == ["-inf", "0.0", "inf", "nan"]
+
+
 def test_looking_back_reaches_across_blocks_of_time(spark):
     seconds = spark.range(-4000, 4000).select(F.timestamp_seconds("id").alias("time"), "id")
     lagged = look_back(

@@ -1,5 +1,7 @@
 """Load raw latency logs, and study the delays in them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from tickloom.operators.latency import delay_histogram, live_updates, slow_updat
 from tickloom.operators.latency_records import OK, only_broken, only_records, parse_lines
 from tickloom.operators.profile import TIME, describe
 from tickloom.settings import DEFAULT_LIMITS, DelayLimits
-from tickloom.sources.stored_table import save_tables
-from tickloom.workspace import stage
+from tickloom.sources.stored_table import save_table, save_tables
+from tickloom.workspace import in_background, stage
 
 
 def load_latency_lines(lines: DataFrame, output: Location) -> DataFrame:
@@ -30,14 +32,17 @@ def study_latency(
     parsed = _parse_once(lines)
     records = only_records(parsed)
     fields = [F.col(column).alias(key) for key, column in LINE_FIELDS.items()]
-    summary = describe(live_updates(records, limits).select("broker", *fields), by=["broker"])
-    return save_tables(
+    save_details = partial(
+        save_tables,
         output,
-        summary=summary.withColumnRenamed("column_name", "field").drop(TIME),
         histogram=delay_histogram(records, limits=limits),
         slow_updates=slow_updates(records, limits),
         set_aside=parsed.where(F.col("status") != OK).select(*lines.columns, "status"),
-    )["summary"]
+    )
+    with in_background(output.spark, save_details):
+        summary = describe(live_updates(records, limits).select("broker", *fields), by=["broker"])
+        summary = summary.withColumnRenamed("column_name", "field").drop(TIME)
+        return save_table(summary, output / "summary")
 
 
 def _parse_once(lines: DataFrame) -> DataFrame:
