@@ -89,6 +89,12 @@ def test_tables_that_would_be_misread_are_refused(spark, root, line, reason):
         open_lake(Location(spark, root)).read()
 
 
+def test_a_table_that_would_be_misread_is_not_followed(spark, root):
+    commit(root, 0, lake_header(SCHEMA, protocol={"minReaderVersion": 2}))
+    with pytest.raises(UnsupportedTable, match="columnMapping"):
+        follow_lake(Location(spark, root))
+
+
 def test_window_totals_follow_a_folder_and_shed_a_removed_nan(spark, root, folder):
     contents = {"x.parquet": [(0, 0.1), (1, 2.0)], "y z.parquet": [(0, math.nan), (7200, 5.0)]}
     for name, ticks in contents.items():

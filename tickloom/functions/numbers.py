@@ -14,6 +14,7 @@ def is_finite(name: str) -> Column:
 
 
 def is_usable_price(name: str) -> Column:
+    """Finite and above zero, as two comparisons that a Parquet scan can apply."""
     return (F.col(name) > 0) & (F.col(name) < float("inf"))
 
 

@@ -11,6 +11,7 @@ from tickloom.workspace import cut_lineage
 
 
 def window_table(root: Location) -> StoredTable:
+    """The table of window totals that the backfill repairs."""
     return StoredTable(root, WINDOW_SCHEMA, time_column="window_start")
 
 

@@ -37,6 +37,7 @@ def fit_final_rates(training: DataFrame) -> DataFrame:
 
 
 def with_final_probability(updates: DataFrame, model: DataFrame) -> DataFrame:
+    """Add `final_probability` from a model of `fit_final_rates`."""
     scored = updates.withColumns({**_features(), "final_probability": F.lit(0.5)})
     for depth in range(1, len(FEATURES) + 1):
         keys = FEATURES[:depth]

@@ -20,6 +20,7 @@ def live_updates(records: DataFrame, limits: DelayLimits = DEFAULT_LIMITS) -> Da
 
 
 def slow_updates(records: DataFrame, limits: DelayLimits = DEFAULT_LIMITS) -> DataFrame:
+    """The updates that took longer than `limits.slow`, expiries aside."""
     return live_updates(records, limits).where(F.col("delay") > limits.slow)
 
 

@@ -58,6 +58,7 @@ def aggregate_rows(opened: DataFrame) -> DataFrame:
 
 
 def decode_ticks(messages: DataFrame, strict: bool = False) -> DataFrame:
+    """The ticks of all good messages, from a table or a stream."""
     return tick_rows(open_messages(messages, TICK_WIRE, strict))
 
 

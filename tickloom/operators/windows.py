@@ -96,6 +96,7 @@ def periods_of(instant: str, grains: Mapping[str, timedelta]) -> Column:
 
 
 def finest_grain(grains: Mapping[str, timedelta]) -> timedelta:
+    """The grain that all the others can be added up from."""
     finest = min(grains.values())
     if any(length % finest for length in grains.values()):
         raise ValueError("every grain must be a multiple of the finest one")

@@ -12,6 +12,7 @@ _MODULES = (windows, messages, streams, latency, lake, prices, models)
 
 
 def all_queries() -> dict[str, Query]:
+    """Every public function of the query modules, under its own name."""
     return {
         name: function
         for module in _MODULES

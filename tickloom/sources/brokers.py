@@ -32,6 +32,7 @@ class Broker:
             raise ValueError("give either the broker's address or a folder to stand in for it")
 
     def topic(self, topic: str) -> Topic:
+        """The topic or channel of that name. Nothing connects until it is used."""
         if self.folder is not None:
             stand_in = _KafkaFolder if self.name == "kafka" else _RedisFolder
             return stand_in(self.folder / f"{self.name}/{topic}", topic)

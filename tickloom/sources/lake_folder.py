@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.folders import Location
-from tickloom.sources.lake import FILE_ACTION_SCHEMA, HEADER_SCHEMA, Lake, UnsupportedTable
+from tickloom.sources.lake import (
+    FILE_ACTION_SCHEMA,
+    HEADER_SCHEMA,
+    Lake,
+    UnsupportedTable,
+    table_schema,
+)
 from tickloom.sources.tables import empty_table
 
 MAX_NAMED_FILES = 100_000
@@ -33,8 +39,9 @@ def follow_lake(root: Location) -> DataFrame:
     """The file actions of the table's commits as a stream.
 
     A new stream starts at the oldest commit that the log still holds, so it sees the whole table
-    only if that is version 0.
+    only if that is version 0. The table's protocol is checked now, not at later commits.
     """
+    table_schema(open_lake(root).commits)
     log = root / _LOG_FOLDER
     text = root.spark.readStream.text(log.path, pathGlobFilter=_COMMIT_FILES)
     return _file_lines(_as_lines(text, F.col("value")))

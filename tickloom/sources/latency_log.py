@@ -29,6 +29,7 @@ class LatencyLog:
         return _segments(self.folder()).read().withColumn("broker", F.coalesce("broker", F.lit("")))
 
     def records(self) -> DataFrame:
+        """The lines that are latency records, parsed."""
         return only_records(parse_lines(self.lines()))
 
     def replace(self, lines: DataFrame) -> None:
@@ -44,6 +45,7 @@ class LatencyLog:
             self._versions.advance(base, edition=f"log-{stream}")
 
     def append(self, lines: DataFrame, batch: Batch) -> None:
+        """Add a micro-batch's lines, once, for a stream that `open_for` was called with."""
         _segments(self.root / f"log-{batch.stream}").append(lines, batch.name)
 
 

@@ -34,6 +34,7 @@ class Quarantine:
             yield opened
 
     def read(self) -> DataFrame:
+        """All bad messages so far."""
         if not self.root.names("status="):
             return empty_table(self.root.spark, "payload binary, status string")
         return self.root.spark.read.parquet(self.root.path).drop("segment")

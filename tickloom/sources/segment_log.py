@@ -31,6 +31,7 @@ class SegmentLog:
         self._format = file_format
 
     def append(self, rows: DataFrame, name: str) -> None:
+        """Add `rows` as the segment `name`, or finish an earlier attempt to."""
         if self.holds(name):
             return
         segment = f"segment={name}"

@@ -56,6 +56,7 @@ class StoredTable:
         return "parts" in self._versions.latest()
 
     def has_applied(self, batch: Batch | None) -> bool:
+        """Whether the table already reflects this micro-batch."""
         applied = self._versions.latest().get("applied", {})
         return batch is not None and applied.get(batch.stream, -1) >= batch.number
 

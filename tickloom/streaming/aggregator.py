@@ -107,6 +107,7 @@ def start_closed_windows(
 
 
 def read_closed_windows(table: Location) -> DataFrame:
+    """What `start_closed_windows` has committed to `table`."""
     if not table.exists():
         return empty_table(table.spark, WINDOW_SCHEMA)
     return table.spark.read.schema(WINDOW_SCHEMA).parquet(table.path)

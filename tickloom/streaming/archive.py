@@ -16,6 +16,7 @@ _SCHEMA = "message_id bigint, symbol string, ts timestamp, price double, tick_da
 
 
 def tick_archive(root: Location) -> SegmentLog:
+    """The archive at `root`. A filter on `tick_date` reads only those days' folders."""
     return SegmentLog(root, _SCHEMA, divided_by="tick_date")
 
 

@@ -59,6 +59,7 @@ def start_latency_logger(
 
 
 def period_table(root: Location) -> StoredTable:
+    """The monitor's table: one row per broker and period."""
     return StoredTable(root, _PERIOD_SCHEMA, time_column="period_start")
 
 

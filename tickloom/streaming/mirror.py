@@ -50,6 +50,7 @@ class Mirror:
         rule: WindowRule = DEFAULT_RULE,
         whole_commits: bool = False,
     ) -> Job:
+        """Subscribe to the changes of a tick stream; `whole_commits` is as for `OpenWindows`."""
         return start_change_feed(ticks, self._absorb, run, rule, whole_commits)
 
     def summary(self) -> DataFrame:

@@ -94,6 +94,7 @@ class Run:
         return self.start(writer.foreachBatch(lambda rows, n: handle(rows, Batch(identity, n))))
 
     def start(self, writer: DataStreamWriter) -> Job:
+        """Start a query with this run's checkpoint, trigger and width."""
         writer = writer.option("checkpointLocation", (self.checkpoint / "progress").path)
         if self.interval is None:
             writer = writer.trigger(availableNow=True)

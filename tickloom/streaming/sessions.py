@@ -21,6 +21,7 @@ _SCHEMA = (
 
 
 def session_table(root: Location) -> StoredTable:
+    """The tracker's table: one row per symbol and session, open ones included."""
     return StoredTable(root, _SCHEMA, time_column="session_start")
 
 
