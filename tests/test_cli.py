@@ -1,8 +1,8 @@
 """The commands, chained as an operator would run them, with a folder as the broker."""
 
 from tests import brute_force as brute
-from tests.compare import assert_same_rows, rows_of
-from tests.odd_tables import at, write_tables
+from tests.compare import assert_same_rows, rows_of, tuples_of
+from tests.odd_tables import TICK_LAKE_HEADER, at, write_tables
 from tickloom.cli import main
 from tickloom.plans.catalog import all_queries
 from tickloom.sources.stored_table import read_table
@@ -20,6 +20,33 @@ def test_ticks_end_up_as_saved_windows_and_in_a_latency_study(spark, odd_dir, fo
     assert "number_value" in capsys.readouterr().out
 
 
+def test_a_topic_is_checked_archived_monitored_and_filled_again(spark, tmp_path, folder):
+    ticks = [(n, "AB"[n % 2], at(n / 10), 1.0, at(n / 10)) for n in range(40)]
+    data_dir = write_tables(tmp_path / "tables", ticks=ticks)
+    broker = ["kafka", "--stand-in", f"{folder.path}/broker"]
+    job = [*broker, "--folder", folder.path]
+    main(["round-trip", *job, "--ticks", f"{data_dir}/ticks.parquet"])
+    main(["validate", *job, "--strict"])
+    main(["history", *job, "--window", "2"])
+    for command in ("archive-ticks", "monitor", "save-aggregates"):
+        main([command, *job, "--once"])
+    main(["republish", "redis", *broker[1:], f"{folder.path}/windows"])
+    assert read_table(folder / "verdicts").count() == 4
+    assert read_table(folder / "aggregates").count() == 4
+    assert spark.read.parquet(f"{folder.path}/ticks").count() == 40
+    assert spark.read.parquet(f"{folder.path}/broker/redis/aggregate").count() == 8
+
+
+def test_plain_log_files_and_delta_folders_are_summarised(spark, tmp_path, folder, capsys):
+    (tmp_path / "run.ndjson").write_text('{"delay": 150}\n{"delay": 10000}\n')
+    main(["analyse", f"{tmp_path}/run.ndjson", "--plain", "kafka", "--folder", folder.path])
+    assert tuples_of(read_table(folder / "slow_updates"), "broker", "delay") == [("kafka", 150)]
+    (tmp_path / "lake/_delta_log").mkdir(parents=True)
+    (tmp_path / f"lake/_delta_log/{0:020d}.json").write_text(TICK_LAKE_HEADER)
+    main(["profile", f"{tmp_path}/lake"])
+    assert "time_value" in capsys.readouterr().out
+
+
 def test_benchmark_keeps_the_recorded_pace_and_skips_idle_time(spark, tmp_path):
     seconds = [n / 50 for n in range(100)] + [86400 + n / 50 for n in range(50)]
     ticks = [(n, "AB"[n % 2], at(s), 1.0, at(s)) for n, s in enumerate(seconds)]
