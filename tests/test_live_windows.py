@@ -4,12 +4,13 @@ import json
 from datetime import timedelta
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests import brute_force as brute
 from tests.compare import assert_same_rows, rows_of, tuples_of
 from tests.odd_tables import START, at, tick_payload
 from tickloom.operators.changelog import running_updates, signed_changes
-from tickloom.settings import WindowRule
+from tickloom.settings import SECOND, WindowRule
 from tickloom.sources.brokers import Broker
 from tickloom.sources.quarantine import Quarantine
 from tickloom.sources.segment_log import SegmentLog
@@ -151,6 +152,15 @@ def test_watermark_aggregator_drops_late_ticks_and_purges_state(spark, folder, e
     assert quarantine.read().count() == 3
 
 
+def test_watermark_aggregator_does_not_run_without_its_quarantine(spark, folder):
+    (folder / "run/quarantine").write_text("a file where the checkpoint needs a folder")
+    source = SegmentLog(folder / "ticks", MESSAGES).stream()
+    sink = Broker(spark, "kafka", folder=folder).topic("aggregate")
+    with pytest.raises(Py4JJavaError):
+        start_watermark_aggregator(source, sink, Quarantine(folder), Run(folder / "run", SECOND))
+    assert not spark.streams.active
+
+
 def test_subscriber_is_called_in_order_for_each_window(spark, folder, tmp_path):
     def on_change(key, row, time, is_addition):
         with open(tmp_path / f"{key[0]}-{key[1].timestamp():.0f}.calls", "a") as calls:

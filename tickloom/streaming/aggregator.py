@@ -95,7 +95,11 @@ def start_watermark_aggregator(
     totals = encode_aggregates(watermarked_totals(decode_ticks(source), rule))
     mode = "update" if emit == Emit.UPDATES else "append"
     aggregating = run.each_batch(totals, publish, mode)
-    return aggregating + run.sideline("quarantine").each_batch(source, set_aside)
+    try:
+        return aggregating + run.sideline("quarantine").each_batch(source, set_aside)
+    except BaseException:
+        aggregating.stop()
+        raise
 
 
 def start_closed_windows(
