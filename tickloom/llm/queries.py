@@ -1,19 +1,32 @@
 """Ready-made queries over a folder with `documents`, `labels`, `benchmark` and `pages` tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.llm import personal_data, secret_scan
 from tickloom.llm.decontamination import find_contamination
+from tickloom.llm.html_examples import example_pages
+from tickloom.llm.language_id import identify_languages, train_language_model
+from tickloom.llm.main_text import extract_main_text, train_block_tree
 from tickloom.llm.mixing import cyclic_weights, mix_sources
 from tickloom.llm.quality import judge_quality
 from tickloom.llm.secret_samples import labelled_samples
 from tickloom.llm.simhash import near_duplicate_groups
 from tickloom.llm.spans import span_report
+from tickloom.llm.token_counts import count_tokens, split_sections
+from tickloom.llm.toxicity import score_toxicity
+from tickloom.llm.vocabularies import Vocabulary
 from tickloom.sources.tables import load_table
 
 SOURCE_WEIGHTS = (3, 1, 2)
 
 
+def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of every line of every document, which add up to the document's own count."""
+    docs = load_table(spark, data_dir, "documents")
+    return count_tokens(docs, split_sections(), Vocabulary.read()).drop("section")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, once per item."""
     docs, items = (load_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -32,6 +45,12 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return span_report(found, personal_data.BASE_KINDS)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without menus, adverts, comments and markup."""
+    tree = train_block_tree(example_pages(spark))
+    return extract_main_text(load_table(spark, data_dir, "pages"), tree)
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials or strings as random as keys."""
     docs = load_table(spark, data_dir, "documents")
@@ -39,6 +58,13 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return span_report(secret_scan.find_secrets(docs, model), secret_scan.BASE_KINDS)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that never saw the quarter marked `held_out`."""
+    docs, held_out = load_table(spark, data_dir, "documents"), _fold(4) == 2
+    identified = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main counts, whether it is kept, and its probability of being good."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -46,7 +72,25 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and the evidence, learned without the fifth marked `held_out`."""
+    docs, labels = (load_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _fold(5) == 0
+    return score_toxicity(docs, labels.where(~held_out)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.to_json("evidence").alias("evidence"),
+        F.array_join("top_terms", " ").alias("top_terms"),
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the least id among its near copies."""
     groups = near_duplicate_groups(load_table(spark, data_dir, "documents"))
     return groups.select("doc_id", "fingerprint", "component_id")
+
+
+def _fold(n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
