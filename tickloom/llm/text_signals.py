@@ -91,7 +91,8 @@ def _in_repeated_window(owner: np.ndarray, word: np.ndarray) -> np.ndarray:
         return covered
     first, last = owner[: 1 - REPEAT_WINDOW], owner[REPEAT_WINDOW - 1 :]
     windows = np.empty((len(first), REPEAT_WINDOW + 1), np.int32)
-    windows[:, 0], windows[:, 1:] = first, sliding_window_view(word, REPEAT_WINDOW)
+    windows[:, 0] = np.where(first == last, first, -1)
+    windows[:, 1:] = sliding_window_view(word, REPEAT_WINDOW)
     kind = pa.binary(windows[0].nbytes)
     packed = pa.Array.from_buffers(kind, len(windows), [None, pa.py_buffer(windows)])
     number = packed.dictionary_encode().indices.to_numpy()
