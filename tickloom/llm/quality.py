@@ -19,7 +19,7 @@ from tickloom.workspace import stage
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 # The model is fitted on one row per pattern of votes, of which there are at most 3 ** MAX_RULES.
-MAX_RULES = 12
+MAX_RULES = 13
 
 
 @dataclass(frozen=True)
@@ -51,6 +51,7 @@ RULES = (
     Rule("word_length", "abs(ln(try_divide(word_chars, 5 * n_words)))", 0.4, 1.0),
     Rule("stutter", "try_divide(n_stutters, n_words)", 0.05, 0.25),
     Rule("small_vocabulary", "1 - try_divide(ln(n_distinct_words), ln(n_words))", 0.15, 0.22),
+    Rule("repeated_pairs", "1 - try_divide(n_distinct_pairs + 1, n_words)", 0.25, 0.45),
     Rule("repeated_lines", "try_divide(n_dup_lines, nullif(n_lines, 1))", 0.1, 0.5),
     Rule("repeated_passages", "try_divide(n_repeat_words, n_words)", 0.1, 0.35),
 )
@@ -98,7 +99,7 @@ def judge_quality(
     and fail. Repeated rows each get a row and the same verdict; a null `doc_id` is passed on.
     """
     signals = stage(text_signals(docs), "quality-signals")
-    voted = signals.withColumn("votes", F.array(*(rule.vote() for rule in rules)))
+    voted = signals.withColumn("votes", F.array(*(rule.vote().cast("byte") for rule in rules)))
     quality = fit_label_model(voted, len(rules)).probability(F.col("votes"))
     words = F.col("n_words")
     failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)

@@ -27,6 +27,7 @@ SIGNALS = {
     "n_noisy_words": "words that hold a character other than a letter or digit twice running",
     "n_stutters": "words that equal the word before",
     "n_distinct_words": "different words",
+    "n_distinct_pairs": "different pairs of neighbouring words",
 }
 
 
@@ -47,7 +48,10 @@ def _measure(texts: pa.Array) -> dict[str, np.ndarray]:
         return np.bincount(owners, minlength=len(texts))
 
     n_words = per_text(owner)
-    own_word = (owner << 32) | word
+    # Numbered anew per text, a word takes 32 bits, and so a pair fits one long.
+    own_words = pa.array((owner << 32) | word).dictionary_encode()
+    own_word, word_owner = own_words.indices.to_numpy(), own_words.dictionary.to_numpy() >> 32
+    pairs = ((own_word[:-1].astype(np.int64) << 32) | own_word[1:])[owner[:-1] == owner[1:]]
     lines = [_line_counts(text) for text in texts.cast(pa.large_binary()).to_pylist()]
     traits = _word_traits(words.dictionary)
     return {
@@ -57,7 +61,8 @@ def _measure(texts: pa.Array) -> dict[str, np.ndarray]:
         "n_dup_lines": [count - different for count, different in lines],
         "n_repeat_words": per_text(owner[_in_repeated_window(owner, word)]),
         "n_stutters": per_text(owner[1:][own_word[1:] == own_word[:-1]]),
-        "n_distinct_words": per_text(pc.unique(own_word).to_numpy() >> 32),
+        "n_distinct_words": per_text(word_owner),
+        "n_distinct_pairs": per_text(word_owner[pc.unique(pairs).to_numpy() >> 32]),
     }
 
 
