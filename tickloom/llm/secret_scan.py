@@ -44,8 +44,10 @@ class RandomnessModel:
     log_ratios: tuple[float, ...]
 
     def log_ratio(self, token: Column) -> Column:
-        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
-        return F.aggregate(_transitions(token), F.lit(0.0), lambda total, step: total + table[step])
+        def add_up(table: Column) -> Column:
+            return F.aggregate(_transitions(token), F.lit(0.0), lambda sum_, at: sum_ + table[at])
+
+        return bind(F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>"), add_up)
 
 
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:
