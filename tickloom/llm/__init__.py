@@ -2,5 +2,6 @@
 
 They share these rules. Only the columns that a docstring names are read, so other columns may have
 any name. A null text is an empty text, every text is read to its end, and an empty table gives an
-empty result. A row is identified by its `doc_id`, null included, together with the hash of its text.
+empty result. A row is identified by its `doc_id`, null included, together with the hash of its
+text.
 """

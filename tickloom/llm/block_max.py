@@ -59,7 +59,9 @@ class BlockMaxIndex:
         place = np.full(self.n_blocks, -1)
         place[chosen] = np.arange(len(chosen))
         wanted = np.flatnonzero(place[blocks] >= 0)
-        owner, postings = expand_ranges(self.run_edges[runs[wanted]], self.run_edges[runs[wanted] + 1])
+        owner, postings = expand_ranges(
+            self.run_edges[runs[wanted]], self.run_edges[runs[wanted] + 1]
+        )
         slots = place[blocks[wanted]][owner] * BLOCK_ROWS + self.rows[postings] % BLOCK_ROWS
         sums = np.bincount(slots, factors[wanted][owner] * self.weights[postings])
         hit = np.flatnonzero(sums)

@@ -21,7 +21,7 @@ def terms_of(text: Column | str) -> Column:
 
 
 def keyed_texts(docs: DataFrame, *others: Column | str) -> DataFrame:
-    """`doc_id` and `text_hash`, which identify a row, then `others` and a `text` that isn't null."""
+    """`doc_id` and `text_hash`, which identify a row, then `others` and a non-null `text`."""
     text = or_empty()
     return docs.select("doc_id", F.xxhash64(text).alias("text_hash"), *others, text.alias("text"))
 

@@ -35,7 +35,9 @@ def grow_tree(
     if impurity == np.inf:
         return majority
     low, high = (
-        grow_tree({name: v[side] for name, v in features.items()}, labels[side], depth - 1, min_leaf)
+        grow_tree(
+            {name: v[side] for name, v in features.items()}, labels[side], depth - 1, min_leaf
+        )
         for side in (features[feature] <= threshold, features[feature] > threshold)
     )
     return low if low == high else Split(feature, threshold, low, high)

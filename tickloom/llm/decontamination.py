@@ -38,7 +38,7 @@ class SizePartition:
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """Every item's different shingles, the ones among them that form its signature, and the sizes."""
+    """Every item's different shingles, those that form its signature, and the partitions."""
 
     shingles: DataFrame
     signatures: DataFrame
@@ -76,7 +76,9 @@ def find_contamination(
         .select("doc", "shingle")
     )
     wanted = candidates.join(lookup(index.shingles.drop("value", "width", "rank")), "item")
-    shared = wanted.join(held.distinct(), ["doc", "shingle"]).groupBy("doc", "item", "size", "needed")
+    shared = wanted.join(held.distinct(), ["doc", "shingle"]).groupBy(
+        "doc", "item", "size", "needed"
+    )
     return (
         shared.count()
         .where(F.col("count") >= F.col("needed"))
@@ -99,7 +101,9 @@ def index_items(items: DataFrame, shingle_words: int, min_containment: float) ->
         F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"),
         terms_of("text").alias("words"),
     ).withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
-    whole = _shingles(worded, [shingle_words]).where(F.size(F.split("shingle", " ")) == F.col("width"))
+    whole = _shingles(worded, [shingle_words]).where(
+        F.size(F.split("shingle", " ")) == F.col("width")
+    )
     item = Window.partitionBy("item")
     ranked = whole.distinct().withColumns(
         {
@@ -130,7 +134,9 @@ def search_candidates(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
         F.coalesce(F.col("value") <= F.col("ceiling"), F.lit(False))
     )
     agreeing = signed.select("doc", "value").join(lookup(index.signatures), "value")
-    counted = agreeing.groupBy("doc", "item", "min_agreeing").agg(F.count_distinct("rank").alias("n"))
+    counted = agreeing.groupBy("doc", "item", "min_agreeing").agg(
+        F.count_distinct("rank").alias("n")
+    )
     return counted.where(F.col("n") >= F.col("min_agreeing")).select("doc", "item")
 
 

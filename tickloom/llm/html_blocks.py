@@ -26,17 +26,23 @@ FLOW = HEADINGS | frozenset(
     "p pre blockquote ul ol li dl dt dd table thead tbody tr th figure figcaption".split()
 )
 # For each start tag, the open elements that it ends when their own end tags were left out.
-ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "tr": {"td", "th", "tr"}}
+ENDED_BY = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # The elements, roles and class names by which pages mark their furniture and their content.
 FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog search".split())
 FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising adsbygoogle alert alertdialog banner breadcrumb "
-    "breadcrumbs comment comments commentlist complementary consent contentinfo cookie cookies "
-    "copyright dialog disclaimer discussion footer gdpr header login masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination paywall popup promo recommended related replies "
-    "reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
+    "ad ads advert adverts advertisement advertising adsbygoogle alert alertdialog banner "
+    "breadcrumb breadcrumbs comment comments commentlist complementary consent contentinfo "
+    "cookie cookies copyright dialog disclaimer discussion footer gdpr header login masthead "
+    "menu modal nav navbar navigation newsletter notice pager pagination paywall popup promo "
+    "recommended related replies reply respond search share sharing sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar widget".split()
 )
 CONTENT_NAMES = frozenset("article articlebody content entry main post story".split())
 _STATE_CLASS = re.compile(r"(?:^|\s)(?:has|with|no|is|tag|category)[-_]\S*")
@@ -69,7 +75,15 @@ def text_blocks(html: str) -> list[tuple]:
         plain[element.container] += 0 if element.furniture else words * (1 - density)
     most = max(plain.values(), default=0) or 1
     return [
-        (text, words, density, +e.heading, +e.content, +bool(e.furniture), plain[e.container] / most)
+        (
+            text,
+            words,
+            density,
+            +e.heading,
+            +e.content,
+            +bool(e.furniture),
+            plain[e.container] / most,
+        )
         for text, words, density, e in reader.blocks
     ]
 
@@ -87,7 +101,9 @@ class _BlockReader(HTMLParser):
             self.after_break = True
         elif tag == "br" or self._parts_text(tag):
             self.end_block()
-            while self.open[depth := self.open[-1].block_depth].tag in ("p", *ENDED_BY.get(tag, ())):
+            while self.open[depth := self.open[-1].block_depth].tag in (
+                "p", *ENDED_BY.get(tag, ())
+            ):
                 self._close_down_to(depth)
         if tag not in VOID:
             self.open.append(self._entered(tag, {name: value or "" for name, value in attrs}))
@@ -160,7 +176,9 @@ def _names(attrs: dict[str, str]) -> set[str]:
     if not attrs:
         return set()
     marks = " ".join(attrs.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    return {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", _STATE_CLASS.sub(" ", marks))}
+    return {
+        word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", _STATE_CLASS.sub(" ", marks))
+    }
 
 
 def _is_hidden(attrs: dict[str, str]) -> bool:

@@ -38,7 +38,7 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages seen in training, in code point order, and the network that tells them apart."""
+    """The languages seen in training, in code point order, and the network for them."""
 
     languages: Sequence[str]
     network: Network
@@ -58,7 +58,7 @@ class LanguageModel:
 
 
 def train_language_model(examples: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Fit on `examples` (`doc_id`, `text`, `lang`); rows without a language or a letter are ignored.
+    """Fit on `examples` (`doc_id`, `text`, `lang`), except rows without a language or letter.
 
     The sample gives every language an equal allowance, so that rare ones are learned too. Without
     any example, the model knows only `und`.
@@ -86,7 +86,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return {"pooled": list(model.probabilities(texts.cast(pa.large_binary()).to_pylist()))}
 
     known = F.lit(list(model.languages) != [UNDETERMINED])
-    rows = docs.select("doc_id", or_empty().alias("text"), (or_empty().rlike(_LETTER) & known).alias("told"))
+    rows = docs.select(
+        "doc_id", or_empty().alias("text"), (or_empty().rlike(_LETTER) & known).alias("told")
+    )
     languages, best = F.lit(list(model.languages)), F.array_max("pooled")
     likeliest = F.get(languages, F.array_position("pooled", best).cast("int") - 1)
     return map_texts(rows, predict, "pooled array<double>").select(

@@ -1,9 +1,10 @@
 """Extract the article from web pages, block by block.
 
 A page is a flat sequence of text blocks. A decision tree keeps or drops each one by its word count
-and link density and those of its neighbours (Kohlschütter et al., 2010), and by markup hints, without
-which a long reader comment looks like an article and a short paragraph like a menu. Python only
-parses the markup; the features, the tree and the joining are Spark expressions, with no shuffle.
+and link density and those of its neighbours (Kohlschütter et al., 2010), and by markup hints,
+without which a long reader comment looks like an article and a short paragraph like a menu. Python
+only parses the markup; the features, the tree and the joining are Spark expressions, with no
+shuffle.
 """
 
 import pyarrow as pa
@@ -35,7 +36,9 @@ def train_block_tree(labelled: DataFrame, max_blocks: int = 50_000) -> Tree:
 
     pages = _with_blocks(labelled.dropna(subset=["html", "main_text"]), "main_text")
     blocks = pages.select("main_text", F.posexplode(bind(_marks_content(), examples)))
-    picked = blocks.select(F.xxhash64("main_text", "pos").alias("draw"), "col").orderBy("draw", "col")
+    picked = blocks.select(
+        F.xxhash64("main_text", "pos").alias("draw"), "col"
+    ).orderBy("draw", "col")
     table = picked.limit(max_blocks).select("col.*").toArrow()
     features = {name: table[name].to_numpy() for name in table.column_names}
     labels = features.pop("is_main")
@@ -46,8 +49,9 @@ def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
     """Per row of `pages` (`page_id`, `url`, `html`): `page_id`, `url`, `text` and `n_chars`.
 
     Character references are decoded, white space in a block becomes one space, and the kept blocks
-    are joined by blank lines in page order. One `<br>` is a space and two end a block. Null or empty
-    markup gives an empty text. Null ids and addresses are passed on, and repeated rows repeat.
+    are joined by blank lines in page order. One `<br>` is a space and two end a block. Null or
+    empty markup gives an empty text. Null ids and addresses are passed on, and repeated rows
+    repeat.
     """
 
     def kept(marked: Column) -> Column:

@@ -66,7 +66,7 @@ class LabelModel:
     accuracy_on_bad: np.ndarray | float
 
     def weights(self) -> tuple[float, np.ndarray, np.ndarray]:
-        """The log odds of being good before any vote, and what a good and a bad vote add to them."""
+        """The log odds of being good before any vote, and what a good and a bad vote add."""
         return (
             float(np.log(self.good_share / (1 - self.good_share))),
             np.log(self.accuracy_on_good / (1 - self.accuracy_on_bad)),

@@ -1,9 +1,10 @@
 """Near-duplicate detection by SimHash fingerprints.
 
 Equal fingerprints are merged first, so a flood of copies is one row. The rest meet in buckets: if
-64 bits are cut into `m` parts, two fingerprints that differ in `r` bits agree on `m - r` whole parts
-(Manku et al., 2007). Within a bucket the comparison is bit-sliced and yields a spanning forest, never
-a list of pairs. A crowded bucket is spread over tasks as tiles, so no link is lost to a cap.
+64 bits are cut into `m` parts, two fingerprints that differ in `r` bits agree on `m - r` whole
+parts (Manku et al., 2007). Within a bucket the comparison is bit-sliced and yields a spanning
+forest, never a list of pairs. A crowded bucket is spread over tasks as tiles, so no link is lost to
+a cap.
 """
 
 from collections.abc import Iterator
@@ -77,7 +78,9 @@ def drop_near_duplicates(
     if repeated.isEmpty():
         return without(docs, surplus)
     once = only(docs, repeated).groupBy("doc_id", F.xxhash64(or_empty()))
-    return without(docs, surplus).union(once.agg(F.first(F.struct("*")).alias("row")).select("row.*"))
+    return without(docs, surplus).union(
+        once.agg(F.first(F.struct("*")).alias("row")).select("row.*")
+    )
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -100,7 +103,9 @@ def fingerprint_links(
     masks = bucket_masks(distinct.count(), max_distance)
     bucketed = distinct.select("bits", F.explode(F.lit(masks).cast("array<long>")).alias("mask"))
     bucketed = bucketed.withColumn("masked", F.col("bits").bitwiseAND(F.col("mask")))
-    sizes = bucketed.groupBy("mask", "masked").agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
+    sizes = bucketed.groupBy("mask", "masked").agg(
+        F.ceil(F.count("*") / slice_rows).alias("slices")
+    )
     crowded = lookup(stage(sizes.where("slices > 1"), "simhash-crowded"))
 
     slices = F.coalesce("slices", F.lit(1))

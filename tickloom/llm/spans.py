@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.arrays import bind, running
 
 CONTEXT_CHARS = 40
-_SPANS = "array<struct<start: int, rank: int, end: int, kind: string, score: double, base: boolean>>"
+_SPANS = "array<struct<start int, rank int, end int, kind string, score double, base boolean>>"
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
@@ -48,7 +48,9 @@ def find_spans(text: Column, detectors: Sequence[Detector], min_score: float) ->
         base_ends = F.transform(spans, lambda span: F.when(span["base"], span["end"]).otherwise(0))
         return bind(
             running(base_ends, F.greatest),
-            lambda reach: F.filter(spans, lambda span, at: span["base"] | (span["end"] > reach[at])),
+            lambda reach: F.filter(
+                spans, lambda span, at: span["base"] | (span["end"] > reach[at])
+            ),
         )
 
     fields = ("kind", "start", "end", "score", "base")
@@ -79,7 +81,9 @@ def mask_spans(text: Column, spans: Column) -> Column:
         ends = running(F.transform(found, lambda span: span["end"]), F.greatest)
         # In a fixed-width encoding, a piece is cut without walking the text from its start.
         rebuilt = bind(
-            F.encode(text, "UTF-32"), lambda wide: bind(ends, lambda reach: rebuild(found, wide, reach))
+            F.encode(text, "UTF-32"), lambda wide: bind(
+                ends, lambda reach: rebuild(found, wide, reach)
+            )
         )
         return F.when(F.size(found) > 0, rebuilt).otherwise(text)
 

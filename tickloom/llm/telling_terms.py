@@ -37,7 +37,9 @@ def select_terms(examples: DataFrame, max_terms: int) -> tuple[list[str], np.nda
     )
 
     def significance(left_out: int) -> Column:
-        sides = [[2 * fold + label for fold in range(FOLDS) if fold != left_out] for label in (0, 1)]
+        sides = [
+            [2 * fold + label for fold in range(FOLDS) if fold != left_out] for label in (0, 1)
+        ]
         seen = (sum(F.col(f"in_{cell}") for cell in side) for side in sides)
         return _significance(*seen, *(sum(totals.get(cell, 0) for cell in side) for side in sides))
 
@@ -50,7 +52,7 @@ def select_terms(examples: DataFrame, max_terms: int) -> tuple[list[str], np.nda
 
 
 def count_terms(rows: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Replace `text` by `n_words`, the rising numbers of the `terms` it holds, and their `counts`."""
+    """Replace `text` by `n_words`, the rising numbers of its `terms`, and their `counts`."""
     known, n_terms = pa.array(vocabulary, pa.string()), max(len(vocabulary), 1)
 
     def count(texts: pa.Array) -> dict[str, pa.Array]:

@@ -73,7 +73,9 @@ def _word_traits(words: pa.Array) -> dict[str, np.ndarray]:
     alphabet, place = list(map(chr, coded.dictionary.to_pylist())), coded.indices.to_numpy()
 
     def in_category(*prefixes: str) -> np.ndarray:
-        return np.array([unicodedata.category(c).startswith(prefixes) for c in alphabet], bool)[place]
+        return np.array(
+            [unicodedata.category(c).startswith(prefixes) for c in alphabet], bool
+        )[place]
 
     letters, digits = in_category("L", "M"), in_category("N")
     doubled = (points == np.roll(points, 1)) & ~letters & ~digits
@@ -90,7 +92,7 @@ def _word_traits(words: pa.Array) -> dict[str, np.ndarray]:
 
 
 def _in_repeated_window(owner: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Windows are compared in full, as the bytes of their text's number and their words' numbers."""
+    """Windows are compared in full, as the bytes of their text's and their words' numbers."""
     covered = np.zeros(len(word), bool)
     if len(word) < REPEAT_WINDOW:
         return covered

@@ -1,8 +1,8 @@
 """Count tokens per field or section, from one encoding of the whole document.
 
 Encoding sections one by one miscounts, because tokens form across their borders. Here each token's
-character span is joined to the sections that it overlaps, and a `Crossing` rule allocates the tokens
-that overlap several. So the sections of a document always add up to its true count.
+character span is joined to the sections that it overlaps, and a `Crossing` rule allocates the
+tokens that overlap several. So the sections of a document always add up to its true count.
 """
 
 from collections.abc import Sequence
@@ -81,14 +81,18 @@ def count_tokens(
             "doc_id",
             "section_no",
             *(f"row.parts.{name}" for name in ("section", "start", "end")),
-            F.col("row.shares").cast("double" if crossing is Crossing.SHARED else "long").alias("n_tokens"),
+            F.col("row.shares").cast(
+                "double" if crossing is Crossing.SHARED else "long"
+            ).alias("n_tokens"),
             F.col("row.crossings").alias("n_crossing"),
             "doc_tokens",
         )
     )
 
 
-def split_sections(text: Column | str = "text", separator: str = "\n", name: str = "line") -> Column:
+def split_sections(
+    text: Column | str = "text", separator: str = "\n", name: str = "line"
+) -> Column:
     """Sections that cover the text, each up to and including a `separator` of plain characters."""
 
     def sections(parts: Column) -> Column:
@@ -123,9 +127,13 @@ def allocate(
     """
     ends = np.maximum.accumulate(ends)
     starts = np.maximum(starts, np.concatenate([[0], ends])[:-1])
-    first, stop = np.searchsorted(ends, tokens[:, 0], "right"), np.searchsorted(starts, tokens[:, 1])
+    first, stop = np.searchsorted(
+        ends, tokens[:, 0], "right"
+    ), np.searchsorted(starts, tokens[:, 1])
     token, section = expand_ranges(first, np.maximum(first, stop))
-    overlap = np.minimum(tokens[token, 1], ends[section]) - np.maximum(tokens[token, 0], starts[section])
+    overlap = np.minimum(tokens[token, 1], ends[section]) - np.maximum(
+        tokens[token, 0], starts[section]
+    )
     token, section, overlap = (values[overlap > 0] for values in (token, section, overlap))
 
     touched = np.bincount(token, minlength=len(tokens))

@@ -52,7 +52,9 @@ class Vocabulary:
 def _open_ranks(content: bytes) -> Spans:
     import tiktoken
 
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+    ranks = {
+        base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())
+    }
     sizes = np.zeros(max(ranks.values()) + 1, np.int64)
     sizes[list(ranks.values())] = list(map(len, ranks))
     encodings = {}
