@@ -20,7 +20,7 @@ from tickloom.workspace import stage
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts included. Repeats share a verdict."""
+    """Drop what the quality rules reject, null and empty texts too. Repeats share a verdict."""
     rejected = judge_quality(docs).where(~F.col("kept")).select("doc_id", "text_hash")
     return without(docs, stage(rejected, "rejected"))
 
@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and read again."""
+    """Apply the stages to `documents`. Each result goes to the shared folder and is read again."""
     docs = load_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
