@@ -2,29 +2,64 @@
 
 import json
 import math
+from collections import Counter
 from datetime import UTC, date, datetime
+from statistics import median
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import rows_of, tuples_of
+from tests import brute_force as brute
+from tests.compare import assert_same_rows, rows_of, tuples_of
 from tests.odd_tables import TICK_LAKE_HEADER, at, lake_header
 from tickloom.folders import Location
+from tickloom.jobs.compaction import FileSizes, compact, compaction_report
 from tickloom.operators.profile import describe
-from tickloom.sources.lake import UnsupportedTable
-from tickloom.sources.lake_folder import follow_lake, open_lake
+from tickloom.sources.lake import UnsupportedTable, recorded_lake
+from tickloom.sources.lake_folder import follow_lake, open_lake, open_later_commits, read_delta
 from tickloom.streaming.lake_refresh import LakeWindows
 from tickloom.streaming.runtime import Run
 
 SCHEMA = {"price": "double", "venue": "string"}
-FILES = {"venue=x/a.parquet": 1.0, "venue=x/b c+%[1].parquet": 2.0, "venue=y/d.parquet": 3.0}
+# Each file's price and partition. Folders and suffixes say nothing, or mislead.
+FILES = {
+    "top.parquet": (1.0, "x"),
+    "ab/b c+%[1].parquet": (2.0, None),
+    "venue=z/_d.bin": (3.0, "y"),
+}
 A, B, D = FILES
 
 
 def action(kind, path):
-    return json.dumps({kind: {"path": quote(path, safe="/=+")}})
+    partition = {"partitionValues": {"venue": FILES[path][1]}} if path in FILES else {}
+    return json.dumps({kind: {"path": quote(path, safe="/=+"), **partition}})
+
+
+def checkpoint(root, version, *parts):
+    """Write a checkpoint with these lists of lines, and return its files."""
+    added = pa.struct({"path": pa.string(), "partitionValues": pa.map_(pa.string(), pa.string())})
+    others = pa.array([json.loads(line) | {"add": None} for lines in parts for line in lines]).type
+    kind = pa.struct([field.with_type(added) if field.name == "add" else field for field in others])
+    files = []
+    for number, lines in enumerate(parts, 1):
+        numbering = f".{number:010d}.{len(parts):010d}" if len(parts) > 1 else ""
+        files.append(root / "_delta_log" / f"{version:020d}.checkpoint{numbering}.parquet")
+        pq.write_table(
+            pa.Table.from_struct_array(pa.array(map(json.loads, lines), kind)), files[-1]
+        )
+    return files
+
+
+def write_ticks(root, contents):
+    layout = pa.schema({"symbol": "string", "ts": pa.timestamp("us", "UTC"), "price": "f8"})
+    for name, ticks in contents.items():
+        rows = [
+            {"symbol": "a", "ts": None if s is None else at(s), "price": price}
+            for s, price in ticks
+        ]
+        pq.write_table(pa.Table.from_pylist(rows, layout), root / name)
 
 
 def commit(root, version, *lines):
@@ -34,36 +69,42 @@ def commit(root, version, *lines):
 @pytest.fixture
 def root(tmp_path):
     table = tmp_path / "tick table"
-    for name, price in {**FILES, "venue=y/never-committed.parquet": 9.0}.items():
+    for name, (price, _) in FILES.items():
         (table / name).parent.mkdir(parents=True, exist_ok=True)
         pq.write_table(pa.table({"price": [price]}), table / name)
+    (table / "never-committed.parquet").write_text("made-up damage")
     (table / "_delta_log").mkdir()
     return table
 
 
-@pytest.mark.parametrize("max_named_files", [0, 100])
-def test_each_version_has_the_files_last_added(spark, root, max_named_files):
+def test_each_version_has_the_files_last_added(spark, root):
     commit(root, 0, lake_header(SCHEMA, partitionColumns=["venue"]))
     commit(root, 1, action("add", A), action("add", B))
     commit(root, 2, action("remove", A), action("add", D))
-    commit(root, 3, action("add", A), action("remove", B))
-    lake = open_lake(Location(spark, root), max_named_files)
-    assert tuples_of(lake.snapshot()) == [(A, 3, 1.0, "x"), (D, 2, 3.0, "y")]
-    assert tuples_of(lake.read(version=2)) == [(2.0, "x"), (3.0, "y")]
+    commit(root, 3, action("add", A), action("remove", B), lake_header(SCHEMA | {"later": "long"}))
+    lake = open_lake(Location(spark, root))
+    assert tuples_of(lake.snapshot()) == [(A, 3, 1.0, "x", None), (D, 2, 3.0, "y", None)]
+    assert tuples_of(read_delta(Location(spark, root), version=2)) == [(2.0, None), (3.0, "y")]
     assert tuples_of(lake.read(version=0)) == []
+    (root / D).unlink()
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        lake.read().collect()
 
 
-def test_a_checkpoint_stands_for_the_commits_that_are_gone(spark, root):
-    commit(root, 11, action("add", D))
-    with pytest.raises(UnsupportedTable, match="no checkpoint"):
-        open_lake(Location(spark, root))
+@pytest.mark.parametrize("n_parts", [1, 2])
+def test_a_checkpoint_stands_for_the_commits_that_are_gone(spark, root, n_parts):
     lines = [*lake_header(SCHEMA).splitlines()[1:], action("add", B), action("remove", A)]
-    saved = pa.Table.from_struct_array(pa.array(map(json.loads, lines)))
-    pq.write_table(saved, root / "_delta_log" / f"{10:020d}.checkpoint.parquet")
+    parts = checkpoint(root, 10, *(lines[part::n_parts] for part in range(n_parts)))
+    assert tuples_of(open_lake(Location(spark, root)).read()) == [(2.0, None)]
+    commit(root, 7, action("add", A))
+    commit(root, 11, action("add", D))
     lake = open_lake(Location(spark, root))
-    assert tuples_of(lake.read()) == [(2.0, "x"), (3.0, "y")]
+    assert tuples_of(lake.read()) == [(2.0, None), (3.0, "y")]
     with pytest.raises(UnsupportedTable, match="for this version"):
         lake.read(version=9)
+    parts[-1].unlink()
+    with pytest.raises(UnsupportedTable, match="no checkpoint"):
+        open_lake(Location(spark, root))
 
 
 def test_a_log_with_a_hole_is_refused(spark, root):
@@ -89,27 +130,87 @@ def test_tables_that_would_be_misread_are_refused(spark, root, line, reason):
         open_lake(Location(spark, root)).read()
 
 
-def test_a_table_that_would_be_misread_is_not_followed(spark, root):
+def test_a_table_that_would_be_misread_is_not_followed(spark, root, folder):
     commit(root, 0, lake_header(SCHEMA, protocol={"minReaderVersion": 2}))
     with pytest.raises(UnsupportedTable, match="columnMapping"):
-        follow_lake(Location(spark, root))
-
-
-def test_window_totals_follow_a_folder_and_shed_a_removed_nan(spark, root, folder):
-    contents = {"x.parquet": [(0, 0.1), (1, 2.0)], "y z.parquet": [(0, math.nan), (7200, 5.0)]}
-    for name, ticks in contents.items():
-        rows = [{"symbol": "a", "ts": at(second), "price": price} for second, price in ticks]
-        pq.write_table(pa.Table.from_pylist(rows), root / name)
-    commit(root, 0, TICK_LAKE_HEADER, *(action("add", name) for name in contents))
-    table = Location(spark, root)
+        follow_lake(Location(spark, root), folder / "run")
+
+
+@pytest.mark.parametrize("is_cleaned", [False, True])
+def test_window_totals_follow_a_folder_and_shed_a_removed_nan(spark, root, folder, is_cleaned):
+    write_ticks(
+        root, {"x.parquet": [(0, 0.1), (1, 2.0)], "y z.parquet": [(0, math.nan), (7200, 5.0)]}
+    )
+    first = [*TICK_LAKE_HEADER.splitlines()[1:], action("add", "x.parquet")]
+    if is_cleaned:
+        checkpoint(root, 0, first[:1], first[1:])
+    else:
+        commit(root, 0, *first)
+    commit(root, 1, action("add", "y z.parquet"))
+    table, run = Location(spark, root), Run(folder / "run")
     windows = LakeWindows(folder / "windows", open_lake(table).scan)
-    windows.follow(follow_lake(table), Run(folder / "run")).wait()
+    windows.follow(follow_lake(table, run.checkpoint), run).wait()
     assert tuples_of(windows.read(), "tick_count") == [(1,), (1,), (2,)]
-    commit(root, 1, action("remove", "y z.parquet"))
-    windows.follow(follow_lake(table), Run(folder / "run")).wait()
+    checkpoint(root, 1, [*first, action("add", "y z.parquet")])
+    commit(root, 2, action("remove", "y z.parquet"))
+    windows.follow(follow_lake(table, run.checkpoint), run).wait()
     assert tuples_of(windows.read()) == [("a", at(0), 0.1, 1), ("a", at(1), 2.0, 1)]
 
 
+def test_compaction_moves_rows_in_one_commit_and_changes_none(spark, root, monkeypatch):
+    write_ticks(
+        root,
+        {A: [(0, 1.0), (0, 1.0), (None, None)], B: [(0, math.nan), (9e4, 2.0)], D: [(0, 3.0)] * 4},
+    )
+    schema = {"symbol": "string", "ts": "timestamp", **SCHEMA}
+    commit(
+        root, 0, lake_header(schema, partitionColumns=["venue"]), *(action("add", f) for f in FILES)
+    )
+    table, sizes = Location(spark, root), FileSizes(small=4, largest=10)
+    before = rows_of(read_delta(table))
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(Location, "move_to", lambda *_: 1 / 0)
+        compact(open_lake(table), table, sizes)
+    assert compact(open_lake(table), table, sizes) == 1
+
+    lines = (root / "_delta_log" / f"{1:020d}.json").read_text().splitlines()
+    _, *actions = (json.loads(line).popitem() for line in lines)
+    assert sorted(file["path"] for kind, file in actions if kind == "remove") == [
+        quote(B, safe="/+"),
+        A,
+    ]
+    assert [file["dataChange"] for _, file in actions] == [False] * 6
+    assert all(
+        file["size"] == (root / file["path"]).stat().st_size
+        for kind, file in actions
+        if kind == "add"
+    )
+    for version in (0, 1):
+        assert_same_rows(read_delta(table, version), before)
+
+
+def test_compaction_report_equals_one_made_file_by_file(spark, odd_dir, folder):
+    lake = recorded_lake(spark, odd_dir)
+    rows = [row | {"day": row["ts"] and row["ts"].date()} for row in rows_of(lake.snapshot())]
+    size = Counter(row["file_path"] for row in rows)
+    sizes = FileSizes(small=int(median(size.values())), largest=25)
+    version = compact(lake, folder, sizes)
+    report = {
+        r["tick_date"]: r
+        for r in rows_of(compaction_report(lake.continued_by(open_later_commits(folder)), version))
+    }
+    assert set(report) == {row["day"] for row in rows}
+    for (day,), ticks in brute.grouped(rows, "day").items():
+        moved, found = [
+            t["file_path"] for t in ticks if size[t["file_path"]] < sizes.small
+        ], report[day]
+        assert (found["tick_count"], found["rewritten_ticks"], found["replaced_files"]) == (
+            len(ticks), len(moved), len(set(moved))
+        )
+        assert found["largest_file"] <= 25 and found["new_files"] <= math.ceil(4 * len(moved) / 25)
+    assert max(row["new_files"] for row in report.values()) > 1
+
+
 def test_profile_suits_each_type_of_column(spark):
     schema = "`a.b` int, day date, flag boolean, blob binary, nothing double"
     table = spark.createDataFrame([(5, date(1969, 12, 31), True, b"x", None)], schema)

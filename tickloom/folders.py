@@ -24,16 +24,13 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}", like=self)
 
-    def absolute_path(self) -> str:
-        """The path from the file system's root, without scheme or host."""
-        return self._system.makeQualified(self._handle).toUri().getPath()
+    def uri(self) -> str:
+        """The full name, with scheme and host, percent-encoded."""
+        return self._system.makeQualified(self._handle).toUri().toASCIIString()
 
     def is_local(self) -> bool:
         return self._system.getUri().getScheme() == "file"
 
-    def modified_ms(self) -> int:
-        return self._system.getFileStatus(self._handle).getModificationTime()
-
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
@@ -47,6 +44,16 @@ class Location:
         entries = (status.getPath().getName() for status in self._system.listStatus(self._handle))
         return sorted(name for name in entries if name.startswith(prefix))
 
+    def parquet_rows(self) -> int:
+        """The number of rows that this Parquet file's footer states."""
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._handle, self._system.getConf())
+        reader = parquet.ParquetFileReader.open(file)
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
+
     def move_to(self, target: Location) -> None:
         """Rename in one step. An existing target is never replaced."""
         if target.exists():

@@ -1,8 +1,11 @@
 """Reports for looking after a versioned table: what each commit did, and what its files cost."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.joins import as_lookup
 from tickloom.operators.running import BLOCK_BITS, running_sum, scan_in_blocks
 from tickloom.sources.lake import added_version, file_actions, header_lines
 from tickloom.workspace import cut_lineage
@@ -13,8 +16,6 @@ def version_history(commits: DataFrame, actions: DataFrame, rows: DataFrame) ->
 
     Adding a file that is live, or removing one that isn't, changes nothing and isn't counted.
     """
-    is_live = F.col("is_add").cast("int")
-    was_live = F.lag(is_live, 1, 0).over(Window.partitionBy("file_path").orderBy("version_no"))
     came, went = F.col("change") > 0, F.col("change") < 0
     figures = {
         "files_added": F.count_if(came),
@@ -23,8 +24,7 @@ def version_history(commits: DataFrame, actions: DataFrame, rows: DataFrame) ->
         "rows_removed": F.sum(F.when(went, F.col("row_count"))),
     }
     changes = (
-        file_actions(actions)
-        .withColumn("change", is_live - was_live)
+        _file_changes(actions)
         .join(_file_sizes(rows), "file_path", "left")
         .groupBy("version_no")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
@@ -58,6 +58,40 @@ def file_report(actions: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def row_changes(actions: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per version and distinct row, by how many its copies in the table changed, if they did.
+
+    Rows that a commit only moves between files cancel out.
+    """
+    changes = _file_changes(actions).where("change <> 0").select(
+        "file_path", "version_no", "change"
+    )
+    return (
+        rows.join(as_lookup(changes), "file_path")
+        .groupBy("version_no", *rows.drop("file_path").columns)
+        .agg(F.sum("change").alias("row_change"))
+        .where("row_change <> 0")
+    )
+
+
+def contents_by(snapshot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The files, ticks, price sum and time span of each group of a snapshot's rows."""
+    return snapshot.groupBy(*keys).agg(
+        F.count_distinct("file_path").alias("file_count"),
+        F.count("*").alias("tick_count"),
+        F.sum("price").alias("price_sum"),
+        F.min("ts").alias("min_ts"),
+        F.max("ts").alias("max_ts"),
+    )
+
+
+def _file_changes(actions: DataFrame) -> DataFrame:
+    """Add each action's `change`: 1 if it makes its file live, -1 if it ends that, or else 0."""
+    is_live = F.col("is_add").cast("int")
+    was_live = F.lag(is_live, 1, 0).over(Window.partitionBy("file_path").orderBy("version_no"))
+    return file_actions(actions).withColumn("change", is_live - was_live)
+
+
 def _file_sizes(rows: DataFrame) -> DataFrame:
     return rows.groupBy("file_path").agg(F.count("*").alias("row_count"))
 

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.time import slot_start
-from tickloom.jobs.lake_upkeep import file_report, version_history
+from tickloom.jobs.compaction import compact, compaction_report
+from tickloom.jobs.lake_upkeep import file_report, row_changes, version_history
 from tickloom.operators.joins import as_lookup
 from tickloom.operators.profile import describe
 from tickloom.operators.sketches import price_profile
 from tickloom.plans.sql_parts import LIVE_LAKE_ROWS, floor_sql
 from tickloom.settings import DAY
 from tickloom.sources.lake import live_files, recorded_lake
+from tickloom.sources.lake_folder import open_later_commits
 from tickloom.sources.tables import load_table
+from tickloom.workspace import work_folder
 
 
 def lake_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +98,7 @@ FROM live_rows
 
 def approx_tick_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass profile of each symbol's prices in the latest version, within 1% of rank."""
-    files = as_lookup(live_files(load_table(spark, data_dir, "lake_actions")))
+    files = as_lookup(live_files(load_table(spark, data_dir, "lake_actions")).select("file_path"))
     return price_profile(load_table(spark, data_dir, "lake_rows").join(files, "file_path"))
 
 
@@ -142,3 +145,33 @@ FROM (SELECT file_path, arg_max(is_add, version_no) AS is_live FROM file_actions
 FULL JOIN (SELECT file_path, count(*) AS n FROM lake_rows GROUP BY 1) USING (file_path)
 GROUP BY 1, 2
 """
+
+
+def lake_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticks that each commit really inserted or deleted, whatever files it rewrote."""
+    actions = load_table(spark, data_dir, "lake_actions")
+    return row_changes(actions, load_table(spark, data_dir, "lake_rows"))
+
+
+LAKE_ROW_CHANGES_SQL = f"""
+WITH {LIVE_LAKE_ROWS},
+sides AS (
+    SELECT v.version_no, file_path, side
+    FROM (SELECT DISTINCT version_no, unnest([1, -1]) AS side FROM file_actions) v
+    JOIN file_actions a ON a.version_no < v.version_no + (side = 1)::INT
+    GROUP BY ALL HAVING arg_max(is_add, a.version_no)
+)
+SELECT version_no, symbol, make_timestamp(epoch_us(ts)) AS ts, price + 0 AS price,
+       sum(side)::BIGINT AS row_change
+FROM sides JOIN lake_rows USING (file_path) GROUP BY 1, 2, 3, 4 HAVING row_change <> 0
+"""
+
+
+def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the table's small files in a new version, and report each day before and after.
+
+    The recorded tables are only read: the new files and their commit go to a folder of their own.
+    """
+    lake, folder = recorded_lake(spark, data_dir), work_folder(spark, "compaction")
+    version = compact(lake, folder)
+    return compaction_report(lake.continued_by(open_later_commits(folder)), version)

@@ -1,8 +1,10 @@
 """Read a table that has a commit log in Delta form, at its latest version or an earlier one.
 
-The log is handled as DataFrames, so it may name any number of files. It is only ever read.
+The log is handled as DataFrames, so it may name any number of files.
 """
 
+from __future__ import annotations
+
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -12,19 +14,34 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.operators.joins import as_lookup
-from tickloom.sources.tables import load_table
-from tickloom.workspace import side_by_side
+from tickloom.operators.joins import broadcast_if_small
+from tickloom.sources.tables import empty_table, load_table
+from tickloom.workspace import cut_lineage, side_by_side, work_folder
 
-FILE_ACTION_SCHEMA = "add struct<path string>, remove struct<path string>"
+FILE_ACTION_SCHEMA = (
+    "add struct<path string, partitionValues map<string, string>>, remove struct<path string>"
+)
 HEADER_SCHEMA = (
-    "protocol struct<minReaderVersion bigint, readerFeatures array<string>>, "
+    "protocol struct<minReaderVersion bigint, readerFeatures array<string>, "
+    "writerFeatures array<string>>, "
     "metaData struct<schemaString string>, commitInfo struct<operation string>"
 )
 # Reader features that ask nothing more of a plain Parquet scan.
 SUPPORTED_FEATURES = {"timestampNtz", "vacuumProtocolCheck"}
-
-# Given a frame of `file_path`s and a schema: the rows of at least those files, with their path.
+# Writer features that a commit which only moves rows between files can't violate.
+HARMLESS_WRITER_FEATURES = SUPPORTED_FEATURES | {
+    "appendOnly",
+    "changeDataFeed",
+    "checkConstraints",
+    "generatedColumns",
+    "identityColumns",
+    "invariants",
+}
+ROWS_PER_BUCKET = 2**16
+MAX_BUCKETS = 2**16
+
+# Given stored or cached rows with `file_path` and `partition_values`, and a schema: the rows of
+# exactly those files, each after its file's columns other than `partition_values`.
 Scan = Callable[[DataFrame, StructType], DataFrame]
 
 
@@ -33,12 +50,13 @@ class UnsupportedTable(Exception):
 
 
 def file_actions(actions: DataFrame) -> DataFrame:
-    """The `version_no`, `file_path` and `is_add` of each log line that names a file."""
+    """Per log line that names a file: `version_no`, `file_path`, `is_add`, `partition_values`."""
     parsed = actions.withColumn("it", F.from_json("action_json", FILE_ACTION_SCHEMA))
     return parsed.select(
         "version_no",
         F.coalesce("it.add.path", "it.remove.path").alias("file_path"),
         F.col("it.add.path").isNotNull().alias("is_add"),
+        F.col("it.add.partitionValues").alias("partition_values"),
     )
 
 
@@ -50,10 +68,15 @@ def added_version(up_to: int | None = None) -> Column:
     return F.when(last_add == F.max(considered), last_add)
 
 
+def file_states(actions: DataFrame, version: int | None = None) -> DataFrame:
+    """Per file of `file_actions`: its `partition_values`, and its `added_version` if it is live."""
+    known = actions if version is None else actions.where(F.col("version_no") <= version)
+    return known.groupBy("file_path").agg(added_version().alias("added_version"), _last_partition())
+
+
 def live_files(actions: DataFrame, version: int | None = None) -> DataFrame:
-    """The `file_path` and `added_version` of the files whose last action is an add."""
-    files = file_actions(actions).groupBy("file_path")
-    return files.agg(added_version(version).alias("added_version")).dropna()
+    """The `file_states` of the files whose last action is an add."""
+    return file_states(file_actions(actions), version).dropna(subset="added_version")
 
 
 @dataclass(frozen=True)
@@ -72,6 +95,20 @@ class Lake:
         """Just the table's own columns."""
         return self.snapshot(version).drop("file_path", "added_version")
 
+    def latest_version(self) -> int:
+        return self.commits.agg(F.max("version_no")).first()[0]
+
+    def continued_by(self, later: Lake) -> Lake:
+        """This table with further commits, which bring the files that they add."""
+
+        def scan(files: DataFrame, schema: StructType) -> DataFrame:
+            brought = file_actions(later.actions).where("is_add")
+            old, new = (files.join(brought, "file_path", how) for how in ("left_anti", "left_semi"))
+            return self.scan(old, schema).unionByName(later.scan(new, schema))
+
+        actions = self.actions.unionByName(later.actions, allowMissingColumns=True)
+        return Lake(self.commits.unionByName(later.commits), actions, scan)
+
     def version_at(self, instant: Column) -> int:
         """The last version committed at or before `instant`, or -1, at which the table is empty."""
         made = self.commits.where(F.col("committed_at") <= instant)
@@ -82,7 +119,8 @@ class Lake:
         is_old, is_new = F.col("is_old"), F.col("is_new")
         liveness = {"is_old": added_version(version), "is_new": added_version()}
         files = file_actions(self.actions).groupBy("file_path")
-        files = files.agg(*(added.isNotNull().alias(name) for name, added in liveness.items()))
+        flags = (added.isNotNull().alias(name) for name, added in liveness.items())
+        files = files.agg(*flags, _last_partition())
         return (
             self._rows_of(files.where(is_old | is_new))
             .groupBy("symbol")
@@ -96,9 +134,8 @@ class Lake:
 
     def _rows_of(self, files: DataFrame, version: int | None = None) -> DataFrame:
         read_schema = partial(table_schema, self.commits, version)
-        schema, lookup = side_by_side(files.sparkSession, read_schema, partial(as_lookup, files))
-        rows = self.scan(lookup, schema).join(lookup, "file_path")
-        return rows.to(StructType([*files.schema, *schema]).toNullable())
+        schema, stored = side_by_side(files.sparkSession, read_schema, partial(cut_lineage, files))
+        return self.scan(stored, schema)
 
 
 def recorded_lake(spark: SparkSession, data_dir: str) -> Lake:
@@ -106,10 +143,30 @@ def recorded_lake(spark: SparkSession, data_dir: str) -> Lake:
     return Lake(
         commits=load_table(spark, data_dir, "lake_commits"),
         actions=load_table(spark, data_dir, "lake_actions"),
-        scan=lambda files, schema: load_table(spark, data_dir, "lake_rows"),
+        scan=partial(_pick_files, load_table(spark, data_dir, "lake_rows")),
     )
 
 
+def indexed_scan(rows: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> Scan:
+    """Store recorded rows once by a hash of `file_path`, so that a few files cost a few buckets."""
+    spark, folder = rows.sparkSession, work_folder(rows.sparkSession, "lake-buckets")
+    n_buckets = min(rows.count() // rows_per_bucket + 1, MAX_BUCKETS)
+    bucket = F.pmod(F.xxhash64("file_path"), F.lit(n_buckets)).alias("bucket")
+    bucketed = rows.select("*", bucket).hint("rebalance", "bucket")
+    bucketed.write.parquet(folder.path, partitionBy="bucket")
+
+    def scan(files: DataFrame, schema: StructType) -> DataFrame:
+        named = (
+            folder / f"bucket={row.bucket}" for row in files.select(bucket).distinct().collect()
+        )
+        paths = [place.path for place in named if place.exists()]
+        reader = spark.read.schema(rows.schema)
+        stored = reader.parquet(*paths) if paths else empty_table(spark, rows.schema)
+        return _pick_files(stored, files, schema)
+
+    return scan
+
+
 def header_lines(commits: DataFrame) -> DataFrame:
     """One row per line of a commit's header, with its `protocol`, `metaData` or `commitInfo`."""
     lines = commits.withColumn("line", F.explode(F.split("header_json", "\n")))
@@ -121,11 +178,7 @@ def table_schema(commits: DataFrame, version: int | None = None) -> StructType:
     """The schema in force at `version`. Raises `UnsupportedTable` if reading it would be wrong."""
     if version is not None:
         commits = commits.where(F.col("version_no") <= max(version, 0))
-
-    def newest(kind: str) -> Column:
-        return F.max_by(kind, F.when(F.col(kind).isNotNull(), F.col("version_no")))
-
-    protocol, metadata = header_lines(commits).agg(newest("protocol"), newest("metaData")).first()
+    protocol, metadata = _in_force(commits)
     if protocol is None or metadata is None:
         raise UnsupportedTable("the log holds no protocol and schema for this version")
     missing = _reader_features(protocol) - SUPPORTED_FEATURES
@@ -134,6 +187,32 @@ def table_schema(commits: DataFrame, version: int | None = None) -> StructType:
     return StructType.fromJson(json.loads(metadata.schemaString))
 
 
+def check_writable(commits: DataFrame) -> None:
+    """Raise `UnsupportedTable` if the table asks more of a writer than plain files and commits."""
+    protocol, _ = _in_force(commits)
+    missing = set(protocol and protocol.writerFeatures or []) - HARMLESS_WRITER_FEATURES
+    if missing:
+        raise UnsupportedTable(f"unsupported writer features: {', '.join(sorted(missing))}")
+
+
+def _in_force(commits: DataFrame) -> Row:
+    def newest(kind: str) -> Column:
+        return F.max_by(kind, F.when(F.col(kind).isNotNull(), F.col("version_no")))
+
+    return header_lines(commits).agg(newest("protocol"), newest("metaData")).first()
+
+
+def _last_partition() -> Column:
+    last_add = F.when(F.col("is_add"), F.col("version_no"))
+    return F.max_by("partition_values", last_add).alias("partition_values")
+
+
+def _pick_files(rows: DataFrame, files: DataFrame, schema: StructType) -> DataFrame:
+    named = files.drop("partition_values")
+    picked = rows.join(broadcast_if_small(named), "file_path")
+    return picked.to(StructType([*named.schema, *schema]).toNullable())
+
+
 def _reader_features(protocol: Row) -> set[str]:
     implied = {1: [], 2: ["columnMapping"], 3: []}
     version = protocol.minReaderVersion

@@ -1,9 +1,14 @@
-"""Open a Delta table's folder as a `Lake`, without the Delta connector.
+"""Open a Delta table's folder as a `Lake`, with or without the Delta connector.
 
 The log's layout is that of Armbrust et al. (VLDB 2020): numbered JSON commits in `_delta_log`, and
-Parquet checkpoints that stand for all commits up to their own.
+Parquet checkpoints, in one part or several, that stand for all commits up to their own.
 """
 
+import json
+from functools import partial
+from typing import NamedTuple
+
+from py4j.java_gateway import JavaClass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,56 +21,112 @@ from tickloom.sources.lake import (
     UnsupportedTable,
     table_schema,
 )
-from tickloom.sources.tables import empty_table
+from tickloom.sources.parquet_files import read_named_files
 
-MAX_NAMED_FILES = 100_000
-_LOG_FOLDER = "_delta_log"
+LOG_FOLDER = "_delta_log"
 _VERSION_DIGITS = 20
 _COMMIT_FILES = "[0-9]" * _VERSION_DIGITS + ".json"
-_CHECKPOINT_FILES = "[0-9]" * _VERSION_DIGITS + ".checkpoint.parquet"
+_LOG_FILE = r"/(\d{20})\.(json|checkpoint(?:\.\d{10}\.(\d{10}))?\.parquet)$"
 
 
-def open_lake(root: Location, max_named_files: int = MAX_NAMED_FILES) -> Lake:
-    """The table at `root`. Files are found relative to it, and partitions by their folder names."""
-    lines = _log_lines(root / _LOG_FOLDER)
-    return Lake(
-        commits=lines.where(_named_path().isNull()).withColumnRenamed("line", "header_json"),
-        actions=_file_lines(lines),
-        scan=lambda files, schema: _scan(root, files, schema, max_named_files),
-    )
+class Checkpoint(NamedTuple):
+    """The state at `version`, in that many numbered `parts`, or in one plain file if 0."""
+
+    version: int
+    parts: int
+
+    def file_name(self, part: int | None = None) -> str:
+        """The name of one part, counted from 1, or else a pattern for all of them."""
+        number = f"{part:010d}" if part else "*"
+        numbering = f".{number}.{self.parts:010d}" if self.parts else ""
+        return f"{self.version:0{_VERSION_DIGITS}d}.checkpoint{numbering}.parquet"
+
+
+# A log that still has all its commits starts from nothing.
+_BEFORE_FIRST = Checkpoint(-1, 0)
+
+
+def commit_file(root: Location, version: int) -> Location:
+    return root / f"{LOG_FOLDER}/{version:0{_VERSION_DIGITS}d}.json"
+
+
+def read_delta(root: Location, version: int | None = None) -> DataFrame:
+    """The table's rows, through the Delta connector if the session has it."""
+    if not isinstance(root.spark._jvm.io.delta.tables.DeltaTable, JavaClass):
+        return open_lake(root).read(version)
+    options = {} if version is None else {"versionAsOf": version}
+    return root.spark.read.format("delta").options(**options).load(root.path)
+
+
+def open_lake(root: Location) -> Lake:
+    """The table at `root`. Its files and their partition values come from the log alone."""
+    log = root / LOG_FOLDER
+    return _as_lake(root, _log_lines(log, _find_start(log)))
 
 
-def follow_lake(root: Location) -> DataFrame:
-    """The file actions of the table's commits as a stream.
+def open_later_commits(root: Location) -> Lake:
+    """Commits and files that continue a table whose earlier history is kept elsewhere."""
+    return _as_lake(root, _log_lines(root / LOG_FOLDER, _BEFORE_FIRST))
 
-    A new stream starts at the oldest commit that the log still holds, so it sees the whole table
-    only if that is version 0. The table's protocol is checked now, not at later commits.
+
+def follow_lake(root: Location, progress: Location) -> DataFrame:
+    """The table's file actions as a stream, led by a checkpoint's if its first commits are gone.
+
+    `progress` is the following job's checkpoint folder. The starting point is noted there, so that
+    it stays the same when the log is cleaned further. The protocol is checked at each start.
     """
     table_schema(open_lake(root).commits)
-    log = root / _LOG_FOLDER
-    text = root.spark.readStream.text(log.path, pathGlobFilter=_COMMIT_FILES)
-    return _file_lines(_as_lines(text, F.col("value")))
+    log, note = root / LOG_FOLDER, progress / "log-start"
+    if not note.exists():
+        note.write_text(json.dumps(_find_start(log)))
+    return _file_lines(_log_lines(log, Checkpoint(*json.loads(note.read_text())), streaming=True))
+
+
+def _as_lake(root: Location, lines: DataFrame) -> Lake:
+    return Lake(
+        commits=lines.where(_named_path().isNull()).withColumnRenamed("line", "header_json"),
+        actions=_file_lines(lines),
+        scan=partial(_scan, root),
+    )
 
 
-def _log_lines(log: Location) -> DataFrame:
-    """Every action on record: all commits, or a checkpoint and the commits after it."""
+def _find_start(log: Location) -> Checkpoint:
+    """The earliest complete checkpoint after which no commit is missing."""
     if not log.exists():
         raise FileNotFoundError(f"no commit log at {log.path}")
-    version = F.col("version_no")
-    commits = _as_lines(log.spark.read.text(log.path, pathGlobFilter=_COMMIT_FILES), F.col("value"))
-    extent = commits.agg(F.min(version), F.max(version), F.count_distinct(version))
-    first, last, found = extent.first()
-    if not found or found != last - first + 1:
-        raise UnsupportedTable("commits are missing from the log")
-    if first == 0:
-        return commits
-    reader = log.spark.read.schema(f"{FILE_ACTION_SCHEMA}, {HEADER_SCHEMA}")
-    saved = reader.parquet(log.path, pathGlobFilter=_CHECKPOINT_FILES).where("remove IS NULL")
-    saved = _as_lines(saved, F.to_json(F.struct("*")))
-    start = saved.where(version >= first - 1).agg(F.min(version)).first()[0]
+    version, kind, parts = (F.regexp_extract("path", _LOG_FILE, group) for group in (1, 2, 3))
+    files = log.spark.read.format("binaryFile").load(log.path).where(kind != "")
+    files = files.select(
+        version.cast("long").alias("version"),
+        (kind == "json").alias("is_commit"),
+        F.coalesce(parts.try_cast("int"), F.lit(0)).alias("parts"),
+    )
+    commits = files.where("is_commit")
+    implied = files.select(F.explode(F.array("version", F.col("version") - 1)).alias("version"))
+    last_missing = implied.join(commits, "version", "left_anti").agg(F.max("version")).first()[0]
+    if last_missing == _BEFORE_FIRST.version:
+        return _BEFORE_FIRST
+    checkpoints = files.where(~F.col("is_commit") & (F.col("version") >= F.lit(last_missing)))
+    complete = checkpoints.groupBy("version", "parts").count().where("count = greatest(parts, 1)")
+    start = complete.agg(F.min(F.struct("version", "parts"))).first()[0]
     if start is None:
-        raise UnsupportedTable("the log's first commits are gone, and no checkpoint covers them")
-    return saved.where(version == start).union(commits.where(version > start))
+        raise UnsupportedTable("commits are missing, and no checkpoint with all parts covers them")
+    return Checkpoint(*start)
+
+
+def _log_lines(log: Location, start: Checkpoint, streaming: bool = False) -> DataFrame:
+    """Every action of the checkpoint `start` and of the commits after it."""
+
+    def reader():
+        return log.spark.readStream if streaming else log.spark.read
+
+    commits = _as_lines(reader().text(log.path, pathGlobFilter=_COMMIT_FILES), F.col("value"))
+    if start == _BEFORE_FIRST:
+        return commits
+    saved = reader().schema(f"{FILE_ACTION_SCHEMA}, {HEADER_SCHEMA}")
+    saved = saved.parquet(log.path, pathGlobFilter=start.file_name()).where("remove IS NULL")
+    later = commits.where(F.col("version_no") > start.version)
+    return _as_lines(saved, F.to_json(F.struct("*"))).union(later)
 
 
 def _as_lines(log_files: DataFrame, line: Column) -> DataFrame:
@@ -82,32 +143,16 @@ def _named_path() -> Column:
 
 
 def _file_lines(lines: DataFrame) -> DataFrame:
-    """The lines that name a file, reduced to the action and the path as the folder spells it."""
-    is_add = F.from_json("line", FILE_ACTION_SCHEMA)["add"].isNotNull()
-    path = F.struct(_unescaped(_named_path()).alias("path"))
-    action = F.to_json(F.create_map(F.when(is_add, "add").otherwise("remove"), path))
+    """The lines that name a file, reduced to what a scan needs, with the path unescaped."""
+    added = F.from_json("line", FILE_ACTION_SCHEMA)["add"]
+    # In a path, unlike in a query string, a plus sign is itself.
+    path = F.url_decode(F.replace(_named_path(), F.lit("+"), F.lit("%2B")))
+    file = F.struct(path.alias("path"), added["partitionValues"].alias("partitionValues"))
+    action = F.to_json(F.create_map(F.when(added.isNotNull(), "add").otherwise("remove"), file))
     return lines.where(_named_path().isNotNull()).select("version_no", action.alias("action_json"))
 
 
-def _scan(root: Location, files: DataFrame, schema: StructType, max_named_files: int) -> DataFrame:
-    """Read just the wanted files if they are few enough to name, and else the whole folder."""
-    outside = F.col("file_path").rlike(r"^(/|[A-Za-z][\w+.-]*:/)|(^|/)\.\./")
-    count, foreign = files.agg(F.count("*"), F.count_if(outside)).first()
-    if foreign:
+def _scan(root: Location, files: DataFrame, schema: StructType) -> DataFrame:
+    if not files.where(F.col("file_path").rlike(r"^(/|[A-Za-z][\w+.-]*:/)|(^|/)\.\./")).isEmpty():
         raise UnsupportedTable("the log names files outside the table's folder")
-    if not count:
-        return empty_table(root.spark, StructType(list(schema)).add("file_path", "string"))
-    paths = [root.path]
-    if count <= max_named_files:
-        literal = F.regexp_replace("file_path", r"([\\{}\[\]*?])", r"\\$1")
-        paths = [f"{root.path}/{row[0]}" for row in files.select(literal).collect()]
-    rows = root.spark.read.schema(schema).option("basePath", root.path)
-    rows = rows.parquet(*paths, pathGlobFilter="*.parquet")
-    full_path = _unescaped(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", ""))
-    relative = F.substr(full_path, F.lit(len(root.absolute_path()) + 2))
-    return rows.select("*", relative.alias("file_path"))
-
-
-def _unescaped(uri: Column) -> Column:
-    """Undo percent-encoding. In a path, unlike in a query string, a plus sign is itself."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return read_named_files(root, files, schema)

@@ -1,9 +1,12 @@
 """A Parquet table that jobs replace or upsert into, all or nothing."""
 
+import json
 import time
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +18,20 @@ from tickloom.operators.joins import join_null_safe
 from tickloom.settings import HOUR
 from tickloom.sources.tables import empty_table
 from tickloom.sources.versions import Batch, Versions
-from tickloom.workspace import cached, side_by_side
+from tickloom.workspace import cached, in_background, side_by_side
 
-MAX_PARTS = 4096
+PARTS_PER_PAGE = 1024
+MAX_PARTS = 1024 * PARTS_PER_PAGE
+_INLINE_PARTS = 16
 
 
 class StoredTable:
-    """A table divided into hourly parts of `time_column`; a merge rewrites only those it touches.
+    """A table divided by `time_column` into parts; a merge rewrites only those it touches.
 
-    Part numbers wrap at `MAX_PARTS`, which bounds the list that a version holds. Without a
-    `time_column` the table is one part of many files, which suits a row per symbol.
+    Choose `part_length` near the span of time that one merge changes, and keep it for the table's
+    life. Parts are listed on pages, and a version names the pages, so a merge doesn't even list the
+    rest. Part numbers wrap at `MAX_PARTS`, two years of minutes. Without a `time_column` the table
+    is one part of many files, which suits a row per symbol.
 
     A folder that this object wrote is removed once it has been out of use for `retention`.
     Folders of earlier runs are left alone.
@@ -36,24 +43,27 @@ class StoredTable:
         schema: StructType | str,
         time_column: str | None = None,
         retention: timedelta = HOUR,
+        part_length: timedelta = HOUR,
     ) -> None:
         self.root = root
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._time_column = time_column
         self._retention = retention
+        self._part_length = part_length
         self._versions = Versions(root)
-        self._last_used: dict[OwnFolder, float] = {}
+        self._in_use: dict[OwnFolder, set[str]] = {}
+        self._retired: dict[OwnFolder, float] = {}
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current version, or some of its parts. Later writes don't change the frame."""
-        stored = self._versions.latest().get("parts", {})
+        stored = self._listed(self._versions.latest(), parts)
         paths = [f"{self.root.path}/{stored[p]}" for p in stored if parts is None or p in parts]
         if not paths:
             return empty_table(self.root.spark, self.schema)
         return self.root.spark.read.schema(self.schema).parquet(*paths)
 
     def exists(self) -> bool:
-        return "parts" in self._versions.latest()
+        return "schema" in self._versions.latest()
 
     def has_applied(self, batch: Batch | None) -> bool:
         """Whether the table already reflects this micro-batch."""
@@ -72,6 +82,14 @@ class StoredTable:
         if not self.has_applied(batch):
             self._commit(base, rows, batch, parts)
 
+    @contextmanager
+    def replacing(self, rows: DataFrame, batch: Batch) -> Iterator[None]:
+        """Write `rows` while a block runs. They become the content only if the block succeeds."""
+        base, folder = self._versions.latest(), OwnFolder(self.root, "data")
+        with in_background(self.root.spark, partial(self._write, rows, folder)) as writing:
+            yield
+        self._publish(base, folder, writing.result(), batch, None)
+
     def merge(
         self,
         changes: DataFrame,
@@ -82,7 +100,7 @@ class StoredTable:
         base = self._versions.latest()
         if self.has_applied(batch):
             return
-        if not (self._time_column and base.get("parts")):
+        if not (self._time_column and _pages(base, None)):
             self._commit(base, combine(self.read(), changes), batch, None)
             return
         with cached(changes):
@@ -110,19 +128,46 @@ class StoredTable:
     def _part(self) -> Column:
         if self._time_column is None:
             return F.lit(0)
-        return F.coalesce(F.pmod(slot_number(self._time_column, HOUR), MAX_PARTS), F.lit(0))
+        return F.coalesce(
+            F.pmod(slot_number(self._time_column, self._part_length), MAX_PARTS), F.lit(0)
+        )
 
     def _commit(
         self, base: dict, rows: DataFrame, batch: Batch | None, replaced: Collection[str] | None
     ) -> None:
         folder = OwnFolder(self.root, "data")
-        before = base.get("parts", {})
-        kept = {} if replaced is None else {p: before[p] for p in before if p not in replaced}
+        self._publish(base, folder, self._write(rows, folder), batch, replaced)
+
+    def _publish(
+        self,
+        base: dict,
+        folder: OwnFolder,
+        written: dict[str, str],
+        batch: Batch | None,
+        replaced: Collection[str] | None,
+    ) -> None:
+        touched = None if replaced is None else {*replaced, *written}
+        before, old_pages = self._listed(base, touched), _pages(base, touched)
+        after = {p: before[p] for p in before if touched is not None and p not in touched} | written
+        pages = {n: page for n, page in _pages(base, None).items() if n not in old_pages}
+        for number, parts in groupby(sorted(after, key=int), _page_of):
+            pages[number] = page = {part: after[part] for part in parts}
+            if len(page) > _INLINE_PARTS:
+                pages[number] = f"{folder.name}/_page-{number}.json"
+                (self.root / pages[number]).write_text(json.dumps(page))
         applied = base.get("applied", {}) | ({batch.stream: batch.number} if batch else {})
-        parts = kept | self._write(rows, folder)
-        self._versions.advance(base, parts=parts, applied=applied, schema=self.schema.jsonValue())
-        self._discard_unused({path.partition("/")[0] for path in before.values()})
-        self._last_used[folder] = time.monotonic()
+        self._versions.advance(base, pages=pages, applied=applied, schema=self.schema.jsonValue())
+
+        used = {*after.values(), *map(str, pages.values())}
+        self._in_use[folder] = {path for path in used if path.startswith(folder.name)}
+        self._retire({*before.values(), *map(str, old_pages.values())} - used)
+
+    def _listed(self, version: dict, parts: Collection[str] | None) -> dict[str, str]:
+        """The path of each part on the pages of `parts`. A version holds short pages itself."""
+        listed = {}
+        for page in _pages(version, parts).values():
+            listed |= page if isinstance(page, dict) else json.loads((self.root / page).read_text())
+        return listed
 
     def _write(self, rows: DataFrame, folder: OwnFolder) -> dict[str, str]:
         """Write `rows`, and return the relative path of each part."""
@@ -136,14 +181,17 @@ class StoredTable:
         names = folder.names("part=")
         return {name.removeprefix("part="): f"{folder.name}/{name}" for name in names}
 
-    def _discard_unused(self, used: Collection[str]) -> None:
+    def _retire(self, dropped: set[str]) -> None:
         now = time.monotonic()
-        for folder, last_used in list(self._last_used.items()):
-            if folder.name in used:
-                self._last_used[folder] = now
-            elif now - last_used >= self._retention.total_seconds():
+        for folder, since in list(self._retired.items()):
+            if now - since >= self._retention.total_seconds():
                 folder.discard()
-                del self._last_used[folder]
+                del self._retired[folder]
+        for folder, paths in list(self._in_use.items()):
+            paths -= dropped
+            if not paths:
+                self._retired[folder] = now
+                del self._in_use[folder]
 
 
 def save_table(rows: DataFrame, root: Location) -> DataFrame:
@@ -165,3 +213,15 @@ def read_table(root: Location) -> DataFrame:
     if "schema" not in latest:
         raise FileNotFoundError(f"no table has been written to {root.path}")
     return StoredTable(root, StructType.fromJson(latest["schema"])).read()
+
+
+def _page_of(part: str) -> str:
+    return str(int(part) // PARTS_PER_PAGE)
+
+
+def _pages(version: dict, parts: Collection[str] | None) -> dict[str, dict | str]:
+    """The pages of a version that would list `parts`, or all of them."""
+    if "schema" in version and "pages" not in version:
+        raise ValueError("this table is in an older layout; load its rows into a new one")
+    pages = version.get("pages", {})
+    return pages if parts is None else {n: pages[n] for n in map(_page_of, parts) if n in pages}

@@ -14,7 +14,7 @@ from tickloom.operators.latency import live_updates
 from tickloom.operators.latency_records import to_lines, with_delay
 from tickloom.operators.messages import aggregate_rows, decode_aggregates
 from tickloom.operators.windows import WINDOW_COLUMNS, WINDOW_KEY, WINDOW_SCHEMA
-from tickloom.settings import DEFAULT_LIMITS, SECOND, DelayLimits
+from tickloom.settings import DEFAULT_LIMITS, MINUTE, SECOND, DelayLimits
 from tickloom.sources.latency_log import LatencyLog
 from tickloom.sources.quarantine import Quarantine
 from tickloom.sources.stored_table import StoredTable
@@ -79,9 +79,12 @@ def start_latency_monitor(
     return run.each_batch(figures, lambda rows, batch: periods.fold(rows, add_up, batch))
 
 
-def saved_window_table(root: Location, initial: DataFrame | None = None) -> StoredTable:
+def saved_window_table(
+    root: Location, initial: DataFrame | None = None, part_length: timedelta = MINUTE
+) -> StoredTable:
     """The saver's table. The `initial` windows are loaded only if the table is new."""
-    table = StoredTable(root, f"{WINDOW_SCHEMA}, outcome string", time_column="window_start")
+    schema = f"{WINDOW_SCHEMA}, outcome string"
+    table = StoredTable(root, schema, time_column="window_start", part_length=part_length)
     if initial is not None and not table.exists():
         table.replace(initial.withColumn("outcome", F.lit(KEPT)))
     return table

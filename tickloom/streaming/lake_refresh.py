@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tickloom.folders import Location
-from tickloom.operators.joins import broadcast_if_small, join_null_safe
+from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.windows import WINDOW_KEY, assign_windows, merged_totals, tick_totals
-from tickloom.settings import SECOND
-from tickloom.sources.lake import Scan, added_version, file_actions
+from tickloom.settings import MINUTE, SECOND
+from tickloom.sources.lake import Scan, file_actions, file_states
 from tickloom.sources.stored_table import StoredTable
 from tickloom.sources.versions import Batch
 from tickloom.streaming.runtime import Job, Run
@@ -25,11 +25,21 @@ _TOTALS = "symbol string, window_start timestamp, price_sum double, tick_count b
 
 
 class LakeWindows:
-    """The window totals over the live files of a versioned tick table, read with `scan`."""
+    """The window totals over the live files of a versioned tick table, read with `scan`.
 
-    def __init__(self, root: Location, scan: Scan, length: timedelta = SECOND) -> None:
-        self._totals = StoredTable(root / "totals", _TOTALS, "window_start")
-        self._shares = StoredTable(root / "shares", f"file_path string, {_TOTALS}", "window_start")
+    A commit costs the files that it names, and the spans of `part_length` that their ticks are in.
+    """
+
+    def __init__(
+        self,
+        root: Location,
+        scan: Scan,
+        length: timedelta = SECOND,
+        part_length: timedelta = MINUTE,
+    ) -> None:
+        table = partial(StoredTable, time_column="window_start", part_length=part_length)
+        self._totals = table(root / "totals", _TOTALS)
+        self._shares = table(root / "shares", f"file_path string, {_TOTALS}")
         self._scan = scan
         self._length = length
 
@@ -41,20 +51,18 @@ class LakeWindows:
         return self._totals.read()
 
     def _apply(self, actions: DataFrame, batch: Batch) -> None:
-        outcomes = actions.groupBy("file_path").agg(added_version().isNotNull().alias("is_live"))
-        with cached(outcomes):
-            files = broadcast_if_small(outcomes)
-            scanned = self._scan(files, StructType.fromDDL(_TICKS))
-            ticks = join_null_safe(scanned, files, ["file_path"])
-            shares = assign_windows(ticks, self._length).groupBy(*files.columns, *WINDOW_KEY)
+        with cached(file_states(actions)) as files:
+            ticks = assign_windows(self._scan(files, StructType.fromDDL(_TICKS)), self._length)
+            shares = ticks.groupBy("file_path", "added_version", *WINDOW_KEY)
             with cached(shares.agg(*tick_totals())) as changed:
                 self._rewrite(files, changed, batch)
 
     def _rewrite(self, files: DataFrame, changed: DataFrame, batch: Batch) -> None:
         """Shares are replaced by file, so a retry gives the same totals from either version."""
         parts = self._shares.parts_of(changed)
-        others = self._shares.read(parts).join(files, "file_path", "left_anti")
-        shares = changed.where("is_live").drop("is_live").unionByName(others)
+        named = broadcast_if_small(files.select("file_path"))
+        others = self._shares.read(parts).join(named, "file_path", "left_anti")
+        shares = changed.dropna(subset="added_version").drop("added_version").unionByName(others)
         totals = shares.groupBy(*WINDOW_KEY).agg(*merged_totals())
         side_by_side(
             changed.sparkSession,
