@@ -16,6 +16,10 @@ def spark():
         # As on a cluster, a task that fails gets another attempt.
         "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
+        # On tables this small, the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
     }
     session = build_session("tests", local_cores=4, extra=settings)
     session.sparkContext.setLogLevel("OFF")

@@ -5,16 +5,25 @@ import time
 from contextlib import AbstractContextManager
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tests import brute_force as brute
 from tests.compare import rows_of, tuples_of
 from tests.odd_tables import at, tick_payload
+from tickloom.jobs.publishing import publish_ticks
+from tickloom.operators.messages import decode_aggregates
+from tickloom.operators.windows import fullest_updates
+from tickloom.settings import MILLISECOND, WindowRule
 from tickloom.sources import kafka, redis
 from tickloom.sources.brokers import Broker
 from tickloom.sources.quarantine import Quarantine
+from tickloom.sources.segment_log import SegmentLog
+from tickloom.sources.tables import SCHEMAS
 from tickloom.streaming.aggregator import start_exact_aggregator
 from tickloom.streaming.runtime import Run
 
@@ -90,6 +99,48 @@ def test_the_aggregator_resumes_on_captured_redis_messages(spark, tmp_path, fold
     assert [(row["price_sum"], row["tick_count"]) for row in sent] == [(1, 1), (3, 2)]
 
 
+def test_many_tasks_publish_without_making_a_tick_late(spark, tmp_path, folder, monkeypatch):
+    # Bursts a day apart, and between them a trickle in which each message closes earlier windows.
+    seconds = [day * 86400 + n / 1000 for day in range(3) for n in range(400)]
+    seconds = sorted(seconds + [100 + 1.5 * n for n in range(200)])
+    ticks = [(n, "a", at(second), 1.0, at(second)) for n, second in enumerate(seconds)]
+    topic, widths = redis.RedisChannel(spark, partial(FolderRedis, tmp_path), "tick"), []
+    publish = topic.publish
+
+    def observed(messages, name):
+        widths.append(messages.rdd.getNumPartitions())
+        publish(messages, name)
+
+    monkeypatch.setattr(topic, "publish", observed)
+    feed = spark.createDataFrame(ticks, SCHEMAS["ticks"]).repartition(4)
+    publish_ticks(feed, SimpleNamespace(topic=lambda _: topic), per_task=16)
+    assert widths.count(3) + widths.count(4) == 3
+
+    sink, each_alone = Broker(
+        spark, "redis", folder=folder
+    ).topic("out"), WindowRule(commit=MILLISECOND)
+    in_turn = topic.history().withColumn(
+        "arrived_at", F.timestamp_millis(F.row_number().over(Window.orderBy("offset_no")))
+    )
+    source = SegmentLog(folder / "in-turn", in_turn.schema)
+    source.append(in_turn, "all")
+    start_exact_aggregator(
+        source.stream(), sink, Quarantine(folder / "bad"), Run(folder / "run"), each_alone
+    ).wait()
+    totals = fullest_updates(decode_aggregates(sink.history()))
+    assert totals.agg(F.sum("tick_count")).first()[0] == len(ticks)
+
+
+@pytest.mark.parametrize("broker", ["kafka", "redis"])
+def test_a_stand_in_numbers_its_messages_on_from_delivery_to_delivery(spark, folder, broker):
+    for name, numbers in [("a", (0, 7)), ("none", (0, 0)), ("a", (0, 7)), ("b", (7, 12))]:
+        topic = Broker(spark, broker, folder=folder).topic("tick")
+        topic.publish(spark.range(*numbers, 1, 3).selectExpr("binary(string(id)) payload"), name)
+    assert tuples_of(topic.history(), "message_id", "payload") == [
+        (n, b"%d" % n) for n in range(12)
+    ]
+
+
 def test_a_kafka_topic_is_read_from_its_start_with_the_given_options(spark):
     options = {"maxOffsetsPerTrigger": "5000", "minPartitions": "64"}
     topic = Broker(spark, "kafka", address="broker.invalid:9092", options=options).topic("tick")

@@ -5,6 +5,7 @@ from tests.compare import assert_same_rows, rows_of, tuples_of
 from tests.odd_tables import TICK_LAKE_HEADER, at, write_tables
 from tickloom.cli import main
 from tickloom.plans.catalog import all_queries
+from tickloom.sources.brokers import Broker
 from tickloom.sources.stored_table import read_table
 
 
@@ -12,7 +13,9 @@ def test_ticks_end_up_as_saved_windows_and_in_a_latency_study(spark, odd_dir, fo
     broker = ["redis", "--stand-in", f"{folder.path}/broker"]
     job = [*broker, "--folder", folder.path, "--once"]
     main(["publish", *broker, "--ticks", f"{odd_dir}/ticks.parquet"])
-    for command in ("aggregate", "save-aggregates", "log-latency"):
+    # In one commit that spans the whole delivery, not even the recording's stragglers are late.
+    main(["aggregate", *job, "--commit", "1e10"])
+    for command in ("save-aggregates", "log-latency"):
         main([command, *job])
     expected = brute.window_totals(brute.table_rows(odd_dir, "ticks"))
     assert_same_rows(read_table(folder / "windows").drop("outcome"), expected)
@@ -47,16 +50,38 @@ def test_plain_log_files_and_delta_folders_are_summarised(spark, tmp_path, folde
     assert "time_value" in capsys.readouterr().out
 
 
-def test_benchmark_keeps_the_recorded_pace_and_skips_idle_time(spark, tmp_path):
+def test_benchmark_keeps_the_recorded_pace_and_plays_days_side_by_side(spark, tmp_path):
     seconds = [n / 50 for n in range(100)] + [86400 + n / 50 for n in range(50)]
     ticks = [(n, "AB"[n % 2], at(s), 1.0, at(s)) for n, s in enumerate(seconds)]
     data_dir, result = write_tables(tmp_path, ticks=ticks), f"{tmp_path}/result"
-    places = ["--stand-in", f"{tmp_path}/broker", "--folder", f"{tmp_path}/run"]
+    places = ["--stand-in", f"{tmp_path}/broker", "--folder", f"{tmp_path}/run", "--stretch", "2"]
     main(["--save", result, "benchmark", "kafka", *places, "--ticks", f"{data_dir}/ticks.parquet"])
     (row,) = rows_of(spark.read.parquet(result))
-    assert (row["speed"], row["fed_ticks"], row["accepted_ticks"]) == (1, 150, 150)
-    assert row["ticks_per_second"] <= 50
-    assert -1000 < row["p50_delay"] <= row["p99_delay"] <= row["max_delay"] < 120_000
+    assert (row["fed_ticks"], row["received_ticks"], row["received_windows"]) == (150, 150, 6)
+    assert row["ticks_per_second"] == 75
+    assert -1000 < row["p50_delay"] <= row["p99_delay"] < 120_000
+
+
+def test_a_finished_topic_gives_up_its_last_closed_windows(spark, tmp_path, folder):
+    data_dir = write_tables(
+        tmp_path / "tables", ticks=[(0, "a", at(0), 1.0, at(0)), (1, "b", at(20), 1.0, at(20))]
+    )
+    broker = ["kafka", "--stand-in", folder.path]
+    main(["publish", *broker, "--ticks", f"{data_dir}/ticks.parquet"])
+    main(
+        [
+            "aggregate",
+            *broker,
+            "--folder",
+            folder.path,
+            "--once",
+            "--emit",
+            "final",
+            "--whole-commits",
+        ]
+    )
+    sent = Broker(spark, "kafka", folder=folder).topic("aggregate").history()
+    assert [row["symbol"] for row in brute.aggregates_in(rows_of(sent))] == ["a"]
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

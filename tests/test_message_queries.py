@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 
 from tests import brute_force as brute
 from tests.compare import assert_same_rows, rows_of
+from tests.odd_tables import stream_bytes
 from tickloom.jobs.history import aggregate_history, validate_history
 from tickloom.jobs.publishing import publish_ticks
 from tickloom.plans import latency, messages
@@ -62,6 +63,48 @@ def test_history_jobs_quarantine_bad_messages_and_replace_their_output(spark, od
     assert_same_rows(read_table(folder / "quarantine"), bad_tick_messages(odd_dir))
 
 
+def test_a_time_in_the_wrong_unit_is_quarantined_and_its_neighbours_count(spark, folder):
+    times = pa.array([1, 1_741_000_000_000_000, 1], pa.timestamp("s"))
+    payload = stream_bytes(pa.table({"symbol": ["a"] * 3, "timestamp": times, "price": [1, 2, 4]}))
+    recorded = spark.createDataFrame([(7, payload)], "message_id long, payload binary")
+    (window,) = brute.aggregates_in(rows_of(aggregate_history(recorded, folder)))
+    assert (window["price_sum"], window["tick_count"]) == (5, 2)
+    kept = {"message_id": 7, "payload": payload, "status": "time_out_of_range"}
+    assert rows_of(read_table(folder / "quarantine")) == [kept]
+
+
+def test_upstream_delays_have_exact_percentiles(spark, data_dir):
+    feeds = {
+        "kafka": brute.table_rows(data_dir, "tick_messages"),
+        "redis": brute.channel_messages(data_dir),
+    }
+    legs = []
+    for broker, recorded in feeds.items():
+        for message in recorded:
+            times = [tick["ts"] for tick in brute.ticks_in([message]) if tick["ts"]]
+            packed, arrived = max(times, default=None), message["arrived_at"]
+            for time in times:
+                spans = {
+                    "batching": packed - time,
+                    "transport": arrived - packed,
+                    "total": arrived - time,
+                }
+                legs += [
+                    {"broker": broker, "stage": name, "span": span} for name, span in spans.items()
+                ]
+    expected = []
+    for (broker, stage), rows in brute.grouped(legs, "broker", "stage").items():
+        delays = sorted(row["span"] / timedelta(milliseconds=1) for row in rows)
+        counts = {
+            "tick_count": len(delays),
+            "negative_count": sum(delay < 0 for delay in delays),
+            "slow_count": sum(delay > 100 for delay in delays),
+        }
+        ranked = {f"p{p}": delays[(p * len(delays) - 1) // 100] for p in (50, 95, 99)}
+        expected.append({"broker": broker, "stage": stage, **counts, **ranked})
+    assert_same_rows(messages.tick_delay_breakdown(spark, data_dir), expected)
+
+
 def test_strict_validation_fails_on_a_bad_message_only(spark, odd_dir, folder):
     recorded = load_table(spark, odd_dir, "tick_messages")
     with pytest.raises(PySparkException, match="bad message.*message_id"):
@@ -167,7 +210,8 @@ def test_exported_lines_are_json_that_gives_back_the_records(spark, data_dir):
     for row in exported:
         line = json.loads(row["line_text"])
         assert list(line) == ["symbol", "delay", "window_end", "sum", "count"]
-        assert (line["symbol"], line["delay"]) == (row["symbol"], row["delay"])
+        assert list(map(repr, line.values())) == [repr(row[name]) for name in columns[1:]]
+    assert any('"sum":NaN,' in row["line_text"] for row in exported)
 
 
 def test_history_takes_another_window_length(spark, odd_dir, folder):

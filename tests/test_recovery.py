@@ -5,19 +5,40 @@ import threading
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tickloom.operators.changelog import updates_per_tick
+from tickloom.operators.messages import decode_aggregates
 from tickloom.plans import streams
+from tickloom.sources.brokers import Broker
+from tickloom.sources.quarantine import Quarantine
 from tickloom.sources.segment_log import SegmentLog
 from tickloom.sources.tables import load_table
 from tickloom.sources.versions import Versions
+from tickloom.streaming.aggregator import start_watermark_aggregator
+from tickloom.streaming.replay import replay
 from tickloom.streaming.runtime import Job, Run
+from tickloom.workspace import work_folder
+
+
+def watermark_aggregator(spark, data_dir):
+    folder = work_folder(spark, "watermark")
+    sink = Broker(spark, "kafka", folder=folder).topic("aggregate")
+    for stream in replay(load_table(spark, data_dir, "tick_messages"), F.col("arrived_at")):
+        start_watermark_aggregator(stream, sink, Quarantine(folder / "bad"), Run(folder)).wait()
+    return decode_aggregates(sink.history().select("payload"))
+
 
 JOBS = [
     streams.topic_tick_aggregator,
     streams.channel_tick_aggregator,
+    streams.channel_change_feed,
+    watermark_aggregator,
     streams.change_subscription_mirror,
+    streams.stream_closed_windows,
+    streams.aggregate_saver,
+    streams.stream_minute_bars,
     streams.latency_logger,
     streams.stream_latency_monitor,
     streams.stream_tick_archive,

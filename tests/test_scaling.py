@@ -99,6 +99,16 @@ def test_window_totals_take_one_shuffle_of_a_pruned_and_filtered_scan(spark, odd
     assert "PushedFilters: [IsNotNull(ts)]" in plan and "arrived_at" not in plan
 
 
+@pytest.mark.parametrize(
+    ("query", "shuffles"),
+    [(windows.window_running_updates, 2), (windows.window_changelog, 2), (windows.cutoff_sweep, 3)],
+)
+def test_ticks_are_added_up_before_they_meet_the_clock(spark, odd_dir, capsys, query, shuffles):
+    plan = plan_of(query(spark, odd_dir), capsys)
+    assert plan.count("FileScan") == 1 and plan.count("- Exchange") == shuffles
+    assert plan.index("BroadcastHashJoin") < plan.index("partial_count(1)") < plan.index("FileScan")
+
+
 def test_payloads_and_lines_are_parsed_once(spark, odd_dir, capsys):
     assert plan_of(messages.payload_schema_census(spark, odd_dir), capsys).count("ArrowEval") == 1
     assert plan_of(messages.tick_payload_decode(spark, odd_dir), capsys).count("ArrowEval") == 1

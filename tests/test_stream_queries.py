@@ -1,34 +1,29 @@
 """The streaming queries that SQL can't state, against row-by-row versions."""
 
+import time
 from datetime import timedelta
-from itertools import accumulate
 
 import pytest
+from pyspark import SparkContext
 
 from tests import brute_force as brute
 from tests.compare import assert_same_rows, rows_of
 from tickloom.plans import streams
+from tickloom.sources import brokers
 
-GRACE = timedelta(seconds=11)
 
+def as_window(change):
+    key = change["symbol"], change["window_start"]
+    return brute.window_row(key, change["price_sum"], change["tick_count"])
 
-def clock_at_arrival(ticks):
-    """For each arrival time, the greatest tick time that has come by then."""
-    timed = sorted((t for t in ticks if t["ts"]), key=lambda t: t["arrived_at"])
-    latest = accumulate((t["ts"] for t in timed), max)
-    return dict(zip((t["arrived_at"] for t in timed), latest, strict=True))
 
+def closed_windows(data_dir):
+    changes = brute.changelog(brute.table_rows(data_dir, "ticks"))
+    return [as_window(change) for change in changes if change["op"] == "expire"]
 
-def assert_only_overdue_ticks_are_missing(result, windows, clock):
-    """A watermark may or may not accept a tick past its cutoff, and must accept all others."""
-    found = {(row["symbol"], row["window_start"]): row for row in result}
-    assert len(found) == len(result) and set(found) <= set(windows)
-    for key, ticks in windows.items():
-        in_time = [t for t in ticks if key[1] + GRACE > clock[t["arrived_at"]]]
-        count = found[key]["tick_count"] if key in found else 0
-        assert len(in_time) <= count <= len(ticks), key
-        if count == len(ticks):
-            assert_same_rows([found[key]], brute.window_totals(ticks))
+
+def channel_totals(data_dir):
+    return brute.accepted_totals(brute.ticks_in(brute.channel_messages(data_dir)))
 
 
 def test_topic_aggregator_applies_the_cutoff_per_commit(spark, data_dir):
@@ -46,31 +41,59 @@ def test_topic_aggregator_ignores_the_size_of_reads(spark, odd_dir, reads):
 
 def test_signed_changes_are_published(spark, odd_dir):
     ticks = brute.ticks_in(brute.table_rows(odd_dir, "tick_messages"))
-    last_commit = brute.floor_time(max(t["arrived_at"] for t in ticks), timedelta(milliseconds=10))
-    expected = [
-        brute.window_row((c["symbol"], c["window_start"]), c["price_sum"], c["tick_count"])
-        | {"op": c["op"]}
-        for c in brute.changelog(ticks)
-        if (c["op"], c["commit_at"]) != ("expire", last_commit)
-    ]
+    expected = [as_window(change) | {"op": change["op"]} for change in brute.changelog(ticks)]
     published = streams.topic_signed_changelog(spark, odd_dir)
     counted = published.withColumn("tick_count", published.tick_count.cast("long"))
     assert_same_rows(counted, expected)
 
 
-def test_channel_aggregator_accepts_every_tick_in_time(spark, data_dir):
-    ticks = brute.ticks_in(brute.channel_messages(data_dir))
-    result = rows_of(streams.channel_tick_aggregator(spark, data_dir))
-    assert_only_overdue_ticks_are_missing(result, brute.by_window(ticks), clock_at_arrival(ticks))
+def test_the_unsigned_feed_has_every_change_in_order(spark, data_dir):
+    changes = brute.changelog(brute.ticks_in(brute.channel_messages(data_dir)))
+    expected = [
+        {"change_no": number} | as_window(change)
+        for window in brute.grouped(changes, "symbol", "window_start").values()
+        for number, change in enumerate(window)
+    ]
+    feed = streams.channel_change_feed(spark, data_dir)
+    counted = feed.withColumn("tick_count", feed.tick_count.cast("long"))
+    assert_same_rows(counted.select(*expected[0]), expected)
+
+
+def test_channel_aggregator_applies_the_cutoff_per_commit(spark, data_dir):
+    assert_same_rows(streams.channel_tick_aggregator(spark, data_dir), channel_totals(data_dir))
 
 
 def test_closed_windows_are_written_once(spark, data_dir):
-    ticks = brute.table_rows(data_dir, "ticks")
-    clock = clock_at_arrival(ticks)
-    end = max(clock.values())
-    closed = {key: rows for key, rows in brute.by_window(ticks).items() if key[1] + GRACE <= end}
-    result = rows_of(streams.stream_closed_windows(spark, data_dir))
-    assert_only_overdue_ticks_are_missing(result, closed, clock)
+    assert_same_rows(streams.stream_closed_windows(spark, data_dir), closed_windows(data_dir))
+
+
+@pytest.mark.parametrize(("cores", "bound"), [(1, "ONE_TASK_ROWS"), (500, "INLINE_WINDOWS")])
+def test_rows_depend_on_neither_the_cluster_nor_the_plan(spark, odd_dir, monkeypatch, cores, bound):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+    monkeypatch.setattr("tickloom.streaming.replay.ROWS_PER_CORE_AND_READ", 900)
+    monkeypatch.setattr(f"tickloom.streaming.open_windows.{bound}", 1)
+    assert_same_rows(streams.stream_closed_windows(spark, odd_dir), closed_windows(odd_dir))
+    assert_same_rows(streams.channel_tick_aggregator(spark, odd_dir), channel_totals(odd_dir))
+
+
+def test_benchmark_receives_every_window_and_shows_a_planted_delay(spark, odd_dir, monkeypatch):
+    publish = brokers._RedisFolder.publish
+
+    def slow_publish(topic, messages, name):
+        time.sleep(4 * (topic._name == "aggregate"))
+        publish(topic, messages, name)
+
+    monkeypatch.setattr(brokers._RedisFolder, "publish", slow_publish)
+    plain, slowed = rows_of(streams.live_latency_benchmark(spark, odd_dir).orderBy("broker"))
+    recorded = brute.by_window(brute.table_rows(odd_dir, "ticks")).values()
+    played = sum(
+        len({brute.floor_time(t["arrived_at"], timedelta(seconds=5)) for t in ticks})
+        for ticks in recorded
+    )
+    for row in (plain, slowed):
+        assert row["fed_ticks"] == row["received_ticks"] == sum(map(len, recorded))
+        assert row["fed_windows"] == row["received_windows"] == played
+    assert slowed["p50_delay"] > plain["p50_delay"] + 2000
 
 
 def test_logger_writes_a_line_per_aggregate(spark, data_dir):

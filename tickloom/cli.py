@@ -4,11 +4,13 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.folders import Location
+from tickloom.jobs import compaction
 from tickloom.jobs.history import aggregate_history, validate_history
 from tickloom.jobs.latency_study import study_latency
 from tickloom.jobs.live_benchmark import measure_live_latency
@@ -17,15 +19,15 @@ from tickloom.jobs.round_trip import run_round_trip
 from tickloom.operators.profile import describe
 from tickloom.plans.catalog import all_queries
 from tickloom.session import build_session
-from tickloom.settings import AGGREGATE_TOPIC, DEFAULT_RULE, TICK_TOPIC, WindowRule
+from tickloom.settings import AGGREGATE_TOPIC, DEFAULT_RULE, MINUTE, TICK_TOPIC, WindowRule
 from tickloom.sources import redis
 from tickloom.sources.brokers import BROKER_NAMES, Broker
-from tickloom.sources.lake_folder import open_lake
+from tickloom.sources.lake_folder import open_lake, read_delta
 from tickloom.sources.latency_log import LatencyLog
 from tickloom.sources.quarantine import Quarantine
 from tickloom.sources.stored_table import read_table
 from tickloom.streaming import aggregator, archive, consumers
-from tickloom.streaming.runtime import Run
+from tickloom.streaming.runtime import Job, Run
 
 SHOWN_ROWS = 100
 
@@ -33,16 +35,15 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """Pack a table of ticks into messages and send them to the tick topic."""
-    publish_ticks(spark.read.parquet(args.ticks), _broker(spark, args))
+    """Pack a table of ticks into messages and send them to the tick topic in feed order."""
+    publish_ticks(spark.read.parquet(args.ticks), _broker(spark, args), rule=_rule(args))
 
 
 def aggregate(spark: SparkSession, args: Namespace) -> None:
     """Aggregate the tick topic live, and publish to the aggregate topic."""
     broker = _broker(spark, args)
     source, sink = broker.topic(args.source).stream(), broker.topic(args.sink)
-    exact = args.lateness == "exact"
-    start = aggregator.start_exact_aggregator if exact else aggregator.start_watermark_aggregator
+    start = _aggregator(args, args.whole_commits)
     start(source, sink, _quarantine(spark, args), _run(spark, args), _rule(args), args.emit).wait()
 
 
@@ -101,7 +102,8 @@ def round_trip(spark: SparkSession, args: Namespace) -> DataFrame:
 def benchmark(spark: SparkSession, args: Namespace) -> DataFrame:
     """Play a table of ticks at its recorded pace, and measure the delays of the live job."""
     ticks, folder = spark.read.parquet(args.ticks), Location(spark, args.folder)
-    return measure_live_latency(ticks, [_broker(spark, args)], folder, args.speed)
+    brokers = [_broker(spark, args)]
+    return measure_live_latency(ticks, brokers, folder, args.stretch, _aggregator(args))
 
 
 def analyse(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -117,10 +119,17 @@ def analyse(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Give summary statistics for each column of a Delta table."""
-    rows = open_lake(Location(spark, args.table)).read(args.version)
+    rows = read_delta(Location(spark, args.table), args.version)
     return describe(rows).orderBy("column_name", "statistic")
 
 
+def compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rewrite the small files of a Delta table of ticks into large ones per day."""
+    root, sizes = Location(spark, args.table), compaction.FileSizes(args.small, args.largest)
+    version = compaction.compact(open_lake(root), root, sizes)
+    return compaction.compaction_report(open_lake(root), version).orderBy("tick_date")
+
+
 def show(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read the current version of a table that one of these commands stored."""
     return read_table(Location(spark, args.table))
@@ -160,11 +169,13 @@ def build_parser() -> ArgumentParser:
             add_options(command)
         return command
 
-    add(publish, _broker_options, _ticks_option)
+    add(publish, _broker_options, _ticks_option, _window_option, _cutoff_options)
     live = add(aggregate, _broker_options, _stream_options, _window_option, _cutoff_options)
     live.add_argument("--source", default=TICK_TOPIC, metavar="TOPIC")
     live.add_argument("--sink", default=AGGREGATE_TOPIC, metavar="TOPIC")
-    live.add_argument("--lateness", choices=["exact", "watermark"], default="exact")
+    _lateness_option(live)
+    ended = "no read ends inside a commit, as on a finished topic: send the last expiries at once"
+    live.add_argument("--whole-commits", action="store_true", help=ended)
     live.add_argument("--emit", choices=list(aggregator.Emit), default=aggregator.Emit.UPDATES)
     add(history, _broker_options, _folder_option, _window_option)
     strict = {"action": "store_true", "help": "fail on the first bad message"}
@@ -173,12 +184,17 @@ def build_parser() -> ArgumentParser:
         add(consumer, _broker_options, _stream_options)
     add(republish, _broker_options, _table_option)
     add(round_trip, _broker_options, _folder_option, _ticks_option, _window_option, _cutoff_options)
-    speed = {"type": float, "default": 1.0, "help": "times the recorded pace"}
-    add(benchmark, _broker_options, _folder_option, _ticks_option).add_argument("--speed", **speed)
+    timed = add(benchmark, _broker_options, _folder_option, _ticks_option, _lateness_option)
+    timed.add_argument("--stretch", **_duration(MINUTE, "length of the pieces played side by side"))
     study = add(analyse, _folder_option)
     study.add_argument("log", help="a log folder of log-latency")
     study.add_argument("--plain", metavar="BROKER", help="read plain NDJSON files of this broker")
     add(profile, _table_option).add_argument("--version", type=int, help="default: the latest")
+    tidy, sizes = add(compact, _table_option), compaction.DEFAULT_SIZES
+    tidy.add_argument(
+        "--small", type=int, default=sizes.small, help="replace files with fewer rows"
+    )
+    tidy.add_argument("--largest", type=int, default=sizes.largest, help="most rows in a new file")
     add(show, _table_option)
     named = add(query)
     named.add_argument("name", choices=all_queries(), metavar="NAME")
@@ -219,6 +235,10 @@ def _cutoff_options(parser: ArgumentParser) -> None:
     parser.add_argument("--commit", **_duration(DEFAULT_RULE.commit, "arrivals judged together"))
 
 
+def _lateness_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--lateness", choices=["exact", "watermark"], default="exact")
+
+
 def _ticks_option(parser: ArgumentParser) -> None:
     parser.add_argument("--ticks", required=True, metavar="PATH", help="a Parquet table of ticks")
 
@@ -241,6 +261,12 @@ def _broker(spark: SparkSession, args: Namespace) -> Broker:
     return Broker(spark, args.broker, args.address, folder, options)
 
 
+def _aggregator(args: Namespace, whole_commits: bool = False) -> Callable[..., Job]:
+    if args.lateness == "exact":
+        return partial(aggregator.start_exact_aggregator, whole_commits=whole_commits)
+    return aggregator.start_watermark_aggregator
+
+
 def _received(spark: SparkSession, args: Namespace) -> DataFrame:
     return consumers.as_received(_broker(spark, args).topic(AGGREGATE_TOPIC).stream(), args.broker)
 

@@ -15,9 +15,13 @@ LINE_SCHEMA = "struct<symbol string, delay double, window_end string, sum double
 
 
 def format_line() -> Column:
-    """The line for a latency record whose `window_end` is text. Nulls are written as null."""
+    """The line for a latency record whose `window_end` is text. Nulls are written as null.
+
+    NaN and the infinities go without quotes, as Python writes them, so a number is never text.
+    """
     record = F.struct(*(F.col(column).alias(key) for key, column in LINE_FIELDS.items()))
-    return F.to_json(record, {"ignoreNullFields": "false"})
+    line = F.to_json(record, {"ignoreNullFields": "false"})
+    return F.regexp_replace(line, r'(,"(?:delay|sum|count)":)"(NaN|-?Infinity)"', "$1$2")
 
 
 def line_values(line: Column) -> Column:

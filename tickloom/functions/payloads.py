@@ -30,6 +30,8 @@ EMPTY = "empty"
 UNREADABLE = "unreadable"
 MISSING_COLUMN = "missing_column"
 WRONG_TYPE = "wrong_type"
+# The rows of such a message are still delivered, with null for each time that can't be a date.
+TIME_OUT_OF_RANGE = "time_out_of_range"
 
 _SPARK_TYPES = {"text": "string", "time": "timestamp", "number": "double"}
 _ARROW_TYPES = {"text": pa.string(), "time": pa.timestamp("us", "UTC"), "number": pa.float64()}
@@ -39,7 +41,7 @@ _FIRST_MICRO, _LAST_MICRO = -62_135_596_800_000_000, 253_402_300_799_999_999
 
 
 def decode_payload(payload: Column | str, wire: pa.Schema) -> Column:
-    """A struct of a payload's `status` and, if that is ok, its `rows` with the columns of `wire`.
+    """A struct of a payload's `status` and, if readable, its `rows` with the columns of `wire`.
 
     Columns are found by name. Any kind of text, timestamp or number is accepted and conformed.
     """
@@ -98,6 +100,8 @@ def _decode_batch(payloads: pa.Array, kinds: Mapping[str, str]) -> pa.StructArra
         statuses[positions] = status = _check_schema(table.schema, kinds)
         if status == OK:
             pieces.append(_conform_table(table, kinds))
+            if len(lost := _lost_values(table, pieces[-1])):
+                statuses[np.repeat(positions, row_counts)[lost]] = TIME_OUT_OF_RANGE
             good_positions += positions
             good_counts += row_counts
     offsets = np.cumsum([0, *good_counts], dtype=np.int32)
@@ -120,6 +124,16 @@ def _conform_table(table: pa.Table, kinds: Mapping[str, str]) -> pa.StructArray:
     return pa.StructArray.from_arrays(columns, list(kinds))
 
 
+def _lost_values(table: pa.Table, conformed: pa.StructArray) -> np.ndarray:
+    """The numbers of the rows in which conforming turned a time into null."""
+    lost = [np.zeros(0, np.int64)]
+    for field, values in zip(conformed.type, conformed.flatten(), strict=True):
+        sent = table[table.schema.names.index(field.name)]
+        if pa.types.is_timestamp(field.type) and values.null_count > sent.null_count:
+            lost.append(np.flatnonzero(pc.and_(sent.is_valid(), values.is_null())))
+    return np.concatenate(lost)
+
+
 def _conform(chunks: pa.ChunkedArray, kind: str) -> pa.Array:
     target = _ARROW_TYPES[kind]
     if not len(chunks):

@@ -24,9 +24,13 @@ def aggregate_history(
     own, so that the history needs neither a second scan nor a cache.
     """
     opened = open_messages(messages, TICK_WIRE)
-    bad = F.when(F.col("status") != OK, F.struct(*rejected(opened).columns)).alias("bad")
+    no_tick = F.array(F.lit(None))
+    marked = F.coalesce(F.concat(no_tick, "rows"), no_tick)
+    ticks = F.explode(F.when(F.col("status") == OK, F.col("rows")).otherwise(marked))
+    bad = F.when(F.col("tick").isNull(), F.struct(*rejected(opened).columns)).alias("bad")
     groups = stage(
-        opened.select(bad, F.inline_outer("rows"))
+        opened.withColumn("tick", ticks)
+        .select(bad, "tick.*")
         .withColumn("window_start", slot_start("timestamp", length))
         .groupBy(*WINDOW_KEY, "bad")
         .agg(*tick_totals()),

@@ -1,13 +1,14 @@
-"""Measure, on the wall clock, how soon after a window's end its updates reach the aggregate topic.
+"""Measure, on the wall clock, how soon after a window's end a consumer receives its updates.
 
-A recording is published at its own pace while the watermark aggregator runs. Seconds in which
-nothing arrived are skipped. A recording too long to sit through can be sped up, which raises the
-load but keeps its bursts. Tick times move with the playback, so windows stay real seconds.
+Three streaming queries run at once: a producer that publishes each message when its recorded moment
+has come, the aggregator, and a consumer that stamps what it receives. Time is never sped up. To
+keep a run short, the recording is cut into stretches of equal length that play side by side, each
+under symbols of its own, so every recorded window stays a window of one real second.
 """
 
+import math
 import time
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 from uuid import uuid4
@@ -16,116 +17,157 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.folders import Location
-from tickloom.functions.time import delay_ms, micros, micros_between, shifted, slot_start
-from tickloom.operators.joins import as_lookup
+from tickloom.functions.time import (
+    delay_ms,
+    micros,
+    micros_between,
+    shifted,
+    slot_number,
+    slot_start,
+)
 from tickloom.operators.messages import decode_aggregates, pack_ticks
-from tickloom.operators.running import running_count, scan_in_blocks, time_block
-from tickloom.operators.windows import fullest_updates
-from tickloom.settings import AGGREGATE_TOPIC, DEFAULT_LIMITS, MILLISECOND, SECOND, TICK_TOPIC
+from tickloom.operators.windows import WINDOW_KEY, assign_windows, fullest_updates
+from tickloom.settings import (
+    AGGREGATE_TOPIC,
+    DAY,
+    DEFAULT_LIMITS,
+    MILLISECOND,
+    MINUTE,
+    SECOND,
+    TICK_TOPIC,
+    WindowRule,
+)
 from tickloom.sources.brokers import Broker
 from tickloom.sources.quarantine import Quarantine
+from tickloom.sources.segment_log import SegmentLog
+from tickloom.sources.topic import Topic
+from tickloom.sources.versions import Batch
 from tickloom.streaming.aggregator import start_watermark_aggregator
-from tickloom.streaming.runtime import Run
-from tickloom.workspace import stage
+from tickloom.streaming.consumers import as_received
+from tickloom.streaming.runtime import Job, Run
+from tickloom.workspace import cached, stage
 
-STEP = 50 * MILLISECOND
-SHORTEST_PLAYBACK = 4 * SECOND
-TICKS_PER_CORE_AND_SECOND = 25_000
+STEP = 10 * MILLISECOND
+TICKS_PER_TASK_AND_SECOND = 25_000
+# All stretches share the aggregator's clock, so none may close another's windows. The state is
+# bounded by the playback instead.
+PATIENT_RULE = WindowRule(cutoff=10_000 * 366 * DAY)
+# Where playback begins on the ticks' own clock: late enough that the oldest tick still has a date.
+_ORIGIN = 100 * 365 * DAY
 
-
-@dataclass(frozen=True)
-class Playback:
-    """Tick messages by the `step` at whose end they are due, on a clock that starts at `origin`."""
-
-    messages: DataFrame
-    origin: timedelta
-    steps: int
-    speed: float
-    tick_count: int
-
-    @property
-    def ticks_per_second(self) -> float:
-        return self.tick_count / (self.steps * STEP).total_seconds()
+Aggregator = Callable[[DataFrame, Topic, Quarantine, Run, WindowRule], Job]
 
 
 def measure_live_latency(
-    ticks: DataFrame, brokers: Sequence[Broker], folder: Location, speed: float | None = 1.0
+    ticks: DataFrame,
+    brokers: Sequence[Broker],
+    folder: Location,
+    stretch: timedelta = MINUTE,
+    start_aggregator: Aggregator = start_watermark_aggregator,
 ) -> DataFrame:
-    """Play all `ticks` through each broker in turn, and return one row per broker.
+    """Play all `ticks` for the length of one `stretch` through each broker, and return a row each.
 
-    `speed` 1 is the recorded pace. None picks the greatest speed-up that keeps the load within
-    `TICKS_PER_CORE_AND_SECOND` and the playback no shorter than `SHORTEST_PLAYBACK`. The brokers'
-    topics should start empty.
+    Every update counts in the percentiles, which are in milliseconds, those of ticks that were
+    recorded late included; `overdue_updates` are those from the usual cutoff on. `producer_lag` is
+    the mean time that messages spent in the producer. The brokers' topics should start empty.
     """
-    playback = _plan_playback(ticks, speed)
-    results = [_measure(playback, broker, folder / broker.name) for broker in brokers]
-    return reduce(DataFrame.unionByName, results)
-
-
-def _plan_playback(ticks: DataFrame, speed: float | None) -> Playback:
-    arrivals = ticks.withColumn("second", slot_start("arrived_at", SECOND))
-    seconds = arrivals.groupBy("second").agg(F.count("*").alias("ticks"))
-    block = time_block("second", SECOND)
-    seconds = as_lookup(scan_in_blocks(seconds, [], ["second"], block, second_no=running_count()))
-    extent = seconds.agg(F.count("*"), F.sum("ticks"), F.min(F.unix_seconds("second"))).first()
-    length_s, tick_count, origin_s = (figure or 0 for figure in extent)
-    if speed is None:
-        capacity = TICKS_PER_CORE_AND_SECOND * ticks.sparkSession.sparkContext.defaultParallelism
-        speed = max(1.0, length_s / max(tick_count / capacity, SHORTEST_PLAYBACK.total_seconds()))
-
-    def played_us(instant: str) -> Column:
-        recorded = (F.col("second_no") - 1) * micros(SECOND) + micros_between("second", instant)
-        return F.floor(recorded / speed)
-
-    retimed = arrivals.join(seconds, "second").withColumns(
+    if stretch < SECOND or stretch % SECOND:
+        raise ValueError("a stretch must be a whole number of seconds")
+    overlaid = overlay(ticks, stretch)
+    messages = stage(pack_ticks(overlaid, within=["step"]).select("step", "payload"), "playback")
+    fed = assign_windows(overlaid).groupBy(*WINDOW_KEY).count()
+    n_windows, n_ticks = fed.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+    rate = n_ticks / stretch.total_seconds()
+    tasks = 1 + int(rate / TICKS_PER_TASK_AND_SECOND)
+
+    def measure(broker: Broker) -> DataFrame:
+        run = Run(folder / broker.name, timedelta(0), tasks)
+        return _play(messages, stretch, broker, run, start_aggregator).select(
+            F.lit(broker.name).alias("broker"),
+            F.lit(broker.folder is not None).alias("is_stand_in"),
+            F.lit(rate).alias("ticks_per_second"),
+            F.lit(n_ticks).cast("long").alias("fed_ticks"),
+            F.lit(n_windows).cast("long").alias("fed_windows"),
+            "*",
+        )
+
+    return reduce(DataFrame.unionByName, map(measure, brokers))
+
+
+def overlay(ticks: DataFrame, stretch: timedelta) -> DataFrame:
+    """Move every stretch of arrivals to one origin, and add the `step` in which a tick is due."""
+    start = slot_start("arrived_at", stretch)
+    key = F.struct(slot_number("arrived_at", stretch).alias("stretch"), "symbol")
+    return ticks.withColumns(
         {
-            "ts": F.timestamp_micros(played_us("ts") + micros(origin_s * SECOND)),
-            "step": F.floor(played_us("arrived_at") / micros(STEP)),
+            "symbol": F.to_json(key),
+            "ts": F.timestamp_micros(micros_between(start, "ts") + micros(_ORIGIN)),
+            "step": F.floor(micros_between(start, "arrived_at") / micros(STEP)),
         }
     )
-    messages = stage(pack_ticks(retimed, within=["step"]).drop("message_no"), "playback")
-    steps = int(length_s * SECOND / speed / STEP) + 1
-    return Playback(messages, origin_s * SECOND, steps, float(speed), tick_count)
 
 
-def _measure(playback: Playback, broker: Broker, folder: Location) -> DataFrame:
+def _play(
+    messages: DataFrame, stretch: timedelta, broker: Broker, run: Run, start_aggregator: Aggregator
+) -> DataFrame:
     ticks, aggregates = broker.topic(TICK_TOPIC), broker.topic(AGGREGATE_TOPIC)
-    tasks = 1 + int(playback.ticks_per_second / TICKS_PER_CORE_AND_SECOND)
-    run, quarantine = Run(folder / "checkpoint", timedelta(0), tasks), Quarantine(folder / "bad")
-    with start_watermark_aggregator(ticks.stream(), aggregates, quarantine, run) as aggregator:
-        # An empty delivery gets the job's start-up out of the way before the clock runs.
-        ticks.publish(playback.messages.where(F.lit(False)), uuid4().hex)
-        publish = ticks.prepare(playback.messages)
-        aggregator.catch_up()
-        started = _publish_when_due(publish, playback.steps)
-        aggregator.catch_up()
-    facts = [
-        F.lit(broker.name).alias("broker"),
-        F.lit(broker.folder is not None).alias("is_stand_in"),
-        F.lit(playback.speed).alias("speed"),
-        F.lit(playback.ticks_per_second).alias("ticks_per_second"),
-        F.lit(playback.tick_count).cast("long").alias("fed_ticks"),
-    ]
-    updates = decode_aggregates(aggregates.deliveries())
-    return _delay_figures(updates, playback.origin, started).select(*facts, "*")
-
-
-def _publish_when_due(publish: Callable[[range], None], steps: int) -> timedelta:
-    """Send each step once it has passed, several at once if behind. Returns when it began."""
-    started, sent, step_s = time.time(), 0, STEP.total_seconds()
-    while sent < steps:
-        time.sleep(max(0.0, started + (sent + 1) * step_s - time.time()))
-        due = min(steps, max(sent + 1, int((time.time() - started) / step_s)))
-        publish(range(sent, due))
-        sent = due
-    return started * SECOND
-
-
-def _delay_figures(updates: DataFrame, origin: timedelta, started: timedelta) -> DataFrame:
-    """No delay is too long to count, but windows that ended before the playback have none."""
-    is_played = F.unix_micros("window_end") > micros(origin)
-    ended_at = shifted("window_end", started - origin)
-    delays = updates.select(F.when(is_played, delay_ms(ended_at, "received_at")).alias("delay"))
+    inbox = SegmentLog(run.checkpoint / "received", "payload binary, received_at timestamp")
+    received, quarantine = as_received(aggregates.stream(), broker.name), Quarantine(
+        run.checkpoint / "bad"
+    )
+    with (
+        cached(messages.repartition(run.tasks).sortWithinPartitions("step")) as waiting,
+        start_aggregator(
+            ticks.stream(), aggregates, quarantine, run.part("aggregator"), PATIENT_RULE
+        ) as aggregator,
+        run.part("consumer").each_batch(
+            received, lambda rows, batch: inbox.append(rows, batch.name)
+        ) as consumer,
+    ):
+        # An empty delivery gets the jobs' start-up out of the way before the clock runs.
+        ticks.publish(waiting.where("step < 0"), uuid4().hex)
+        (aggregator + consumer).catch_up()
+        producer = _Producer(waiting, ticks, stretch // STEP)
+        pulse = broker.spark.readStream.load(
+            format="rate-micro-batch", rowsPerBatch=1, numPartitions=1
+        )
+        run.part("producer").each_batch(pulse, producer.send_due).wait(until=producer.is_done)
+        (aggregator + consumer).catch_up()
+    figures = _delay_figures(decode_aggregates(inbox.read()), producer.started * SECOND)
+    return figures.withColumn("producer_lag", F.lit(producer.mean_lag_ms()))
+
+
+class _Producer:
+    """Each micro-batch publishes the steps that have passed since the one before."""
+
+    def __init__(self, messages: DataFrame, topic: Topic, steps: int) -> None:
+        self._messages, self._topic, self._steps = messages, topic, steps
+        self.started, self._sent, self._lag = math.inf, 0, 0.0
+
+    def send_due(self, _: DataFrame, batch: Batch) -> None:
+        self.started = min(self.started, time.time())
+        due = min(self._steps, int(self._elapsed_steps()))
+        if due > self._sent:
+            self._topic.publish(
+                self._messages.where(f"{self._sent} <= step AND step < {due}"), batch.name
+            )
+            self._lag += (due - self._sent) * (self._elapsed_steps() - (self._sent + due) / 2)
+            self._sent = due
+
+    def is_done(self) -> bool:
+        return self._sent == self._steps
+
+    def mean_lag_ms(self) -> float:
+        return self._lag / self._steps * (STEP / MILLISECOND)
+
+    def _elapsed_steps(self) -> float:
+        return (time.time() - self.started) / STEP.total_seconds()
+
+
+def _delay_figures(updates: DataFrame, started: timedelta) -> DataFrame:
+    delays = updates.select(
+        delay_ms(shifted("window_end", started - _ORIGIN), "received_at").alias("delay")
+    )
     delay, percentiles = F.col("delay"), F.percentile_approx("delay", [0.5, 0.95, 0.99])
 
     def share_below(limit: float) -> Column:
@@ -133,10 +175,11 @@ def _delay_figures(updates: DataFrame, origin: timedelta, started: timedelta) ->
 
     counts = fullest_updates(updates).select("tick_count")
     return delays.unionByName(counts, allowMissingColumns=True).agg(
-        F.coalesce(F.sum("tick_count"), F.lit(0)).alias("accepted_ticks"),
+        F.coalesce(F.sum("tick_count"), F.lit(0)).alias("received_ticks"),
+        F.count("tick_count").alias("received_windows"),
         F.count(delay).alias("update_count"),
+        F.count_if(delay >= DEFAULT_LIMITS.cutoff).alias("overdue_updates"),
         share_below(0).alias("early_share"),
         share_below(DEFAULT_LIMITS.prompt).alias("prompt_share"),
         *(percentiles[n].alias(f"{name}_delay") for n, name in enumerate(["p50", "p95", "p99"])),
-        F.max(delay).alias("max_delay"),
     )

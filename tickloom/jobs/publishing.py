@@ -1,22 +1,106 @@
 """Send stored ticks or stored aggregates to a broker."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
+from tickloom.functions.time import floor_div
+from tickloom.operators.cutoff import last_closed_window
 from tickloom.operators.messages import encode_aggregates, pack_ticks
-from tickloom.settings import AGGREGATE_TOPIC, TICK_TOPIC, TICKS_PER_MESSAGE
+from tickloom.operators.running import Span, running_min, scan_in_blocks, time_block
+from tickloom.settings import (
+    AGGREGATE_TOPIC,
+    DEFAULT_RULE,
+    TICK_TOPIC,
+    TICKS_PER_MESSAGE,
+    WindowRule,
+)
 from tickloom.sources.brokers import Broker
 from tickloom.sources.topic import Topic
+from tickloom.workspace import work_folder
 
+MESSAGES_PER_TASK = 2**15
 
-def publish_ticks(ticks: DataFrame, broker: Broker, size: int = TICKS_PER_MESSAGE) -> Topic:
-    """Pack ticks into messages in feed order, publish them, and return the tick topic.
 
-    Tasks send side by side, so a running broker may interleave their messages.
+class Outbox:
+    """Packed tick messages, stored in chunks so that a stretch is read without the rest."""
+
+    def __init__(self, messages: DataFrame, per_task: int = MESSAGES_PER_TASK) -> None:
+        self._folder = work_folder(messages.sparkSession, "outbox")
+        self._schema, self._per_task = messages.schema, per_task
+        self._chunk = floor_div(F.col("message_no"), per_task)
+        written = Observation()
+        chunked = messages.observe(
+            written, F.count("*").alias("n")
+        ).withColumn("chunk", self._chunk)
+        chunked.write.parquet(self._folder.path, partitionBy="chunk")
+        self.size = written.get["n"]
+
+    def stretch(self, numbers: range) -> DataFrame:
+        """These messages, one chunk to a task, and in order within each."""
+        chunks = range(numbers[0] // self._per_task, numbers[-1] // self._per_task + 1)
+        stored = self._read(*(f"{self._folder.path}/chunk={chunk}" for chunk in chunks))
+        wanted = stored.where(F.col("message_no").between(numbers[0], numbers[-1]))
+        task = (self._chunk - chunks[0]).cast("int")
+        return wanted.repartitionById(len(chunks), task).sortWithinPartitions("message_no")
+
+    def safe_stretches(self, rule: WindowRule) -> Iterator[range]:
+        """Consecutive stretches whose tasks may interleave without making any tick late.
+
+        Order matters only around a message that closes a window. So the messages between two of
+        those go out from many tasks at once, and the others go one chunk, and so one task, at a
+        time.
+        """
+        sent = 0
+        for calm in [*self._calm_spells(rule), range(self.size, self.size)]:
+            while sent < calm.start:
+                stop = min(calm.start, (sent // self._per_task + 1) * self._per_task)
+                yield range(sent, stop)
+                sent = stop
+            if calm:
+                yield calm
+                sent = calm.stop
+
+    def discard(self) -> None:
+        self._folder.discard()
+
+    def _calm_spells(self, rule: WindowRule) -> Iterator[range]:
+        """The runs of messages that close no window and are longer than a chunk."""
+        if self.size <= self._per_task:
+            return
+        timed = self._read(self._folder.path).withColumnRenamed("latest", "ts").dropna(subset="ts")
+        steps = scan_in_blocks(
+            timed.groupBy(last_closed_window(rule)).agg(F.min("message_no").alias("first")),
+            keys=[],
+            order=[F.desc("last_closed")],
+            block=-time_block("last_closed", rule.length),
+            following=running_min("first", Span.BEFORE),
+        )
+        spells = steps.selectExpr("first + 1 AS start", f"ifnull(following, {self.size}) AS stop")
+        long_spells = spells.where(f"stop - start > {self._per_task}").orderBy("start")
+        yield from (range(*spell) for spell in long_spells.toLocalIterator())
+
+    def _read(self, *paths: str) -> DataFrame:
+        return self._folder.spark.read.schema(self._schema).parquet(*paths)
+
+
+def publish_ticks(
+    ticks: DataFrame,
+    broker: Broker,
+    size: int = TICKS_PER_MESSAGE,
+    rule: WindowRule = DEFAULT_RULE,
+    per_task: int = MESSAGES_PER_TASK,
+) -> Topic:
+    """Pack ticks into messages, publish them in feed order, and return the tick topic.
+
+    Tasks send side by side only where that can't cost an aggregator under `rule` a single tick.
     """
-    topic = broker.topic(TICK_TOPIC)
-    topic.publish(pack_ticks(ticks, size=size), f"ticks-{uuid4().hex}")
+    topic, outbox = broker.topic(TICK_TOPIC), Outbox(pack_ticks(ticks, size=size), per_task)
+    for numbers in outbox.safe_stretches(rule):
+        topic.publish(outbox.stretch(numbers), f"ticks-{uuid4().hex}")
+    outbox.discard()
     return topic
 
 

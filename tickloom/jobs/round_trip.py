@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.folders import Location
+from tickloom.jobs.publishing import Outbox
 from tickloom.operators.messages import pack_ticks
 from tickloom.settings import (
     AGGREGATE_TOPIC,
@@ -23,7 +24,6 @@ from tickloom.streaming.aggregator import start_watermark_aggregator
 from tickloom.streaming.consumers import as_received, start_latency_logger
 from tickloom.streaming.replay import read_count
 from tickloom.streaming.runtime import Run
-from tickloom.workspace import stage
 
 LISTENING_INTERVAL = 100 * MILLISECOND
 
@@ -60,8 +60,8 @@ def run_round_trip(
 
 def _stretches(ticks: DataFrame) -> Iterator[DataFrame]:
     timed = ticks.where(F.col("ts").isNotNull())
-    messages = stage(pack_ticks(timed, order=["ts", "tick_id"]), "messages")
-    count = messages.count()
-    length = count // read_count(ticks.sparkSession, count * TICKS_PER_MESSAGE) + 1
-    for first in range(0, count, length):
-        yield messages.where(F.col("message_no").between(first, first + length - 1))
+    outbox = Outbox(pack_ticks(timed, order=["ts", "tick_id"]))
+    length = outbox.size // read_count(ticks.sparkSession, outbox.size * TICKS_PER_MESSAGE) + 1
+    for first in range(0, outbox.size, length):
+        yield outbox.stretch(range(first, min(first + length, outbox.size)))
+    outbox.discard()

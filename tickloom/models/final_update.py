@@ -8,7 +8,7 @@ It takes one aggregation to fit, and uses only what an update itself says when i
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.joins import join_null_safe
+from tickloom.operators.joins import broadcast_if_small, join_null_safe
 from tickloom.operators.latency import live_updates
 from tickloom.operators.running import Span, running_count, scan_in_blocks, time_block
 from tickloom.operators.updates import LOGGED_WINDOW, window_versions
@@ -47,7 +47,7 @@ def with_final_probability(updates: DataFrame, model: DataFrame) -> DataFrame:
         prior = PRIOR_EXAMPLES * F.col("final_probability")
         blended = (F.col("finals") + prior) / (F.col("examples") + PRIOR_EXAMPLES)
         scored = (
-            join_null_safe(scored, level, keys, "left")
+            join_null_safe(scored, broadcast_if_small(level), keys, "left")
             .withColumn("final_probability", F.coalesce(blended, "final_probability"))
             .drop("examples", "finals")
         )

@@ -1,6 +1,6 @@
 """Running aggregates, expiries and the signed changelog of the window totals."""
 
-from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,59 +21,28 @@ def accepted_ticks(ticks: DataFrame, rule: WindowRule = DEFAULT_RULE) -> DataFra
 
 def running_updates(ticks: DataFrame, rule: WindowRule = DEFAULT_RULE) -> DataFrame:
     """A window's totals after each commit in which it accepts a tick; see `accumulate`."""
-    per_commit = accepted_ticks(ticks, rule).groupBy(*WINDOW_KEY, "commit_at", "closed_at")
-    return accumulate(per_commit.agg(*tick_totals()))
+    committed = assign_commits(ticks, rule)
+    per_commit = committed.groupBy(*WINDOW_KEY, "commit_at").agg(*tick_totals())
+    judged = with_closing_point(per_commit, "commit_at", rule, feed=committed)
+    return accumulate(judged.where(is_in_time("commit_at")))
 
 
-def accumulate(increments: DataFrame, order: Sequence[Column | str] = ("commit_at",)) -> DataFrame:
+def accumulate(increments: DataFrame, order: tuple[str, ...] = ("commit_at",)) -> DataFrame:
     """Turn per-commit totals into running ones, with the previous totals and an `is_last` flag.
 
     A window has one row per commit here, however many ticks a hot symbol sends.
     """
-    by_commit = Window.partitionBy("window_start", "symbol").orderBy(*order)
-    so_far = by_commit.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = by_commit.rowsBetween(Window.unboundedPreceding, -1)
-    return increments.withColumns(
-        {
-            "price_sum": F.sum("price_sum").over(so_far),
-            "tick_count": F.sum("tick_count").over(so_far),
-            "previous_sum": F.sum("price_sum").over(before),
-            "previous_count": F.sum("tick_count").over(before),
-            "is_last": F.lead("commit_at").over(by_commit).isNull(),
-        }
-    )
+    return increments.withColumns(_running_totals(order))
 
 
-def signed_changes(updates: DataFrame, is_new: Column | None = None) -> DataFrame:
+def signed_changes(updates: DataFrame, is_new: str = "true") -> DataFrame:
     """Spell updates out as retractions, additions and expiries.
 
-    `step` rises over a window's changes. An update that fails `is_new` was announced earlier, and
-    can only expire.
+    `step` rises over a window's changes. An update that fails the SQL condition `is_new` was
+    announced earlier, and can only expire.
     """
-    is_new = F.lit(True) if is_new is None else is_new
-    op = F.col("op")
-    happens = (
-        F.when(op == RETRACT, is_new & F.col("previous_count").isNotNull())
-        .when(op == ADD, is_new)
-        .otherwise(F.col("is_last") & F.col("closed_at").isNotNull())
-    )
-
-    def usually(name: str, but_for: str, instead: str) -> Column:
-        return F.when(op == but_for, F.col(instead)).otherwise(F.col(name)).alias(name)
-
-    return (
-        updates.select("*", F.posexplode(F.lit([RETRACT, ADD, EXPIRE])).alias("place", "op"))
-        .where(happens)
-        .select(
-            *WINDOW_KEY,
-            usually("commit_at", but_for=EXPIRE, instead="closed_at"),
-            "op",
-            (op == ADD).alias("is_addition"),
-            usually("price_sum", but_for=RETRACT, instead="previous_sum"),
-            usually("tick_count", but_for=RETRACT, instead="previous_count"),
-            (F.col("tick_count") * 3 + F.col("place")).alias("step"),
-        )
-    )
+    candidates, happens, columns = _change_expressions(is_new)
+    return updates.select("*", candidates).where(happens).select(*columns)
 
 
 def expired_windows(ticks: DataFrame, rule: WindowRule = DEFAULT_RULE) -> DataFrame:
@@ -100,3 +69,42 @@ def updates_per_tick(ticks: DataFrame, rule: WindowRule = DEFAULT_RULE) -> DataF
         price_sum=running_sum("price"),
         tick_count=running_count(),
     ).select("tick_id", *WINDOW_KEY, "price_sum", "tick_count")
+
+
+# Live jobs ask for these in every micro-batch, and building them takes longer than running them.
+@cache
+def _running_totals(order: tuple[str, ...]) -> dict[str, Column]:
+    by_commit = Window.partitionBy("window_start", "symbol").orderBy(*order)
+    so_far = by_commit.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = by_commit.rowsBetween(Window.unboundedPreceding, -1)
+    return {
+        "price_sum": F.sum("price_sum").over(so_far),
+        "tick_count": F.sum("tick_count").over(so_far),
+        "previous_sum": F.sum("price_sum").over(before),
+        "previous_count": F.sum("tick_count").over(before),
+        "is_last": F.lead("commit_at").over(by_commit).isNull(),
+    }
+
+
+@cache
+def _change_expressions(is_new: str) -> tuple[Column, Column, list[Column | str]]:
+    op = F.col("op")
+    happens = (
+        F.when(op == RETRACT, F.expr(is_new) & F.col("previous_count").isNotNull())
+        .when(op == ADD, F.expr(is_new))
+        .otherwise(F.col("is_last") & F.col("closed_at").isNotNull())
+    )
+
+    def usually(name: str, but_for: str, instead: str) -> Column:
+        return F.when(op == but_for, F.col(instead)).otherwise(F.col(name)).alias(name)
+
+    columns = [
+        *WINDOW_KEY,
+        usually("commit_at", but_for=EXPIRE, instead="closed_at"),
+        "op",
+        (op == ADD).alias("is_addition"),
+        usually("price_sum", but_for=RETRACT, instead="previous_sum"),
+        usually("tick_count", but_for=RETRACT, instead="previous_count"),
+        (F.col("tick_count") * 3 + F.col("place")).alias("step"),
+    ]
+    return F.posexplode(F.lit([RETRACT, ADD, EXPIRE])).alias("place", "op"), happens, columns

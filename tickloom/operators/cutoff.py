@@ -54,10 +54,13 @@ def closing_points(rows: DataFrame, position: str, rule: WindowRule = DEFAULT_RU
 
 
 def with_closing_point(
-    rows: DataFrame, position: str, rule: WindowRule = DEFAULT_RULE
+    rows: DataFrame, position: str, rule: WindowRule = DEFAULT_RULE, feed: DataFrame | None = None
 ) -> DataFrame:
-    """Add the `closed_at` of each row's window, without a shuffle if the windows are few enough."""
-    closings = as_lookup(closing_points(rows, position, rule))
+    """Add the `closed_at` of each row's window, without a shuffle if the windows are few enough.
+
+    If `rows` are totals, `feed` is the ticks that they were added up from.
+    """
+    closings = as_lookup(closing_points(rows if feed is None else feed, position, rule))
     return join_null_safe(rows, closings, ["window_start"], "left")
 
 

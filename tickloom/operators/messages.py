@@ -43,7 +43,7 @@ def open_messages(messages: DataFrame, wire: pa.Schema, strict: bool = False) ->
 
 
 def rejected(opened: DataFrame) -> DataFrame:
-    """The bad messages, with all their columns and their `status` as the reason."""
+    """The messages that are bad in whole or part, with their columns and `status` as the reason."""
     return opened.where(F.col("status") != OK).drop("rows")
 
 
@@ -97,10 +97,15 @@ def layout_census(messages: DataFrame) -> DataFrame:
     )
 
 
-def encode_aggregates(windows: DataFrame, signed: bool = False) -> DataFrame:
-    """One `payload` per window. With `signed`, each also carries the row's `op`."""
+def encode_aggregates(windows: DataFrame) -> DataFrame:
+    """One `payload` per window."""
+    return windows.select(aggregate_payload())
+
+
+def aggregate_payload(signed: bool = False) -> Column:
+    """A window's message. With `signed`, it also carries the row's `op`."""
     wire, sign = (CHANGE_WIRE, ["op"]) if signed else (AGGREGATE_WIRE, [])
-    return windows.select(encode_row(wire, *WINDOW_COLUMNS, *sign).alias("payload"))
+    return encode_row(wire, *WINDOW_COLUMNS, *sign).alias("payload")
 
 
 def pack_ticks(
@@ -109,8 +114,9 @@ def pack_ticks(
     size: int = TICKS_PER_MESSAGE,
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """Cut ticks, taken in `order`, into messages of `size`: `message_no` from 0, and `payload`.
+    """Cut ticks, taken in `order`, into messages of `size`.
 
+    Each has a `message_no` from 0, a `payload`, and its greatest tick time as `latest`.
     With `within`, each group of those columns is cut and numbered on its own.
     """
     needed = ticks.select(*dict.fromkeys([*within, *order, *TICK_COLUMNS]))
@@ -124,17 +130,20 @@ def pack_ticks(
         payloads = encode_messages(TICK_WIRE, bundle.select(TICK_COLUMNS), size)
         numbers = pc.divide(firsts["place"], size)
         groups = {name: firsts[name] for name in within}
-        return pa.table({**groups, "message_no": numbers, "payload": payloads})
+        instants = bundle["ts"].cast(pa.timestamp("us", "UTC"))
+        times = pa.table({"number": pc.divide(bundle["place"], size), "ts": instants})
+        latest = times.group_by("number").aggregate([("ts", "max")]).sort_by("number")["ts_max"]
+        return pa.table({**groups, "message_no": numbers, "payload": payloads, "latest": latest})
 
     bundles = numbered.withColumn("bundle", floor_div(F.col("place"), size * MESSAGES_PER_BUNDLE))
     return bundles.groupBy(*within, "bundle").applyInArrow(
-        pack, schema.add("message_no", "long").add("payload", "binary")
+        pack, schema.add("message_no", "long").add("payload", "binary").add("latest", "timestamp")
     )
 
 
 def _flatten(opened: DataFrame, position: str, names: dict[str, str]) -> DataFrame:
-    carried = [name for name in opened.columns if name not in ("payload", "status", "rows")]
+    carried = [f"`{name}`" for name in opened.columns if name not in ("payload", "status", "rows")]
     sent = opened.schema["rows"].dataType.elementType.names
-    fields = [F.col("_row")[name].alias(names.get(name, name)) for name in sent]
-    exploded = opened.select(*carried, F.posexplode("rows").alias(position, "_row"))
-    return exploded.select(*carried, position, *fields)
+    fields = [f"_row.`{name}` AS `{names.get(name, name)}`" for name in sent]
+    exploded = opened.selectExpr(*carried, f"posexplode(rows) AS ({position}, _row)")
+    return exploded.selectExpr(*carried, position, *fields)

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from tickloom.functions.numbers import nearest_rank
 from tickloom.functions.time import assume_utc
 from tickloom.operators.quantiles import exact_quantiles
+from tickloom.workspace import cut_lineage
 
 QUARTILES = {"25%": 0.25, "50%": 0.5, "75%": 0.75}
 NUMBER, TIME, TEXT = "number_value", "time_value", "text_value"
@@ -41,7 +42,11 @@ def describe(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     values = rows.select(*by, F.inline(F.array(*ordered)))
     values = values.where(F.col(NUMBER).isNotNull() | F.col(TIME).isNotNull())
     keys = [*by, "column_name"]
-    quartiles = exact_quantiles(values, keys, [NUMBER, TIME], QUARTILES, nearest_rank)
+    summary = cut_lineage(summary)
+    names = [name for name, (kind, _) in columns.items() if kind in (NUMBER, TIME)]
+    counts = summary.where(F.col("column_name").isin(names) & (F.col("statistic") == "count"))
+    total = int(counts.agg(F.sum(NUMBER)).first()[0] or 0)
+    quartiles = exact_quantiles(values, keys, [NUMBER, TIME], QUARTILES, nearest_rank, total)
     return (
         summary.unionByName(quartiles, allowMissingColumns=True)
         .groupBy(*by, "column_name", "statistic")

@@ -18,13 +18,15 @@ def exact_quantiles(
     order: Sequence[str],
     shares: Mapping[str, float],
     rank: Callable[[float, Column], Column] = ceiling_rank,
+    row_count: int | None = None,
 ) -> DataFrame:
     """The `order` values found at each of the named `shares` of every group, as `statistic`.
 
     One pass counts the rows in each slice of the value range, which shows the slices that hold the
-    wanted ranks. Only the distinct values of those slices are then shuffled and ordered.
+    wanted ranks. Only the distinct values of those slices are then shuffled and ordered. A known
+    `row_count`, even a rough one, saves the pass that sizes the sample of cut points.
     """
-    sliced = plan_slices(rows, keys, order).apply(rows.select(*keys, *order))
+    sliced = plan_slices(rows, keys, order, row_count=row_count).apply(rows.select(*keys, *order))
     ranks = {name: rank(share, F.col("_total")) for name, share in shares.items()}
     # A row stands for the `_count` values that follow the first `_below` of its group.
     holds = {name: (at - F.col("_below")).between(1, F.col("_count")) for name, at in ranks.items()}

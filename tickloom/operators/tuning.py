@@ -14,6 +14,7 @@ from tickloom.operators.cutoff import (
     is_in_time,
     with_closing_point,
 )
+from tickloom.operators.joins import as_lookup
 from tickloom.operators.running import running_sum, scan_in_blocks, time_block
 from tickloom.operators.windows import WINDOW_KEY, assign_windows
 from tickloom.settings import DEFAULT_RULE, MILLISECOND, SECOND, WindowRule
@@ -32,13 +33,16 @@ def sweep_cutoffs(
     committed = assign_commits(ticks, rule)
     behind = micros_between("window_start", "seen") - micros(rule.length)
     dropped = {cutoff: f"dropped_{index}" for index, cutoff in enumerate(cutoffs_s)}
+
+    def lost(cutoff_s: int) -> Column:
+        return F.sum(F.when(behind >= micros(cutoff_s * SECOND), F.col("count")).otherwise(0))
+
     windows = (
-        committed.join(commit_clock(committed, rule), "commit_at", "left")
+        committed.groupBy(*WINDOW_KEY, "commit_at")
+        .count()
+        .join(as_lookup(commit_clock(committed, rule)), "commit_at", "left")
         .groupBy(*WINDOW_KEY)
-        .agg(
-            F.count("*").alias("ticks"),
-            *(F.count_if(behind >= micros(s * SECOND)).alias(name) for s, name in dropped.items()),
-        )
+        .agg(F.sum("count").alias("ticks"), *(lost(s).alias(name) for s, name in dropped.items()))
     )
     verdicts = [
         F.struct(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import is_usable_price
 from tickloom.functions.time import delay_ms
 from tickloom.operators.changelog import ADD, EXPIRE, RETRACT
-from tickloom.operators.joins import join_null_safe
+from tickloom.operators.joins import as_lookup, join_null_safe
 from tickloom.operators.running import running_count, running_sum, scan_balanced
 from tickloom.settings import DEFAULT_LIMITS, DelayLimits
 
@@ -40,21 +40,34 @@ def delivery_report(records: DataFrame, limits: DelayLimits = DEFAULT_LIMITS) ->
     """Per run, the signs of lost and repeated messages in a log of unsigned changes.
 
     Every version of a window is sent twice, to add it and to take it back. If each message is lost
-    on its own with some chance, the versions heard just once give that chance as `loss_rate`.
+    on its own with some chance, the versions heard just once give that chance as `loss_rate`. A
+    window's last version is left out, as `still_open`, if the run ended before its cutoff.
     """
-    copies = F.count("*")
     versions = records.groupBy("broker", *LOGGED_WINDOW, "tick_count").agg(
-        (copies == 1).alias("is_single"),
-        F.greatest(copies - 2, F.lit(0)).alias("extra"),
-        (F.min("delay") >= limits.cutoff).alias("is_overdue"),
+        F.count("*").alias("copies"), F.min("delay").alias("delay")
     )
-    singles = F.count_if("is_single")
-    return versions.groupBy("run_id", "broker").agg(
-        F.count("*").alias("version_count"),
-        singles.alias("heard_once"),
-        F.sum("extra").alias("extra_copies"),
-        F.count_if("is_overdue").alias("first_heard_after_cutoff"),
-        (singles / (2 * F.count("*") - singles)).alias("loss_rate"),
+    windows = versions.groupBy("broker", *LOGGED_WINDOW).agg(
+        F.count("*").alias("versions"),
+        F.count_if(F.col("copies") == 1).alias("singles"),
+        (F.max_by("copies", "tick_count") == 1).alias("ends_single"),
+        F.sum(F.greatest(F.col("copies") - 2, F.lit(0))).alias("extra"),
+        F.count_if(F.col("delay") >= limits.cutoff).alias("overdue"),
+    )
+    ends = as_lookup(records.groupBy("run_id").agg(F.max("window_end").alias("last_end")))
+    is_open = delay_ms("window_end", "last_end") <= limits.cutoff
+    settled = F.sum("versions") - F.count_if(is_open)
+    singles = F.sum("singles") - F.count_if(is_open & F.col("ends_single"))
+    return (
+        windows.join(ends, "run_id")
+        .groupBy("run_id", "broker")
+        .agg(
+            F.sum("versions").alias("version_count"),
+            F.count_if(is_open).alias("still_open"),
+            singles.alias("heard_once"),
+            F.sum("extra").alias("extra_copies"),
+            F.sum("overdue").alias("first_heard_after_cutoff"),
+            F.try_divide(singles, 2 * settled - singles).alias("loss_rate"),
+        )
     )
 
 

@@ -245,12 +245,16 @@ def update_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UPDATE_DELIVERY_REPORT_SQL = """
-SELECT run_id, broker, count(*) AS version_count, count(*) FILTER (n = 1) AS heard_once,
+SELECT run_id, broker, count(*) AS version_count, count(*) FILTER (is_open) AS still_open,
+       count(*) FILTER (n = 1 AND NOT is_open) AS heard_once,
        sum(greatest(n - 2, 0))::BIGINT AS extra_copies,
        count(*) FILTER (first_delay >= 10000) AS first_heard_after_cutoff,
-       heard_once / (heard_once + 2 * count(*) FILTER (n > 1)) AS loss_rate
+       heard_once / nullif(heard_once + 2 * count(*) FILTER (n > 1 AND NOT is_open), 0) AS loss_rate
 FROM (
-    SELECT run_id, broker, count(*) AS n, min(delay) AS first_delay
+    SELECT run_id, broker, count(*) AS n, min(delay) AS first_delay,
+           tick_count = max(tick_count) OVER (PARTITION BY run_id, symbol, window_end)
+               AND window_end + INTERVAL 10 SECOND >= max(window_end) OVER (PARTITION BY run_id)
+               AS is_open
     FROM latency_records GROUP BY run_id, broker, symbol, window_end, tick_count
 )
 GROUP BY run_id, broker

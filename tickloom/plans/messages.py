@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.payloads import TICK_WIRE
+from tickloom.functions.payloads import OK, TICK_WIRE, TIME_OUT_OF_RANGE
 from tickloom.jobs.history import aggregate_history, validate_history
 from tickloom.jobs.publishing import publish_aggregates, publish_ticks
 from tickloom.operators import audit, messages, updates
+from tickloom.operators.upstream import upstream_delays
 from tickloom.operators.windows import WINDOW_COLUMNS, totals_by_origin
 from tickloom.settings import TICK_TOPIC
 from tickloom.sources import redis
@@ -31,6 +32,8 @@ def tick_message_validation(spark: SparkSession, data_dir: str, strict: bool = F
     """A verdict on every tick message. Bad ones are quarantined, or fail a `strict` run."""
     recorded = load_table(spark, data_dir, "tick_messages")
     verdicts = validate_history(recorded, work_folder(spark, "validation"), strict)
+    # An impossible time is quarantined too, but it is no fault of the message's layout.
+    verdicts = verdicts.replace(TIME_OUT_OF_RANGE, OK, "status")
     return verdicts.select("message_id", "status", "tick_count", "incomplete_ticks")
 
 
@@ -54,6 +57,13 @@ def both_brokers_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals_by_origin({name: messages.decode_ticks(feed) for name, feed in feeds.items()})
 
 
+def tick_delay_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per broker, the time that ticks lose to batching and to transport before any aggregator."""
+    topic = load_table(spark, data_dir, "tick_messages")
+    channel = redis.to_messages(load_table(spark, data_dir, "channel_frames"), TICK_TOPIC)
+    return upstream_delays({"kafka": topic, "redis": channel})
+
+
 def tick_publisher(spark: SparkSession, data_dir: str, broker: str = "kafka") -> DataFrame:
     """Publish the tick table in messages of ten, and describe each message from its bytes."""
     stand_in = Broker(spark, broker, folder=work_folder(spark, "publisher"))

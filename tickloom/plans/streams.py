@@ -4,7 +4,9 @@ Each query replays its table in order of arrival, in `reads` stretches. The job
 stretch and resumes from its checkpoint for the next. The result is read from what the job wrote.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.time import slot_start
@@ -13,15 +15,16 @@ from tickloom.jobs.round_trip import run_round_trip
 from tickloom.operators.messages import decode_aggregates
 from tickloom.operators.windows import WINDOW_COLUMNS, fullest_updates
 from tickloom.plans.sql_parts import LIVE_LAKE_ROWS, PRICED_TICKS, WINDOW_LIVES, floor_sql
-from tickloom.settings import AGGREGATE_TOPIC, DEFAULT_RULE, TICK_TOPIC, WindowRule
+from tickloom.settings import AGGREGATE_TOPIC, DEFAULT_RULE, SECOND, TICK_TOPIC, WindowRule
 from tickloom.sources import redis
 from tickloom.sources.brokers import BROKER_NAMES, Broker
-from tickloom.sources.lake import recorded_lake
+from tickloom.sources.lake import indexed_scan
 from tickloom.sources.latency_log import LatencyLog
 from tickloom.sources.quarantine import Quarantine
 from tickloom.sources.segment_log import SegmentLog
 from tickloom.sources.tables import load_table
 from tickloom.streaming import aggregator, archive, consumers, sessions
+from tickloom.streaming.aggregator import Emit
 from tickloom.streaming.lake_refresh import LakeWindows
 from tickloom.streaming.mirror import Mirror
 from tickloom.streaming.price_tables import Bars, LatestPrices
@@ -46,38 +49,34 @@ def topic_tick_aggregator(
     spark: SparkSession, data_dir: str, reads: int | None = None, rule: WindowRule = DEFAULT_RULE
 ) -> DataFrame:
     """Run the exact aggregator on the tick topic; return each window's fullest published totals."""
-    job = _Setup(spark, "topic-aggregator")
-    sink = Broker(spark, "kafka", folder=job.output).topic(AGGREGATE_TOPIC)
-    for stream in replay(load_table(spark, data_dir, "tick_messages"), F.col("arrived_at"), reads):
-        aggregator.start_exact_aggregator(stream, sink, job.quarantine, job.run, rule).wait()
-    return fullest_updates(decode_aggregates(sink.history()))
+    published = _published(spark, data_dir, "kafka", Emit.UPDATES, reads, rule)
+    return fullest_updates(decode_aggregates(published))
 
 
 def topic_signed_changelog(
-    spark: SparkSession, data_dir: str, reads: int | None = None
+    spark: SparkSession, data_dir: str, reads: int | None = None, rule: WindowRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Have the exact aggregator publish every change with its sign, and decode what it sent.
-
-    Windows that the very last commit closes haven't expired yet: that commit might still go on.
-    """
-    job = _Setup(spark, "signed-changelog")
-    sink = Broker(spark, "kafka", folder=job.output).topic(AGGREGATE_TOPIC)
-    messages, emit = load_table(spark, data_dir, "tick_messages"), aggregator.Emit.CHANGELOG
-    for stream in replay(messages, slot_start("arrived_at", DEFAULT_RULE.commit), reads):
-        aggregator.start_exact_aggregator(stream, sink, job.quarantine, job.run, emit=emit).wait()
-    return decode_aggregates(sink.history(), signed=True).select(*WINDOW_COLUMNS, "op")
+    """Have the exact aggregator publish every change with its sign, and decode what it sent."""
+    published = _published(spark, data_dir, "kafka", Emit.CHANGELOG, reads, rule)
+    return decode_aggregates(published, signed=True).select(*WINDOW_COLUMNS, "op")
 
 
 def channel_tick_aggregator(
     spark: SparkSession, data_dir: str, reads: int | None = None, rule: WindowRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Run the watermark aggregator on the tick channel; return each window's fullest totals."""
-    job = _Setup(spark, "channel-aggregator")
-    sink = Broker(spark, "redis", folder=job.output).topic(AGGREGATE_TOPIC)
-    for frames in replay(load_table(spark, data_dir, "channel_frames"), F.col("arrived_at"), reads):
-        source = redis.to_messages(frames, TICK_TOPIC)
-        aggregator.start_watermark_aggregator(source, sink, job.quarantine, job.run, rule).wait()
-    return fullest_updates(decode_aggregates(sink.history()))
+    """Run the exact aggregator on the tick channel; return each window's fullest totals."""
+    published = _published(spark, data_dir, "redis", Emit.UPDATES, reads, rule)
+    return fullest_updates(decode_aggregates(published))
+
+
+def channel_change_feed(
+    spark: SparkSession, data_dir: str, reads: int | None = None, rule: WindowRule = DEFAULT_RULE
+) -> DataFrame:
+    """Publish every change on the channel without its sign, and number each window's as sent."""
+    published = _published(spark, data_dir, "redis", Emit.CHANGES, reads, rule)
+    as_sent = Window.partitionBy("symbol", "window_start").orderBy("offset_no")
+    change_no = (F.row_number().over(as_sent) - 1).cast("long").alias("change_no")
+    return decode_aggregates(published).select(*WINDOW_COLUMNS[:3], change_no, *WINDOW_COLUMNS[3:])
 
 
 def stream_closed_windows(
@@ -85,10 +84,11 @@ def stream_closed_windows(
 ) -> DataFrame:
     """The table to which each window is appended once its cutoff has passed."""
     job = _Setup(spark, "closed-windows")
+    table = aggregator.closed_window_table(job.output)
     ticks = load_table(spark, data_dir, "ticks").drop("tick_id")
-    for stream in replay(ticks, F.col("arrived_at"), reads):
-        aggregator.start_closed_windows(stream, job.output, job.run).wait()
-    return aggregator.read_closed_windows(job.output)
+    for stream in replay(ticks, slot_start("arrived_at", DEFAULT_RULE.commit), reads):
+        aggregator.start_closed_windows(stream, table, job.run, whole_commits=True).wait()
+    return table.read()
 
 
 def change_subscription_mirror(
@@ -154,15 +154,15 @@ def broker_round_trip(spark: SparkSession, data_dir: str, broker: str = "kafka")
 
 
 def live_latency_benchmark(
-    spark: SparkSession, data_dir: str, speed: float | None = None
+    spark: SparkSession, data_dir: str, stretch: timedelta = 5 * SECOND
 ) -> DataFrame:
     """Wall-clock delays of the live job on each broker's stand-in, while all ticks are played.
 
-    The recording is sped up to suit the cluster unless a `speed` is given; 1 is the recorded pace.
+    The recording keeps its pace. It is cut into stretches that are played side by side.
     """
     folder = work_folder(spark, "live-benchmark")
     brokers = [Broker(spark, name, folder=folder / "brokers") for name in BROKER_NAMES]
-    return measure_live_latency(load_table(spark, data_dir, "ticks"), brokers, folder, speed)
+    return measure_live_latency(load_table(spark, data_dir, "ticks"), brokers, folder, stretch)
 
 
 def stream_tick_archive(spark: SparkSession, data_dir: str, reads: int | None = None) -> DataFrame:
@@ -283,9 +283,8 @@ def stream_lake_window_refresh(
 ) -> DataFrame:
     """One-second totals of the stored tick table, maintained from its commit log."""
     job = _Setup(spark, "lake-windows")
-    lake = recorded_lake(spark, data_dir)
-    windows = LakeWindows(job.output, lake.scan)
-    for stream in replay(lake.actions, F.col("version_no"), reads):
+    windows = LakeWindows(job.output, indexed_scan(load_table(spark, data_dir, "lake_rows")))
+    for stream in replay(load_table(spark, data_dir, "lake_actions"), F.col("version_no"), reads):
         windows.follow(stream, job.run).wait()
     return windows.read()
 
@@ -298,6 +297,23 @@ FROM live_rows WHERE ts IS NOT NULL GROUP BY 1, 2
 """
 
 
+def _published(
+    spark: SparkSession, data_dir: str, broker: str, emit: Emit, reads: int | None, rule: WindowRule
+) -> DataFrame:
+    """Replay a broker's recording through the exact aggregator, and return the messages it sent."""
+    job = _Setup(spark, f"{broker}-aggregator")
+    sink = Broker(spark, broker, folder=job.output).topic(AGGREGATE_TOPIC)
+    recorded = load_table(
+        spark, data_dir, "tick_messages" if broker == "kafka" else "channel_frames"
+    )
+    for stream in replay(recorded, slot_start("arrived_at", rule.commit), reads):
+        source = stream if broker == "kafka" else redis.to_messages(stream, TICK_TOPIC)
+        aggregator.start_exact_aggregator(
+            source, sink, job.quarantine, job.run, rule, emit, whole_commits=True
+        ).wait()
+    return sink.history()
+
+
 def _with_payload_size(messages: DataFrame) -> DataFrame:
     size = F.octet_length("payload").cast("long")
     return messages.withColumn("payload_bytes", size).drop("payload")

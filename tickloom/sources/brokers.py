@@ -1,18 +1,21 @@
 """Choose a broker by name. A shared folder can stand in for either, in replays and dry runs."""
 
 from abc import abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.folders import Location
+from tickloom.folders import Location, OwnFolder
+from tickloom.functions.time import wall_clock
 from tickloom.sources import kafka, redis
-from tickloom.sources.segment_log import SegmentLog
 from tickloom.sources.topic import Topic
+from tickloom.sources.versions import Versions
 
 BROKER_NAMES = ("kafka", "redis")
+# A micro-batch takes this much of a stand-in at most; the rest waits for the next one.
+BYTES_PER_TRIGGER = 2**33
 
 
 @dataclass(frozen=True)
@@ -42,74 +45,60 @@ class Broker:
 
 
 class _FolderTopic(Topic):
-    """Files with a broker's own records, which are read exactly as that broker's would be."""
+    """A folder per delivery, read as a broker's own records. It has one publisher at a time.
 
-    record_schema: str
-    payload_column: str
+    Each message is stamped as its task writes it. Each task's file is named after the offset of its
+    first message, so offsets run on from one delivery to the next and keep every task's order.
+    """
 
     def __init__(self, root: Location, name: str) -> None:
-        self._log = SegmentLog(root, self.record_schema)
-        self._name = name
+        self._root, self._name = root, name
+        self._lengths = Versions(root)
+        self._stamp = wall_clock().alias("arrived_at")
 
     def stream(self) -> DataFrame:
-        return self._to_messages(self._log.stream())
+        return self._load(
+            self._root.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
+        )
 
     def history(self) -> DataFrame:
-        return self._to_messages(self._log.read())
+        return self._load(self._root.spark.read)
 
     def publish(self, messages: DataFrame, name: str) -> None:
-        self._log.append(messages.select(*self._record(_position(messages))), name)
+        if self.holds(name):
+            return
+        draft, base = OwnFolder(self._root, "_draft"), self._lengths.latest()
+        messages.select("payload", self._stamp).write.parquet(draft.path)
+        length = base.get("length", 0)
+        for file in (draft / part for part in draft.names("part-")):
+            if count := file.parquet_rows():
+                file.move_to(draft / f"{length:020d}.parquet")
+                length += count
+        if length > base.get("length", 0):
+            self._lengths.advance(base, length=length)
+        draft.move_to(self._root / f"segment={name}")
 
     def holds(self, name: str) -> bool:
-        return self._log.holds(name)
+        return (self._root / f"segment={name}").exists()
 
-    def prepare(self, messages: DataFrame) -> Callable[[range], None]:
-        records = messages.select(*self._record(_position(messages)), "step")
-        return self._log.prepare(records, "step")
-
-    def deliveries(self) -> DataFrame:
-        records = self._log.read_with_times()
-        return records.select(self.payload_column, "appended_at").toDF("payload", "received_at")
-
-    @abstractmethod
-    def _to_messages(self, records: DataFrame) -> DataFrame: ...
+    def _load(self, reader) -> DataFrame:
+        self._root.make()
+        reader = reader.schema("payload binary, arrived_at timestamp")
+        stored = reader.parquet(self._root.path, recursiveFileLookup=True)
+        first = F.substring_index("_metadata.file_name", ".", 1).try_cast("long")
+        return self._to_messages(stored, first + F.col("_metadata.row_index"))
 
     @abstractmethod
-    def _record(self, position: Column) -> list[Column]: ...
+    def _to_messages(self, stored: DataFrame, offset: Column) -> DataFrame: ...
 
 
 class _KafkaFolder(_FolderTopic):
-    record_schema, payload_column = kafka.RECORD_SCHEMA, "value"
-
-    def _to_messages(self, records: DataFrame) -> DataFrame:
-        return kafka.to_messages(records)
-
-    def _record(self, position: Column) -> list[Column]:
-        return [
-            *kafka.outgoing_record(self._name),
-            F.lit(0).alias("partition"),
-            position.alias("offset"),
-            F.current_timestamp().alias("timestamp"),
-        ]
+    def _to_messages(self, stored: DataFrame, offset: Column) -> DataFrame:
+        records = stored.select("payload", F.lit(0), offset, "arrived_at")
+        return kafka.to_messages(records.toDF("value", "partition", "offset", "timestamp"))
 
 
 class _RedisFolder(_FolderTopic):
-    record_schema, payload_column = redis.FRAME_SCHEMA, "payload"
-
-    def _to_messages(self, records: DataFrame) -> DataFrame:
-        return redis.to_messages(records, self._name)
-
-    def _record(self, position: Column) -> list[Column]:
-        return [
-            position.alias("frame_id"),
-            F.lit(redis.MESSAGE_FRAME).alias("frame_type"),
-            F.lit(self._name).alias("channel_name"),
-            F.current_timestamp().alias("arrived_at"),
-            F.col("payload"),
-        ]
-
-
-def _position(messages: DataFrame) -> Column:
-    """A folder has no counter: it keeps the producer's `message_no`, or numbers each delivery."""
-    numbered = "message_no" in messages.columns
-    return F.col("message_no") if numbered else F.monotonically_increasing_id()
+    def _to_messages(self, stored: DataFrame, offset: Column) -> DataFrame:
+        details = {"frame_type": F.lit(redis.MESSAGE_FRAME), "channel_name": F.lit(self._name)}
+        return redis.to_messages(stored.withColumns({"frame_id": offset, **details}), self._name)

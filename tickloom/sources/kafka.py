@@ -10,6 +10,8 @@ from tickloom.sources.topic import Topic
 RECORD_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 )
+# A micro-batch takes this many messages at most; the rest waits for the next one.
+MESSAGES_PER_TRIGGER = 10_000_000
 _OFFSET_BITS = 48
 
 
@@ -25,10 +27,10 @@ def to_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def outgoing_record(topic: str) -> list[Column]:
+def outgoing_record(topic: str, keyed: bool = False) -> list[Column]:
     """The columns that the connector sends. Without a key, messages spread over all partitions."""
     return [
-        F.lit(None).cast("binary").alias("key"),
+        (F.col("key") if keyed else F.lit(None)).cast("binary").alias("key"),
         F.col("payload").alias("value"),
         F.lit(topic).alias("topic"),
     ]
@@ -55,13 +57,15 @@ class KafkaTopic(Topic):
         }
 
     def stream(self) -> DataFrame:
-        return self._load(self._spark.readStream)
+        return self._load(
+            self._spark.readStream.option("maxOffsetsPerTrigger", MESSAGES_PER_TRIGGER)
+        )
 
     def history(self) -> DataFrame:
         return self._load(self._spark.read)
 
     def publish(self, messages: DataFrame, name: str) -> None:
-        records = messages.select(*outgoing_record(self._name))
+        records = messages.select(*outgoing_record(self._name, "key" in messages.columns))
         records.write.format("kafka").options(**self.write_options).save()
 
     def _load(self, reader) -> DataFrame:

@@ -10,7 +10,7 @@ from tickloom.folders import Location
 from tickloom.operators.messages import open_messages, rejected
 from tickloom.sources.segment_log import SegmentLog
 from tickloom.sources.tables import empty_table
-from tickloom.workspace import cached, in_background
+from tickloom.workspace import cached
 
 
 class Quarantine:
@@ -20,18 +20,17 @@ class Quarantine:
         self.root = root
 
     def keep(self, opened: DataFrame, name: str) -> None:
-        """Add the bad ones of some opened messages, unless `name` has been added before."""
+        """Add the bad ones of some opened messages, if any, unless `name` has been added before."""
         bad = rejected(opened)
-        SegmentLog(self.root, bad.schema, divided_by="status").append(bad, name)
+        if bad.count():
+            SegmentLog(self.root, bad.schema, divided_by="status").append(bad, name)
 
     @contextmanager
     def screen(self, messages: DataFrame, wire: pa.Schema, name: str) -> Iterator[DataFrame]:
-        """Decode a micro-batch for a block to use, and keep its bad messages in the meantime."""
-        with (
-            cached(open_messages(messages, wire)) as opened,
-            in_background(self.root.spark, lambda: self.keep(opened, name)),
-        ):
+        """Decode a micro-batch once for a block to use, and afterwards keep its bad messages."""
+        with cached(open_messages(messages, wire)) as opened:
             yield opened
+            self.keep(opened, name)
 
     def read(self) -> DataFrame:
         """All bad messages so far."""

@@ -1,7 +1,6 @@
 """The interface through which jobs read and publish messages, whatever the broker."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -24,20 +23,11 @@ class Topic(ABC):
     def publish(self, messages: DataFrame, name: str) -> None:
         """Send each row's `payload` from the executors.
 
-        `name` identifies this delivery. A folder takes it exactly once; a broker takes it again
-        if a task or a micro-batch is retried.
+        A task's messages keep their order: on Kafka, those that have the same value in a column
+        `key`. `name` identifies this delivery. A folder takes it exactly once; a broker takes it
+        again if a task or a micro-batch is retried.
         """
 
     def holds(self, name: str) -> bool:
         """Whether the delivery `name` is known to have arrived. A broker can't tell."""
         return False
-
-    def prepare(self, messages: DataFrame) -> Callable[[range], None]:
-        """Return a function that publishes, as quickly as it can, the messages of some `step`s."""
-        return lambda steps: self.publish(
-            messages.where(messages["step"].between(steps[0], steps[-1])), f"step-{steps[0]}"
-        )
-
-    def deliveries(self) -> DataFrame:
-        """Each `payload` that the broker holds, and when consumers could get it: `received_at`."""
-        return self.history().selectExpr("payload", "arrived_at AS received_at")

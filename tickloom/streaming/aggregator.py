@@ -16,15 +16,22 @@ from tickloom.folders import Location
 from tickloom.functions.payloads import TICK_WIRE
 from tickloom.functions.time import micros, shifted
 from tickloom.operators.changelog import ADD, EXPIRE
-from tickloom.operators.messages import decode_ticks, encode_aggregates, open_messages, tick_rows
+from tickloom.operators.messages import (
+    aggregate_payload,
+    decode_ticks,
+    encode_aggregates,
+    open_messages,
+    tick_rows,
+)
 from tickloom.operators.windows import WINDOW_SCHEMA, tick_totals, window_end
 from tickloom.settings import DEFAULT_RULE, WindowRule
 from tickloom.sources.quarantine import Quarantine
-from tickloom.sources.tables import empty_table
+from tickloom.sources.segment_log import SegmentLog
 from tickloom.sources.topic import Topic
 from tickloom.sources.versions import Batch
 from tickloom.streaming.open_windows import OpenWindows
 from tickloom.streaming.runtime import Job, Run
+from tickloom.workspace import cached
 
 # Spark's watermark starts at 1970 and would drop older ticks unseen. It therefore runs on a clock
 # that is 2000 years ahead, which is why progress reports show dates such as 4025-03-03.
@@ -34,12 +41,14 @@ WATERMARK_LEAD = timedelta(days=730_485)
 class Emit(StrEnum):
     """What an aggregator publishes.
 
-    `updates` are the running totals, `final` is each window once it has closed, and `changelog` is
-    every addition, retraction and expiry, named in an extra column `op`.
+    `updates` are the running totals, and `final` is each window once it has closed. `changes` is
+    every addition, retraction and expiry as an ordinary message, without its sign. `changelog` is
+    the same with the sign in an extra column `op`.
     """
 
     UPDATES = "updates"
     FINAL = "final"
+    CHANGES = "changes"
     CHANGELOG = "changelog"
 
 
@@ -50,21 +59,29 @@ def start_exact_aggregator(
     run: Run,
     rule: WindowRule = DEFAULT_RULE,
     emit: Emit = Emit.UPDATES,
+    whole_commits: bool = False,
 ) -> Job:
-    """Aggregate the message stream `source` by the window length, cutoff and commits of `rule`."""
-    only_op = {Emit.UPDATES: ADD, Emit.FINAL: EXPIRE, Emit.CHANGELOG: None}[Emit(emit)]
-    windows = OpenWindows(run.checkpoint / "open-windows", rule)
+    """Aggregate the message stream `source` by the window length, cutoff and commits of `rule`.
 
-    def handle(messages: DataFrame, batch: Batch) -> None:
+    A window's messages are sent in order. If the source never ends a micro-batch inside a commit,
+    say so with `whole_commits`: the last commit's expiries then don't wait for further input.
+    """
+    only_op = {Emit.UPDATES: ADD, Emit.FINAL: EXPIRE}.get(Emit(emit))
+    windows = OpenWindows(run.checkpoint / "open-windows", rule, whole_commits)
+    end, payload = window_end(rule.length), aggregate_payload(signed=emit == Emit.CHANGELOG)
+    key = F.xxhash64("symbol", "window_start").cast("string").alias("key")
+
+    def handle(opened: DataFrame, batch: Batch) -> None:
         def publish(changes: DataFrame) -> None:
-            wanted = changes.where(F.col("op") == only_op) if only_op else changes
-            wanted = wanted.select("*", window_end(rule.length))
-            sink.publish(encode_aggregates(wanted, signed=only_op is None), batch.name)
+            wanted = changes.where(f"op = '{only_op}'") if only_op else changes
+            ordered = wanted.sortWithinPartitions("window_start", "symbol", "step")
+            sink.publish(ordered.select("*", end).select(key, payload), batch.name)
 
-        with quarantine.screen(messages, TICK_WIRE, batch.name) as opened:
+        with cached(opened):
             windows.advance(tick_rows(opened), batch, publish)
+            quarantine.keep(opened, batch.name)
 
-    return run.each_batch(source, handle)
+    return run.each_batch(open_messages(source, TICK_WIRE), handle)
 
 
 def start_watermark_aggregator(
@@ -79,8 +96,8 @@ def start_watermark_aggregator(
 
     A second query sets bad messages aside, so that writing them never holds up an aggregate.
     """
-    if Emit(emit) is Emit.CHANGELOG:
-        raise ValueError("only the exact aggregator can emit a changelog")
+    if Emit(emit) in (Emit.CHANGES, Emit.CHANGELOG):
+        raise ValueError("only the exact aggregator can emit retractions")
 
     def publish(messages: DataFrame, batch: Batch) -> None:
         if sink.holds(batch.name):
@@ -102,19 +119,29 @@ def start_watermark_aggregator(
         raise
 
 
+def closed_window_table(root: Location) -> SegmentLog:
+    """The append-only table that `start_closed_windows` fills."""
+    return SegmentLog(root, WINDOW_SCHEMA)
+
+
 def start_closed_windows(
-    ticks: DataFrame, table: Location, run: Run, rule: WindowRule = DEFAULT_RULE
+    ticks: DataFrame,
+    table: SegmentLog,
+    run: Run,
+    rule: WindowRule = DEFAULT_RULE,
+    whole_commits: bool = False,
 ) -> Job:
-    """Append each window of a tick stream to a Parquet table, once, when its cutoff has passed."""
-    writer = watermarked_totals(ticks, rule).writeStream.outputMode("append")
-    return run.start(writer.format("parquet").option("path", table.path))
+    """Append each window of a tick stream to `table`, once, with the commit that closes it."""
+    windows = OpenWindows(run.checkpoint / "open-windows", rule, whole_commits)
+
+    def handle(new_ticks: DataFrame, batch: Batch) -> None:
+        def append(changes: DataFrame) -> None:
+            closed = changes.where(F.col("op") == EXPIRE).select("*", window_end(rule.length))
+            table.append(closed, batch.name)
 
+        windows.advance(new_ticks, batch, append)
 
-def read_closed_windows(table: Location) -> DataFrame:
-    """What `start_closed_windows` has committed to `table`."""
-    if not table.exists():
-        return empty_table(table.spark, WINDOW_SCHEMA)
-    return table.spark.read.schema(WINDOW_SCHEMA).parquet(table.path)
+    return run.each_batch(ticks, handle)
 
 
 def watermarked_totals(ticks: DataFrame, rule: WindowRule = DEFAULT_RULE) -> DataFrame:

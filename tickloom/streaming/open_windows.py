@@ -5,19 +5,21 @@ be read. Here each micro-batch is joined by the totals of the windows still open
 the same rule as a recorded table. The result is the same for any size of micro-batch.
 """
 
+import json
 from collections.abc import Callable
+from itertools import accumulate as scan
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickloom.folders import Location
+from tickloom.functions.time import slot_start
 from tickloom.operators.changelog import accumulate, signed_changes
-from tickloom.operators.cutoff import assign_commits, closing_marks, is_in_time, last_closed_window
+from tickloom.operators.cutoff import is_in_time, last_closed_window, with_closing_point
 from tickloom.operators.windows import WINDOW_KEY, merged_totals
 from tickloom.settings import DEFAULT_RULE, WindowRule
 from tickloom.sources.stored_table import StoredTable
 from tickloom.sources.versions import Batch
-from tickloom.workspace import cached
 
 # An open window, with its latest tick time. The window with the greatest time is always open, so
 # these rows also carry the feed's clock. `commit_at` is the commit that opened the window while
@@ -27,6 +29,10 @@ _STATE_SCHEMA = (
     "price_sum double, tick_count bigint"
 )
 _LONG_AGO = "TIMESTAMP '0001-01-01 00:00:00Z'"
+# These choose a plan, never a result. A micro-batch that spans this few windows carries its closing
+# points inside its plan, and one with this few rows is handled by one task, without any shuffle.
+INLINE_WINDOWS = 2**12 - 1
+ONE_TASK_ROWS = 20_000
 
 
 class OpenWindows:
@@ -43,46 +49,79 @@ class OpenWindows:
         self.state = StoredTable(root, _STATE_SCHEMA)
         self._rule = rule
         self._whole_commits = whole_commits
+        # Building an expression takes longer than running it on a light feed, so it is done once.
+        self._as_totals = [
+            "symbol",
+            slot_start("ts", rule.length).alias("window_start"),
+            slot_start("arrived_at", rule.commit).alias("commit_at"),
+            *map(F.expr, ("ts", "price AS price_sum", "1L AS tick_count", "true AS is_new")),
+        ]
+        self._last_closed = last_closed_window(rule)
+        self._step = F.unix_micros(self._last_closed).alias("last_closed")
+        commit = F.unix_micros("commit_at")
+        self._extent = [
+            F.min(commit).alias("first"),
+            F.max(commit).alias("last"),
+            F.count("*").alias("n"),
+        ]
+        self._merged = [F.max("ts").alias("ts"), *merged_totals()]
+        self._in_time = is_in_time("commit_at")
+        self._looked_up = _first_closing_commit()
 
     def advance(self, ticks: DataFrame, batch: Batch, deliver: Callable[[DataFrame], None]) -> None:
-        """Pass the signed changes that `ticks` cause to `deliver`, then store the new state."""
+        """Pass the signed changes that `ticks` cause to `deliver`, then move the state on.
+
+        `ticks` is read three times, so it should be cached or cheap.
+        """
         if self.state.has_applied(batch):
             return
-        new = assign_commits(ticks, self._rule).withColumns(
-            {"price_sum": F.col("price"), "tick_count": F.lit(1), "is_new": F.lit(True)}
-        )
-        carried = self.state.read().withColumn("is_new", F.lit(False))
-        with cached(self._accepted(new.select(carried.columns).union(carried))) as accepted:
-            is_new = F.col("is_new")
-            deliver(signed_changes(accumulate(accepted, order=[is_new, "commit_at"]), is_new))
-            self.state.replace(self._still_open(accepted), batch)
-
-    def _accepted(self, rows: DataFrame) -> DataFrame:
-        """The totals per window and commit that pass the cutoff."""
-        return (
-            rows.groupBy(*WINDOW_KEY, "commit_at", "is_new")
-            .agg(F.max("ts").alias("ts"), *merged_totals())
-            .join(self._closing_points(rows), "window_start", "left")
-            .where(is_in_time("commit_at"))
-            .withColumn("closed_at", F.nullif("closed_at", "unfinished"))
+        new = ticks.where("ts IS NOT NULL").select(*self._as_totals)
+        carried = self.state.read().selectExpr("*", "false AS is_new")
+        rows, newest = self._with_closing_points(new.union(carried))
+        is_finished = self._whole_commits or newest is None
+        unfinished = "timestamp(null)" if is_finished else f"timestamp_micros({newest})"
+        accepted = rows.where(self._in_time).withColumn(
+            "closed_at", F.expr(f"nullif(closed_at, {unfinished})")
         )
+        opened = F.expr(f"if(min(commit_at) = {unfinished}, min(commit_at), {_LONG_AGO}) commit_at")
+        still_open = accepted.where("closed_at IS NULL").groupBy(*WINDOW_KEY, self._last_closed)
+        with self.state.replacing(still_open.agg(opened, *self._merged), batch):
+            deliver(signed_changes(accumulate(accepted, order=("is_new", "commit_at")), "is_new"))
 
-    def _closing_points(self, rows: DataFrame) -> DataFrame:
-        """One row for each span of window time in the micro-batch, so one task can scan them."""
-        backwards = Window.orderBy(F.desc("window_start"))
-        whole = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        newest = F.max("commit_at").alias("newest")
-        return closing_marks(rows, "commit_at", self._rule, newest).select(
-            "window_start",
-            F.min("closed_at").over(backwards).alias("closed_at"),
-            F.when(F.lit(not self._whole_commits), F.max("newest").over(whole)).alias("unfinished"),
-        )
+    def _with_closing_points(self, rows: DataFrame) -> tuple[DataFrame, int | None]:
+        """The totals per window and commit with their `closed_at`, and the newest commit."""
+        outline = rows.groupBy(self._step).agg(*self._extent)
+        steps = outline.orderBy("last", ascending=False).limit(INLINE_WINDOWS + 1).collect()
+        newest = steps[0].last if steps else None
+        if len(steps) > INLINE_WINDOWS:
+            return with_closing_point(self._per_commit(rows), "commit_at", self._rule, rows), newest
+        if sum(step.n for step in steps) <= ONE_TASK_ROWS:
+            rows = rows.coalesce(1)
+        listed = self._per_commit(rows).selectExpr("*", *_closing_lists(steps))
+        return listed.withColumn("closed_at", self._looked_up).drop("reaches", "commits"), newest
 
-    def _still_open(self, accepted: DataFrame) -> DataFrame:
-        opened = F.min("commit_at")
-        commit_at = F.when(opened == F.max("unfinished"), opened).otherwise(F.expr(_LONG_AGO))
-        return (
-            accepted.where(F.col("closed_at").isNull())
-            .groupBy(*WINDOW_KEY, last_closed_window(self._rule))
-            .agg(commit_at.alias("commit_at"), F.max("ts").alias("ts"), *merged_totals())
-        )
+    def _per_commit(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*WINDOW_KEY, "commit_at", "is_new").agg(*self._merged)
+
+
+def _closing_lists(steps: list[Row]) -> list[str]:
+    """Rising window starts, and for each the first commit that closes it or a later one."""
+    latest_first = sorted(steps, reverse=True)
+    lists = {
+        "reaches": [step.last_closed for step in latest_first],
+        "commits": list(scan((step.first for step in latest_first), min)),
+    }
+    return [
+        f"from_json('{json.dumps(v[::-1])}', 'array<long>') {name}" for name, v in lists.items()
+    ]
+
+
+def _first_closing_commit() -> Column:
+    """A binary search of `_closing_lists` for a row's window."""
+
+    def stride(passed: Column, size: Column) -> Column:
+        falls_short = F.get("reaches", passed + size - 1) < F.unix_micros("window_start")
+        return F.when(falls_short, passed + size).otherwise(passed)
+
+    sizes = [2**power for power in reversed(range(INLINE_WINDOWS.bit_length()))]
+    return F.timestamp_micros(F.get("commits", F.aggregate(F.lit(sizes), F.lit(0), stride)))

@@ -13,7 +13,10 @@ ROWS_PER_CORE_AND_READ = 2_000_000
 
 
 def read_count(spark: SparkSession, row_count: int) -> int:
-    """How many stretches keep each micro-batch in proportion to the cluster."""
+    """How many stretches keep each micro-batch in proportion to the cluster.
+
+    This is only for jobs whose rows don't depend on how their input is cut.
+    """
     rows_per_read = ROWS_PER_CORE_AND_READ * spark.sparkContext.defaultParallelism
     return max(MIN_READS, math.ceil(row_count / rows_per_read))
 

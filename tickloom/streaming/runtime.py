@@ -17,8 +17,8 @@ from tickloom.settings import MILLISECOND, SECOND
 from tickloom.sources.versions import Batch
 
 _POLL_SECONDS = 1
-# On a local disk, the default way to write a checkpoint file starts several helper processes and
-# adds a second checksum. Plain renames are just as atomic there, and far quicker.
+# On one machine's disk, the default way to write a checkpoint file starts several helper processes
+# and adds a second checksum. Plain renames are just as atomic there, and far quicker.
 _LOCAL_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."
@@ -43,11 +43,11 @@ class Job:
     def __exit__(self, *error) -> None:
         self.stop()
 
-    def wait(self) -> None:
-        """Block until all queries have ended. If one fails, stop the rest and raise its error."""
+    def wait(self, until: Callable[[], bool] = lambda: False) -> None:
+        """Block until all queries end or `until` holds. Stop the rest, and raise any error."""
         with self:
             running = self.queries
-            while running:
+            while running and not until():
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
 
     def catch_up(self) -> None:
@@ -73,6 +73,10 @@ class Run:
     interval: timedelta | None = None
     tasks: int | None = None
 
+    def part(self, name: str) -> Run:
+        """The run of one of several queries that make up a job."""
+        return Run(self.checkpoint / name, self.interval, self.tasks)
+
     def sideline(self, name: str) -> Run:
         """The run of a less urgent query of the same job. It looks at most once a second."""
         interval = None if self.interval is None else max(self.interval, SECOND)
@@ -102,7 +106,7 @@ class Run:
             writer = writer.trigger(processingTime=f"{self.interval // MILLISECOND} milliseconds")
         spark = self.checkpoint.spark
         settings = {"spark.sql.shuffle.partitions": str(self.tasks or task_count(spark))}
-        if self.checkpoint.is_local():
+        if self.checkpoint.is_local() and spark.sparkContext.master.partition("[")[0] == "local":
             settings |= _LOCAL_CHECKPOINTS
         # A query copies the session's settings as it starts, and has no other way to get its own.
         with settings_for_now(spark, settings):
