@@ -24,12 +24,11 @@ def link_neighbours(
     for step in stretches(high - low, BLOCKS_PER_STEP):
         owners, blocks = expand_ranges(low[step], high[step])
         rows = probes[step][owners]
-        wanted = _lanes_from(firsts[rows] - BITS * blocks) & ~_lanes_from(
-            stops[rows] - BITS * blocks
-        )
+        first_row = BITS * blocks
+        wanted = _lanes_from(firsts[rows] - first_row) & ~_lanes_from(stops[rows] - first_row)
         found, lanes = close_lanes(planes, prints[rows], blocks, wanted, radius)
         hit, lane = np.nonzero(_unpack(lanes))
-        roots = _unite(roots, rows[found][hit], BITS * blocks[found][hit] + lane)
+        roots = _unite(roots, rows[found][hit], first_row[found][hit] + lane)
     return roots
 
 

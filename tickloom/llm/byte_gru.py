@@ -88,9 +88,8 @@ class Network(NamedTuple):
         means, squares = (list(map(np.zeros_like, self)) for _ in range(2))
         for step, batch in zip(range(1, steps + 1), batches):
             size = rate * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            for weight, slope, mean, square in zip(
-                network, network.gradients(*batch), means, squares
-            ):
+            slopes = network.gradients(*batch)
+            for weight, slope, mean, square in zip(network, slopes, means, squares):
                 mean += 0.1 * (slope - mean)
                 square += 0.01 * (slope**2 - square)
                 weight -= size * mean / (np.sqrt(square) + 1e-7)

@@ -76,11 +76,10 @@ def find_contamination(
         .select("doc", "shingle")
     )
     wanted = candidates.join(lookup(index.shingles.drop("value", "width", "rank")), "item")
-    shared = wanted.join(held.distinct(), ["doc", "shingle"]).groupBy(
-        "doc", "item", "size", "needed"
-    )
     return (
-        shared.count()
+        wanted.join(held.distinct(), ["doc", "shingle"])
+        .groupBy("doc", "item", "size", "needed")
+        .count()
         .where(F.col("count") >= F.col("needed"))
         .select(
             "doc.doc_id",
@@ -101,9 +100,8 @@ def index_items(items: DataFrame, shingle_words: int, min_containment: float) ->
         F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"),
         terms_of("text").alias("words"),
     ).withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
-    whole = _shingles(worded, [shingle_words]).where(
-        F.size(F.split("shingle", " ")) == F.col("width")
-    )
+    is_whole = F.size(F.split("shingle", " ")) == F.col("width")
+    whole = _shingles(worded, [shingle_words]).where(is_whole)
     item = Window.partitionBy("item")
     ranked = whole.distinct().withColumns(
         {
@@ -133,11 +131,14 @@ def search_candidates(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
         # Unlike a bare comparison, this implies no null check, which would split each text twice.
         F.coalesce(F.col("value") <= F.col("ceiling"), F.lit(False))
     )
-    agreeing = signed.select("doc", "value").join(lookup(index.signatures), "value")
-    counted = agreeing.groupBy("doc", "item", "min_agreeing").agg(
-        F.count_distinct("rank").alias("n")
+    return (
+        signed.select("doc", "value")
+        .join(lookup(index.signatures), "value")
+        .groupBy("doc", "item", "min_agreeing")
+        .agg(F.count_distinct("rank").alias("agreeing"))
+        .where(F.col("agreeing") >= F.col("min_agreeing"))
+        .select("doc", "item")
     )
-    return counted.where(F.col("n") >= F.col("min_agreeing")).select("doc", "item")
 
 
 def _document_words(docs: DataFrame) -> DataFrame:

@@ -10,8 +10,7 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-# How each part's start tag is written on pages with semantic tags, with class names, and with
-# neither.
+# Each part's start tag on pages with semantic tags, with class names, and with neither.
 _MARKUP = {
     "article": ("article", 'div class="post"', "div"),
     "menu": ("nav", 'div id="menu"', "div"),

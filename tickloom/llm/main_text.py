@@ -36,9 +36,8 @@ def train_block_tree(labelled: DataFrame, max_blocks: int = 50_000) -> Tree:
 
     pages = _with_blocks(labelled.dropna(subset=["html", "main_text"]), "main_text")
     blocks = pages.select("main_text", F.posexplode(bind(_marks_content(), examples)))
-    picked = blocks.select(
-        F.xxhash64("main_text", "pos").alias("draw"), "col"
-    ).orderBy("draw", "col")
+    draw = F.xxhash64("main_text", "pos").alias("draw")
+    picked = blocks.select(draw, "col").orderBy("draw", "col")
     table = picked.limit(max_blocks).select("col.*").toArrow()
     features = {name: table[name].to_numpy() for name in table.column_names}
     labels = features.pop("is_main")

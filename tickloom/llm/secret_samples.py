@@ -19,23 +19,22 @@ KEY_ALPHABETS = (
 )
 # Words that programs and paths are often named with.
 NAMING_WORDS = """
-    abstract access account adapter address admin analysis application archive array async attribute
-    authentication background backup base batch block body bucket buffer build button cache callback
-    change channel check child class click client close cluster column command common component
-    config connection content context controller copy count create current customer database debug
-    default delete deploy description development directory display document download driver dynamic
-    element empty encode engine environment error event example exception execute export extension
-    factory field file filter first folder format frame function generate get global graph group
-    handler header height helper history home http image implementation import index information
-    input instance interface internal invalid item job json key label layout length level library
-    limit link list load local logger main manager mapping maximum memory message method model
-    module name network next node notification number object offset option output package page
-    parameter parser password path policy pool process product project property provider public
-    query queue reader record release remove report repository request resource response result
-    retry review row schema search security server service session setting shared size source start
-    state static storage stream string support switch sync system table task template test thread
-    timeout token type update user util value version view weight widget window with worker write
-    zone
+    abstract access account adapter address analysis application archive array async attribute
+    authentication background backup batch block bucket buffer build button cache callback change
+    channel check child class click client close cluster column command component config connection
+    content context controller copy create current customer database debug default delete deploy
+    description development directory display document download dynamic element empty encode engine
+    environment error event example exception execute export extension factory field file filter
+    first folder format frame function generate get global graph group handler header height helper
+    history http image implementation import index information input instance interface internal
+    invalid item job json key label layout length level library limit link list load local logger
+    manager mapping maximum memory message method model module name network node notification number
+    object offset option output package page parameter parser password path policy pool process
+    product project property provider public query queue reader record release remove report
+    repository request resource response result retry schema search security server service session
+    setting shared source start state static storage stream string support switch sync system table
+    task template test thread timeout token update user value version view weight widget window with
+    worker write zone
 """.split()
 _PLAIN_WORD = r"(?<![A-Za-z0-9+/_=-])[A-Za-z][a-z]{1,23}(?![A-Za-z0-9+/_=-])"
 _NAMES_PER_DOCUMENT = 8
@@ -48,9 +47,8 @@ def labelled_samples(docs: DataFrame, max_documents: int = 500, size: int = 8000
     `max_documents` of `docs`, so that the corpus's own languages look ordinary too.
     """
     spark = docs.sparkSession
-    common = spark.range(size).select(
-        "id", F.split(F.lit(" ".join(NAMING_WORDS)), " ").alias("words")
-    )
+    naming_words = F.split(F.lit(" ".join(NAMING_WORDS)), " ")
+    common = spark.range(size).select("id", naming_words.alias("words"))
     sampled = bounded_sample(docs.select("doc_id", "text"), "doc_id", max_documents)
     worded = sampled.select(
         F.xxhash64("text").alias("id"),
@@ -99,6 +97,5 @@ def _names(rows: DataFrame, per_row: int) -> DataFrame:
 
 
 def _pick(choices: Column, *seeds: Column | str) -> Column:
-    return F.get(
-        choices, F.pmod(F.xxhash64(*seeds), F.greatest(F.size(choices), F.lit(1))).cast("int")
-    )
+    at = F.pmod(F.xxhash64(*seeds), F.greatest(F.size(choices), F.lit(1)))
+    return F.get(choices, at.cast("int"))

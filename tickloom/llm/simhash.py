@@ -54,7 +54,6 @@ def near_duplicate_groups(
     roots = least_connected(stage(links, "simhash-links")).toDF("bits", "root")
     rooted = distinct.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
     rooted = stage(rooted, "simhash-roots")
-    # A group's verdict is copied once per salt, so that neither join has a hot key.
     rooted = rooted.withColumn("salt", F.pmod(F.xxhash64("bits"), F.lit(SALTS)))
     groups = rooted.groupBy("root").agg(F.min("first").alias("first"))
     by_print = _hand_out(groups, rooted.drop("first"), "root").select("bits", "first")
@@ -77,10 +76,9 @@ def drop_near_duplicates(
     repeated = surplus.where("is_first")
     if repeated.isEmpty():
         return without(docs, surplus)
-    once = only(docs, repeated).groupBy("doc_id", F.xxhash64(or_empty()))
-    return without(docs, surplus).union(
-        once.agg(F.first(F.struct("*")).alias("row")).select("row.*")
-    )
+    copies = only(docs, repeated).groupBy("doc_id", F.xxhash64(or_empty()))
+    once = copies.agg(F.first(F.struct("*")).alias("row")).select("row.*")
+    return without(docs, surplus).union(once)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -103,9 +101,8 @@ def fingerprint_links(
     masks = bucket_masks(distinct.count(), max_distance)
     bucketed = distinct.select("bits", F.explode(F.lit(masks).cast("array<long>")).alias("mask"))
     bucketed = bucketed.withColumn("masked", F.col("bits").bitwiseAND(F.col("mask")))
-    sizes = bucketed.groupBy("mask", "masked").agg(
-        F.ceil(F.count("*") / slice_rows).alias("slices")
-    )
+    n_slices = F.ceil(F.count("*") / slice_rows).alias("slices")
+    sizes = bucketed.groupBy("mask", "masked").agg(n_slices)
     crowded = lookup(stage(sizes.where("slices > 1"), "simhash-crowded"))
 
     slices = F.coalesce("slices", F.lit(1))
@@ -139,6 +136,7 @@ def bucket_masks(n_prints: int, max_distance: int, bucket_rows: int = SLICE_ROWS
 
 
 def _hand_out(facts: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Join one row of `facts` per key to salted `rows`. It is copied per salt, so no key is hot."""
     copies = rows.select(key, "salt").distinct().join(facts, key)
     return rows.join(copies.repartition(key, "salt"), [key, "salt"])
 

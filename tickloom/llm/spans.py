@@ -45,13 +45,11 @@ def find_spans(text: Column, detectors: Sequence[Detector], min_score: float) ->
     )
 
     def uncovered(spans: Column) -> Column:
+        def sticking_out(reach: Column) -> Column:
+            return F.filter(spans, lambda span, at: span["base"] | (span["end"] > reach[at]))
+
         base_ends = F.transform(spans, lambda span: F.when(span["base"], span["end"]).otherwise(0))
-        return bind(
-            running(base_ends, F.greatest),
-            lambda reach: F.filter(
-                spans, lambda span, at: span["base"] | (span["end"] > reach[at])
-            ),
-        )
+        return bind(running(base_ends, F.greatest), sticking_out)
 
     fields = ("kind", "start", "end", "score", "base")
     kept = bind(F.sort_array(scored), uncovered)
@@ -80,11 +78,8 @@ def mask_spans(text: Column, spans: Column) -> Column:
     def masked(found: Column) -> Column:
         ends = running(F.transform(found, lambda span: span["end"]), F.greatest)
         # In a fixed-width encoding, a piece is cut without walking the text from its start.
-        rebuilt = bind(
-            F.encode(text, "UTF-32"), lambda wide: bind(
-                ends, lambda reach: rebuild(found, wide, reach)
-            )
-        )
+        encoded = F.encode(text, "UTF-32")
+        rebuilt = bind(encoded, lambda wide: bind(ends, lambda reach: rebuild(found, wide, reach)))
         return F.when(F.size(found) > 0, rebuilt).otherwise(text)
 
     return bind(spans, masked)

@@ -73,9 +73,8 @@ def _word_traits(words: pa.Array) -> dict[str, np.ndarray]:
     alphabet, place = list(map(chr, coded.dictionary.to_pylist())), coded.indices.to_numpy()
 
     def in_category(*prefixes: str) -> np.ndarray:
-        return np.array(
-            [unicodedata.category(c).startswith(prefixes) for c in alphabet], bool
-        )[place]
+        fits = [unicodedata.category(character).startswith(prefixes) for character in alphabet]
+        return np.array(fits, bool)[place]
 
     letters, digits = in_category("L", "M"), in_category("N")
     doubled = (points == np.roll(points, 1)) & ~letters & ~digits

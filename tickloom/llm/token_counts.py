@@ -73,6 +73,7 @@ def count_tokens(
         "start",
         "end",
     )
+    count_type = "double" if crossing is Crossing.SHARED else "long"
     zipped = F.posexplode(F.arrays_zip("parts", "shares", "crossings")).alias("section_no", "row")
     return (
         counted.select("doc_id", "doc_tokens", zipped)
@@ -81,9 +82,7 @@ def count_tokens(
             "doc_id",
             "section_no",
             *(f"row.parts.{name}" for name in ("section", "start", "end")),
-            F.col("row.shares").cast(
-                "double" if crossing is Crossing.SHARED else "long"
-            ).alias("n_tokens"),
+            F.col("row.shares").cast(count_type).alias("n_tokens"),
             F.col("row.crossings").alias("n_crossing"),
             "doc_tokens",
         )
@@ -127,13 +126,11 @@ def allocate(
     """
     ends = np.maximum.accumulate(ends)
     starts = np.maximum(starts, np.concatenate([[0], ends])[:-1])
-    first, stop = np.searchsorted(
-        ends, tokens[:, 0], "right"
-    ), np.searchsorted(starts, tokens[:, 1])
+    token_starts, token_ends = tokens.T
+    first, stop = np.searchsorted(ends, token_starts, "right"), np.searchsorted(starts, token_ends)
     token, section = expand_ranges(first, np.maximum(first, stop))
-    overlap = np.minimum(tokens[token, 1], ends[section]) - np.maximum(
-        tokens[token, 0], starts[section]
-    )
+    shared_end = np.minimum(token_ends[token], ends[section])
+    overlap = shared_end - np.maximum(token_starts[token], starts[section])
     token, section, overlap = (values[overlap > 0] for values in (token, section, overlap))
 
     touched = np.bincount(token, minlength=len(tokens))
