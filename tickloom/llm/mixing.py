@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.arrays import quotient
 from tickloom.llm.corpus import WORD, keyed_texts, lookup, or_empty
 from tickloom.operators.running import Span, running_count, running_sum, scan_in_blocks
+from tickloom.operators.slicing import task_count
 from tickloom.workspace import stage
 
 SWAP_PASSES = 32
@@ -155,8 +156,9 @@ def permute(index: Column, size: Column, key: Column) -> Column:
     """
 
     def swap_or_not(number: Column, turn: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(key, turn), size) - number, size)
-        return F.when(F.xxhash64(key, turn, F.greatest(number, partner)) < 0, partner).otherwise(number)
+        partner = F.pmod(F.shiftright(F.xxhash64(key, turn), 1) - number, size)
+        swaps = F.xxhash64(key, turn, F.greatest(number, partner)) < 0
+        return F.when(swaps, partner).otherwise(number)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(SWAP_PASSES)), index.cast("long"), swap_or_not)
 
@@ -204,14 +206,18 @@ def _fill_slots(quotas: DataFrame, settings: MixSettings) -> DataFrame:
     """Map each draw to a block. An epoch uses every block once, and the short one last."""
     width, size, index = settings.block_words, F.col("source_size"), F.col("index")
     epoch, rank = quotient(index, F.col("n_blocks")), index % F.col("n_blocks")
-    n_full = quotient(size, width)
-    key = F.xxhash64(F.lit(settings.seed), "origin", epoch)
+    # As columns, these two are computed once per slot instead of in every pass of the permutation.
+    fixed = {"n_full": quotient(size, width), "key": F.xxhash64(F.lit(settings.seed), "origin", epoch)}
+    n_full, key = map(F.col, fixed)
     block = F.when(rank < n_full, permute(rank, n_full, key)).otherwise(rank)
     words_left = F.least(size, F.col("words") - epoch * size) - rank * width
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(key, index), "origin", index)
     return (
         _numbered_draws(quotas, settings)
+        # A few rows of counts become many slots, so Spark would plan too few tasks by their size.
+        .repartition(task_count(quotas.sparkSession), "shard")
         .join(lookup(quotas), "origin")
+        .withColumns(fixed)
         .select(
             "shard",
             (F.row_number().over(shuffled) - 1).alias("slot"),
