@@ -1,10 +1,15 @@
 """Extraction from hand-written pages. Their text and their readers' comments are made up."""
 
+import re
+from html import unescape
+
 import numpy as np
 import pytest
 
+from tests.brute_force import table_rows
 from tests.compare import rows_of, tuples_of
 from tests.llm.documents import prose
+from tickloom.llm import queries
 from tickloom.llm.decision_tree import Split, grow_tree
 from tickloom.llm.html_blocks import text_blocks
 from tickloom.llm.html_examples import example_pages
@@ -32,6 +37,17 @@ PAGES = {
         f"<div>{LINKS}<p>{OTHER}</p></div><div>All rights kept</div>",
         ["Title", A, "Quite so.", B, C],
     ),
+    "layout names and unmarked replies": (
+        f"<div class=content-sidebar-wrap><article><h2 id=social-ads>Title</h2><p>{A}<pre>x "
+        f"<span class=comment># why</span></pre></article><div>{OTHER}</div></div>"
+        f"<main><section><h2>Replies</h2><p>{B}</section></main>",
+        ["Title", A, "x # why"],
+    ),
+    "flat": (
+        f"<p>Welcome</p>{LINKS}<h1>Title</h1><div>{A}</div><div>Indeed.</div><div>{B}</div>{LINKS}"
+        "<p>All rights kept</p>",
+        ["Title", A, "Indeed.", B],
+    ),
     "wrapped in a form": (f"<form><div>Sign in</div><article><p>{A}</article></form>", [A]),
     "references and breaks": (
         "<article><p> a&amp;lt;b &#x1F600;&eacute;\n\t<b>c</b>d<br>e<br><br>f"
@@ -76,6 +92,16 @@ def test_blocks_of_held_out_pages_are_classified_well(spark, tree):
     assert sum(len(a & b) for a, b in pairs) > 0.97 * sum(len(a | b) for a, b in pairs)
 
 
+def test_recorded_pages_give_their_articles(spark, recorded_dir):
+    def article(page):
+        inner = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
+        blocks = (unescape(re.sub("<.*?>", "", part)) for part in re.split("</?p>|</?h1>", inner))
+        return page["page_id"], "\n\n".join(" ".join(b.split()) for b in blocks if b.strip())
+
+    expected = sorted(map(article, table_rows(recorded_dir, "pages")))
+    assert tuples_of(queries.page_texts(spark, recorded_dir), "page_id", "text") == expected
+
+
 def test_the_tree_follows_its_labels(spark):
     page = f"<div><p>{A}</p></div><nav>{LINKS}</nav>"
     labelled = spark.createDataFrame(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,22 +24,31 @@ Tree = Split | bool
 
 
 def grow_tree(
-    features: Mapping[str, np.ndarray], labels: np.ndarray, depth: int = 8, min_leaf: int = 8
+    features: Mapping[str, np.ndarray],
+    labels: np.ndarray,
+    strata: Sequence[str] = (),
+    depth: int = 10,
+    min_leaf: int = 8,
 ) -> Tree:
-    """Split greedily by Gini impurity. A leaf is its rows' majority, and true on a tie."""
+    """Split greedily by Gini impurity. A leaf is its rows' majority, and true on a tie.
+
+    The features in `strata` are split on first, so that no chance stand-in takes their place.
+    """
     majority = bool(2 * labels.sum() >= len(labels))
     if depth == 0 or len(labels) < 2 * min_leaf or labels.all() or not labels.any():
         return majority
-    splits = [(*_best_split(values, labels, min_leaf), name) for name, values in features.items()]
-    impurity, threshold, feature = min(splits, key=lambda split: split[0])
-    if impurity == np.inf:
+    splits = {name: _best_split(values, labels, min_leaf) for name, values in features.items()}
+    possible = [name for name in splits if splits[name][0] < np.inf]
+    if not possible:
         return majority
-    low, high = (
-        grow_tree(
-            {name: v[side] for name, v in features.items()}, labels[side], depth - 1, min_leaf
-        )
-        for side in (features[feature] <= threshold, features[feature] > threshold)
-    )
+    feature = next((name for name in strata if name in possible), min(possible, key=splits.get))
+    threshold = splits[feature][1]
+
+    def subtree(side: np.ndarray) -> Tree:
+        rows = {name: values[side] for name, values in features.items()}
+        return grow_tree(rows, labels[side], strata, depth - 1, min_leaf)
+
+    low, high = subtree(features[feature] <= threshold), subtree(features[feature] > threshold)
     return low if low == high else Split(feature, threshold, low, high)
 
 

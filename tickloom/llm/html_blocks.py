@@ -2,12 +2,13 @@
 
 import re
 from collections import Counter
+from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
 
 BLOCKS_TYPE = (
     "array<struct<text: string, words: int, link_density: double, heading: int, in_content: int, "
-    "in_furniture: int, sibling_share: double>>"
+    "in_furniture: int, sibling_share: double, sibling_links: double>>"
 )
 
 # Elements by how they bear on text: they run within a line, have no end tag, or show no prose.
@@ -37,54 +38,77 @@ ENDED_BY = {
 # The elements, roles and class names by which pages mark their furniture and their content.
 FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog search".split())
 FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising adsbygoogle alert alertdialog banner "
-    "breadcrumb breadcrumbs comment comments commentlist complementary consent contentinfo "
-    "cookie cookies copyright dialog disclaimer discussion footer gdpr header login masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination paywall popup promo "
-    "recommended related replies reply respond search share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside "
+    "banner breadcrumb breadcrumbs comment commentlist comments complementary consent "
+    "contentinfo cookie cookies copyright crumbs dialog disclaimer discussion disqus foot "
+    "footer gdpr header login masthead menu modal nav navbar navigation newsletter notice "
+    "pager pagination paywall popup promo recommended related replies reply respond search "
+    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "widget".split()
 )
 CONTENT_NAMES = frozenset("article articlebody content entry main post story".split())
+# With one of these, a name like "content-sidebar" may describe a layout that holds the article too.
+LAYOUT_NAMES = frozenset("content layout main page site".split())
+LAYOUT_PARTS = frozenset("header menu nav side sidebar".split())
 _STATE_CLASS = re.compile(r"(?:^|\s)(?:has|with|no|is|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class _Content(IntEnum):
+    """How firmly the markup says that text is the page's content."""
+
+    UNMARKED = 0
+    MAIN_AREA = 1
+    ARTICLE = 2
+
+
+class _Furniture(IntEnum):
+    """Why text is taken for furniture. An article ends a wrapper's, and a heading a byline's."""
+
+    NONE = 0
+    WRAPPER = 1
+    BYLINE = 2
+    MARKED = 3
+
+
 class _Element(NamedTuple):
-    """An open element, with what holds for the text inside it."""
+    """An open element, with what holds for its own text, and the container of the blocks in it."""
 
     tag: str = ""
     container: int = 0
+    inner_container: int = 0
     block_depth: int = 0
     unseen: bool = False
     linked: bool = False
     heading: bool = False
-    content: bool = False
-    article: bool = False
-    furniture: str = ""
+    content: _Content = _Content.UNMARKED
+    furniture: _Furniture = _Furniture.NONE
+
+    def hints(self) -> tuple[int, int, int]:
+        return int(self.heading), int(self.content), int(bool(self.furniture))
 
 
 def text_blocks(html: str) -> list[tuple]:
-    """The page's blocks in order, as the fields of `BLOCKS_TYPE`. Broken markup is tolerated."""
+    """The page's blocks in order, as the fields of `BLOCKS_TYPE`. Broken markup is tolerated.
+
+    `sibling_share` compares the unlinked words in a block's container with the page's wordiest one.
+    `sibling_links` is the mean link density of the blocks in that container.
+    """
     reader = _BlockReader()
     # The standard parser gives up on unknown marked sections, which browsers skip like comments.
     reader.feed(html.replace("<![", "<!-["))
     reader.close()
     reader.end_block()
-    plain = Counter()
+    plain, links, sizes = Counter(), Counter(), Counter()
     for _, words, density, element in reader.blocks:
         plain[element.container] += 0 if element.furniture else words * (1 - density)
+        links[element.container] += density
+        sizes[element.container] += 1
     most = max(plain.values(), default=0) or 1
+    siblings = {at: (plain[at] / most, links[at] / size) for at, size in sizes.items()}
     return [
-        (
-            text,
-            words,
-            density,
-            +e.heading,
-            +e.content,
-            +bool(e.furniture),
-            plain[e.container] / most,
-        )
-        for text, words, density, e in reader.blocks
+        (*measures, *element.hints(), *siblings[element.container])
+        for *measures, element in reader.blocks
     ]
 
 
@@ -101,10 +125,9 @@ class _BlockReader(HTMLParser):
             self.after_break = True
         elif tag == "br" or self._parts_text(tag):
             self.end_block()
-            while self.open[depth := self.open[-1].block_depth].tag in (
-                "p", *ENDED_BY.get(tag, ())
-            ):
-                self._close_down_to(depth)
+            ended = ("p", *ENDED_BY.get(tag, ())) if tag != "br" else ()
+            while self.open[self.open[-1].block_depth].tag in ended:
+                self._close_down_to(self.open[-1].block_depth)
         if tag not in VOID:
             self.open.append(self._entered(tag, {name: value or "" for name, value in attrs}))
             self.open_tags[tag] += 1
@@ -143,42 +166,49 @@ class _BlockReader(HTMLParser):
             self.open_tags[self.open.pop().tag] -= 1
 
     def _entered(self, tag: str, attrs: dict[str, str]) -> _Element:
-        outer, names = self.open[-1], _names(attrs) if tag not in ("html", "body") else set()
+        outer = self.open[-1]
+        is_described = tag not in ("html", "body") and not self.open_tags["pre"]
+        names = _names(tag, attrs) if attrs and is_described else set()
+        role = attrs.get("role") if attrs.get("role") in ("article", "main") else tag
         self.n_elements += 1
-        furniture = outer.furniture
-        is_article = tag in ("article", "main") or attrs.get("role") in ("article", "main")
-        marks = (names & FURNITURE_NAMES) | ({tag} & FURNITURE_TAGS)
-        if tag == "main" or attrs.get("role") == "main":
-            furniture = ""
-        elif marks == {"header"} and (outer.article or names & CONTENT_NAMES - {"main"}):
-            furniture = furniture or "byline"
-        elif marks:
-            furniture = "form" if marks == {"form"} and not furniture else "marked"
-        elif is_article and furniture == "form":
-            furniture = ""
-        # An article's own header holds its title, and a form may wrap the whole page.
-        if tag in HEADINGS and furniture == "byline":
-            furniture = ""
         return _Element(
             tag,
-            outer.container if tag in INLINE or tag in FLOW else self.n_elements,
+            outer.container if tag in INLINE else outer.inner_container,
+            outer.inner_container if tag in INLINE or tag in FLOW else self.n_elements,
             outer.block_depth if tag in INLINE else len(self.open),
             outer.unseen or tag in UNSEEN or _is_hidden(attrs),
             outer.linked or (tag == "a" and "href" in attrs),
             outer.heading or tag in HEADINGS,
-            outer.content or is_article or bool(names & CONTENT_NAMES),
-            outer.article or is_article,
-            furniture,
+            max(outer.content, _content(role, names)),
+            _furniture(outer, role, names),
         )
 
 
-def _names(attrs: dict[str, str]) -> set[str]:
-    if not attrs:
-        return set()
-    marks = " ".join(attrs.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    return {
-        word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", _STATE_CLASS.sub(" ", marks))
-    }
+def _content(role: str, names: set[str]) -> _Content:
+    if role == "article":
+        return _Content.ARTICLE
+    return _Content.MAIN_AREA if role == "main" or names & CONTENT_NAMES else _Content.UNMARKED
+
+
+def _furniture(outer: _Element, role: str, names: set[str]) -> _Furniture:
+    marks = (names & FURNITURE_NAMES) | ({role} & FURNITURE_TAGS)
+    if role == "main":
+        return _Furniture.NONE
+    if marks == {"header"} and (outer.content or names & CONTENT_NAMES - LAYOUT_NAMES):
+        return max(outer.furniture, _Furniture.BYLINE)
+    is_layout = role not in FURNITURE_TAGS and marks <= LAYOUT_PARTS and names & LAYOUT_NAMES
+    if marks:
+        may_wrap = is_layout or marks == {"form"}
+        return max(outer.furniture, _Furniture.WRAPPER if may_wrap else _Furniture.MARKED)
+    ends = {_Furniture.WRAPPER: ("article",), _Furniture.BYLINE: HEADINGS}
+    return _Furniture.NONE if role in ends.get(outer.furniture, ()) else outer.furniture
+
+
+def _names(tag: str, attrs: dict[str, str]) -> set[str]:
+    """The words that describe an element. A heading's id only repeats its text."""
+    described_by = ("class", "role", "itemprop", *(() if tag in HEADINGS else ("id",)))
+    marks = _STATE_CLASS.sub(" ", " ".join(attrs.get(name, "") for name in described_by))
+    return {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", marks)}
 
 
 def _is_hidden(attrs: dict[str, str]) -> bool:

@@ -21,13 +21,14 @@ _MARKUP = {
     "comments": ('section id="comments"', 'div class="comments"', "div"),
     "footer": ("footer", 'div id="footer"', "div"),
 }
-_UNMARKED = 2
+# A fourth kind of page is one flat run of blocks, with no element around any part.
+_SEMANTIC, _UNMARKED, _FLAT = 0, 2, 3
 
 
-def example_pages(spark: SparkSession, size: int = 300, seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, size: int = 400, seed: int = 0) -> DataFrame:
     """`html`, and as `main_text` its article's blocks joined by blank lines."""
     rng = Random(seed)
-    pages, texts = zip(*(_Composer(rng, number % 3).page() for number in range(size)))
+    pages, texts = zip(*(_Composer(rng, number % 4).page() for number in range(size)))
     return spark.createDataFrame(pa.table({"html": pages, "main_text": texts}))
 
 
@@ -36,6 +37,21 @@ class _Composer:
         self.rng, self.style, self.serial, self.main = rng, style, count(), []
 
     def page(self) -> tuple[str, str]:
+        body = self._flat_body() if self.style == _FLAT else self._nested_body()
+        return f"<html><body>{body}</body></html>", "\n\n".join(self.main)
+
+    def _flat_body(self) -> str:
+        def scraps() -> str:
+            kinds = (lambda: f"<p>{self._filler(1, 10)}</p>", lambda: self._links(4))
+            return "".join(make() for make in self.rng.choices(kinds, k=self.rng.randint(2, 6)))
+
+        article = [self._kept("h1", 1, 14)]
+        for _ in range(self.rng.randint(1, 8)):
+            article += [self._kept("h2", 1, 8)] if self.rng.random() < 0.2 else []
+            article.append(self._kept("p", 12, 120, linked=self.rng.choice((0, 0, 0.2))))
+        return scraps() + "".join(article) + scraps()
+
+    def _nested_body(self) -> str:
         above = {
             "notice": f"<p>{self._filler(8, 25)} {self._link(2)}</p>",
             "masthead": f"<h1>{self._link(3)}</h1><p>{self._filler(2, 8)}</p>",
@@ -46,11 +62,12 @@ class _Composer:
             "comments": "".join(
                 f"<div><p>{self._link(2)}</p><p>{self._filler(3, 45)}</p></div>" for _ in range(3)
             ),
-            "sidebar": f"<h3>{self._filler(1, 3)}</h3>{self._links(9)}<p>{self._filler(5, 30)}</p>",
+            "sidebar": f"<h3>{self._filler(1, 3)}</h3>{self._links(16)}{self._filler(5, 30)}",
             "footer": f"<p>{self._filler(3, 20)}</p>{self._links(2)}",
         }
-        body = self._some(above) + self._article() + self._some(below)
-        return f"<html><body>{body}</body></html>", "\n\n".join(self.main)
+        rest = self._article() + self._some(below)
+        in_main = self.style == _SEMANTIC and self.rng.random() < 0.5
+        return self._some(above) + (f"<main>{rest}</main>" if in_main else rest)
 
     def _article(self) -> str:
         marked = self.style != _UNMARKED
@@ -66,20 +83,28 @@ class _Composer:
                 case 3:
                     parts.append(self._kept("p", 1, 4))
                 case 4 if marked:
-                    parts.append(self._part("advert", self._filler(1, 40), self.style))
+                    inset = self.rng.choice(("advert", "notice", "comments", "footer"))
+                    parts.append(self._part(inset, self._filler(1, 150), self.style))
                 case 5 if marked:
                     parts += [self._kept("p", 1, 12, linked=1), self._kept("p", 1, longest)]
                 case 6 if marked:
                     parts.append(f"<section>{self._kept('p', 1, longest)}</section>")
+                case 7 if marked:
+                    parts.append(f'<p class="promo">{self._filler(1, longest)}</p>')
         if self.rng.random() < 0.25:
-            parts.append(self._links(8))
+            parts.append(self._links(14))
         return self._part("article", "".join(parts), self.style)
 
     def _some(self, parts: dict[str, str]) -> str:
         """Most of the parts, in any order. Even well-marked pages leave one unmarked at times."""
         names = self.rng.sample(list(parts), self.rng.randint(0, len(parts)))
-        styles = [self.style if self.rng.random() < 0.75 else _UNMARKED for _ in names]
-        return "".join(self._part(name, parts[name], style) for name, style in zip(names, styles))
+        return "".join(self._around(name, parts[name]) for name in names)
+
+    def _around(self, name: str, inner: str) -> str:
+        if self.style == _UNMARKED or self.rng.random() < 0.25:
+            return self._part(name, inner, _UNMARKED)
+        lengthy = f"<p>{self._filler(40, 200)}</p>" if self.rng.random() < 0.3 else ""
+        return self._part(name, inner + lengthy, self.style)
 
     def _part(self, name: str, inner: str, style: int) -> str:
         start = _MARKUP[name][style]

@@ -26,22 +26,22 @@ def train_block_tree(labelled: DataFrame, max_blocks: int = 50_000) -> Tree:
     At most `max_blocks` blocks, picked by hash, are learned from. Without any, all blocks are kept.
     """
 
-    def examples(marked: Column) -> Column:
+    def examples(level: Column) -> Column:
         def example(block: Column, at: Column) -> Column:
             is_main = F.array_contains(F.split("main_text", BLOCK_SEPARATOR), block["text"])
-            named = (value.alias(name) for name, value in _features(at, marked).items())
+            named = (value.alias(name) for name, value in _features(at, level).items())
             return F.struct(is_main.alias("is_main"), *named)
 
         return F.transform("blocks", example)
 
     pages = _with_blocks(labelled.dropna(subset=["html", "main_text"]), "main_text")
-    blocks = pages.select("main_text", F.posexplode(bind(_marks_content(), examples)))
+    blocks = pages.select("main_text", F.posexplode(bind(_content_level(), examples)))
     draw = F.xxhash64("main_text", "pos").alias("draw")
     picked = blocks.select(draw, "col").orderBy("draw", "col")
     table = picked.limit(max_blocks).select("col.*").toArrow()
     features = {name: table[name].to_numpy() for name in table.column_names}
     labels = features.pop("is_main")
-    return grow_tree(features, labels)
+    return grow_tree(features, labels, strata=("in_furniture", "outside_content", "in_content"))
 
 
 def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
@@ -53,10 +53,10 @@ def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
     repeat.
     """
 
-    def kept(marked: Column) -> Column:
-        return F.filter("blocks", lambda _, at: decide(tree, _features(at, marked)))["text"]
+    def kept(level: Column) -> Column:
+        return F.filter("blocks", lambda _, at: decide(tree, _features(at, level)))["text"]
 
-    text = F.array_join(bind(_marks_content(), kept), BLOCK_SEPARATOR)
+    text = F.array_join(bind(_content_level(), kept), BLOCK_SEPARATOR)
     extracted = _with_blocks(pages, "page_id", "url").select("page_id", "url", text.alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -69,11 +69,16 @@ def _with_blocks(pages: DataFrame, *kept: str) -> DataFrame:
     return map_texts(rows, parse, f"blocks {BLOCKS_TYPE}")
 
 
-def _marks_content() -> Column:
-    return F.exists("blocks", lambda block: block["in_content"] > block["in_furniture"])
+def _content_level() -> Column:
+    """How firmly the page marks its wordiest marked container as content; zero if it has none."""
+    marked = F.filter("blocks", lambda b: (b["in_content"] > 0) & (b["in_furniture"] == 0))
+    ranked = F.transform(
+        marked, lambda b: F.struct(b["sibling_share"], b["in_content"].alias("it"))
+    )
+    return F.coalesce(F.array_max(ranked)["it"], F.lit(0))
 
 
-def _features(at: Column, page_marks_content: Column) -> dict[str, Column]:
+def _features(at: Column, content_level: Column) -> dict[str, Column]:
     """A block's own measures, and those of its neighbours, which are zero beyond the page."""
 
     def measure(name: str, step: int = 0) -> Column:
@@ -82,7 +87,8 @@ def _features(at: Column, page_marks_content: Column) -> dict[str, Column]:
     own = ("in_furniture", "in_content", "heading", "sibling_share", "words", "link_density")
     return {
         **{name: measure(name) for name in own},
-        "outside_content": (page_marks_content & (measure("in_content") == 0)).cast("int"),
+        "sibling_links": measure("sibling_links"),
+        "outside_content": (measure("in_content") < content_level).cast("int"),
         "previous_words": measure("words", -1),
         "previous_link_density": measure("link_density", -1),
         "next_words": measure("words", 1),
