@@ -4,8 +4,9 @@ from random import Random
 import pytest
 import regex
 
-from tests.compare import assert_same_rows, tuples_of
+from tests.compare import assert_matches_sql, assert_same_rows, connect, tuples_of
 from tests.llm.documents import documents, prose, with_odd_rows
+from tickloom.llm import queries
 from tickloom.llm.decontamination import find_contamination, index_items, search_candidates
 
 ITEMS = "item_id long, text string"
@@ -62,6 +63,12 @@ def test_a_stock_phrase_makes_no_candidate(spark, capsys):
     assert not regex.search("Python|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
+def test_recorded_leaks_equal_those_of_a_full_join(spark, recorded_dir):
+    leaks = queries.benchmark_leaks(spark, recorded_dir).toArrow()
+    assert len(leaks) > 10
+    assert_matches_sql(leaks, connect(recorded_dir), queries.BENCHMARK_LEAKS_SQL)
+
+
 def test_empty_tables_hold_no_leak(spark):
     item = spark.createDataFrame([(1, prose(0, 20))], ITEMS)
     assert find_contamination(documents(spark, []), item).isEmpty()

@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from tests.compare import rows_of
 from tests.llm.documents import SCHEMA, documents, prose, with_odd_rows
+from tickloom.llm.__main__ import main
 from tickloom.workspace import stage
 
 ITEM = prose("item", 25)
@@ -49,3 +50,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tables):
 def test_an_empty_corpus_gives_an_empty_mix(spark, tables):
     pq.write_table(SCHEMA.empty_table(), tables / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tables)).isEmpty()
+
+
+def test_a_query_runs_from_the_command_line(spark, tables):
+    table = pa.Table.from_pylist([{"doc_id": 1, "text": "to kim@mail.example"}], SCHEMA)
+    pq.write_table(table, tables / "documents.parquet")
+    main(["personal_data_report", str(tables), str(tables / "out")])
+    assert pq.read_table(tables / "out")["spans"].to_pylist() == ["email:3:19"]

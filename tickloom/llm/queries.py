@@ -33,6 +33,27 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(docs, items).drop("text_hash")
 
 
+BENCHMARK_LEAKS_SQL = r"""
+WITH worded AS (
+    SELECT doc_id, item_id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words
+    FROM (SELECT doc_id, text FROM documents UNION BY NAME SELECT item_id, text FROM benchmark)
+),
+shingles AS (
+    SELECT DISTINCT doc_id, item_id, unnest(list_transform(
+        range(1, len(words) - 3), lambda n: array_to_string(words[n:n + 4], ' '))) AS shingle
+    FROM worded
+),
+items AS (
+    SELECT item_id, shingle, count(*) OVER (PARTITION BY item_id) AS item_shingles
+    FROM shingles WHERE item_id IS NOT NULL
+)
+SELECT doc_id, items.item_id, count(*) / item_shingles AS containment,
+       count(*) AS shared_shingles, item_shingles
+FROM shingles JOIN items USING (shingle) WHERE doc_id IS NOT NULL
+GROUP BY doc_id, items.item_id, item_shingles HAVING 5 * count(*) >= 4 * item_shingles
+"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of one and a half times the corpus takes."""
     docs = load_table(spark, data_dir, "documents")
