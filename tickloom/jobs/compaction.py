@@ -17,6 +17,7 @@ from tickloom.workspace import cut_lineage, stage
 
 # Rows are dealt to files by hash, so files are planned below their limit.
 _PLANNED_FILL = 0.8
+_ENTRIES = "array<struct<key string, value string>>"
 
 
 @dataclass(frozen=True)
@@ -93,12 +94,8 @@ def _rewrite(rows: DataFrame, columns: list[str], folder: OwnFolder, sizes: File
         F.col("length").alias("size"),
         F.unix_millis("modificationTime").alias("modificationTime"),
     )
-    entries = F.from_json(
-        F.ifnull("_partition", F.lit("[]")), "array<struct<key string, value string>>"
-    )
-    return written.join(bundles, "bundle").withColumn(
-        "partitionValues", F.map_from_entries(entries)
-    )
+    values = F.map_from_entries(F.from_json(F.ifnull("_partition", F.lit("[]")), _ENTRIES))
+    return written.join(bundles, "bundle").withColumn("partitionValues", values)
 
 
 def _commit(root: Location, version: int, removed: DataFrame, added: DataFrame) -> None:

@@ -112,17 +112,16 @@ def _play(
 ) -> DataFrame:
     ticks, aggregates = broker.topic(TICK_TOPIC), broker.topic(AGGREGATE_TOPIC)
     inbox = SegmentLog(run.checkpoint / "received", "payload binary, received_at timestamp")
-    received, quarantine = as_received(aggregates.stream(), broker.name), Quarantine(
-        run.checkpoint / "bad"
-    )
+    received = as_received(aggregates.stream(), broker.name)
+    bad, aggregating = Quarantine(run.checkpoint / "bad"), run.part("aggregator")
+
+    def note(arrivals: DataFrame, batch: Batch) -> None:
+        inbox.append(arrivals, batch.name)
+
     with (
         cached(messages.repartition(run.tasks).sortWithinPartitions("step")) as waiting,
-        start_aggregator(
-            ticks.stream(), aggregates, quarantine, run.part("aggregator"), PATIENT_RULE
-        ) as aggregator,
-        run.part("consumer").each_batch(
-            received, lambda rows, batch: inbox.append(rows, batch.name)
-        ) as consumer,
+        start_aggregator(ticks.stream(), aggregates, bad, aggregating, PATIENT_RULE) as aggregator,
+        run.part("consumer").each_batch(received, note) as consumer,
     ):
         # An empty delivery gets the jobs' start-up out of the way before the clock runs.
         ticks.publish(waiting.where("step < 0"), uuid4().hex)
@@ -148,9 +147,8 @@ class _Producer:
         self.started = min(self.started, time.time())
         due = min(self._steps, int(self._elapsed_steps()))
         if due > self._sent:
-            self._topic.publish(
-                self._messages.where(f"{self._sent} <= step AND step < {due}"), batch.name
-            )
+            passed = self._messages.where(f"{self._sent} <= step AND step < {due}")
+            self._topic.publish(passed, batch.name)
             self._lag += (due - self._sent) * (self._elapsed_steps() - (self._sent + due) / 2)
             self._sent = due
 
@@ -165,9 +163,8 @@ class _Producer:
 
 
 def _delay_figures(updates: DataFrame, started: timedelta) -> DataFrame:
-    delays = updates.select(
-        delay_ms(shifted("window_end", started - _ORIGIN), "received_at").alias("delay")
-    )
+    ended_at = shifted("window_end", started - _ORIGIN)
+    delays = updates.select(delay_ms(ended_at, "received_at").alias("delay"))
     delay, percentiles = F.col("delay"), F.percentile_approx("delay", [0.5, 0.95, 0.99])
 
     def share_below(limit: float) -> Column:

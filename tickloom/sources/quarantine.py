@@ -3,14 +3,13 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickloom.folders import Location
-from tickloom.operators.messages import open_messages, rejected
+from tickloom.operators.messages import rejected
 from tickloom.sources.segment_log import SegmentLog
 from tickloom.sources.tables import empty_table
-from tickloom.workspace import cached
+from tickloom.workspace import cached, in_background
 
 
 class Quarantine:
@@ -26,11 +25,10 @@ class Quarantine:
             SegmentLog(self.root, bad.schema, divided_by="status").append(bad, name)
 
     @contextmanager
-    def screen(self, messages: DataFrame, wire: pa.Schema, name: str) -> Iterator[DataFrame]:
-        """Decode a micro-batch once for a block to use, and afterwards keep its bad messages."""
-        with cached(open_messages(messages, wire)) as opened:
-            yield opened
-            self.keep(opened, name)
+    def screen(self, opened: DataFrame, name: str) -> Iterator[None]:
+        """Decode a micro-batch once for a block to use, and keep its bad messages meanwhile."""
+        with cached(opened), in_background(self.root.spark, lambda: self.keep(opened, name)):
+            yield
 
     def read(self) -> DataFrame:
         """All bad messages so far."""

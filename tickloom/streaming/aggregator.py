@@ -31,7 +31,6 @@ from tickloom.sources.topic import Topic
 from tickloom.sources.versions import Batch
 from tickloom.streaming.open_windows import OpenWindows
 from tickloom.streaming.runtime import Job, Run
-from tickloom.workspace import cached
 
 # Spark's watermark starts at 1970 and would drop older ticks unseen. It therefore runs on a clock
 # that is 2000 years ahead, which is why progress reports show dates such as 4025-03-03.
@@ -77,9 +76,8 @@ def start_exact_aggregator(
             ordered = wanted.sortWithinPartitions("window_start", "symbol", "step")
             sink.publish(ordered.select("*", end).select(key, payload), batch.name)
 
-        with cached(opened):
+        with quarantine.screen(opened, batch.name):
             windows.advance(tick_rows(opened), batch, publish)
-            quarantine.keep(opened, batch.name)
 
     return run.each_batch(open_messages(source, TICK_WIRE), handle)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.folders import Location
 from tickloom.functions.payloads import TICK_WIRE
 from tickloom.functions.time import utc_date
-from tickloom.operators.messages import tick_rows
+from tickloom.operators.messages import open_messages, tick_rows
 from tickloom.sources.quarantine import Quarantine
 from tickloom.sources.segment_log import SegmentLog
 from tickloom.sources.versions import Batch
@@ -25,11 +25,11 @@ def start_archiver(
 ) -> Job:
     """Decode a message stream and append its ticks under the UTC date of their time."""
 
-    def handle(new_messages: DataFrame, batch: Batch) -> None:
-        with quarantine.screen(new_messages, TICK_WIRE, batch.name) as opened:
+    def handle(opened: DataFrame, batch: Batch) -> None:
+        with quarantine.screen(opened, batch.name):
             archive.append(tick_rows(opened).withColumn("tick_date", utc_date("ts")), batch.name)
 
-    return run.each_batch(messages, handle)
+    return run.each_batch(open_messages(messages, TICK_WIRE), handle)
 
 
 def daily_contents(archive: SegmentLog) -> DataFrame:

@@ -12,7 +12,7 @@ from tickloom.functions.payloads import AGGREGATE_WIRE
 from tickloom.functions.time import slot_start, wall_clock
 from tickloom.operators.latency import live_updates
 from tickloom.operators.latency_records import to_lines, with_delay
-from tickloom.operators.messages import aggregate_rows, decode_aggregates
+from tickloom.operators.messages import aggregate_rows, decode_aggregates, open_messages
 from tickloom.operators.windows import WINDOW_COLUMNS, WINDOW_KEY, WINDOW_SCHEMA
 from tickloom.settings import DEFAULT_LIMITS, MINUTE, SECOND, DelayLimits
 from tickloom.sources.latency_log import LatencyLog
@@ -51,11 +51,11 @@ def start_latency_logger(
     """Append a line to its broker's log for each aggregate. A fresh run empties the logs."""
     log.open_for(run.identity())
 
-    def handle(messages: DataFrame, batch: Batch) -> None:
-        with quarantine.screen(messages, AGGREGATE_WIRE, batch.name) as opened:
+    def handle(opened: DataFrame, batch: Batch) -> None:
+        with quarantine.screen(opened, batch.name):
             log.append(to_lines(with_delay(aggregate_rows(opened))), batch)
 
-    return run.each_batch(received, handle)
+    return run.each_batch(open_messages(received, AGGREGATE_WIRE), handle)
 
 
 def period_table(root: Location) -> StoredTable:
@@ -95,14 +95,14 @@ def start_aggregate_saver(
 ) -> Job:
     """Upsert each window's fullest aggregate. `outcome` compares it with the initial windows."""
 
-    def handle(new_messages: DataFrame, batch: Batch) -> None:
-        with quarantine.screen(new_messages, AGGREGATE_WIRE, batch.name) as opened:
+    def handle(opened: DataFrame, batch: Batch) -> None:
+        with quarantine.screen(opened, batch.name):
             incoming = aggregate_rows(opened).select(*WINDOW_COLUMNS)
             count = F.col("tick_count").try_cast("long")
             marked = {"tick_count": count, "outcome": F.lit(INSERTED)}
             table.fold(incoming.withColumns(marked), _fullest_versions, batch)
 
-    return run.each_batch(messages, handle)
+    return run.each_batch(open_messages(messages, AGGREGATE_WIRE), handle)
 
 
 def _add_up_periods(figures: DataFrame, tolerated: int) -> DataFrame:
