@@ -1,8 +1,9 @@
 """Mix sources to target weights, as shards of fixed-length blocks of words.
 
-Each source's documents are laid end to end in a pseudorandom order and cut into blocks. Every output
-shard draws a multinomial count of blocks per source. Those draws, numbered through the shards, pass
-through a keyed permutation of the source's block numbers, and blocks are joined to slots by number.
+Each source's documents are laid end to end in a pseudorandom order and cut into blocks. Every
+output shard draws a multinomial count of blocks per source. Those draws, numbered through the
+shards, pass through a keyed permutation of the source's block numbers, and blocks are joined to
+slots by number.
 
 Every random choice is a hash of the seed and the data, so reruns and retried tasks agree on any
 cluster. Running totals are taken in two levels, so no source passes through one task.
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import quotient
 from tickloom.llm.corpus import WORD, keyed_texts, lookup, or_empty
-from tickloom.operators.running import Span, running_count, running_sum, scan_in_blocks
+from tickloom.operators.running import running_count, running_sum, scan_in_blocks
 from tickloom.operators.slicing import task_count
 from tickloom.workspace import stage
 
@@ -26,7 +27,7 @@ _WORD_AND_SPACE = WORD + r"[\x20\x09-\x0D]*"
 
 @dataclass(frozen=True)
 class MixSettings:
-    """`volume` is the mix's size over the corpus's; no word is used more than `max_epochs` times."""
+    """`volume` is the mix's size over the corpus's. A word is used `max_epochs` times at most."""
 
     volume: float = 1.5
     max_epochs: int = 2
@@ -37,7 +38,7 @@ class MixSettings:
 
 @dataclass(frozen=True)
 class Mix:
-    """A planned mix. In its tables, `origin` is the source in a struct, so that null is a key too.
+    """A planned mix. In its tables, `origin` is the source in a struct, so null is a key too.
 
     `sources` has each source's `source_size` and `target`. `slots` says which `block` of which
     source fills each `slot` of each `shard`, in which `epoch`, and with its first `n_words`.
@@ -53,10 +54,12 @@ class Mix:
         """Per input row: `doc_id`, `size`, `source_size`, `target`, `taken` (words) and `source`."""
         width = self.settings.block_words
         pieces = self._laid_out(self.sizes).withColumn("block", F.explode_outer(self._blocks()))
-        start, end = F.col("block") * width, F.col("offset") + F.col("size")
-        overlap = F.least(end, start + F.coalesce("n_words", F.lit(0))) - F.greatest("offset", start)
+        start = F.col("block") * width
+        stop = start + F.coalesce("n_words", F.lit(0))
+        overlap = F.least("end", stop) - F.greatest("offset", start)
+        slots = self.slots.select("origin", "block", "n_words")
         taken = (
-            pieces.join(self.slots.select("origin", "block", "n_words"), ["origin", "block"], "left")
+            pieces.join(slots, ["origin", "block"], "left")
             .groupBy("origin", "place", "doc_id", "size")
             .agg(F.sum(F.greatest(overlap, F.lit(0))).alias("taken"))
         )
@@ -134,7 +137,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, settings: MixSettings = Mix
     sizes = stage(_sized(docs).drop("text"), "mix-sizes")
     weighed = weights.groupBy(_origin()).agg(F.sum("weight").cast("double").alias("weight"))
     totals = sizes.groupBy("origin").agg(F.sum("size").alias("source_size"))
-    totals = totals.join(weighed, "origin", "left").withColumn("weight", F.greatest("weight", F.lit(0)))
+    totals = totals.join(weighed.where("weight > 0"), "origin", "left").fillna(0, "weight")
     sources = _with_targets(stage(totals, "mix-sources"), settings)
     return Mix(docs, sizes, sources, _fill_slots(_quotas(sources, settings), settings), settings)
 
@@ -197,17 +200,17 @@ def _quotas(sources: DataFrame, settings: MixSettings) -> DataFrame:
     width, size, words = settings.block_words, F.col("source_size"), F.round("target").cast("long")
     n_blocks = quotient(size + width - 1, width)
     quota = quotient(words, size) * n_blocks + quotient(words % size + width - 1, width)
-    return sources.where(words > 0).select(
-        "origin", "source_size", words.alias("words"), n_blocks.alias("n_blocks"), quota.alias("quota")
-    )
+    figures = {"words": words, "n_blocks": n_blocks, "quota": quota}
+    return sources.where(words > 0).withColumns(figures).select("origin", "source_size", *figures)
 
 
 def _fill_slots(quotas: DataFrame, settings: MixSettings) -> DataFrame:
     """Map each draw to a block. An epoch uses every block once, and the short one last."""
     width, size, index = settings.block_words, F.col("source_size"), F.col("index")
     epoch, rank = quotient(index, F.col("n_blocks")), index % F.col("n_blocks")
-    # As columns, these two are computed once per slot instead of in every pass of the permutation.
-    fixed = {"n_full": quotient(size, width), "key": F.xxhash64(F.lit(settings.seed), "origin", epoch)}
+    # As columns, these two are computed once per slot and not in every pass of the permutation.
+    seed = F.lit(settings.seed)
+    fixed = {"n_full": quotient(size, width), "key": F.xxhash64(seed, "origin", epoch)}
     n_full, key = map(F.col, fixed)
     block = F.when(rank < n_full, permute(rank, n_full, key)).otherwise(rank)
     words_left = F.least(size, F.col("words") - epoch * size) - rank * width
@@ -248,8 +251,8 @@ def _numbered_draws(quotas: DataFrame, settings: MixSettings) -> DataFrame:
     n_missing = short.agg(F.sum(F.col("quota") - F.col("drawn"))).first()[0] or 0
     n_closing = F.lit(n_missing // settings.shard_blocks + 1)
     closing = short.withColumn("index", F.explode(F.sequence("drawn", F.col("quota") - 1)))
-    closing = closing.withColumn("shard", n_shards + F.pmod(F.xxhash64("origin", "index"), n_closing))
-    return drawn.select("shard", "origin", "index").union(closing.select("shard", "origin", "index"))
+    shard = n_shards + F.pmod(F.xxhash64("origin", "index"), n_closing)
+    return drawn.select("shard", "origin", "index").union(closing.select(shard, "origin", "index"))
 
 
 def _multinomial_counts(
@@ -265,7 +268,7 @@ def _multinomial_counts(
         [],
         ["draw", "origin"],
         _leading_bits("draw", n_sources),
-        stop=running_sum("quota", Span.THROUGH),
+        stop=running_sum("quota"),
     ).withColumn("start", F.col("stop") - F.col("quota"))
     cell_size = n_slots // max(n_sources, 1) + 1
     cells = F.sequence(quotient(F.col("start"), cell_size), quotient(F.col("stop") - 1, cell_size))
@@ -277,5 +280,6 @@ def _multinomial_counts(
         ticket.alias("ticket"),
         quotient(ticket, cell_size).alias("cell"),
     )
-    won = draws.join(lookup(stage(grid, "mix-grid")), "cell").where("start <= ticket AND ticket < stop")
+    nearby = draws.join(lookup(stage(grid, "mix-grid")), "cell")
+    won = nearby.where("start <= ticket AND ticket < stop")
     return won.groupBy("shard", "origin", "quota").count()
