@@ -128,11 +128,13 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFram
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label"))
     sample = stage(bounded_sample(known.dropna(), "doc_id", limit), "toxicity-sample")
     texts = keyed_texts(docs).join(lookup(sample), "doc_id")
-    # A fixed number of tasks, since splitting texts into terms costs far more than their size shows.
-    spread = texts.repartition(task_count(docs.sparkSession), "text_hash")
-    copies = Window.partitionBy("text_hash").orderBy(F.col("label").desc(), "doc_id")
-    once = spread.withColumn("copy", F.row_number().over(copies)).where("copy = 1").drop("copy")
-    return stage(once.withColumn("fold", F.pmod("text_hash", F.lit(FOLDS))), "toxicity-examples")
+    copy = F.struct((1 - F.col("label")).alias("rank"), "doc_id", "label", "text")
+    once = texts.groupBy("text_hash").agg(F.min(copy).alias("copy"))
+    fold = F.pmod("text_hash", F.lit(FOLDS)).alias("fold")
+    examples = once.select("copy.doc_id", "text_hash", "copy.label", fold, "copy.text")
+    # A fixed number of tasks: splitting texts into terms costs far more than their size shows.
+    spread = examples.repartition(task_count(docs.sparkSession), "doc_id")
+    return stage(spread, "toxicity-examples")
 
 
 def _inverse_frequencies(counted: DataFrame, n_terms: int) -> np.ndarray:
