@@ -51,7 +51,7 @@ class Mix:
     settings: MixSettings
 
     def usage(self) -> DataFrame:
-        """Per input row: `doc_id`, `size`, `source_size`, `target`, `taken` (words) and `source`."""
+        """Per input row: `doc_id`, `size`, `source_size`, `target`, `taken` and `source`."""
         width = self.settings.block_words
         pieces = self._laid_out(self.sizes).withColumn("block", F.explode_outer(self._blocks()))
         start = F.col("block") * width

@@ -4,9 +4,9 @@ Documents are TF-IDF vectors over the terms that tell the label, with document f
 whole corpus. Every other word adds a unit to a vector's squared length and matches nothing, so one
 harsh word counts for less in a long text than in a short one.
 
-Each document finds its nearest examples by exact cosine in a block-max inverted index. Nearer examples
-weigh more, and a logistic curve turns the votes into a probability. That curve is fitted on votes
-from folds that neither chose the terms nor stood in the index, so it isn't overconfident.
+Each document finds its nearest examples by exact cosine in a block-max inverted index. Nearer
+examples weigh more, and a logistic curve turns the votes into a probability. That curve is fitted
+on votes from folds that neither chose the terms nor stood in the index, so it isn't overconfident.
 """
 
 from collections.abc import Iterator, Sequence
@@ -88,9 +88,10 @@ def score_toxicity(
 ) -> DataFrame:
     """Score the `text` of all `docs`, learning from those in `labels` (`doc_id`, `toxic`: 0 or 1).
 
-    Returns `doc_id`, `score`, `evidence` (the nearest examples) and `top_terms` (the text's heaviest
-    terms). A score depends on the text alone. A text without any telling term, null and empty ones
-    included, has no neighbours and gets the rate seen for such texts; without labels, that is zero.
+    Returns `doc_id`, `score`, `evidence` (the nearest examples) and `top_terms` (the text's
+    heaviest terms). A score depends on the text alone. A text without any telling term, null and
+    empty ones included, has no neighbours and gets the rate seen for such texts; without labels,
+    that is zero.
 
     Null labels and ids aren't learned from, and copies of a text are one example with their highest
     label. Equally near examples are taken in a fixed order. Every row of `docs` gets a row.
