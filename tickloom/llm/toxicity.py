@@ -158,7 +158,7 @@ def _collect_examples(examples: DataFrame, counted: DataFrame, max_postings: int
 
 
 def _calibrate(examples: Sequence[Example], idf_by_fold: np.ndarray, k: int) -> np.ndarray:
-    """Logistic regression from votes to labels by Newton's method, with Platt's softened targets."""
+    """Logistic regression from votes to labels by Newton's method, with Platt's soft targets."""
     if not examples:
         return np.array([-np.inf, 0, 0])
     votes, labels = [], []
