@@ -6,6 +6,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A folder that is published by a rename or a marker needs no success file from Spark's writer.
+DRAFT_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Location:
     """A path on a Hadoop file system. Only names and markers go through it, never table rows."""

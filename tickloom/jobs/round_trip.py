@@ -1,6 +1,5 @@
 """Send stored ticks through producer, live aggregator and latency logger, and check the log."""
 
-from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -9,23 +8,17 @@ from pyspark.sql import functions as F
 from tickloom.folders import Location
 from tickloom.jobs.publishing import Outbox
 from tickloom.operators.messages import pack_ticks
-from tickloom.settings import (
-    AGGREGATE_TOPIC,
-    DEFAULT_RULE,
-    MILLISECOND,
-    TICK_TOPIC,
-    TICKS_PER_MESSAGE,
-    WindowRule,
-)
+from tickloom.settings import AGGREGATE_TOPIC, DEFAULT_RULE, MILLISECOND, TICK_TOPIC, WindowRule
 from tickloom.sources.brokers import Broker
 from tickloom.sources.latency_log import LatencyLog
 from tickloom.sources.quarantine import Quarantine
-from tickloom.streaming.aggregator import start_watermark_aggregator
+from tickloom.streaming.aggregator import start_exact_aggregator
 from tickloom.streaming.consumers import as_received, start_latency_logger
-from tickloom.streaming.replay import read_count
 from tickloom.streaming.runtime import Run
 
 LISTENING_INTERVAL = 100 * MILLISECOND
+# Well below what a source takes in one micro-batch.
+MESSAGES_PER_READ = 2**20
 
 
 def run_round_trip(
@@ -33,20 +26,31 @@ def run_round_trip(
 ) -> DataFrame:
     """Return each window's fullest record in the log at `folder/log`. Topics should start empty.
 
-    Ticks are sent in stretches of rising time, and the aggregator takes each stretch before the
-    next is sent. So none is late, in whatever order the broker delivers a stretch.
+    Ticks are sent in order of their time, and the aggregator reads only whole stretches, or parts
+    of one that closes no window. So none is late, in whatever order the broker hands them over.
     """
     tick_topic, aggregate_topic = broker.topic(TICK_TOPIC), broker.topic(AGGREGATE_TOPIC)
     log, received = LatencyLog(folder / "log"), as_received(aggregate_topic.stream(), broker.name)
     listening, aggregating = Run(folder / "logger", LISTENING_INTERVAL), Run(folder / "aggregator")
     bad_ticks = Quarantine(folder / "bad-ticks")
     bad_aggregates = Quarantine(folder / "bad-aggregates")
+    outbox = Outbox(pack_ticks(ticks.where(F.col("ts").isNotNull()), order=["ts", "tick_id"]))
+
+    def aggregate() -> None:
+        source = tick_topic.stream()
+        start_exact_aggregator(source, aggregate_topic, bad_ticks, aggregating, rule).wait()
+
     with start_latency_logger(received, log, bad_aggregates, listening) as logger:
-        for messages in _stretches(ticks):
-            tick_topic.publish(messages, uuid4().hex)
-            source = tick_topic.stream()
-            start_watermark_aggregator(source, aggregate_topic, bad_ticks, aggregating, rule).wait()
+        unread = 0
+        for numbers in outbox.safe_stretches(rule):
+            if unread and unread + len(numbers) > MESSAGES_PER_READ:
+                aggregate()
+                unread = 0
+            tick_topic.publish(outbox.stretch(numbers), uuid4().hex)
+            unread += len(numbers)
+        aggregate()
         logger.catch_up()
+    outbox.discard()
     return (
         log.records()
         .groupBy("symbol", "window_end")
@@ -56,12 +60,3 @@ def run_round_trip(
             F.max_by("delay", "tick_count").alias("delay"),
         )
     )
-
-
-def _stretches(ticks: DataFrame) -> Iterator[DataFrame]:
-    timed = ticks.where(F.col("ts").isNotNull())
-    outbox = Outbox(pack_ticks(timed, order=["ts", "tick_id"]))
-    length = outbox.size // read_count(ticks.sparkSession, outbox.size * TICKS_PER_MESSAGE) + 1
-    for first in range(0, outbox.size, length):
-        yield outbox.stretch(range(first, min(first + length, outbox.size)))
-    outbox.discard()

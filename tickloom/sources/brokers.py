@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.folders import Location, OwnFolder
+from tickloom.folders import DRAFT_OPTIONS, Location, OwnFolder
 from tickloom.functions.time import wall_clock
 from tickloom.sources import kafka, redis
 from tickloom.sources.topic import Topic
@@ -45,10 +45,11 @@ class Broker:
 
 
 class _FolderTopic(Topic):
-    """A folder per delivery, read as a broker's own records. It has one publisher at a time.
+    """A folder of files, read as a broker's own records. It has one publisher at a time.
 
     Each message is stamped as its task writes it. Each task's file is named after the offset of its
-    first message, so offsets run on from one delivery to the next and keep every task's order.
+    first message, so offsets run on from one delivery to the next and keep every task's order. A
+    delivery is accepted in one rename, and a repeat of it only finishes releasing its files.
     """
 
     def __init__(self, root: Location, name: str) -> None:
@@ -65,27 +66,33 @@ class _FolderTopic(Topic):
         return self._load(self._root.spark.read)
 
     def publish(self, messages: DataFrame, name: str) -> None:
-        if self.holds(name):
-            return
+        accepted = self._accepted(name)
+        if not accepted.exists():
+            self._numbered_files(messages).move_to(accepted)
+        for file in accepted.names("0"):
+            (accepted / file).move_to(self._root / file)
+
+    def holds(self, name: str) -> bool:
+        return self._accepted(name).exists()
+
+    def _accepted(self, name: str) -> Location:
+        return self._root / f"_deliveries/{name}"
+
+    def _numbered_files(self, messages: DataFrame) -> Location:
         draft, base = OwnFolder(self._root, "_draft"), self._lengths.latest()
-        messages.select("payload", self._stamp).write.parquet(draft.path)
+        messages.select("payload", self._stamp).write.options(**DRAFT_OPTIONS).parquet(draft.path)
         length = base.get("length", 0)
         for file in (draft / part for part in draft.names("part-")):
-            if count := file.parquet_rows():
-                file.move_to(draft / f"{length:020d}.parquet")
-                length += count
-        if length > base.get("length", 0):
-            self._lengths.advance(base, length=length)
-        draft.move_to(self._root / f"segment={name}")
-
-    def holds(self, name: str) -> bool:
-        return (self._root / f"segment={name}").exists()
+            first, length = length, length + file.parquet_rows()
+            file.move_to(draft / f"{first:020d}.{file.name}")
+        self._lengths.advance(base, length=length)
+        return draft
 
     def _load(self, reader) -> DataFrame:
         self._root.make()
         reader = reader.schema("payload binary, arrived_at timestamp")
-        stored = reader.parquet(self._root.path, recursiveFileLookup=True)
-        first = F.substring_index("_metadata.file_name", ".", 1).try_cast("long")
+        stored = reader.parquet(self._root.path)
+        first = F.substring_index("_metadata.file_name", ".", 1).cast("long")
         return self._to_messages(stored, first + F.col("_metadata.row_index"))
 
     @abstractmethod

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tickloom.folders import Location, OwnFolder
+from tickloom.folders import DRAFT_OPTIONS, Location, OwnFolder
 from tickloom.sources.tables import empty_table
 
 
@@ -33,7 +33,7 @@ class SegmentLog:
             return
         segment = f"segment={name}"
         draft = OwnFolder(self.root, "_draft")
-        writer = rows.select(*self.schema.names).write.format(self._format)
+        writer = rows.select(*self.schema.names).write.format(self._format).options(**DRAFT_OPTIONS)
         if self._divided_by is None:
             writer.save(draft.path)
             draft.move_to(self.root / segment)

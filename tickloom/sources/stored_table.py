@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.folders import Location, OwnFolder
+from tickloom.folders import DRAFT_OPTIONS, Location, OwnFolder
 from tickloom.functions.time import slot_number
 from tickloom.operators.joins import join_null_safe
 from tickloom.settings import HOUR
@@ -173,11 +173,11 @@ class StoredTable:
         """Write `rows`, and return the relative path of each part."""
         conformed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         if self._time_column is None:
-            conformed.write.parquet(folder.path)
+            conformed.write.options(**DRAFT_OPTIONS).parquet(folder.path)
             return {"0": folder.name}
         # Rebalancing gathers small parts and splits large ones over many tasks.
         parted = conformed.withColumn("part", self._part()).hint("rebalance", "part")
-        parted.write.partitionBy("part").parquet(folder.path)
+        parted.write.options(**DRAFT_OPTIONS).partitionBy("part").parquet(folder.path)
         names = folder.names("part=")
         return {name.removeprefix("part="): f"{folder.name}/{name}" for name in names}
 
