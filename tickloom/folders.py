@@ -49,9 +49,8 @@ class Location:
 
     def parquet_rows(self) -> int:
         """The number of rows that this Parquet file's footer states."""
-        parquet = self.spark._jvm.org.apache.parquet.hadoop
-        file = parquet.util.HadoopInputFile.fromPath(self._handle, self._system.getConf())
-        reader = parquet.ParquetFileReader.open(file)
+        readers = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        reader = readers.open(self._system.getConf(), self._handle)
         try:
             return reader.getRecordCount()
         finally:

@@ -20,6 +20,7 @@ from tickloom.operators.windows import WINDOW_KEY, merged_totals
 from tickloom.settings import DEFAULT_RULE, WindowRule
 from tickloom.sources.stored_table import StoredTable
 from tickloom.sources.versions import Batch
+from tickloom.workspace import cached
 
 # An open window, with its latest tick time. The window with the greatest time is always open, so
 # these rows also carry the feed's clock. `commit_at` is the commit that opened the window while
@@ -69,39 +70,38 @@ class OpenWindows:
         self._looked_up = _first_closing_commit()
 
     def advance(self, ticks: DataFrame, batch: Batch, deliver: Callable[[DataFrame], None]) -> None:
-        """Pass the signed changes that `ticks` cause to `deliver`, then move the state on.
-
-        `ticks` is read three times, so it should be cached or cheap.
-        """
+        """Pass the signed changes that `ticks` cause to `deliver`, then move the state on."""
         if self.state.has_applied(batch):
             return
         new = ticks.where("ts IS NOT NULL").select(*self._as_totals)
         carried = self.state.read().selectExpr("*", "false AS is_new")
-        rows, newest = self._with_closing_points(new.union(carried))
-        is_finished = self._whole_commits or newest is None
-        unfinished = "timestamp(null)" if is_finished else f"timestamp_micros({newest})"
-        accepted = rows.where(self._in_time).withColumn(
-            "closed_at", F.expr(f"nullif(closed_at, {unfinished})")
-        )
-        opened = F.expr(f"if(min(commit_at) = {unfinished}, min(commit_at), {_LONG_AGO}) commit_at")
-        still_open = accepted.where("closed_at IS NULL").groupBy(*WINDOW_KEY, self._last_closed)
-        with self.state.replacing(still_open.agg(opened, *self._merged), batch):
-            deliver(signed_changes(accumulate(accepted, order=("is_new", "commit_at")), "is_new"))
-
-    def _with_closing_points(self, rows: DataFrame) -> tuple[DataFrame, int | None]:
-        """The totals per window and commit with their `closed_at`, and the newest commit."""
-        outline = rows.groupBy(self._step).agg(*self._extent)
+        per_commit = new.union(carried).groupBy(*WINDOW_KEY, "commit_at", "is_new")
+        with cached(per_commit.agg(*self._merged)) as totals:
+            judged, newest = self._with_closing_points(totals)
+            unfinished = _constant([] if self._whole_commits else newest)
+            is_pending = f"array_contains({unfinished}, unix_micros(closed_at))"
+            closed_at = F.expr(f"if({is_pending}, null, closed_at)")
+            accepted = judged.where(self._in_time).withColumn("closed_at", closed_at)
+            with self.state.replacing(self._still_open(accepted, unfinished), batch):
+                deliver(signed_changes(accumulate(accepted, ("is_new", "commit_at")), "is_new"))
+
+    def _with_closing_points(self, totals: DataFrame) -> tuple[DataFrame, list[int]]:
+        """The totals with their `closed_at`, and the newest commit, if any, in microseconds."""
+        outline = totals.groupBy(self._step).agg(*self._extent)
         steps = outline.orderBy("last", ascending=False).limit(INLINE_WINDOWS + 1).collect()
-        newest = steps[0].last if steps else None
+        newest = [step.last for step in steps[:1]]
         if len(steps) > INLINE_WINDOWS:
-            return with_closing_point(self._per_commit(rows), "commit_at", self._rule, rows), newest
+            return with_closing_point(totals, "commit_at", self._rule), newest
         if sum(step.n for step in steps) <= ONE_TASK_ROWS:
-            rows = rows.coalesce(1)
-        listed = self._per_commit(rows).selectExpr("*", *_closing_lists(steps))
+            totals = totals.coalesce(1)
+        listed = totals.selectExpr("*", *_closing_lists(steps))
         return listed.withColumn("closed_at", self._looked_up).drop("reaches", "commits"), newest
 
-    def _per_commit(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*WINDOW_KEY, "commit_at", "is_new").agg(*self._merged)
+    def _still_open(self, accepted: DataFrame, unfinished: str) -> DataFrame:
+        is_pending = f"array_contains({unfinished}, unix_micros(min(commit_at)))"
+        opened = F.expr(f"if({is_pending}, min(commit_at), {_LONG_AGO}) AS commit_at")
+        windows = accepted.where("closed_at IS NULL").groupBy(*WINDOW_KEY, self._last_closed)
+        return windows.agg(opened, *self._merged)
 
 
 def _closing_lists(steps: list[Row]) -> list[str]:
@@ -111,9 +111,12 @@ def _closing_lists(steps: list[Row]) -> list[str]:
         "reaches": [step.last_closed for step in latest_first],
         "commits": list(scan((step.first for step in latest_first), min)),
     }
-    return [
-        f"from_json('{json.dumps(v[::-1])}', 'array<long>') {name}" for name, v in lists.items()
-    ]
+    return [f"{_constant(values[::-1])} AS {name}" for name, values in lists.items()]
+
+
+def _constant(numbers: list[int]) -> str:
+    """Unlike a number, an array isn't written into generated code, so that compiles only once."""
+    return f"from_json('{json.dumps(numbers)}', 'array<long>')"
 
 
 def _first_closing_commit() -> Column:
