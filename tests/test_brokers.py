@@ -24,6 +24,7 @@ from tickloom.sources.brokers import Broker
 from tickloom.sources.quarantine import Quarantine
 from tickloom.sources.segment_log import SegmentLog
 from tickloom.sources.tables import SCHEMAS
+from tickloom.sources.topic import Topic
 from tickloom.streaming.aggregator import start_exact_aggregator
 from tickloom.streaming.runtime import Run
 
@@ -141,6 +142,23 @@ def test_a_stand_in_numbers_its_messages_on_from_delivery_to_delivery(spark, fol
     ]
 
 
+@pytest.mark.parametrize("kind", ["connector", "redis", "stand-in"])
+def test_no_paced_message_is_sent_before_it_is_due(spark, tmp_path, folder, kind):
+    topic = Broker(spark, "kafka", folder=folder).topic("tick")
+    if kind == "redis":
+        topic = redis.RedisChannel(spark, partial(FolderRedis, tmp_path), "tick")
+    publish = Topic.publish_paced if kind == "connector" else type(topic).publish_paced
+    due = f"{time.time_ns() // 10**6} + id * 500"
+    publish(
+        topic,
+        spark.range(0, 6, 1, 2).selectExpr(f"binary(string({due})) payload", f"{due} due_ms"),
+        "all",
+    )
+    sent = rows_of(topic.history())
+    assert len({message["message_id"] for message in sent}) == 6
+    assert all(m["arrived_at"].timestamp() * 1000 >= int(m["payload"]) - 1 for m in sent)
+
+
 def test_a_kafka_topic_is_read_from_its_start_with_the_given_options(spark):
     options = {"maxOffsetsPerTrigger": "5000", "minPartitions": "64"}
     topic = Broker(spark, "kafka", address="broker.invalid:9092", options=options).topic("tick")

@@ -1,12 +1,11 @@
 """Measure, on the wall clock, how soon after a window's end a consumer receives its updates.
 
-Three streaming queries run at once: a producer that publishes each message when its recorded moment
-has come, the aggregator, and a consumer that stamps what it receives. Time is never sped up. To
-keep a run short, the recording is cut into stretches of equal length that play side by side, each
-under symbols of its own, so every recorded window stays a window of one real second.
+A producer's tasks send each message when its recorded moment has come, while the aggregator runs
+and a consumer stamps what it receives. Time is never sped up. To keep a run short, the recording is
+cut into stretches of equal length that play side by side, each under symbols of its own, so every
+recorded window stays a window of one real second.
 """
 
-import math
 import time
 from collections.abc import Callable, Sequence
 from datetime import timedelta
@@ -47,13 +46,16 @@ from tickloom.streaming.consumers import as_received
 from tickloom.streaming.runtime import Job, Run
 from tickloom.workspace import cached, stage
 
-STEP = 10 * MILLISECOND
+STEP = 50 * MILLISECOND
+# Time for the producer's tasks to start before the first message is due.
+LEAD_IN = SECOND
 TICKS_PER_TASK_AND_SECOND = 25_000
 # All stretches share the aggregator's clock, so none may close another's windows. The state is
 # bounded by the playback instead.
 PATIENT_RULE = WindowRule(cutoff=10_000 * 366 * DAY)
 # Where playback begins on the ticks' own clock: late enough that the oldest tick still has a date.
 _ORIGIN = 100 * 365 * DAY
+_RECEIPT = "payload binary, arrived_at timestamp, received_at timestamp"
 
 Aggregator = Callable[[DataFrame, Topic, Quarantine, Run, WindowRule], Job]
 
@@ -68,8 +70,8 @@ def measure_live_latency(
     """Play all `ticks` for the length of one `stretch` through each broker, and return a row each.
 
     Every update counts in the percentiles, which are in milliseconds, those of ticks that were
-    recorded late included; `overdue_updates` are those from the usual cutoff on. `producer_lag` is
-    the mean time that messages spent in the producer. The brokers' topics should start empty.
+    recorded late included; `overdue_updates` are those from the usual cutoff on. `p50_sent_delay`
+    ends at the broker instead of the consumer. The brokers' topics should start empty.
     """
     if stretch < SECOND or stretch % SECOND:
         raise ValueError("a stretch must be a whole number of seconds")
@@ -111,60 +113,35 @@ def _play(
     messages: DataFrame, stretch: timedelta, broker: Broker, run: Run, start_aggregator: Aggregator
 ) -> DataFrame:
     ticks, aggregates = broker.topic(TICK_TOPIC), broker.topic(AGGREGATE_TOPIC)
-    inbox = SegmentLog(run.checkpoint / "received", "payload binary, received_at timestamp")
+    inbox = SegmentLog(run.checkpoint / "received", _RECEIPT)
     received = as_received(aggregates.stream(), broker.name)
     bad, aggregating = Quarantine(run.checkpoint / "bad"), run.part("aggregator")
+    senders = min(run.tasks, 1 + broker.spark.sparkContext.defaultParallelism // 8)
 
     def note(arrivals: DataFrame, batch: Batch) -> None:
         inbox.append(arrivals, batch.name)
 
     with (
-        cached(messages.repartition(run.tasks).sortWithinPartitions("step")) as waiting,
+        cached(messages.repartition(senders).sortWithinPartitions("step")) as waiting,
         start_aggregator(ticks.stream(), aggregates, bad, aggregating, PATIENT_RULE) as aggregator,
         run.part("consumer").each_batch(received, note) as consumer,
     ):
         # An empty delivery gets the jobs' start-up out of the way before the clock runs.
         ticks.publish(waiting.where("step < 0"), uuid4().hex)
         (aggregator + consumer).catch_up()
-        producer = _Producer(waiting, ticks, stretch // STEP)
-        pulse = broker.spark.readStream.load(
-            format="rate-micro-batch", rowsPerBatch=1, numPartitions=1
-        )
-        run.part("producer").each_batch(pulse, producer.send_due).wait(until=producer.is_done)
+        started = time.time() * SECOND + LEAD_IN
+        due_ms = (F.col("step") + 1) * (STEP // MILLISECOND) + started // MILLISECOND
+        ticks.publish_paced(waiting.withColumn("due_ms", due_ms), uuid4().hex)
         (aggregator + consumer).catch_up()
-    figures = _delay_figures(decode_aggregates(inbox.read()), producer.started * SECOND)
-    return figures.withColumn("producer_lag", F.lit(producer.mean_lag_ms()))
-
-
-class _Producer:
-    """Each micro-batch publishes the steps that have passed since the one before."""
-
-    def __init__(self, messages: DataFrame, topic: Topic, steps: int) -> None:
-        self._messages, self._topic, self._steps = messages, topic, steps
-        self.started, self._sent, self._lag = math.inf, 0, 0.0
-
-    def send_due(self, _: DataFrame, batch: Batch) -> None:
-        self.started = min(self.started, time.time())
-        due = min(self._steps, int(self._elapsed_steps()))
-        if due > self._sent:
-            passed = self._messages.where(f"{self._sent} <= step AND step < {due}")
-            self._topic.publish(passed, batch.name)
-            self._lag += (due - self._sent) * (self._elapsed_steps() - (self._sent + due) / 2)
-            self._sent = due
-
-    def is_done(self) -> bool:
-        return self._sent == self._steps
-
-    def mean_lag_ms(self) -> float:
-        return self._lag / self._steps * (STEP / MILLISECOND)
-
-    def _elapsed_steps(self) -> float:
-        return (time.time() - self.started) / STEP.total_seconds()
+    return _delay_figures(decode_aggregates(inbox.read()), started)
 
 
 def _delay_figures(updates: DataFrame, started: timedelta) -> DataFrame:
     ended_at = shifted("window_end", started - _ORIGIN)
-    delays = updates.select(delay_ms(ended_at, "received_at").alias("delay"))
+    delays = updates.select(
+        delay_ms(ended_at, "received_at").alias("delay"),
+        delay_ms(ended_at, "arrived_at").alias("sent_delay"),
+    )
     delay, percentiles = F.col("delay"), F.percentile_approx("delay", [0.5, 0.95, 0.99])
 
     def share_below(limit: float) -> Column:
@@ -179,4 +156,5 @@ def _delay_figures(updates: DataFrame, started: timedelta) -> DataFrame:
         share_below(0).alias("early_share"),
         share_below(DEFAULT_LIMITS.prompt).alias("prompt_share"),
         *(percentiles[n].alias(f"{name}_delay") for n, name in enumerate(["p50", "p95", "p99"])),
+        F.percentile_approx("sent_delay", 0.5).alias("p50_sent_delay"),
     )

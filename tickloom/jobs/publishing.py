@@ -44,7 +44,8 @@ class Outbox:
         stored = self._read(*(f"{self._folder.path}/chunk={chunk}" for chunk in chunks))
         wanted = stored.where(F.col("message_no").between(numbers[0], numbers[-1]))
         task = (self._chunk - chunks[0]).cast("int")
-        return wanted.repartitionById(len(chunks), task).sortWithinPartitions("message_no")
+        dealt = wanted.repartitionById(len(chunks), task) if len(chunks) > 1 else wanted.coalesce(1)
+        return dealt.sortWithinPartitions("message_no")
 
     def safe_stretches(self, rule: WindowRule) -> Iterator[range]:
         """Consecutive stretches whose tasks may interleave without making any tick late.
@@ -68,7 +69,7 @@ class Outbox:
 
     def _calm_spells(self, rule: WindowRule) -> Iterator[range]:
         """The runs of messages that close no window and are longer than a chunk."""
-        if self.size <= self._per_task:
+        if self.size <= 2 * self._per_task:
             return
         timed = self._read(self._folder.path).withColumnRenamed("latest", "ts").dropna(subset="ts")
         steps = scan_in_blocks(

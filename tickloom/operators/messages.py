@@ -130,9 +130,7 @@ def pack_ticks(
         payloads = encode_messages(TICK_WIRE, bundle.select(TICK_COLUMNS), size)
         numbers = pc.divide(firsts["place"], size)
         groups = {name: firsts[name] for name in within}
-        instants = bundle["ts"].cast(pa.timestamp("us", "UTC"))
-        times = pa.table({"number": pc.divide(bundle["place"], size), "ts": instants})
-        latest = times.group_by("number").aggregate([("ts", "max")]).sort_by("number")["ts_max"]
+        latest = _greatest_times(bundle["ts"], size)
         return pa.table({**groups, "message_no": numbers, "payload": payloads, "latest": latest})
 
     bundles = numbered.withColumn("bundle", floor_div(F.col("place"), size * MESSAGES_PER_BUNDLE))
@@ -141,6 +139,13 @@ def pack_ticks(
     )
 
 
+def _greatest_times(times: pa.ChunkedArray, size: int) -> pa.Array:
+    none = np.iinfo(np.int64).min
+    micros = times.cast(pa.int64()).fill_null(none).to_numpy()
+    greatest = np.maximum.reduceat(micros, np.arange(0, len(micros), size))
+    return pa.array(greatest, pa.timestamp("us", "UTC"), mask=greatest == none)
+
+
 def _flatten(opened: DataFrame, position: str, names: dict[str, str]) -> DataFrame:
     carried = [f"`{name}`" for name in opened.columns if name not in ("payload", "status", "rows")]
     sent = opened.schema["rows"].dataType.elementType.names

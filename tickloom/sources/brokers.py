@@ -1,16 +1,22 @@
 """Choose a broker by name. A shared folder can stand in for either, in replays and dry runs."""
 
 from abc import abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.folders import DRAFT_OPTIONS, Location, OwnFolder
 from tickloom.functions.time import wall_clock
 from tickloom.sources import kafka, redis
-from tickloom.sources.topic import Topic
+from tickloom.sources.parquet_files import open_file_system
+from tickloom.sources.topic import Topic, pages_when_due
 from tickloom.sources.versions import Versions
 
 BROKER_NAMES = ("kafka", "redis")
@@ -72,6 +78,32 @@ class _FolderTopic(Topic):
         for file in accepted.names("0"):
             (accepted / file).move_to(self._root / file)
 
+    def publish_paced(self, messages: DataFrame, name: str) -> None:
+        """Spark's writer shows files only as its job ends, so here tasks add their own.
+
+        Each task has a range of offsets to itself, and on a retry writes the same files again.
+        """
+        base, uri = self._lengths.latest(), self._root.uri()
+        length = base.get("length", 0)
+        tasks = messages.select(F.spark_partition_id().alias("task"))
+        room, last_task = tasks.agg(F.count("*"), F.max("task")).first()
+        self._lengths.advance(base, length=length + room * ((last_task or 0) + 1))
+
+        def send(rows: Iterable[Row]) -> None:
+            system, folder = open_file_system(uri)
+            offset = length + room * TaskContext.get().partitionId()
+            for page in pages_when_due(rows, redis.PAGE_SIZE):
+                payloads = pa.array([row.payload for row in page], pa.binary())
+                table = pa.table(
+                    {"payload": payloads, "arrived_at": [datetime.now(UTC)] * len(page)}
+                )
+                draft = f"{folder}/_draft-{uuid4().hex}"
+                pq.write_table(table, draft, filesystem=system)
+                system.move(draft, f"{folder}/{offset:020d}.parquet")
+                offset += len(page)
+
+        messages.foreachPartition(send)
+
     def holds(self, name: str) -> bool:
         return self._accepted(name).exists()
 

@@ -22,7 +22,7 @@ from pyspark.sql.datasource import (
     InputPartition,
 )
 
-from tickloom.sources.topic import Topic
+from tickloom.sources.topic import Topic, pages_when_due
 
 FRAME_SCHEMA = (
     "frame_id bigint, frame_type string, channel_name string, arrived_at timestamp, payload binary"
@@ -81,6 +81,9 @@ class RedisChannel(Topic):
     def publish(self, messages: DataFrame, name: str) -> None:
         messages.select("payload").foreachPartition(self._entries.send)
 
+    def publish_paced(self, messages: DataFrame, name: str) -> None:
+        messages.foreachPartition(partial(self._entries.send, paged=pages_when_due))
+
     def _load(self, reader) -> DataFrame:
         channel = self._entries.channel
         arrived_at = F.timestamp_millis(F.shiftright("frame_id", _SEQUENCE_BITS))
@@ -146,9 +149,9 @@ class _Entries:
                 yield pa.record_batch({"frame_id": numbers, "payload": payloads})
                 done = numbers[-1]
 
-    def send(self, messages: Iterable[Row]) -> None:
+    def send(self, messages: Iterable[Row], paged: Callable = batched) -> None:
         with self.connect() as client:
-            for page in batched(messages, PAGE_SIZE):
+            for page in paged(messages, PAGE_SIZE):
                 commands = client.pipeline(transaction=False)
                 for payload in (bytes(message.payload or b"") for message in page):
                     commands.xadd(self.channel, {_FIELD: payload})

@@ -1,8 +1,14 @@
 """The interface through which jobs read and publish messages, whatever the broker."""
 
+import time
 from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from tickloom.functions.time import wall_clock
 
 
 class Topic(ABC):
@@ -28,6 +34,19 @@ class Topic(ABC):
         again if a task or a micro-batch is retried.
         """
 
+    def publish_paced(self, messages: DataFrame, name: str) -> None:
+        """Have the tasks send each row at its epoch time `due_ms`, by which they are sorted."""
+        wait_ms = F.greatest(F.col("due_ms") - F.unix_millis(wall_clock()), F.lit(0))
+        waited = F.java_method(F.lit("java.lang.Thread"), F.lit("sleep"), wait_ms)
+        self.publish(messages.where(waited.isNotNull()), name)
+
     def holds(self, name: str) -> bool:
         """Whether the delivery `name` is known to have arrived. A broker can't tell."""
         return False
+
+
+def pages_when_due(messages: Iterable[Row], page_size: int) -> Iterator[tuple[Row, ...]]:
+    """Inside a task: the messages in pages, each once its `due_ms` has come."""
+    for due_ms, due in groupby(messages, lambda message: message.due_ms):
+        time.sleep(max(0.0, due_ms / 1000 - time.time()))
+        yield from batched(due, page_size)

@@ -18,7 +18,6 @@ from tickloom.functions.time import micros, shifted
 from tickloom.operators.changelog import ADD, EXPIRE
 from tickloom.operators.messages import (
     aggregate_payload,
-    decode_ticks,
     encode_aggregates,
     open_messages,
     tick_rows,
@@ -79,7 +78,7 @@ def start_exact_aggregator(
         with quarantine.screen(opened, batch.name):
             windows.advance(tick_rows(opened), batch, publish)
 
-    return run.each_batch(open_messages(source, TICK_WIRE), handle)
+    return run.each_batch(open_messages(run.narrowed(source), TICK_WIRE), handle)
 
 
 def start_watermark_aggregator(
@@ -104,13 +103,14 @@ def start_watermark_aggregator(
         sink.publish(messages, batch.name)
 
     def set_aside(messages: DataFrame, batch: Batch) -> None:
-        quarantine.keep(open_messages(messages, TICK_WIRE), batch.name)
+        quarantine.keep(messages, batch.name)
 
-    totals = encode_aggregates(watermarked_totals(decode_ticks(source), rule))
+    opened = open_messages(run.narrowed(source), TICK_WIRE)
+    totals = encode_aggregates(watermarked_totals(tick_rows(opened), rule))
     mode = "update" if emit == Emit.UPDATES else "append"
     aggregating = run.each_batch(totals, publish, mode)
     try:
-        return aggregating + run.sideline("quarantine").each_batch(source, set_aside)
+        return aggregating + run.sideline("quarantine").each_batch(opened, set_aside)
     except BaseException:
         aggregating.stop()
         raise

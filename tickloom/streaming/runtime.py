@@ -66,13 +66,18 @@ class Run:
 
     Without an `interval`, the job processes what is there and stops. Starting it again with the
     same `checkpoint` resumes it; a new checkpoint is a fresh start. `tasks` is the width of the
-    job's shuffles and state, fixed at its first start. A light feed is answered sooner with few.
+    job's decoding, shuffles and state; the last is fixed at its first start. A light feed is
+    answered sooner with few.
     """
 
     checkpoint: Location
     interval: timedelta | None = None
     tasks: int | None = None
 
+    def narrowed(self, stream: DataFrame) -> DataFrame:
+        """`stream`, read by no more than `tasks` tasks if that width has been chosen."""
+        return stream.coalesce(self.tasks) if self.tasks else stream
+
     def part(self, name: str) -> Run:
         """The run of one of several queries that make up a job."""
         return Run(self.checkpoint / name, self.interval, self.tasks)
