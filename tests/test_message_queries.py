@@ -211,7 +211,11 @@ def test_exported_lines_are_json_that_gives_back_the_records(spark, data_dir):
         line = json.loads(row["line_text"])
         assert list(line) == ["symbol", "delay", "window_end", "sum", "count"]
         assert list(map(repr, line.values())) == [repr(row[name]) for name in columns[1:]]
-    assert any('"sum":NaN,' in row["line_text"] for row in exported)
+
+
+def test_a_nan_sum_is_exported_without_quotes(spark, odd_dir):
+    exported = rows_of(latency.latency_log_export(spark, odd_dir).where("isnan(price_sum)"))
+    assert exported and all('"sum":NaN,' in row["line_text"] for row in exported)
 
 
 def test_history_takes_another_window_length(spark, odd_dir, folder):
