@@ -32,11 +32,11 @@ class Outbox:
         self._schema, self._per_task = messages.schema, per_task
         self._chunk = floor_div(F.col("message_no"), per_task)
         written = Observation()
-        chunked = messages.observe(
-            written, F.count("*").alias("n")
-        ).withColumn("chunk", self._chunk)
+        # Unlike a count, a maximum stays right if a task reports twice.
+        observed = messages.observe(written, (F.max("message_no") + 1).alias("size"))
+        chunked = observed.withColumn("chunk", self._chunk)
         chunked.write.parquet(self._folder.path, partitionBy="chunk")
-        self.size = written.get["n"]
+        self.size = written.get["size"] or 0
 
     def stretch(self, numbers: range) -> DataFrame:
         """These messages, one chunk to a task, and in order within each."""
@@ -51,8 +51,7 @@ class Outbox:
         """Consecutive stretches whose tasks may interleave without making any tick late.
 
         Order matters only around a message that closes a window. So the messages between two of
-        those go out from many tasks at once, and the others go one chunk, and so one task, at a
-        time.
+        those go out from many tasks at once, and the others one chunk at a time.
         """
         sent = 0
         for calm in [*self._calm_spells(rule), range(self.size, self.size)]:

@@ -24,9 +24,6 @@ from pyspark.sql.datasource import (
 
 from tickloom.sources.topic import Topic, pages_when_due
 
-FRAME_SCHEMA = (
-    "frame_id bigint, frame_type string, channel_name string, arrived_at timestamp, payload binary"
-)
 MESSAGE_FRAME = "message"
 PAGE_SIZE = 1000
 
