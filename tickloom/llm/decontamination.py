@@ -10,7 +10,8 @@ and each partition gets its own signature length:
   too, up to the greatest value in those partitions, and so grows with its size.
 
 Pairs whose signatures agree often enough are verified on the shingles' text. Built-in functions do
-all the work, and no text is shuffled while the index and the candidates fit a broadcast.
+all the work, and no text is shuffled while the index and the candidates fit a broadcast. A Bloom
+filter of fixed size stands before the index, so a larger one is sent little more than its hits.
 """
 
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import keyed_texts, lookup, only, terms_of
+from tickloom.llm.sieve import sift
 from tickloom.workspace import stage
 
 SHINGLE_WORDS = 5
@@ -70,8 +72,9 @@ def find_contamination(
     """
     index = index_items(items, shingle_words, min_containment)
     candidates = stage(search_candidates(docs, index), "leak-candidates")
+    suspects = _document_words(only(docs, candidates.select("doc.*")))
     held = (
-        _shingles(_document_words(only(docs, candidates.select("doc.*"))), index.widths())
+        sift(_shingles(suspects, index.widths()), index.shingles, "value")
         .join(lookup(index.shingles.select("shingle").distinct()), "shingle", "left_semi")
         .select("doc", "shingle")
     )
@@ -132,7 +135,7 @@ def search_candidates(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
         F.coalesce(F.col("value") <= F.col("ceiling"), F.lit(False))
     )
     return (
-        signed.select("doc", "value")
+        sift(signed.select("doc", "value"), index.signatures, "value")
         .join(lookup(index.signatures), "value")
         .groupBy("doc", "item", "min_agreeing")
         .agg(F.count_distinct("rank").alias("agreeing"))
