@@ -9,6 +9,7 @@ from tests.compare import rows_of, tuples_of
 from tests.llm.documents import documents, prose, with_odd_rows
 from tickloom.llm import queries
 from tickloom.llm.block_max import BlockMaxIndex
+from tickloom.llm.telling_terms import FOLDS, select_terms
 from tickloom.llm.toxicity import NeighbourSettings, score_toxicity
 from tickloom.sources.tables import load_table
 
@@ -46,6 +47,15 @@ def test_block_maxima_skip_blocks_but_no_neighbour(k, monkeypatch):
     assert k > 15 or len(visited) < 40 * index.n_blocks / 2
 
 
+def test_terms_are_picked_by_their_rate_and_not_by_the_length_of_texts(spark):
+    # Marked texts are thirty times as long, so they hold most ordinary words far more often.
+    marked = [(n % FOLDS, 1, prose(n, 1200) + " snerk" * 3) for n in range(20)]
+    clean = [(n % FOLDS, 0, prose(n, 40)) for n in range(20, 3020)]
+    examples = spark.createDataFrame(marked + clean, "fold int, label int, text string")
+    terms, chosen = select_terms(examples, 1000)
+    assert terms[0] == "snerk" and chosen[:, 0].all() and len(terms) < 20
+
+
 def test_unlabelled_texts_are_scored_by_labelled_neighbours(spark):
     tail = prose("long", 3000) + " snerk vlump" * 40
     texts, ids = with_odd_rows([*map(text_of, range(600)), tail, text_of(1)])
@@ -71,9 +81,8 @@ def test_unlabelled_texts_are_scored_by_labelled_neighbours(spark):
 def test_scores_are_calibrated_under_label_noise_and_a_bounded_sample(spark):
     rng = Random(0)
     labels = [(n, int(rng.random() < (0.7 if n % 5 == 1 else 0.02))) for n in range(3000)]
-    docs, settings = documents(
-        spark, list(map(text_of, range(3500)))
-    ), NeighbourSettings(max_examples=2000)
+    docs = documents(spark, list(map(text_of, range(3500))))
+    settings = NeighbourSettings(max_examples=2000)
     scored = score_toxicity(docs, spark.createDataFrame(labels, LABELS), settings)
     scores = tuples_of(scored.where("doc_id >= 3000"), "doc_id", "score")
     assert np.mean([score for n, score in scores if n % 5 == 1]) == pytest.approx(0.7, abs=0.07)

@@ -2,7 +2,8 @@
 
 Over all words, a text's nearest neighbours share its topic, not its tone. So vectors are limited to
 terms that go with the label significantly, as is usual for nearest-neighbour text classification
-(Yang and Pedersen, 1997). A term is a lower-case run of letters and digits.
+(Yang and Pedersen, 1997). Rates are compared per word and not per text (Dunning, 1993), since a long
+text holds many rare terms by chance. A term is a lower-case run of letters and digits.
 """
 
 from collections.abc import Sequence
@@ -13,13 +14,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.arrays import bind
 from tickloom.llm.batches import map_texts
 from tickloom.llm.corpus import terms_of
+from tickloom.workspace import stage
 
 FOLDS = 4
 MAX_TERM_CHARS = 64
-# The G statistic that chance passes once in about 10,000 terms.
-MIN_SIGNIFICANCE = 15.0
+# Beyond this many uses of a term, one text adds no more evidence for it.
+USES_PER_TEXT = 3
+# The G statistic that chance passes once in about 1,000 terms.
+MIN_SIGNIFICANCE = 10.8
 MIN_LIFT = 8.0
 
 
@@ -30,18 +35,19 @@ def select_terms(examples: DataFrame, max_terms: int) -> tuple[list[str], np.nda
     `f`, and the last row whether it is picked on all of them.
     """
     celled = examples.select((2 * F.col("fold") + F.col("label")).alias("cell"), "text")
-    totals = dict(celled.groupBy("cell").count().collect())
-    held = celled.select("cell", F.explode(F.array_distinct(terms_of("text"))).alias("term"))
-    counts = held.where(F.length("term") <= MAX_TERM_CHARS).groupBy("term").agg(
-        *(F.count_if(F.col("cell") == cell).alias(f"in_{cell}") for cell in range(2 * FOLDS))
-    )
+    uses = celled.select("cell", F.explode(_first_uses(terms_of("text"))).alias("term"))
+    cells = [f"in_{cell}" for cell in range(2 * FOLDS)]
+    per_cell = (F.count_if(F.col("cell") == cell).alias(name) for cell, name in enumerate(cells))
+    by_term = uses.where(F.length("term") <= MAX_TERM_CHARS).groupBy("term")
+    counts = stage(by_term.agg(*per_cell), "term-uses")
+    totals = counts.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in cells)).first()
 
     def significance(left_out: int) -> Column:
         sides = [
             [2 * fold + label for fold in range(FOLDS) if fold != left_out] for label in (0, 1)
         ]
-        seen = (sum(F.col(f"in_{cell}") for cell in side) for side in sides)
-        return _significance(*seen, *(sum(totals.get(cell, 0) for cell in side) for side in sides))
+        seen = (sum(F.col(cells[cell]) for cell in side) for side in sides)
+        return _significance(*seen, *(sum(totals[cell] for cell in side) for side in sides))
 
     scored = counts.select("term", F.array(*map(significance, range(FOLDS + 1))).alias("scores"))
     best = F.array_max("scores")
@@ -71,6 +77,15 @@ def count_terms(rows: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     return map_texts(normalised, count, "n_words int, terms array<long>, counts array<long>")
 
 
+def _first_uses(terms: Column) -> Column:
+    """`terms`, with each at most `USES_PER_TEXT` times."""
+
+    def thinned(ordered: Column) -> Column:
+        return F.filter(ordered, lambda t, at: ~t.eqNullSafe(F.get(ordered, at - USES_PER_TEXT)))
+
+    return bind(F.sort_array(terms), thinned)
+
+
 def _significance(in_clean: Column, in_marked: Column, n_clean: int, n_marked: int) -> Column:
     """The G statistic of a term that is `MIN_LIFT` times as common under label 1, or else zero."""
     if not n_clean or not n_marked:

@@ -30,7 +30,8 @@ _SCORED = (
     "score double, evidence array<struct<example_id: long, cosine: double, label: int>>, "
     "top_terms array<string>"
 )
-_RIDGE = 0.05
+# Votes are small numbers, so a firmer pull towards zero would flatten the curve of a small sample.
+_RIDGE = 0.005
 
 
 @dataclass(frozen=True)
