@@ -10,12 +10,8 @@ import xxhash
 from tests.compare import assert_same_rows, tuples_of
 from tests.llm.documents import documents, prose, with_odd_rows
 from tickloom.llm.bit_planes import link_neighbours
-from tickloom.llm.simhash import (
-    bucket_masks,
-    drop_near_duplicates,
-    fingerprint_links,
-    near_duplicate_groups,
-)
+from tickloom.llm.hamming_tiles import TILE, bucket_masks, deal_tiles
+from tickloom.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from tickloom.session import settings_for_now
 
 
@@ -56,6 +52,30 @@ def clustered_prints(size):
     return list(dict.fromkeys(prints))
 
 
+def templated_prints(size):
+    """Pairs, two to five bits apart. All share 12 bits, and a third share a fifth of the others."""
+    rng, prints = Random(0), []
+    for number in range(size // 2):
+        free = [bit for bit in range(12, 64) if number % 3 or bit % 5]
+        bits = sum(rng.getrandbits(1) << bit for bit in free)
+        prints += [bits, bits ^ sum(1 << bit for bit in rng.sample(free, rng.randint(2, 5)))]
+    return prints
+
+
+def signed(prints):
+    return np.array(prints, np.uint64).view(np.int64).tolist()
+
+
+def table_of(spark, prints):
+    return spark.createDataFrame(pa.table({"bits": signed(prints)}))
+
+
+def groups_by_tiles(spark, prints, slice_rows):
+    place = {bits: at for at, bits in enumerate(signed(prints))}
+    links = tuples_of(fingerprint_links(table_of(spark, prints), 4, slice_rows))
+    return least_linked(len(prints), (map(place.get, link) for link in links))
+
+
 @pytest.mark.parametrize("radius", [0, 1, 3, 4, 7, 8])
 def test_bit_sliced_counters_agree_with_population_counts(radius):
     prints = [*clustered_prints(300), 0]
@@ -75,13 +95,26 @@ def test_any_four_flips_spare_a_mask(n_prints):
 @pytest.mark.parametrize("slice_rows", [9, 4096])
 def test_tiles_of_crowded_buckets_lose_no_link(spark, slice_rows):
     prints = clustered_prints(600)
-    signed = np.array(prints, np.uint64).view(np.int64).tolist()
     with settings_for_now(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        distinct = spark.createDataFrame(pa.table({"bits": signed}))
-        links = tuples_of(fingerprint_links(distinct, 4, slice_rows))
-    assert least_linked(
-        len(prints), (map(signed.index, link) for link in links)
-    ) == groups_by_hand(prints)
+        assert groups_by_tiles(spark, prints, slice_rows) == groups_by_hand(prints)
+
+
+@pytest.mark.parametrize("lookup_bytes", [2**20, 0])
+def test_dividing_a_bucket_loses_no_link(spark, monkeypatch, lookup_bytes):
+    monkeypatch.setattr("tickloom.llm.corpus.LOOKUP_BYTES", lookup_bytes)
+    prints = templated_prints(1500)
+    expected = groups_by_hand(prints)
+    assert len(set(expected)) < 0.8 * len(prints)
+    assert groups_by_tiles(spark, prints, slice_rows=8) == expected
+
+
+def test_the_work_on_a_crowded_bucket_grows_with_its_size_and_not_its_square(spark):
+    def tile_sizes(n_prints):
+        tiles = deal_tiles(table_of(spark, templated_prints(n_prints)), 4, slice_rows=16)
+        return tiles.groupBy(*TILE).count().selectExpr("sum(count)", "max(count)").first()
+
+    (work, _), (work_on_more, largest) = tile_sizes(2000), tile_sizes(16_000)
+    assert work_on_more < 16 * work and largest < 5 * 16
 
 
 def test_groups_equal_those_of_all_pairs(spark):

@@ -1,15 +1,13 @@
 """Near-duplicate detection by SimHash fingerprints.
 
-Equal fingerprints are merged first, so a flood of copies is one row. The rest meet in buckets: if
-64 bits are cut into `m` parts, two fingerprints that differ in `r` bits agree on `m - r` whole
-parts (Manku et al., 2007). Within a bucket the comparison is bit-sliced and yields a spanning
-forest, never a list of pairs. A crowded bucket is spread over tasks as tiles, so no link is lost to
-a cap.
+Equal fingerprints are merged first, so a flood of copies is one row. The rest are dealt into tiles
+of bounded size, such that any two close ones share a tile. Within a tile the comparison is
+bit-sliced and yields a spanning forest, never a list of pairs.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, pairwise, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +18,15 @@ from pyspark.sql import functions as F
 from tickloom.llm.batches import map_texts
 from tickloom.llm.bit_planes import BITS, link_neighbours
 from tickloom.llm.corpus import keyed_texts, lookup, only, or_empty, without
+from tickloom.llm.hamming_tiles import SLICE_ROWS, TILE, deal_tiles
 from tickloom.operators.components import least_connected
 from tickloom.workspace import stage
 
 HASH_SEED = 42
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-SLICE_ROWS = 4096
 SALTS = 1024
 _HASHES_PER_STEP = 2**16
-_TILE = ("mask", "masked", "low", "high")
 
 
 def near_duplicate_groups(
@@ -98,43 +95,11 @@ def fingerprint_links(
     distinct: DataFrame, max_distance: int = MAX_DISTANCE, slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
     """Edges between the different values of `bits` that connect them as all close pairs would."""
-    masks = bucket_masks(distinct.count(), max_distance)
-    bucketed = distinct.select("bits", F.explode(F.lit(masks).cast("array<long>")).alias("mask"))
-    bucketed = bucketed.withColumn("masked", F.col("bits").bitwiseAND(F.col("mask")))
-    n_slices = F.ceil(F.count("*") / slice_rows).alias("slices")
-    sizes = bucketed.groupBy("mask", "masked").agg(n_slices)
-    crowded = lookup(stage(sizes.where("slices > 1"), "simhash-crowded"))
-
-    slices = F.coalesce("slices", F.lit(1))
-    dealt = bucketed.join(crowded, ["mask", "masked"], "left").select(
-        "bits",
-        "mask",
-        "masked",
-        F.pmod(F.xxhash64("bits"), slices).alias("own"),
-        F.explode(F.sequence(F.lit(0), slices - 1)).alias("other"),
-    )
-    tiles = dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-    ordered = tiles.drop("other").repartition(*_TILE).sortWithinPartitions(*_TILE, "own", "bits")
+    tiles = deal_tiles(distinct, max_distance, slice_rows)
+    ordered = tiles.repartition(*TILE).sortWithinPartitions(*TILE, "own", "bits")
     return ordered.mapInArrow(partial(_link_tiles, radius=max_distance), "one long, other long")
 
 
-def bucket_masks(n_prints: int, max_distance: int, bucket_rows: int = SLICE_ROWS // 4) -> list[int]:
-    """Masks under one of which any two close fingerprints are equal.
-
-    More fingerprints get more and wider masks, so that chance fills a bucket with about
-    `bucket_rows` at most. The links found are the same for every choice.
-    """
-    if not 0 <= max_distance < BITS // 4:
-        raise ValueError(f"max_distance must be from 0 to {BITS // 4 - 1}")
-    for n_parts in range(max_distance + 1, max_distance + 5):
-        if n_prints <= bucket_rows * 2 ** (BITS * (1 - max_distance / n_parts)):
-            break
-    edges = [BITS * at // n_parts for at in range(n_parts + 1)]
-    parts = [2**stop - 2**start for start, stop in pairwise(edges)]
-    masks = [sum(chosen) for chosen in combinations(parts, n_parts - max_distance)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
-
-
 def _hand_out(facts: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Join one row of `facts` per key to salted `rows`. It is copied per salt, so no key is hot."""
     copies = rows.select(key, "salt").distinct().join(facts, key)
@@ -156,9 +121,9 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 def _link_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     for rows in _whole_tiles(batches):
         bits, low, high = (rows[name].to_numpy() for name in ("bits", "low", "high"))
-        tile_stops = _run_stops(rows, _TILE)
+        tile_stops = _run_stops(rows, TILE)
         # A slice meets itself in one tile, and each other slice in one more.
-        firsts = np.where(low == high, np.arange(len(bits)) + 1, _run_stops(rows, (*_TILE, "own")))
+        firsts = np.where(low == high, np.arange(len(bits)) + 1, _run_stops(rows, (*TILE, "own")))
         roots = link_neighbours(bits.view(np.uint64), firsts, tile_stops, radius)
         linked = roots != np.arange(len(bits))
         yield pa.record_batch({"one": bits[linked], "other": bits[roots[linked]]})
@@ -169,7 +134,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     unfinished = []
     for batch in filter(len, batches):
         rows = pa.Table.from_batches([*unfinished, batch])
-        last_tile = int(np.searchsorted(_run_stops(rows, _TILE), len(rows)))
+        last_tile = int(np.searchsorted(_run_stops(rows, TILE), len(rows)))
         unfinished = rows[last_tile:].to_batches()
         if last_tile:
             yield rows[:last_tile]
