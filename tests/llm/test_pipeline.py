@@ -41,9 +41,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tables):
     for row in filtered[-1]:
         assert (row["text"], row["n_chars"]) == (expected[row["doc_id"]], len(row["text"]))
     n_words = sum(len(row["text"].split()) for row in filtered[-1])
-    assert sum(
-        len(block["text"].split()) for block in blocks
-    ) == pytest.approx(1.5 * n_words, abs=2)
+    n_mixed = sum(len(block["text"].split()) for block in blocks)
+    assert n_mixed == pytest.approx(1.5 * n_words, abs=2)
     assert not any("@" in block["text"] or {2, 3, 4} & set(block["doc_ids"]) for block in blocks)
 
 
