@@ -117,9 +117,8 @@ def test_many_tasks_publish_without_making_a_tick_late(spark, tmp_path, folder,
     publish_ticks(feed, SimpleNamespace(topic=lambda _: topic), per_task=16)
     assert widths.count(3) + widths.count(4) == 3
 
-    sink, each_alone = Broker(
-        spark, "redis", folder=folder
-    ).topic("out"), WindowRule(commit=MILLISECOND)
+    sink = Broker(spark, "redis", folder=folder).topic("out")
+    each_alone = WindowRule(commit=MILLISECOND)
     in_turn = topic.history().withColumn(
         "arrived_at", F.timestamp_millis(F.row_number().over(Window.orderBy("offset_no")))
     )

@@ -8,12 +8,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, tuples_of
+from tests.odd_tables import at
 from tickloom.functions.time import assume_utc, iso_utc
 from tickloom.operators.joins import as_lookup
 from tickloom.operators.quantiles import exact_quantiles
 from tickloom.operators.running import Span, look_back, running_max, running_sum, scan_balanced
 from tickloom.operators.slicing import MAX_SLICES, SLICE, plan_slices
 from tickloom.plans import latency, messages, windows
+from tickloom.streaming.sessions import merge_spans
 
 ROWS = 30_000
 
@@ -87,6 +89,24 @@ def test_looking_back_reaches_across_blocks_of_time(spark):
     assert tuples_of(lagged, "id", "then") == expected
 
 
+def test_sessions_run_on_across_blocks_of_time(spark, monkeypatch):
+    monkeypatch.setattr("tickloom.operators.running.BLOCK_BITS", 1)
+    seconds = [0, 0, *range(5, 45, 5), 46, 46, 100, 105, 110]
+    rows = [(symbol, at(s), at(s), 1, None, True) for symbol in "ab" for s in seconds]
+    schema = (
+        "symbol string, session_start timestamp, session_end timestamp, tick_count long, "
+        "silence_us long, is_changed boolean"
+    )
+    sessions = merge_spans(spark.createDataFrame(rows, schema), timedelta(seconds=5))
+    expected = [
+        (at(0), at(40), 10, None, False),
+        (at(46), at(46), 2, 6_000_000, False),
+        (at(100), at(110), 3, 54_000_000, True),
+    ]
+    found = tuples_of(sessions.drop("session_no", "is_changed"))
+    assert found == [(symbol, *session) for symbol in "ab" for session in expected]
+
+
 def test_a_lookup_is_broadcast_only_within_its_bound(spark, skewed, capsys):
     names = spark.range(10).select("id", F.lit("x" * 1000).alias("name"))
     assert "BroadcastHashJoin" in plan_of(skewed.join(as_lookup(names, 20_000), "id"), capsys)

@@ -2,11 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.folders import Location
 from tickloom.functions.time import micros, micros_between, slot_start
+from tickloom.operators.running import Span, running_max, running_sum, scan_in_blocks, time_block
 from tickloom.settings import SECOND
 from tickloom.sources.stored_table import StoredTable
 from tickloom.sources.versions import Batch
@@ -39,7 +40,7 @@ def start_session_tracker(
         if latest.has_applied(batch):
             return
         spans = _spans(new_ticks, gap).unionByName(latest.read(), allowMissingColumns=True)
-        with cached(_merge_spans(spans, gap)) as merged:
+        with cached(spans), cached(merge_spans(spans, gap)) as merged:
             sessions.upsert(merged.where("is_changed"), _KEY, batch)
             latest.replace(merged.where("is_latest"), batch)
 
@@ -60,14 +61,22 @@ def _spans(ticks: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def _merge_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
-    in_time = Window.partitionBy("symbol").orderBy("session_start", "session_end")
-    previous_end = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    pause = micros_between(previous_end, "session_start")
+def merge_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
+    """Join each symbol's spans into sessions, and mark its last one as `is_latest`.
+
+    Spans are scanned in blocks of time, so a long backlog of one symbol is spread over tasks.
+    """
+    order, block = ["session_start", "session_end"], time_block("session_start", gap)
+    ends = {
+        "previous_end": running_max("session_end", Span.BEFORE),
+        "last_end": running_max("session_end", Span.WHOLE),
+    }
+    pause = micros_between("previous_end", "session_start")
+    paused = scan_in_blocks(spans, ["symbol"], order, block, **ends)
+    paused = paused.withColumn("pause", F.when(pause > micros(gap), pause))
+    pauses = running_sum(F.col("pause").isNotNull().cast("int"))
     return (
-        spans.withColumn("pause", F.when(pause > micros(gap), pause))
-        .withColumn("session_no", F.count("pause").over(in_time))
-        .withColumn("is_latest", F.lead("session_start").over(in_time).isNull())
+        scan_in_blocks(paused, ["symbol"], [*order, "previous_end"], block, session_no=pauses)
         .groupBy("symbol", "session_no")
         .agg(
             F.min("session_start").alias("session_start"),
@@ -75,6 +84,6 @@ def _merge_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
             F.sum("tick_count").alias("tick_count"),
             F.max(F.coalesce("pause", "silence_us")).alias("silence_us"),
             F.bool_or("is_changed").alias("is_changed"),
-            F.bool_or("is_latest").alias("is_latest"),
+            F.bool_or(F.col("session_end") == F.col("last_end")).alias("is_latest"),
         )
     )
