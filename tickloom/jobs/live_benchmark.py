@@ -37,6 +37,7 @@ from tickloom.settings import (
     WindowRule,
 )
 from tickloom.sources.brokers import Broker
+from tickloom.sources.parquet_files import read_named_files
 from tickloom.sources.quarantine import Quarantine
 from tickloom.sources.segment_log import SegmentLog
 from tickloom.sources.topic import Topic
@@ -44,7 +45,7 @@ from tickloom.sources.versions import Batch
 from tickloom.streaming.aggregator import start_watermark_aggregator
 from tickloom.streaming.consumers import as_received
 from tickloom.streaming.runtime import Job, Run
-from tickloom.workspace import cached, stage
+from tickloom.workspace import cached, stage, work_folder
 
 STEP = 50 * MILLISECOND
 # Time for the producer's tasks to start before the first message is due.
@@ -60,6 +61,36 @@ _RECEIPT = "payload binary, arrived_at timestamp, received_at timestamp"
 Aggregator = Callable[[DataFrame, Topic, Quarantine, Run, WindowRule], Job]
 
 
+class Playlist:
+    """Messages stored by the `step` in which they are due.
+
+    Senders must all run at once beside the aggregator, so they are few however large the feed is.
+    Each therefore sorts only the names of its files, and reads the messages as it sends them.
+    """
+
+    def __init__(self, messages: DataFrame) -> None:
+        spark = messages.sparkSession
+        self._folder, self._stored = work_folder(spark, "playback"), messages.drop("step").schema
+        messages.write.parquet(self._folder.path, partitionBy="step")
+        written = spark.read.schema(messages.schema).parquet(self._folder.path)
+        path = F.substring_index("_metadata.file_path", "/", -2).alias("file_path")
+        self._files = stage(written.groupBy("step", path).count(), "playlist")
+        self.size = self._files.agg(F.sum("count")).first()[0] or 0
+
+    def deal(self, senders: int) -> DataFrame:
+        """The names of all files, shared among `senders` tasks and in order within each."""
+        return self._files.drop("count").repartition(senders).sortWithinPartitions("step")
+
+    def read(self, files: DataFrame) -> DataFrame:
+        """The messages of dealt `files`, in the same tasks and order."""
+        return read_named_files(
+            self._folder,
+            files.withColumn("partition_values", F.lit(None).cast("map<string, string>")),
+            self._stored,
+            in_order=True,
+        ).drop("file_path")
+
+
 def measure_live_latency(
     ticks: DataFrame,
     brokers: Sequence[Broker],
@@ -76,7 +107,7 @@ def measure_live_latency(
     if stretch < SECOND or stretch % SECOND:
         raise ValueError("a stretch must be a whole number of seconds")
     overlaid = overlay(ticks, stretch)
-    messages = stage(pack_ticks(overlaid, within=["step"]).select("step", "payload"), "playback")
+    playlist = Playlist(pack_ticks(overlaid, within=["step"]).select("step", "payload"))
     fed = assign_windows(overlaid).groupBy(*WINDOW_KEY).count()
     n_windows, n_ticks = fed.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
     rate = n_ticks / stretch.total_seconds()
@@ -84,7 +115,7 @@ def measure_live_latency(
 
     def measure(broker: Broker) -> DataFrame:
         run = Run(folder / broker.name, timedelta(0), tasks)
-        return _play(messages, stretch, broker, run, start_aggregator).select(
+        return _play(playlist, stretch, broker, run, start_aggregator).select(
             F.lit(broker.name).alias("broker"),
             F.lit(broker.folder is not None).alias("is_stand_in"),
             F.lit(rate).alias("ticks_per_second"),
@@ -110,7 +141,7 @@ def overlay(ticks: DataFrame, stretch: timedelta) -> DataFrame:
 
 
 def _play(
-    messages: DataFrame, stretch: timedelta, broker: Broker, run: Run, start_aggregator: Aggregator
+    playlist: Playlist, stretch: timedelta, broker: Broker, run: Run, start_aggregator: Aggregator
 ) -> DataFrame:
     ticks, aggregates = broker.topic(TICK_TOPIC), broker.topic(AGGREGATE_TOPIC)
     inbox = SegmentLog(run.checkpoint / "received", _RECEIPT)
@@ -122,16 +153,17 @@ def _play(
         inbox.append(arrivals, batch.name)
 
     with (
-        cached(messages.repartition(senders).sortWithinPartitions("step")) as waiting,
+        cached(playlist.deal(senders)) as waiting,
         start_aggregator(ticks.stream(), aggregates, bad, aggregating, PATIENT_RULE) as aggregator,
         run.part("consumer").each_batch(received, note) as consumer,
     ):
         # An empty delivery gets the jobs' start-up out of the way before the clock runs.
-        ticks.publish(waiting.where("step < 0"), uuid4().hex)
+        ticks.publish(playlist.read(waiting.where("step < 0")), uuid4().hex)
+        messages = playlist.read(waiting)
         (aggregator + consumer).catch_up()
         started = time.time() * SECOND + LEAD_IN
         due_ms = (F.col("step") + 1) * (STEP // MILLISECOND) + started // MILLISECOND
-        ticks.publish_paced(waiting.withColumn("due_ms", due_ms), uuid4().hex)
+        ticks.publish_paced(messages.withColumn("due_ms", due_ms), uuid4().hex, playlist.size)
         (aggregator + consumer).catch_up()
     return _delay_figures(decode_aggregates(inbox.read()), started)
 

@@ -21,6 +21,7 @@ from tickloom.functions.payloads import (
 )
 from tickloom.functions.time import floor_div
 from tickloom.operators.running import Span, running_count, scan_balanced
+from tickloom.operators.slicing import spread_by
 from tickloom.operators.windows import WINDOW_COLUMNS
 from tickloom.settings import TICKS_PER_MESSAGE
 
@@ -120,7 +121,10 @@ def pack_ticks(
     With `within`, each group of those columns is cut and numbered on its own.
     """
     needed = ticks.select(*dict.fromkeys([*within, *order, *TICK_COLUMNS]))
-    numbered = scan_balanced(needed, within, order, place=running_count(Span.BEFORE))
+    n_ticks = needed.count()
+    numbered = scan_balanced(
+        needed, within, order, row_count=n_ticks, place=running_count(Span.BEFORE)
+    )
     numbered = numbered.select(*within, *TICK_COLUMNS, F.coalesce("place", F.lit(0)).alias("place"))
     schema = StructType([ticks.schema[name] for name in within])
 
@@ -134,6 +138,7 @@ def pack_ticks(
         return pa.table({**groups, "message_no": numbers, "payload": payloads, "latest": latest})
 
     bundles = numbered.withColumn("bundle", floor_div(F.col("place"), size * MESSAGES_PER_BUNDLE))
+    bundles = spread_by(bundles, [*within, "bundle"], n_ticks)
     return bundles.groupBy(*within, "bundle").applyInArrow(
         pack, schema.add("message_no", "long").add("payload", "binary").add("latest", "timestamp")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.time import shifted, slot_number
 from tickloom.operators.joins import join_null_safe
-from tickloom.operators.slicing import SLICE, plan_slices
+from tickloom.operators.slicing import SLICE, plan_slices, spread_by
 from tickloom.settings import HOUR
 
 BLOCK_BITS = 18
@@ -88,17 +88,21 @@ def scan_balanced(
     keys: Sequence[str],
     order: Sequence[str],
     shaped_like: DataFrame | None = None,
+    row_count: int | None = None,
     **measures: Measure,
 ) -> DataFrame:
     """Add running `measures` to rows of any skew; large groups are found and sliced.
 
-    `shaped_like` is a frame that is cheaper to sample and has the same large groups.
+    `shaped_like` is a frame that is cheaper to sample and has the same large groups. The numbers
+    of slices and tasks grow with its rows; a known `row_count` saves the pass that counts them.
     """
-    slicing = plan_slices(rows if shaped_like is None else shaped_like, keys, order)
+    sampled = rows if shaped_like is None else shaped_like
+    row_count = sampled.count() if row_count is None else row_count
+    slicing = plan_slices(sampled, keys, order, row_count=row_count)
     if keys and not slicing.cuts:
-        return _scan_parts(rows, keys, order, measures)
+        return _scan_parts(rows, keys, order, measures, row_count)
     sliced = slicing.apply(rows)
-    local = _scan_parts(sliced, [*keys, SLICE], order, measures)
+    local = _scan_parts(sliced, [*keys, SLICE], order, measures, row_count)
     # At most two rows per cut point, and the number of cut points is capped.
     carries = F.broadcast(_carries(sliced.where(slicing.is_cut()), keys, SLICE, measures))
     carried = join_null_safe(local, carries, [*keys, SLICE], "left")
@@ -134,10 +138,11 @@ def _scan_parts(
     parts: Sequence[str],
     order: Sequence[Column | str],
     measures: Mapping[str, Measure],
+    row_count: int = 0,
 ) -> DataFrame:
     ordered = Window.partitionBy(*parts).orderBy(*order)
     # Left to itself, Spark would keep an earlier partitioning on just some of these columns.
-    return rows.repartition(*parts).withColumns(
+    return spread_by(rows, parts, row_count).withColumns(
         {name: m.aggregate(m.value).over(m.span.frame(ordered)) for name, m in measures.items()}
     )
 

@@ -6,6 +6,7 @@ run again puts it in the same slice.
 """
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ from pyspark.sql.types import TimestampType
 
 SLICE = "_slice"
 MAX_SLICES = 16384
+ROWS_PER_TASK = 2**18
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 32
 MIN_SAMPLES = 2048
@@ -69,9 +71,10 @@ def plan_slices(
     row_count: int | None = None,
 ) -> Slicing:
     """Find where to cut the groups that hold more than about one in `slices` of all rows."""
-    slices = min(slices or SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SLICES)
+    row_count = row_count or rows.count()
+    slices = min(slices or SLICES_PER_TASK * task_count(rows.sparkSession, row_count), MAX_SLICES)
     wanted = max(slices * SAMPLES_PER_SLICE, MIN_SAMPLES)
-    share = min(1.0, wanted / (row_count or rows.count() or 1))
+    share = min(1.0, wanted / (row_count or 1))
     fields = [value.alias(name) for name, value in _place(rows, keys, order).items()]
     sample = (
         rows.select(*keys, *order)
@@ -90,10 +93,25 @@ def plan_slices(
     return Slicing(keys, order, [cut.asDict() for cut in dict.fromkeys(cuts)])
 
 
-def task_count(spark: SparkSession) -> int:
-    """The shuffle width that the session asks for, or else the cluster's number of cores."""
+def task_count(spark: SparkSession, row_count: int = 0) -> int:
+    """The shuffle width that the session asks for, or else the cluster's number of cores.
+
+    It is raised where `row_count` rows would come to more than `ROWS_PER_TASK` for each task.
+    """
     chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(chosen) if chosen else spark.sparkContext.defaultParallelism
+    usual = int(chosen) if chosen else spark.sparkContext.defaultParallelism
+    return max(usual, math.ceil(row_count / ROWS_PER_TASK))
+
+
+def spread_by(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle about `row_count` rows by `keys`, so that more rows make more tasks, not larger ones.
+
+    Adaptive execution only merges partitions, and goes by their compressed size. It is left to
+    choose the width only where all rows would fit one task.
+    """
+    if row_count <= ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    return rows.repartition(task_count(rows.sparkSession, row_count), *keys)
 
 
 def _group_hash(keys: Sequence[str]) -> str:

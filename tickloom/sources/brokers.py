@@ -78,16 +78,15 @@ class _FolderTopic(Topic):
         for file in accepted.names("0"):
             (accepted / file).move_to(self._root / file)
 
-    def publish_paced(self, messages: DataFrame, name: str) -> None:
+    def publish_paced(self, messages: DataFrame, name: str, size: int | None = None) -> None:
         """Spark's writer shows files only as its job ends, so here tasks add their own.
 
         Each task has a range of offsets to itself, and on a retry writes the same files again.
         """
         base, uri = self._lengths.latest(), self._root.uri()
         length = base.get("length", 0)
-        tasks = messages.select(F.spark_partition_id().alias("task"))
-        room, last_task = tasks.agg(F.count("*"), F.max("task")).first()
-        self._lengths.advance(base, length=length + room * ((last_task or 0) + 1))
+        room = messages.count() if size is None else size
+        self._lengths.advance(base, length=length + room * messages.rdd.getNumPartitions())
 
         def send(rows: Iterable[Row]) -> None:
             system, folder = open_file_system(uri)

@@ -21,11 +21,14 @@ from tickloom.operators.slicing import task_count
 BATCH_ROWS = 32_768
 
 
-def read_named_files(root: Location, files: DataFrame, schema: StructType) -> DataFrame:
+def read_named_files(
+    root: Location, files: DataFrame, schema: StructType, in_order: bool = False
+) -> DataFrame:
     """The rows of each `file_path` under `root`, after that file's other columns in `files`.
 
     A column that the map `partition_values` names has that value, and one that a file lacks is
-    null. A file that is missing or damaged fails the job.
+    null. A file that is missing or damaged fails the job. With `in_order`, files aren't dealt out
+    anew: each task of `files` reads its own, in the order in which it has them.
     """
     uri, values = root.uri(), F.col("partition_values")
     carried = files.drop("partition_values").schema
@@ -46,7 +49,7 @@ def read_named_files(root: Location, files: DataFrame, schema: StructType) -> Da
                     yield from _conformed(file, layout, {name: batch[name][at] for name in fixed})
 
     named = files.select(*carried_names, *given, F.map_keys(values).alias("_partitioned_by"))
-    spread = named.repartition(task_count(root.spark), "file_path")
+    spread = named if in_order else named.repartition(task_count(root.spark), "file_path")
     return spread.mapInArrow(lambda batches: _gathered(read(batches)), result)
 
 

@@ -78,7 +78,7 @@ class RedisChannel(Topic):
     def publish(self, messages: DataFrame, name: str) -> None:
         messages.select("payload").foreachPartition(self._entries.send)
 
-    def publish_paced(self, messages: DataFrame, name: str) -> None:
+    def publish_paced(self, messages: DataFrame, name: str, size: int | None = None) -> None:
         messages.foreachPartition(partial(self._entries.send, paged=pages_when_due))
 
     def _load(self, reader) -> DataFrame:

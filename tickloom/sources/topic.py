@@ -34,8 +34,11 @@ class Topic(ABC):
         again if a task or a micro-batch is retried.
         """
 
-    def publish_paced(self, messages: DataFrame, name: str) -> None:
-        """Have the tasks send each row at its epoch time `due_ms`, by which they are sorted."""
+    def publish_paced(self, messages: DataFrame, name: str, size: int | None = None) -> None:
+        """Have the tasks send each row at its epoch time `due_ms`, by which they are sorted.
+
+        Given their number as `size`, no topic has to count the messages while the first are due.
+        """
         wait_ms = F.greatest(F.col("due_ms") - F.unix_millis(wall_clock()), F.lit(0))
         waited = F.java_method(F.lit("java.lang.Thread"), F.lit("sleep"), wait_ms)
         self.publish(messages.where(waited.isNotNull()), name)
