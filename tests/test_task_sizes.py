@@ -1,14 +1,19 @@
 """More input makes more tasks, not larger ones. All feeds here are made up for the tests."""
 
+import math
+import re
 from collections import defaultdict
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows_of
+from tests.compare import assert_matches_sql, rows_of
 from tickloom.jobs.live_benchmark import measure_live_latency
+from tickloom.operators.audit import tick_quality
 from tickloom.operators.messages import pack_ticks
 from tickloom.operators.running import running_count, scan_balanced
+from tickloom.plans.prices import TICK_QUALITY_REPORT_SQL
 from tickloom.settings import SECOND
 from tickloom.sources import brokers
 from tickloom.sources.parquet_files import read_named_files
@@ -47,6 +52,25 @@ def test_a_long_feed_is_packed_by_many_tasks(spark, small_tasks, monkeypatch):
     assert 10 * largest_task(pack_ticks(feed(spark, 30_000), size=10)) <= 4 * ROWS_PER_TASK
 
 
+def test_a_long_feed_is_audited_by_many_tasks(spark, small_tasks, capsys):
+    tick_quality(feed(spark, 30_000)).explain()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\),", capsys.readouterr().out)
+    assert [int(width) for keys, width in shuffles if "price" in keys] == [30]
+
+
+def test_repeats_are_counted_across_slices_and_tasks(spark, small_tasks):
+    prices = F.lit([0.0, -0.0, math.nan, math.inf, -1.0, 2.5, None])
+    ticks = feed(spark, 30_000).withColumns(
+        {
+            "ts": F.expr("timestamp_seconds(nullif(tick_id % 11, 3))"),
+            "price": prices[(F.col("tick_id") % 7).cast("int")],
+        }
+    )
+    connection = duckdb.connect()
+    connection.register("ticks", ticks.toArrow())
+    assert_matches_sql(tick_quality(ticks), connection, TICK_QUALITY_REPORT_SQL)
+
+
 def test_files_read_in_order_stay_in_their_tasks_and_turns(spark, folder):
     numbers = spark.range(24)
     numbers.selectExpr("id", "id div 2 AS pair").write.parquet(

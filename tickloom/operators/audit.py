@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_usable_price
-from tickloom.operators.running import BLOCK_BITS, Span, running_max, scan_balanced, scan_in_blocks
+from tickloom.operators.running import BLOCK_BITS, Span, running_max, scan_in_blocks, scan_slices
+from tickloom.operators.slicing import SLICE, spread_by
 
 
 def payload_digest() -> Column:
@@ -14,14 +15,18 @@ def payload_digest() -> Column:
 
 def tick_quality(ticks: DataFrame) -> DataFrame:
     """Per symbol, how many ticks are incomplete, badly priced, repeated or out of time."""
-    ordered = scan_balanced(
-        ticks, ["symbol"], ["arrived_at", "tick_id"], latest=running_max("ts", Span.BEFORE)
+    n_ticks, order, content = ticks.count(), ["arrived_at", "tick_id"], ["symbol", "ts", "price"]
+    ordered = scan_slices(
+        ticks, ["symbol"], order, row_count=n_ticks, latest=running_max("ts", Span.BEFORE)
     )
-    copies = ordered.groupBy("symbol", "ts", "price").agg(
+    # Copies are merged within their slice first, so that a flood of them never meets in one task.
+    in_slices = ordered.groupBy(*content, SLICE).agg(
         F.count("*").alias("copies"),
         F.count_if(F.col("ts") < F.col("latest")).alias("out_of_order"),
         F.count_if(F.col("ts") > F.col("arrived_at")).alias("ahead_of_arrival"),
     )
+    totals = [F.sum(name).alias(name) for name in ("copies", "out_of_order", "ahead_of_arrival")]
+    copies = spread_by(in_slices, content, n_ticks).groupBy(*content).agg(*totals)
 
     def ticks_with(fault: Column) -> Column:
         return F.sum(F.when(fault, F.col("copies")).otherwise(0))

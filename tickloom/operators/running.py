@@ -96,17 +96,29 @@ def scan_balanced(
     `shaped_like` is a frame that is cheaper to sample and has the same large groups. The numbers
     of slices and tasks grow with its rows; a known `row_count` saves the pass that counts them.
     """
+    return scan_slices(rows, keys, order, shaped_like, row_count, **measures).drop(SLICE)
+
+
+def scan_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    shaped_like: DataFrame | None = None,
+    row_count: int | None = None,
+    **measures: Measure,
+) -> DataFrame:
+    """`scan_balanced` with each row's `SLICE`. Grouping by that and `keys` takes no shuffle."""
     sampled = rows if shaped_like is None else shaped_like
     row_count = sampled.count() if row_count is None else row_count
     slicing = plan_slices(sampled, keys, order, row_count=row_count)
     if keys and not slicing.cuts:
-        return _scan_parts(rows, keys, order, measures, row_count)
+        return _scan_parts(rows, keys, order, measures, row_count).withColumn(SLICE, F.lit(0))
     sliced = slicing.apply(rows)
     local = _scan_parts(sliced, [*keys, SLICE], order, measures, row_count)
     # At most two rows per cut point, and the number of cut points is capped.
     carries = F.broadcast(_carries(sliced.where(slicing.is_cut()), keys, SLICE, measures))
     carried = join_null_safe(local, carries, [*keys, SLICE], "left")
-    return _add_carries(carried, measures).drop(SLICE)
+    return _add_carries(carried, measures)
 
 
 def look_back(
