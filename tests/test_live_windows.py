@@ -109,6 +109,34 @@ def test_stream_and_table_give_one_changelog_under_any_rule(spark, odd_dir, fold
     assert_same_rows(streamed, expected)
 
 
+@pytest.mark.parametrize("rule", [WindowRule(), UNEVEN_RULE, WindowRule(cutoff=timedelta(0))])
+def test_a_large_batch_finds_closing_points_per_window_not_per_row(
+    spark, odd_dir, folder, monkeypatch, capsys, rule
+):
+    monkeypatch.setattr("tickloom.streaming.open_windows.ONE_TASK_ROWS", 0)
+    changes = []
+
+    def deliver(found):
+        found.explain()
+        changes.extend(rows_of(found.drop("step")))
+
+    ticks = load_table(spark, odd_dir, "ticks")
+    OpenWindows(folder, rule, whole_commits=True).advance(ticks, Batch("test", 0), deliver)
+    assert_same_rows(changes, brute.changelog(brute.table_rows(odd_dir, "ticks"), rule))
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "lambdafunction" not in plan
+
+
+def test_large_and_small_batches_agree_on_unfinished_commits(spark, folder, monkeypatch):
+    def changes(name):
+        windows, reads = OpenWindows(folder / name), [commit(0), commit(3), [], commit(4)]
+        return [sorted(map(spelled, advance(spark, windows, *read))) for read in enumerate(reads)]
+
+    expected = changes("small")
+    monkeypatch.setattr("tickloom.streaming.open_windows.ONE_TASK_ROWS", 0)
+    assert changes("large") == expected
+
+
 @pytest.mark.parametrize(
     ("emit", "expected"),
     [

Find a large micro-batch's closing points once per window

Symptom: change_subscription_mirror searched for a window's closing commit again for every row, in the state write and in the change feed.
Evidence: On 3.6 million ticks, the four stages that ran this interpreted search took 31.3 of 107.3 unscaled JVM CPU seconds in the first pass.
Fix: Search once per window and broadcast the result, 8,190 rows at most. Light one-task batches keep the inline search.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1068 -> 744 s, shuffle 1.30 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 3.67 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4574 -> 2698 s, shuffle 7.30 -> 7.30 GB, spill 0.00 -> 0.00 GB, read 16.74 -> 16.71 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 908 -> 721 s, shuffle 1.20 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 3.36 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -6,14 +6,16 @@ the same rule as a recorded table. The result is the same for any size of micro-
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable
 from itertools import accumulate as scan
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickloom.folders import Location
-from tickloom.functions.time import slot_start
+from tickloom.functions.time import micros, slot_start
 from tickloom.operators.changelog import accumulate, signed_changes
 from tickloom.operators.cutoff import is_in_time, last_closed_window, with_closing_point
 from tickloom.operators.windows import WINDOW_KEY, merged_totals
@@ -30,8 +32,8 @@ _STATE_SCHEMA = (
     "price_sum double, tick_count bigint"
 )
 _LONG_AGO = "TIMESTAMP '0001-01-01 00:00:00Z'"
-# These choose a plan, never a result. A micro-batch that spans this few windows carries its closing
-# points inside its plan, and one with this few rows is handled by one task, without any shuffle.
+# These choose a plan, never a result. A micro-batch that spans this few windows has its closing
+# points listed up front, and one with this few rows is handled by one task, without any shuffle.
 INLINE_WINDOWS = 2**12 - 1
 ONE_TASK_ROWS = 20_000
 
@@ -92,11 +94,27 @@ class OpenWindows:
         newest = [step.last for step in steps[:1]]
         if len(steps) > INLINE_WINDOWS:
             return with_closing_point(totals, "commit_at", self._rule), newest
-        if sum(step.n for step in steps) <= ONE_TASK_ROWS:
-            totals = totals.coalesce(1)
-        listed = totals.selectExpr("*", *_closing_lists(steps))
+        if sum(step.n for step in steps) > ONE_TASK_ROWS:
+            return self._join_closing_points(totals, steps), newest
+        reaches, commits = map(_constant, _closing_lists(steps))
+        listed = totals.coalesce(1).selectExpr("*", f"{reaches} reaches", f"{commits} commits")
         return listed.withColumn("closed_at", self._looked_up).drop("reaches", "commits"), newest
 
+    def _join_closing_points(self, totals: DataFrame, steps: list[Row]) -> DataFrame:
+        """Search `_closing_lists` once per window, which for many rows is worth a broadcast."""
+        reaches, commits = _closing_lists(steps)
+        length, lag = micros(self._rule.length), self._rule.cutoff // self._rule.length
+        # The ticks of one step lie in two windows at most.
+        starts = {reach + (lag + ahead) * length for reach in reaches for ahead in (1, 2)}
+        closed = [start for start in starts if start <= reaches[-1]]
+        points = pa.table(
+            [closed, [commits[bisect_left(reaches, start)] for start in closed]],
+            schema=pa.schema({"start": pa.int64(), "closed_at": pa.timestamp("us", "UTC")}),
+        )
+        lookup = F.broadcast(totals.sparkSession.createDataFrame(points))
+        is_own = F.unix_micros("window_start") == F.col("start")
+        return totals.join(lookup, is_own, "left").drop("start")
+
     def _still_open(self, accepted: DataFrame, unfinished: str) -> DataFrame:
         is_pending = f"array_contains({unfinished}, unix_micros(min(commit_at)))"
         opened = F.expr(f"if({is_pending}, min(commit_at), {_LONG_AGO}) AS commit_at")
@@ -104,14 +122,12 @@ class OpenWindows:
         return windows.agg(opened, *self._merged)
 
 
-def _closing_lists(steps: list[Row]) -> list[str]:
+def _closing_lists(steps: list[Row]) -> tuple[list[int], list[int]]:
     """Rising window starts, and for each the first commit that closes it or a later one."""
     latest_first = sorted(steps, reverse=True)
-    lists = {
-        "reaches": [step.last_closed for step in latest_first],
-        "commits": list(scan((step.first for step in latest_first), min)),
-    }
-    return [f"{_constant(values[::-1])} AS {name}" for name, values in lists.items()]
+    reaches = [step.last_closed for step in latest_first]
+    commits = list(scan((step.first for step in latest_first), min))
+    return reaches[::-1], commits[::-1]
 
 
 def _constant(numbers: list[int]) -> str:
