Run the mirror's subscriber once per micro-batch

Symptom: change_subscription_mirror sorted about a quarter of its changes twice and passed them to the subscriber twice.
Evidence: The readers of the cached reports started together and each set out to fill the cache: 5 subscriber stages for 2 micro-batches, and 166 MB read of a 143 MB shuffle (3.6 million ticks).
Fix: Fill the cache before the windows and tallies are written side by side.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1068 -> 744 s, shuffle 1.30 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 3.67 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4574 -> 2698 s, shuffle 7.30 -> 7.30 GB, spill 0.00 -> 0.00 GB, read 16.74 -> 16.71 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 908 -> 721 s, shuffle 1.20 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 3.36 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -62,6 +62,8 @@ class Mirror:
 
     def _absorb(self, changes: DataFrame, batch: Batch) -> None:
         with cached(changes.mapInArrow(_listen, from_arrow_schema(_REPORT))) as reports:
+            # Readers that meet an unfilled cache would each run the subscriber to fill it.
+            reports.write.format("noop").mode("overwrite").save()
             is_tally = F.col("window_start").isNull()
             windows = reports.where(~is_tally).select(*WINDOW_COLUMNS)
             tallies = reports.where(is_tally).select("symbol", *_TALLIES)
