Convert each distinct time of a change feed once

Symptom: change_subscription_mirror built three new datetime objects for every change, although most changes share their window and commit with others.
Evidence: On 3.6 million ticks, Python took 47 of 85 CPU seconds, and still 35 in a trial that ran the subscriber only once.
Fix: Convert the distinct times of each Arrow batch, and hand the same objects to every change that has them.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1068 -> 744 s, shuffle 1.30 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 3.67 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4574 -> 2698 s, shuffle 7.30 -> 7.30 GB, spill 0.00 -> 0.00 GB, read 16.74 -> 16.71 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 908 -> 721 s, shuffle 1.20 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 3.36 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -88,6 +88,8 @@ def deliver_changes(batches: Iterable[pa.RecordBatch], on_change: OnChange) -> N
 
 def _python_values(column: pa.Array) -> Iterable:
     if pa.types.is_timestamp(column.type):
+        # Many changes share a window or a commit, so each time is converted, and hashed, only once.
+        places, times = pd.factorize(column.to_pandas(), use_na_sentinel=False)
         # About ten times quicker than Arrow's own conversion.
-        return pd.DatetimeIndex(column.to_pandas()).to_pydatetime()
+        return times.to_pydatetime()[places]
     return column.to_pylist() if column.null_count else column.to_numpy(False).tolist()
