@@ -18,17 +18,24 @@ class Quarantine:
     def __init__(self, root: Location) -> None:
         self.root = root
 
-    def keep(self, opened: DataFrame, name: str) -> None:
-        """Add the bad ones of some opened messages, if any, unless `name` has been added before."""
+    def keep(self, opened: DataFrame, name: str, bad_count: int | None = None) -> None:
+        """Add the bad ones of some opened messages, if any, unless `name` has been added before.
+
+        A known `bad_count` saves the pass that counts them.
+        """
         bad = rejected(opened)
-        if bad.count():
+        bad_count = bad.count() if bad_count is None else bad_count
+        if bad_count:
             SegmentLog(self.root, bad.schema, divided_by="status").append(bad, name)
 
     @contextmanager
     def screen(self, opened: DataFrame, name: str) -> Iterator[None]:
         """Decode a micro-batch once for a block to use, and keep its bad messages meanwhile."""
-        with cached(opened), in_background(self.root.spark, lambda: self.keep(opened, name)):
-            yield
+        with cached(opened):
+            # Counting fills the cache. Readers that met it unfilled would each decode the messages.
+            bad_count = rejected(opened).count()
+            with in_background(self.root.spark, lambda: self.keep(opened, name, bad_count)):
+                yield
 
     def read(self) -> DataFrame:
         """All bad messages so far."""
