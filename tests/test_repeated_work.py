@@ -5,8 +5,10 @@ import math
 import duckdb
 import pytest
 
+from tests import brute_force as brute
 from tests.compare import assert_matches_sql, rows_of
 from tests.odd_tables import at
+from tickloom.operators.messages import pack_ticks
 from tickloom.plans.streams import CHANGE_SUBSCRIPTION_MIRROR_SQL
 from tickloom.sources.segment_log import SegmentLog
 from tickloom.sources.tables import SCHEMAS
@@ -33,6 +35,18 @@ def database_of(ticks):
     return connection
 
 
+def metered(rows):
+    """`rows`, and a counter of how many of them have been read."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counting, rows.schema), read
+
+
 @FEEDS
 def test_the_subscriber_is_done_before_the_mirror_tables_read_it(spark, folder, monkeypatch, rows):
     heard, heard_at_fork = spark.sparkContext.accumulator(0), []
@@ -58,3 +72,23 @@ def test_the_subscriber_is_done_before_the_mirror_tables_read_it(spark, folder,
     assert_matches_sql(summary, database_of(ticks), CHANGE_SUBSCRIPTION_MIRROR_SQL)
     changes = sum(r["additions"] + r["retractions"] + r["expiries"] for r in rows_of(summary))
     assert heard_at_fork == [changes] == [heard.value]
+
+
+@pytest.mark.parametrize(("size", "passes"), [(80_004, 3), (24, 4), (0, 0)])
+def test_packing_counts_and_samples_a_long_feed_in_one_pass(spark, size, passes):
+    # Every row comes twice, some values are null, and all ticks arrive at the same moment.
+    numbers = spark.range(size).selectExpr(f"id % greatest({size} div 2, 1) AS tick_id")
+    ticks, read = metered(
+        numbers.selectExpr(
+            "tick_id",
+            "if(tick_id % 5 = 0, null, 'a') AS symbol",
+            "timestamp_millis(nullif(tick_id % 7, 0)) AS ts",
+            "double(tick_id) AS price",
+            "timestamp_millis(0) AS arrived_at",
+        )
+    )
+    messages = sorted(pack_ticks(ticks).collect())
+    assert read.value == passes * size
+    prices = [brute.open_payload(message.payload)["price"].to_pylist() for message in messages]
+    in_order = [place // 2 for place in range(size)]
+    assert prices == [in_order[start : start + 10] for start in range(0, size, 10)]

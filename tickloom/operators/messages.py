@@ -21,7 +21,7 @@ from tickloom.functions.payloads import (
 )
 from tickloom.functions.time import floor_div
 from tickloom.operators.running import Span, running_count, scan_balanced
-from tickloom.operators.slicing import spread_by
+from tickloom.operators.slicing import count_and_plan, spread_by
 from tickloom.operators.windows import WINDOW_COLUMNS
 from tickloom.settings import TICKS_PER_MESSAGE
 
@@ -121,9 +121,9 @@ def pack_ticks(
     With `within`, each group of those columns is cut and numbered on its own.
     """
     needed = ticks.select(*dict.fromkeys([*within, *order, *TICK_COLUMNS]))
-    n_ticks = needed.count()
+    n_ticks, slicing = count_and_plan(needed, within, order)
     numbered = scan_balanced(
-        needed, within, order, row_count=n_ticks, place=running_count(Span.BEFORE)
+        needed, within, order, row_count=n_ticks, slicing=slicing, place=running_count(Span.BEFORE)
     )
     numbered = numbered.select(*within, *TICK_COLUMNS, F.coalesce("place", F.lit(0)).alias("place"))
     schema = StructType([ticks.schema[name] for name in within])

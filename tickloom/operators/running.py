@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.time import shifted, slot_number
 from tickloom.operators.joins import join_null_safe
-from tickloom.operators.slicing import SLICE, plan_slices, spread_by
+from tickloom.operators.slicing import SLICE, Slicing, plan_slices, spread_by
 from tickloom.settings import HOUR
 
 BLOCK_BITS = 18
@@ -89,14 +89,16 @@ def scan_balanced(
     order: Sequence[str],
     shaped_like: DataFrame | None = None,
     row_count: int | None = None,
+    slicing: Slicing | None = None,
     **measures: Measure,
 ) -> DataFrame:
     """Add running `measures` to rows of any skew; large groups are found and sliced.
 
     `shaped_like` is a frame that is cheaper to sample and has the same large groups. The numbers
-    of slices and tasks grow with its rows; a known `row_count` saves the pass that counts them.
+    of slices and tasks grow with its rows; a known `row_count` saves the pass that counts them,
+    and a known `slicing` the one that samples them.
     """
-    return scan_slices(rows, keys, order, shaped_like, row_count, **measures).drop(SLICE)
+    return scan_slices(rows, keys, order, shaped_like, row_count, slicing, **measures).drop(SLICE)
 
 
 def scan_slices(
@@ -105,12 +107,13 @@ def scan_slices(
     order: Sequence[str],
     shaped_like: DataFrame | None = None,
     row_count: int | None = None,
+    slicing: Slicing | None = None,
     **measures: Measure,
 ) -> DataFrame:
     """`scan_balanced` with each row's `SLICE`. Grouping by that and `keys` takes no shuffle."""
     sampled = rows if shaped_like is None else shaped_like
     row_count = sampled.count() if row_count is None else row_count
-    slicing = plan_slices(sampled, keys, order, row_count=row_count)
+    slicing = slicing or plan_slices(sampled, keys, order, row_count=row_count)
     if keys and not slicing.cuts:
         return _scan_parts(rows, keys, order, measures, row_count).withColumn(SLICE, F.lit(0))
     sliced = slicing.apply(rows)

@@ -10,16 +10,20 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from tickloom.workspace import cut_lineage
+
 SLICE = "_slice"
 MAX_SLICES = 16384
 ROWS_PER_TASK = 2**18
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 32
 MIN_SAMPLES = 2048
+# One row in so many is a full sample of any input that is too large for one task.
+THINNING = ROWS_PER_TASK // MIN_SAMPLES
 _GROUP = "_group"
 
 
@@ -93,6 +97,24 @@ def plan_slices(
     return Slicing(keys, order, [cut.asDict() for cut in dict.fromkeys(cuts)])
 
 
+def count_and_plan(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[int, Slicing]:
+    """The number of rows, for sizing tasks, and their `plan_slices`, in one pass instead of two.
+
+    The pass that counts sets a thin share of the rows aside, and the sample is drawn from that.
+    Only an input too small to leave enough for each slice is read again.
+    """
+    seen = Observation()
+    counted = rows.select(*dict.fromkeys([*keys, *order])).observe(seen, F.count("*").alias("n"))
+    thinned = cut_lineage(counted.sample(fraction=1 / THINNING, seed=1))
+    row_count = seen.get["n"]
+    slices = SLICES_PER_TASK * task_count(rows.sparkSession, row_count)
+    if row_count // THINNING < slices * SAMPLES_PER_SLICE:
+        return row_count, plan_slices(rows, keys, order, slices, row_count)
+    return row_count, plan_slices(thinned, keys, order, slices, row_count // THINNING)
+
+
 def task_count(spark: SparkSession, row_count: int = 0) -> int:
     """The shuffle width that the session asks for, or else the cluster's number of cores.
 
