@@ -1,15 +1,20 @@
 """Costly steps run once, whatever reads their result. All feeds here are made up for the tests."""
 
 import math
+from datetime import timedelta
 
 import duckdb
 import pytest
 
 from tests import brute_force as brute
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, tuples_of
 from tests.odd_tables import at
+from tickloom.operators.changelog import updates_per_tick
+from tickloom.operators.cutoff import closing_points, first_ticks
 from tickloom.operators.messages import pack_ticks
 from tickloom.plans.streams import CHANGE_SUBSCRIPTION_MIRROR_SQL
+from tickloom.plans.windows import PER_TICK_UPDATES_SQL
+from tickloom.settings import WindowRule
 from tickloom.sources.segment_log import SegmentLog
 from tickloom.sources.tables import SCHEMAS
 from tickloom.streaming import mirror
@@ -92,3 +97,42 @@ def test_packing_counts_and_samples_a_long_feed_in_one_pass(spark, size, passes)
     prices = [brute.open_payload(message.payload)["price"].to_pylist() for message in messages]
     in_order = [place // 2 for place in range(size)]
     assert prices == [in_order[start : start + 10] for start in range(0, size, 10)]
+
+
+def unruly_feed(spark, is_flood="false"):
+    """Ticks around 1970 that arrive seven at once, with falling ids, and up to 13 s late."""
+    return spark.range(-5000, 5000).selectExpr(
+        "-id AS tick_id",
+        f"if({is_flood}, null, string(id % 3)) AS symbol",
+        f"timestamp_millis(if({is_flood}, -110000, id * 20 - pmod(hash(id), 13000))) AS ts",
+        "double(nullif(id % 11, 0)) AS price",
+        "timestamp_millis(id div 7) AS arrived_at",
+    )
+
+
+def test_updates_per_tick_read_an_even_feed_twice(spark):
+    ticks, read = metered(feed := unruly_feed(spark))
+    assert_matches_sql(updates_per_tick(ticks), database_of(feed), PER_TICK_UPDATES_SQL)
+    assert read.value == 2 * feed.count()
+
+
+def test_updates_per_tick_still_spread_a_flooded_window(spark, monkeypatch):
+    monkeypatch.setattr("tickloom.operators.slicing.ROWS_PER_TASK", 500)
+    feed = unruly_feed(spark, is_flood="id < 0")
+    updates = updates_per_tick(feed)
+    assert_matches_sql(updates, database_of(feed), PER_TICK_UPDATES_SQL)
+    assert max(updates.select("tick_count").rdd.glom().map(len).collect()) <= 4 * 500
+
+
+@FEEDS
+def test_updates_per_tick_keep_nulls_and_repeats(spark, rows):
+    updates = updates_per_tick(spark.createDataFrame(rows, SCHEMAS["ticks"]))
+    found = tuples_of(updates, "tick_id", "tick_count", "price_sum")
+    expected = "1:1.0/1 2:None/1 4:5.0/2 4:9.0/3 5:nan/1 7:16.0/1" if rows else ""
+    assert [f"{tick}:{total}/{count}" for tick, count, total in found] == expected.split()
+
+
+def test_first_ticks_close_the_same_windows_under_an_uneven_rule(spark):
+    feed, rule = unruly_feed(spark), WindowRule(timedelta(seconds=1.5), timedelta(seconds=9.7))
+    found = closing_points(first_ticks(feed, "arrived_at", rule), "arrived_at", rule)
+    assert_same_rows(found, closing_points(feed, "arrived_at", rule))

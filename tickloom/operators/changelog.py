@@ -5,10 +5,12 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.cutoff import assign_commits, is_in_time, with_closing_point
+from tickloom.operators.cutoff import assign_commits, first_ticks, is_in_time, with_closing_point
 from tickloom.operators.running import running_count, running_sum, scan_balanced
+from tickloom.operators.slicing import needs_cutting
 from tickloom.operators.windows import WINDOW_KEY, assign_windows, tick_totals, window_end
 from tickloom.settings import DEFAULT_RULE, WindowRule
+from tickloom.workspace import cut_lineage
 
 RETRACT, ADD, EXPIRE = "retract", "add", "expire"
 
@@ -60,12 +62,19 @@ def updates_per_tick(ticks: DataFrame, rule: WindowRule = DEFAULT_RULE) -> DataF
     """A window's totals after each accepted tick, as if every tick were a commit of its own."""
     order = ["arrived_at", "tick_id"]
     placed = assign_windows(ticks, rule.length).withColumn("place", F.struct(*order))
-    accepted = with_closing_point(placed, "place", rule).where(is_in_time("place"))
+    firsts = cut_lineage(first_ticks(placed, "place", rule))
+    accepted = with_closing_point(placed, "place", rule, feed=firsts).where(is_in_time("place"))
+    per_window = assign_windows(firsts, rule.length).groupBy("window_start")
+    sizes = per_window.agg(F.sum("tick_count").alias("size"))
+    n_ticks, busiest = sizes.agg(F.sum("size"), F.max("size")).fillna(0).first()
+    # No symbol has more ticks in a window than all have together, so an even feed needs no sample.
+    is_crowded = needs_cutting(ticks.sparkSession, busiest, n_ticks)
     return scan_balanced(
         accepted.select(*WINDOW_KEY, *order, "price"),
         keys=["window_start", "symbol"],
         order=order,
-        shaped_like=placed,
+        shaped_like=placed if is_crowded else placed.limit(0),
+        row_count=n_ticks,
         price_sum=running_sum("price"),
         tick_count=running_count(),
     ).select("tick_id", *WINDOW_KEY, "price_sum", "tick_count")

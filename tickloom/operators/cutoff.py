@@ -25,6 +25,17 @@ def last_closed_window(rule: WindowRule = DEFAULT_RULE) -> Column:
     return slot_start(shifted("ts", -rule.cutoff - rule.length), rule.length).alias("last_closed")
 
 
+def first_ticks(ticks: DataFrame, position: str, rule: WindowRule = DEFAULT_RULE) -> DataFrame:
+    """One row for all the ticks that share a window and close the same ones; two a window at most.
+
+    It has a `ts` like theirs, their first `position`, and their number as `tick_count`. These rows
+    give the same closing points as the ticks do.
+    """
+    closing_from = shifted(last_closed_window(rule), rule.length + rule.cutoff)
+    alike = ticks.groupBy(F.greatest(slot_start("ts", rule.length), closing_from).alias("ts"))
+    return alike.agg(F.min(position).alias(position), F.count("*").alias("tick_count"))
+
+
 def closing_marks(rows: DataFrame, position: str, rule: WindowRule, *extra: Column) -> DataFrame:
     """One row per `window_start` that holds a `ts`, or is the latest window that one closes.
 
@@ -58,7 +69,8 @@ def with_closing_point(
 ) -> DataFrame:
     """Add the `closed_at` of each row's window, without a shuffle if the windows are few enough.
 
-    If `rows` are totals, `feed` is the ticks that they were added up from.
+    If `rows` are totals, `feed` is the ticks that they were added up from. It may also be just the
+    feed's `first_ticks`.
     """
     closings = as_lookup(closing_points(rows if feed is None else feed, position, rule))
     return join_null_safe(rows, closings, ["window_start"], "left")

@@ -115,6 +115,11 @@ def count_and_plan(
     return row_count, plan_slices(thinned, keys, order, slices, row_count // THINNING)
 
 
+def needs_cutting(spark: SparkSession, group_size: int, row_count: int) -> bool:
+    """Whether a group fills half a slice or more, from which size on `plan_slices` may cut it."""
+    return 2 * group_size * SLICES_PER_TASK * task_count(spark, row_count) >= row_count
+
+
 def task_count(spark: SparkSession, row_count: int = 0) -> int:
     """The shuffle width that the session asks for, or else the cluster's number of cores.
 
